@@ -1,0 +1,174 @@
+"""Reading one byte range of an archive's text file inside a task.
+
+Spark's CSV source takes one dialect per scan, skips one header line at most, knows few encodings
+and cannot split a file whose cells may hold line breaks. Archives need all four.
+"""
+
+import codecs
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain, islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from specimill.runtime import files
+from specimill.sources.descriptor import Dialect, Member
+
+_READ_BYTES = 1 << 18
+_BATCH_CHARACTERS = 4 << 20
+_CELLS = pa.list_(pa.string())
+
+
+@dataclass(frozen=True)
+class Piece:
+    """The rows of a file that start at a byte offset from ``start`` up to, but not at, ``end``."""
+
+    path: str
+    member: Member
+    start: int
+    end: int
+
+    def quote_states(self) -> list[bool]:
+        """Whether the piece ends inside a quoted cell: if it starts outside one, and if inside."""
+        quoting, states = _Quoting(self.member.dialect), [False, True]
+        for offset, line in self._lines():
+            if offset >= self.end:
+                break
+            if quoting.occurs_in(line):
+                states = [quoting.is_open_after(line, state) for state in states]
+        return states
+
+    def rows(self, starts_quoted: bool = False) -> Iterator[tuple[pa.Array, pa.Array]]:
+        """Batches of the rows' ids and of their maps from term to non-empty value."""
+        dialect = self.member.dialect
+        quoting = _Quoting(dialect)
+        for texts in _batches(self._row_texts(quoting, starts_quoted)):
+            plain = pa.array([text for text in texts if not quoting.occurs_in(text)], pa.string())
+            quoted = [quoting.cells(text) for text in texts if quoting.occurs_in(text)]
+            cells = [pc.split_pattern(plain, dialect.delimiter), pa.array(quoted, _CELLS)]
+            yield _ids_and_terms(pa.concat_arrays(cells), self.member)
+
+    def _row_texts(self, quoting: "_Quoting", is_open: bool) -> Iterator[str]:
+        """Whole rows. One left open by the previous piece is skipped, and the last is finished."""
+        line_end, row = self.member.dialect.line_end, []
+        for offset, line in self._lines():
+            if offset >= self.end and not row:
+                return
+            if row or (line and not is_open):
+                row.append(line)
+            if quoting.occurs_in(line):
+                is_open = quoting.is_open_after(line, is_open)
+            if row and not is_open:
+                yield line_end.join(row)
+                row = []
+        if row:
+            yield line_end.join(row)
+
+    def _lines(self) -> Iterator[tuple[int, str]]:
+        """The offset and text of every line after the header, from ``start`` to the file's end."""
+        dialect = self.member.dialect
+        with files.open_input(self.path) as stream:
+            codec, mark_length = _codec_and_mark(dialect.encoding, stream.read(4))
+            line_end, unit = dialect.line_end.encode(codec), len("\n".encode(codec))
+            from_top = _byte_lines(stream, mark_length, line_end, unit)
+            first_row = next(islice(from_top, dialect.header_lines, None), None)
+            if first_row is None:
+                return
+            if self.start <= first_row[0]:
+                lines = chain([first_row], from_top)
+            else:
+                before_start = max(self.start + -self.start % unit - len(line_end), 0)
+                lines = islice(_byte_lines(stream, before_start, line_end, unit), 1, None)
+            for offset, line in lines:
+                yield offset, line.decode(codec, "replace")
+
+
+class _Quoting:
+    """A quote opens a cell only at the cell's start. Inside it, a doubled quote stands for one."""
+
+    def __init__(self, dialect: Dialect):
+        self.quote, self.delimiter = dialect.quote, dialect.delimiter
+        if self.quote:
+            q, d = re.escape(self.quote), re.escape(self.delimiter)
+            inner = f"(?:[^{q}]++|{q}{q})*+"
+            closed_cell = f"(?:{q}{inner}{q}|(?!{q}))[^{d}]*+"
+            self._closed_line = re.compile(f"{closed_cell}(?:{d}{closed_cell})*+")
+            self._cell = re.compile(f"{d}(?:{q}({inner}){q}?)?([^{d}]*+)")
+
+    def occurs_in(self, text: str) -> bool:
+        return self.quote != "" and self.quote in text
+
+    def is_open_after(self, line: str, open_before: bool) -> bool:
+        return not self._closed_line.fullmatch(self.quote + line if open_before else line)
+
+    def cells(self, row: str) -> list[str]:
+        return [
+            quoted.replace(self.quote * 2, self.quote) + bare if quoted else bare
+            for quoted, bare in self._cell.findall(self.delimiter + row)
+        ]
+
+
+def _codec_and_mark(encoding: str, head: bytes) -> tuple[str, int]:
+    """A codec that can start at any line, and the length of the file's byte-order mark."""
+    codec = codecs.lookup(encoding).name.removesuffix("-sig")
+    if codec in ("utf-16", "utf-32"):
+        codec += "-be" if head.startswith((codecs.BOM_UTF16_BE, b"\0")) else "-le"
+    mark = "﻿".encode(codec) if codec.startswith("utf") else codecs.BOM_UTF8
+    return codec, len(mark) if head.startswith(mark) else 0
+
+
+def _byte_lines(
+    stream: pa.NativeFile, offset: int, line_end: bytes, unit: int
+) -> Iterator[tuple[int, bytes]]:
+    """Lines from an offset on. A line end counts only on the boundary of a code unit."""
+    stream.seek(offset)
+    buffer = b""
+    while block := stream.read(max(_READ_BYTES, len(buffer))):
+        buffer += block
+        begin, found = 0, buffer.find(line_end)
+        while found >= 0:
+            if (found - begin) % unit == 0:
+                yield offset + begin, buffer[begin:found]
+                begin = found + len(line_end)
+            found = buffer.find(line_end, max(begin, found + 1))
+        offset, buffer = offset + begin, buffer[begin:]
+    yield offset, buffer
+
+
+def _batches(texts: Iterator[str]) -> Iterator[list[str]]:
+    batch, characters = [], 0
+    for text in texts:
+        batch.append(text)
+        characters += len(text)
+        if characters >= _BATCH_CHARACTERS:
+            yield batch
+            batch, characters = [], 0
+    if batch:
+        yield batch
+
+
+def _ids_and_terms(cells: pa.ListArray, member: Member) -> tuple[pa.Array, pa.MapArray]:
+    """Pick the declared columns out of rows of any width, filling in the defaults."""
+    fields = sorted({field.term: field for field in member.fields}.values(), key=lambda f: f.term)
+    written = cells.flatten()
+    texts = pa.concat_arrays([written, pa.array(["", *(field.default or "" for field in fields)])])
+    has_text = pc.binary_length(texts).to_numpy() > 0
+    empty, defaults = len(written), len(written) + 1 + np.arange(len(fields))
+
+    offsets = cells.offsets.to_numpy().astype(np.int64)[:, None]
+    indexes = [member.id_index, *(empty if f.index is None else f.index for f in fields)]
+    picked = offsets[:-1] + np.array(indexes)
+    picked = np.where(picked < offsets[1:], picked, empty)
+    ids, values = picked[:, 0], picked[:, 1:]
+    values = np.where(has_text[values], values, defaults)
+
+    filled = has_text[values]
+    terms = pa.MapArray.from_arrays(
+        np.concatenate([[0], filled.sum(axis=1).cumsum()]).astype(np.int32),
+        pa.array([field.term for field in fields], pa.string()).take(filled.nonzero()[1]),
+        texts.take(values[filled]),
+    )
+    return texts.take(pa.array(ids, mask=~has_text[ids])), terms
