@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
+from specimill.terms import CORE_COLUMNS, term_of
+
 BUILT_IN_FACETS = ("basic", "temporal", "location", "taxon", "multimedia", "measurements")
 
 
@@ -14,22 +16,33 @@ class Facet:
 
     ``reading`` is that column as an expression over the record or, for a facet that needs joins,
     a function that adds the column to a frame of records and keeps each of them exactly once.
+    ``cells`` are the core columns that it reads.
     """
 
     name: str
     reading: Column | Callable[[DataFrame], DataFrame]
+    cells: Sequence[str] = CORE_COLUMNS
+
+    def add_to(self, records: DataFrame) -> DataFrame:
+        """Cells that the records hold only in ``terms`` are laid out for this facet alone.
+
+        Carrying thirty columns through every facet would cost more than interpreting them.
+        """
+        lacking = [cell for cell in self.cells if cell not in records.columns]
+        if lacking and "terms" in records.columns:
+            records = records.selectExpr("*", *(f"terms['{term_of(c)}'] AS {c}" for c in lacking))
+        if isinstance(self.reading, Column):
+            return records.withColumn(self.name, self.reading).drop(*lacking)
+        return self.reading(records).drop(*lacking)
 
 
 def apply_facets(records: DataFrame, facets: Sequence[Facet]) -> DataFrame:
     """Add one column per facet. They share the record's row, so nothing has to be regrouped."""
-    taken = {"verbatim", "issues", *(column.lower() for column in records.columns)}
+    taken = {"verbatim", "issues", *CORE_COLUMNS, *(column.lower() for column in records.columns)}
     for facet in facets:
         if facet.name.lower() in taken:
             raise ValueError(f"the name of facet '{facet.name}' is already in use")
         taken.add(facet.name.lower())
     for facet in facets:
-        if isinstance(facet.reading, Column):
-            records = records.withColumn(facet.name, facet.reading)
-        else:
-            records = facet.reading(records)
+        records = facet.add_to(records)
     return records

@@ -63,7 +63,7 @@ def with_concepts(records: DataFrame, vocabularies: DataFrame) -> DataFrame:
     for column in CONTROLLED_COLUMNS:
         of_term = spellings.where(F.col("term") == term_of(column))
         concepts = materialize(of_term.groupBy("folded").agg(F.min("concept").alias("concept")))
-        records = join_lookup(records, f"_{column}", concepts, folded(column), broadcastable=False)
+        records = join_lookup(records, f"_{column}", concepts, _spelling(column), broadcastable=False)
     return records
 
 
@@ -80,10 +80,14 @@ def interpret_basic(records: DataFrame, vocabularies: DataFrame) -> DataFrame:
     return only_adding(records, rows, basic=facet)
 
 
+def _spelling(column: str) -> str:
+    return f"if({is_filled(column)}, {folded(column)}, NULL)"
+
+
 def _inline_concept(column: str, spellings: list[Row]) -> Column:
     of_term = sorted((row.concept, row.folded) for row in spellings if row.term == term_of(column))
     concepts = {spelling: concept for concept, spelling in reversed(of_term)}
     if not concepts:
         return F.expr("string(NULL)")
     lookup = F.create_map(*map(F.lit, chain.from_iterable(concepts.items())))
-    return F.try_element_at(lookup, F.expr(folded(column)))
+    return F.try_element_at(lookup, F.expr(_spelling(column)))

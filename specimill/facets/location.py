@@ -10,6 +10,7 @@ from specimill.functions.sql import computed_once, define, midpoint, only_adding
 from specimill.functions.text import is_filled, number, trimmed
 from specimill.lookups.countries import CountryLookup, containing_countries
 from specimill.runtime.sizing import look_up
+from specimill.terms import PLACE_COLUMNS
 
 POINT_FIELDS = ("latitude", "longitude", "country_code", "country_name")
 DETAIL_FIELDS = ("locality", "uncertainty_m", "elevation_m", "depth_m")
@@ -43,8 +44,8 @@ def interpret_point(records: DataFrame, countries: CountryLookup) -> DataFrame:
     ``COUNTRY_MISMATCH``. A record that declares no known country takes the one its point is in.
     """
     question = struct_of(
-        latitude=trimmed("decimal_latitude"),
-        longitude=trimmed("decimal_longitude"),
+        latitude="decimal_latitude",
+        longitude="decimal_longitude",
         code=trimmed("country_code"),
         name=trimmed("country"),
     )
@@ -57,7 +58,7 @@ def reverse_geocode(records: DataFrame, countries: CountryLookup) -> DataFrame:
 
     Nothing is repaired and the declared country is ignored.
     """
-    rows = _with_numbers(records, latitude="decimal_latitude", longitude="decimal_longitude")
+    rows = define(records, latitude=number("decimal_latitude"), longitude=number("decimal_longitude"))
     rows = define(rows, _point=computed_once("struct(latitude, longitude)"))
     rows = only_adding(records, rows, latitude="_point.latitude", longitude="_point.longitude")
     return with_containing(rows.where(in_range("latitude", "longitude")), countries)
@@ -77,37 +78,30 @@ def with_containing(points: DataFrame, countries: CountryLookup) -> DataFrame:
 
 def interpret_place_details(records: DataFrame) -> DataFrame:
     """Add ``place_details``: locality, coordinate uncertainty, elevation and depth in metres."""
-    rows = _with_numbers(records, _uncertainty="coordinate_uncertainty_in_meters")
-    rows = _with_middle_of_range(_with_middle_of_range(rows, "elevation"), "depth")
-    uncertainty = "if(_uncertainty > 0, _uncertainty, NULL)"
+    rows = define(records, **{f"_{cell}": number(cell) for cell in PLACE_COLUMNS if "meters" in cell})
+    uncertainty = "if(_coordinate_uncertainty_in_meters > 0, _coordinate_uncertainty_in_meters, NULL)"
     stated = is_filled("coordinate_uncertainty_in_meters")
+    (elevation, bad_elevation), (depth, bad_depth) = map(_middle_of_range, ("elevation", "depth"))
     details = struct_of(
         locality=trimmed("locality"),
         uncertainty_m=uncertainty,
-        elevation_m="if(_bad_elevation, NULL, _elevation)",
-        depth_m="if(_bad_depth, NULL, _depth)",
+        elevation_m=elevation,
+        depth_m=depth,
         issues=issue_codes(
             UNCERTAINTY_INVALID=f"{uncertainty} IS NULL AND {stated}",
-            ELEVATION_INVALID="_bad_elevation",
-            DEPTH_INVALID="_bad_depth",
+            ELEVATION_INVALID=bad_elevation,
+            DEPTH_INVALID=bad_depth,
         ),
     )
     return only_adding(records, rows, place_details=details)
 
 
-def _with_numbers(rows: DataFrame, **cells: str) -> DataFrame:
-    texts = define(rows, **{name: trimmed(cell) for name, cell in cells.items()})
-    return define(texts, **{name: number(name) for name in cells})
-
-
-def _with_middle_of_range(rows: DataFrame, quantity: str) -> DataFrame:
-    """Add the middle of a minimum and a maximum, or the one given, and whether they are bad."""
-    minimum, maximum = f"minimum_{quantity}_in_meters", f"maximum_{quantity}_in_meters"
-    middle = f"coalesce({midpoint('_low', '_high')}, _low, _high)"
-    bad = f"""(_low IS NULL AND {is_filled(minimum)})
-        OR (_high IS NULL AND {is_filled(maximum)}) OR _low > _high"""
-    rows = _with_numbers(rows, _low=minimum, _high=maximum)
-    return define(rows, **{f"_{quantity}": middle, f"_bad_{quantity}": bad})
+def _middle_of_range(quantity: str) -> tuple[str, str]:
+    """The middle of a minimum and a maximum, or the one given, and whether they are unusable."""
+    low, high = f"minimum_{quantity}_in_meters", f"maximum_{quantity}_in_meters"
+    bad = f"""(_{low} IS NULL AND {is_filled(low)})
+        OR (_{high} IS NULL AND {is_filled(high)}) OR _{low} > _{high}"""
+    return f"if({bad}, NULL, coalesce({midpoint(f'_{low}', f'_{high}')}, _{low}, _{high}))", bad
 
 
 def _checked_point(rows: DataFrame, countries: CountryLookup) -> DataFrame:
@@ -144,7 +138,7 @@ def _checked_point(rows: DataFrame, countries: CountryLookup) -> DataFrame:
     issues = issue_codes(
         COUNTRY_INVALID="_declared IS NULL AND coalesce(_question.code, _question.name) IS NOT NULL",
         COORDINATE_INVALID=f"""NOT {numeric}
-            AND coalesce(_question.latitude, _question.longitude) IS NOT NULL""",
+            AND ({is_filled("_question.latitude")} OR {is_filled("_question.longitude")})""",
         COORDINATE_ZERO=zero,
         COORDINATE_OUT_OF_RANGE=f"{numeric} AND NOT {on_map}",
         COUNTRY_MISMATCH=f"_astray AND {on_map}",

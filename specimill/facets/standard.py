@@ -13,22 +13,23 @@ from specimill.facets.taxon import interpret_taxonomy
 from specimill.facets.temporal import interpret_temporal
 from specimill.lookups.countries import CountryLookup
 from specimill.lookups.names import NameLookup
+from specimill.terms import DATE_COLUMNS, NAME_COLUMNS, PLACE_COLUMNS, RECORD_COLUMNS
 
-TEMPORAL_FACET = Facet("temporal", interpret_temporal)
-MULTIMEDIA_FACET = Facet("multimedia", interpret_multimedia)
-MEASUREMENTS_FACET = Facet("measurements", interpret_measurements)
+TEMPORAL_FACET = Facet("temporal", interpret_temporal, DATE_COLUMNS)
+MULTIMEDIA_FACET = Facet("multimedia", interpret_multimedia, ["associated_media"])
+MEASUREMENTS_FACET = Facet("measurements", interpret_measurements, [])
 
 
 def basic_facet(vocabularies: DataFrame) -> Facet:
-    return Facet("basic", partial(interpret_basic, vocabularies=vocabularies))
+    return Facet("basic", partial(interpret_basic, vocabularies=vocabularies), RECORD_COLUMNS)
 
 
 def location_facet(countries: CountryLookup) -> Facet:
-    return Facet("location", partial(interpret_location, countries=countries))
+    return Facet("location", partial(interpret_location, countries=countries), PLACE_COLUMNS)
 
 
 def taxon_facet(taxonomy: NameLookup) -> Facet:
-    return Facet("taxon", partial(interpret_taxonomy, taxonomy=taxonomy))
+    return Facet("taxon", partial(interpret_taxonomy, taxonomy=taxonomy), NAME_COLUMNS)
 
 
 def core_facets(vocabularies: DataFrame) -> list[Facet]:

@@ -1,7 +1,7 @@
 """Dates as publishers write them: a year, a month, a day, or a range of those."""
 
 from specimill.functions.sql import struct_of
-from specimill.functions.text import is_digits
+from specimill.functions.text import matches
 
 _YEAR = "(?!0000)[0-9]{4}"
 _PART = "[0-9]{1,2}"
@@ -37,7 +37,7 @@ def date_span(text: str) -> str:
 def period_text(year: str, month: str, day: str) -> str:
     """Trimmed year, month and day cells as one text; null if they are not digits or skip a part."""
     gapless = f"{year} IS NOT NULL AND ({month} IS NOT NULL OR {day} IS NULL)"
-    digits_only = is_digits(f"concat_ws('', {year}, {month}, {day})")
+    digits_only = matches(f"concat_ws('', {year}, {month}, {day})", "[0-9]++")
     return f"if({gapless} AND {digits_only}, concat_ws('-', {year}, {month}, {day}), NULL)"
 
 

@@ -2,14 +2,14 @@
 
 # The no-break space is deliberately not white space.
 _WHITE_SPACE = r"' \t\r\n'"
-_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 LETTERS_AND_DIGITS = r"\p{L}\p{Nd}"
 
 
 def non_empty(cell: str) -> str:
     """The cell as written, null if it is empty."""
-    return f"nullif({cell}, '')"
+    return f"if({cell} = '', NULL, {cell})"
 
 
 def or_empty(cell: str) -> str:
@@ -38,20 +38,21 @@ def folded(cell: str) -> str:
     return f"regexp_replace(upper({cell}), r'[^{LETTERS_AND_DIGITS}]+', '')"
 
 
-def number(text: str) -> str:
-    """Trimmed text as a finite double, else null. Spark's cast alone would accept ``12f``."""
-    value = f"try_cast({text} AS DOUBLE)"
-    # Adding zero turns -0.0 into 0.0.
-    return f"if({text} RLIKE r'{_NUMBER}' AND abs({value}) < double('inf'), {value} + 0D, NULL)"
+def matches(cell: str, pattern: str) -> str:
+    """Whether the whole cell, apart from white space at its ends, matches a regular expression."""
+    return rf"{cell} RLIKE r'\A[ \t\r\n]*+{pattern}[ \t\r\n]*+\z'"
 
 
-def is_digits(text: str) -> str:
-    return rf"{text} RLIKE r'\A[0-9]+\z'"
+def number(cell: str) -> str:
+    """The cell as a finite double, else null. Spark's cast alone would accept ``12f``."""
+    # Adding zero turns -0.0 into 0.0.
+    value = f"double(if({matches(cell, _NUMBER)}, {cell}, NULL)) + 0D"
+    return f"if(abs({value}) < double('inf'), {value}, NULL)"
 
 
-def whole_number(text: str) -> str:
-    """Trimmed text as an int if it is only digits and fits, else null."""
-    return f"if({is_digits(text)}, try_cast({text} AS INT), NULL)"
+def whole_number(cell: str) -> str:
+    """The cell as an int if it is only digits and fits, else null."""
+    return f"if({matches(cell, '[0-9]++')}, try_cast({cell} AS INT), NULL)"
 
 
 def pieces(cell: str) -> str:

@@ -1,8 +1,8 @@
 """Species distribution models on a one-degree grid.
 
 A cell is described by the zones it lies in: map blocks of several sizes, a belt of latitude and a
-class of elevation. A species' model is how much more or less of each zone's training cells it
-occupies than of all training cells, smoothed where a zone has few. Recording effort cancels out.
+class of elevation. A species' model is the share of each zone's training cells that it occupies,
+drawn towards its overall share where a zone has few. A cell scores the mean over its zones.
 """
 
 from pyspark.sql import DataFrame
@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame
 from specimill.analytics.maps import mapped_species
 from specimill.functions.geometry import grid_index
 from specimill.functions.sql import define, named
+from specimill.runtime.sizing import spread
 from specimill.runtime.workspace import materialize, materialize_counting
 
-_CELL = ["cell_lat", "cell_lon"]
 # Each block size is used twice, the second time shifted by half, to soften the blocks' edges.
 _BLOCK_DEGREES = (6, 16, 40)
 _BELT_DEGREES = 10
 _ELEVATION_CLASS_M = 500
-# A zone's own occupancy counts fully once it has well over this many training cells.
-_PRIOR_CELLS = 3
+# A species' overall share counts as this many cells of every zone.
+_PRIOR_CELLS = 15
 
 
 def score_cells(
@@ -29,22 +29,57 @@ def score_cells(
     ``held_out`` is a condition on ``cell_lat`` and ``cell_lon``. A species is modelled if it is in
     ``min_cells`` of the other cells and in ``min_percent`` of them.
     """
-    records = define(
-        mapped_species(occurrences),
-        cell_lat=grid_index("latitude", 1),
-        cell_lon=grid_index("longitude", 1),
-    )
+    cell = named(cell_lat=grid_index("latitude", 1), cell_lon=grid_index("longitude", 1))
     # The taxonomy bounds a cell's set of species.
-    cells = records.groupBy(*_CELL).agg(*named(elevation="avg(elevation_m)", species="collect_set(species_key)"))
-    cells, training_cells = materialize_counting(define(cells, held_out=held_out, zones=_zones()), "NOT held_out")
+    summary = named(elevation="avg(elevation_m)", species="collect_set(species_key)")
+    cells = mapped_species(occurrences).groupBy(*cell).agg(*summary)
+    cells = define(cells, held_out=held_out, zones=_zones())
+    cells, training_cells = materialize_counting(cells, "NOT held_out")
     training, asked = cells.where("NOT held_out"), cells.where("held_out")
 
     presence = training.selectExpr("explode(species) AS species_key", "zones")
-    modelled = presence.groupBy("species_key").count()
-    modelled = modelled.where(f"count >= {min_cells} AND 100 * count >= {min_percent * training_cells}")
-    modelled = modelled.selectExpr("species_key", f"count / {training_cells + 1} AS prevalence")
-
-    effort = training.selectExpr("explode(zones) AS zone").groupBy("zone").agg(*named(effort="count(*)"))
-    occupied = define(presence.join(modelled, "species_key"), zone="explode(zones)")
-    occupied = occupied.groupBy("species_key", "prevalence", "zone").count()
-    return _suitability(asked, materialize(occupied), effort)
+    modelled = (
+        presence.groupBy("species_key")
+        .count()
+        .where(f"count >= {min_cells} AND 100 * count >= {min_percent * training_cells}")
+        .selectExpr("species_key", f"count / {max(training_cells, 1)} AS overall")
+    )
+    effort = training.selectExpr("explode(zones) AS zone").groupBy("zone").count()
+    scores = _scores(asked, effort, _occupancy(presence, modelled))
+    seen = asked.selectExpr("explode(species) AS species_key", "cell_lat", "cell_lon", "1 AS seen")
+    keys = ["species_key", "cell_lat", "cell_lon"]
+    return scores.join(seen, keys, "left").selectExpr(*keys, "seen <=> 1 AS present", "suitability")
+
+
+def _zones() -> str:
+    blocks = [
+        f"""concat_ws(' ', 'block', {size}, {shift},
+            floor((cell_lat + {shift}) / {size}), floor((cell_lon + {shift}) / {size}))"""
+        for size in _BLOCK_DEGREES
+        for shift in (0, size // 2)
+    ]
+    belt = f"'belt ' || floor(cell_lat / {_BELT_DEGREES})"
+    height = f"concat_ws(' ', 'elevation', floor(elevation / {_ELEVATION_CLASS_M}))"
+    return f"array({', '.join(blocks)}, {belt}, {height})"
+
+
+def _occupancy(presence: DataFrame, modelled: DataFrame) -> DataFrame:
+    """Occupied cells by species and zone. All belts are listed, so that every cell gets a score."""
+    occupied = presence.selectExpr("species_key", "explode(zones) AS zone", "1 AS cells")
+    last_belt = 90 // _BELT_DEGREES
+    belts = define(modelled, belt=f"explode(sequence(-{last_belt}, {last_belt}))")
+    listed = occupied.union(belts.selectExpr("species_key", "'belt ' || belt", "0"))
+    by_zone = listed.join(modelled, "species_key").groupBy("species_key", "overall", "zone")
+    return materialize(by_zone.agg(*named(occupied="sum(cells)")), "occupancy")
+
+
+def _scores(cells: DataFrame, effort: DataFrame, occupancy: DataFrame) -> DataFrame:
+    zoned = cells.selectExpr("cell_lat", "cell_lon", "size(zones) AS zones", "explode(zones) AS zone")
+    weight = f"1 / (zones * (coalesce(count, 0) + {_PRIOR_CELLS}))"
+    weighted = define(
+        define(zoned.join(effort, "zone", "left"), weight=weight),
+        prior=f"{_PRIOR_CELLS} * sum(weight) OVER (PARTITION BY cell_lat, cell_lon)",
+    )
+    suitability = named(suitability="least(sum(occupied * weight) + max(prior * overall), 1)")
+    met = spread(weighted).join(occupancy, "zone")
+    return met.groupBy("species_key", "cell_lat", "cell_lon").agg(*suitability)

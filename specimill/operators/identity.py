@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, MapType, StringType, StructType
 
 from specimill.functions.sql import define, named
-from specimill.functions.text import is_filled, or_empty
+from specimill.functions.text import is_filled, non_empty, or_empty
 from specimill.terms import CONTENT_COLUMNS
 
 POLICIES = ("drop_conflicting", "drop_all", "keep_one")
@@ -17,23 +18,24 @@ def fingerprint(rows: DataFrame, content: Sequence[str] = CONTENT_COLUMNS) -> st
     Fingerprints are compared only among the rows of one id, so the chance that two contents are
     taken for one stays at 2^-64 however large the table grows.
     """
-    types = dict(rows.dtypes)
 
-    def hashed(column: str) -> str:
-        if types[column] == "string":
-            return or_empty(column)
-        if types[column].startswith("map"):
-            return f"sort_array(map_entries({column}))"
-        return f"{column} IS NULL, {column}"
+    def hashed(value: str, kind: DataType) -> str:
+        if isinstance(kind, StringType):
+            return or_empty(value)
+        if isinstance(kind, StructType):
+            return ", ".join(hashed(f"{value}.{field.name}", field.dataType) for field in kind)
+        if isinstance(kind, MapType):
+            return f"sort_array(map_entries({value}))"
+        return f"{value} IS NULL, {value}"
 
-    return f"xxhash64({', '.join(map(hashed, content))})"
+    return f"xxhash64({', '.join(hashed(c, rows.schema[c].dataType) for c in content)})"
 
 
 def without_empty_cells(rows: DataFrame, content: Sequence[str] = CONTENT_COLUMNS) -> DataFrame:
     """The same rows with null for every empty text cell of their content."""
     return rows.selectExpr(
         *(
-            f"if({column} = '', NULL, {column}) AS {column}"
+            f"{non_empty(column)} AS {column}"
             if column in content and kind == "string"
             else f"`{column}`"
             for column, kind in rows.dtypes
@@ -44,14 +46,14 @@ def without_empty_cells(rows: DataFrame, content: Sequence[str] = CONTENT_COLUMN
 def id_states(
     rows: DataFrame, content: Sequence[str] = CONTENT_COLUMNS, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per non-blank id: ``copies``, ``conflicting`` and the content of one of its rows.
+    """One row per non-blank id: ``copies``, ``conflicting`` and, if it is not, its content.
 
     This is a single aggregation, for batches and streams alike. Copies collapse before the
     shuffle, so a filler id on a third of all rows costs no more than any other, and content
     columns that the caller does not go on to use are never shuffled.
     """
     summary = named(
-        **{column: f"first({column})" for column in content},
+        **_common_content(rows, content),
         copies="count(*)",
         conflicting="min(_fingerprint) != max(_fingerprint)",
         **_harvest_times(rows, "harvested_at", "harvested_at"),
@@ -91,7 +93,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 def _commonest_variants(rows: DataFrame, content: Sequence[str], scope: Sequence[str]) -> DataFrame:
     per_variant = named(
-        **{column: f"first({column})" for column in content},
+        **_common_content(rows, content),
         _copies="count(*)",
         **_harvest_times(rows, "harvested_at", "harvested_at"),
     )
@@ -105,6 +107,12 @@ def _commonest_variants(rows: DataFrame, content: Sequence[str], scope: Sequence
     return variants.groupBy(*scope, "id").agg(*per_id)
 
 
+def _common_content(rows: DataFrame, content: Sequence[str]) -> dict[str, str]:
+    """Aggregates for columns that a group agrees in. Where it applies, ``min`` is the lightest."""
+    nested = {field.name for field in rows.schema if isinstance(field.dataType, MapType | StructType)}
+    return {column: f"first({column})" if column in nested else f"min({column})" for column in content}
+
+
 def _identified(rows: DataFrame, content: Sequence[str]) -> DataFrame:
     identified = define(rows.where(is_filled("id")), _fingerprint=fingerprint(rows, content))
     return without_empty_cells(identified, content)

@@ -1,9 +1,9 @@
 """Verbatim records: everything a publisher sent about one occurrence, in one row.
 
-A verbatim record has an ``id``, one column per interpreted term, ``terms`` with all its core terms
-by name, and ``extensions`` with its extension rows by row type. The last two are structs when they
-come from tables, whose columns are known, and maps when they come from archives, whose columns are
-not. Spark reads both as ``value['name']`` and writes both as the same JSON.
+A verbatim record has an ``id``, ``terms`` with its core terms by name, and ``extensions`` with its
+extension rows by row type. The last two are structs when they come from tables, whose columns are
+known, and maps when they come from archives, whose columns are not. Spark reads both as
+``value['name']`` and writes both as the same JSON.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,7 +17,7 @@ from specimill.operators.identity import unique_ids
 from specimill.runtime.sizing import hot_groups
 from specimill.runtime.workspace import materialize
 from specimill.sources.archives import Archives
-from specimill.terms import CONTENT_COLUMNS, CORE_COLUMNS, EXTENSION_COLUMNS, term_of
+from specimill.terms import CONTENT_COLUMNS, EXTENSION_COLUMNS, term_of
 
 
 def term_struct(columns: Sequence[str]) -> str:
@@ -25,9 +25,16 @@ def term_struct(columns: Sequence[str]) -> str:
     return struct_of(**{term_of(column): non_empty(f"string({column})") for column in columns})
 
 
-def table_records(records: DataFrame, extensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Verbatim records from flat records with unique ids and their extension tables by row type."""
-    return define(nest_extensions(records, extensions), terms=term_struct(CONTENT_COLUMNS))
+def with_terms(rows: DataFrame) -> DataFrame:
+    """Flat core rows with their content gathered into ``terms``."""
+    return define(rows, terms=term_struct(CONTENT_COLUMNS)).drop(*CONTENT_COLUMNS)
+
+
+def table_records(
+    core_rows: DataFrame, extensions: Mapping[str, DataFrame], policy: str = "drop_conflicting"
+) -> DataFrame:
+    """Verbatim records from a table of core rows and its extension tables by row type."""
+    return nest_extensions(unique_ids(with_terms(core_rows), policy, content=["terms"]), extensions)
 
 
 def nest_extensions(
@@ -52,11 +59,10 @@ def archive_records(archives: Archives, policy: str = "drop_conflicting") -> Dat
     keys = ["archive_key", "id"]
     records = unique_ids(archives.core_rows(), policy, content=["terms"], scope=["archive_key"])
     rows = archives.extension_rows().where(is_filled("id"))
-    if not archives.are_small:
+    if archives.has_large_extensions:
         rows = _without_hot_orphans(rows, records, keys)
     records = records.join(_nest_term_maps(rows, keys), keys, "left")
-    columns = {column: f"terms['{term_of(column)}']" for column in CORE_COLUMNS}
-    return define(records, extensions="coalesce(extensions, map())", **columns)
+    return define(records, extensions="coalesce(extensions, map())")
 
 
 def _keyed_rows(row_type: str, table: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from specimill.functions.sql import define
 from specimill.functions.text import is_filled
 from specimill.operators.documents import build_documents, parse_documents
 from specimill.operators.revisions import REVISION_ORDER, latest_revisions
-from specimill.operators.verbatim import table_records, term_struct
+from specimill.operators.verbatim import nest_extensions, term_struct, with_terms
 from specimill.runtime.workspace import materialize_counting
 from specimill.sinks.table import KeyedTable
 from specimill.terms import CONTENT_COLUMNS, term_of
@@ -34,7 +34,7 @@ class RevisedIndex:
         blank = revisions.where(f"NOT {is_filled('id')}").dropDuplicates(["revision_key"])
         self.quarantine.commit(self.quarantine.stage(blank))
 
-        winners = self.index.newer_than_ledger(latest_revisions(revisions), REVISION_ORDER)
+        winners = self.index.newer_than_ledger(latest_revisions(with_terms(revisions)), REVISION_ORDER)
         winners, count = materialize_counting(winners)
         if not count and self.index.exists():
             return
@@ -44,7 +44,7 @@ class RevisedIndex:
             row_type: rows.join(revised_ids, "coreid", "left_semi")
             for row_type, rows in self.extensions.items()
         }
-        documents = build_documents(table_records(records, extensions), self.facets, ["revision_key"])
+        documents = build_documents(nest_extensions(records, extensions), self.facets, ["revision_key"])
         self.index.commit(self.index.stage(documents, ledger=winners.select("id", *REVISION_ORDER)))
 
     def documents(self) -> DataFrame:

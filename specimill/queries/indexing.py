@@ -159,7 +159,7 @@ def reconcile_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit an index of the harvested records against their state after the revisions."""
     data = Inputs(spark, data_dir)
     index = data.new_table(INDEX_NAME, "id")
-    index.create(build_documents(table_records(data.records(), {}), []))
+    index.create(build_documents(table_records(data.table("occurrences"), {}), []))
     source = current_records(data.records(), data.table("occurrence_revisions"))
     return revise.reconcile_index(index.read(), source)
 

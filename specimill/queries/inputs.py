@@ -62,7 +62,7 @@ class Inputs:
         return standard.core_facets(self.table("vocabularies"))
 
     def documents(self, facets: Sequence[Facet]) -> DataFrame:
-        return build_documents(table_records(self.records(), self.extensions()), facets)
+        return build_documents(table_records(self.table("occurrences"), self.extensions()), facets)
 
     def occurrences(self, *columns: str) -> DataFrame:
         """Some columns of the occurrence table, or cells of the records, as a stored table.

@@ -84,7 +84,7 @@ def apply_custom_facet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with a caller's own facet, the collectors, beside a built-in one."""
     data = Inputs(spark, data_dir)
     facets = [*data.facets(["basic"]), collectors_facet()]
-    documents = build_documents(table_records(data.records(), {}), facets)
+    documents = build_documents(table_records(data.table("occurrences"), {}), facets)
     parsed = parse_documents(documents, "basic", "issues", collectors="struct<names: array<string>>")
     return parsed.selectExpr(
         "id",

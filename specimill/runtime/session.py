@@ -27,7 +27,7 @@ def with_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(cores: int | str = "*", settings: dict[str, str] | None = None) -> SparkSession:
-    """A session on this machine. On a cluster, use ``spark-submit`` and ``with_defaults``."""
-    builder = SparkSession.builder.appName("specimill").master(f"local[{cores}]")
-    return with_defaults(builder.config(map=START_DEFAULTS | (settings or {})).getOrCreate())
+def job_session(settings: dict[str, str] | None = None) -> SparkSession:
+    """The running session, or a new one on whatever master ``spark-submit`` or ``settings`` name."""
+    builder = SparkSession.builder.appName("specimill").config(map=START_DEFAULTS | (settings or {}))
+    return with_defaults(SparkSession.getActiveSession() or builder.getOrCreate())

@@ -1,17 +1,43 @@
 """Comparing tables without regard to row order."""
 
 import math
+from collections import defaultdict
+from collections.abc import Iterable
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
+import pytest
 
 from specimill.queries.sql import equivalent_sql
 from specimill.sources.tables import SCHEMAS
 
 
+def checks(*queries, also: Iterable[str] = ()):
+    """Run a test on the ``outcome`` of each query for the odd tables and for those in ``also``."""
+    return pytest.mark.checks(queries=queries, also=also)
+
+
+def table_rows(data_dir: Path, table: str) -> list[dict]:
+    return pq.read_table(data_dir / f"{table}.parquet").to_pylist()
+
+
+def grouped(rows: Iterable[dict], *keys: str) -> dict:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[itemgetter(*keys)(row)].append(row)
+    return groups
+
+
+def is_blank(text: str | None) -> bool:
+    return not (text or "").strip(" \t\r\n")
+
+
 def sql_rows(data_dir: str | Path, name: str) -> list[dict]:
     """The rows that the DuckDB statement of a query or step gives on a data folder."""
     connection = duckdb.connect()
+    connection.sql("SET threads = 2")
     connection.sql("SET enable_progress_bar = false")
     for table in SCHEMAS:
         connection.sql(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
