@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from specimill.functions.geometry import in_range
-from specimill.functions.issues import issue_codes, merged_issues
+from specimill.functions.issues import issue_codes
 from specimill.functions.sql import computed_once, define, midpoint, only_adding, struct_of
 from specimill.functions.text import is_filled, number, trimmed
 from specimill.lookups.countries import CountryLookup, containing_countries
@@ -31,7 +31,7 @@ def interpret_location(records: DataFrame, countries: CountryLookup) -> DataFram
     facet = struct_of(
         **{field: f"point.{field}" for field in POINT_FIELDS},
         **{field: f"place_details.{field}" for field in DETAIL_FIELDS},
-        issues=merged_issues(["point", "place_details"]),
+        issues="sort_array(concat(point.issues, place_details.issues))",
     )
     return only_adding(records, rows, location=facet)
 

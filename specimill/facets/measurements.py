@@ -7,7 +7,7 @@ are never converted.
 from pyspark.sql import DataFrame
 
 from specimill.facets.items import item_listing
-from specimill.functions.dates import date_span
+from specimill.functions.dates import possible, written_span
 from specimill.functions.sql import computed_once, define, let, only_adding, struct_of
 from specimill.functions.text import is_filled, number, trimmed
 from specimill.operators.ordered import OrderedGroups
@@ -20,7 +20,7 @@ _COLUMNS = EXTENSION_COLUMNS[MEASUREMENT]
 
 def interpret_measurements(records: DataFrame) -> DataFrame:
     """Add ``measurements`` to verbatim records. Items keep the order of the rows."""
-    reading = let("day", _determined("tidy"), _reading("tidy", "day"))
+    reading = let("span", written_span("tidy.determined_date"), _reading("tidy", "span"))
     tidied = f"transform(extensions['{MEASUREMENT}'], r -> {_tidy('r')})"
     rows = define(records, _read=f"coalesce(transform({tidied}, tidy -> {reading}), array())")
     facet = struct_of(
@@ -35,8 +35,8 @@ def measurement_rows(measurements: DataFrame) -> DataFrame:
     rows = measurements.where(is_filled("coreid"))
     rows = rows.selectExpr("coreid AS id", f"{term_struct(_COLUMNS)} AS cells")
     rows = define(rows, tidy=computed_once(_tidy("cells")))
-    rows = define(rows, day=_determined("tidy"))
-    return define(rows, read=_reading("tidy", "day")).selectExpr("id", "cells", "read.*")
+    rows = define(rows, span=written_span("tidy.determined_date"))
+    return define(rows, read=_reading("tidy", "span")).selectExpr("id", "cells", "read.*")
 
 
 def list_measurements(records: DataFrame, measurements: DataFrame) -> DataFrame:
@@ -53,11 +53,8 @@ def _tidy(cells: str) -> str:
     )
 
 
-def _determined(tidy: str) -> str:
-    return f"({date_span(f'{tidy}.determined_date')}).date_start"
-
-
-def _reading(tidy: str, day: str) -> str:
+def _reading(tidy: str, span: str) -> str:
+    day = f"{possible(span)}.date_start"
     complete = f"({tidy}.type IS NOT NULL AND {tidy}.value IS NOT NULL)"
     item = struct_of(
         type=f"{tidy}.type",

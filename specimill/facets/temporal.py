@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from specimill.functions.dates import date_span, period_text, span_fields
+from specimill.functions.dates import period_text, possible, span_fields, written_span
 from specimill.functions.issues import issue_codes
 from specimill.functions.sql import define, only_adding, struct_of
 from specimill.functions.text import trimmed, whole_number
@@ -14,6 +14,11 @@ EARLIEST_LIKELY_DATE = date(1600, 1, 1)
 _PARTS = ("year", "month", "day")
 
 
+def with_date_span(rows: DataFrame, column: str, text: str) -> DataFrame:
+    """Add the span of days that trimmed text stands for, null if it stands for none."""
+    return define(define(rows, **{column: written_span(text)}), **{column: possible(column)})
+
+
 def interpret_temporal(
     records: DataFrame, min_date: date = EARLIEST_LIKELY_DATE, max_date: date = date.max
 ) -> DataFrame:
@@ -24,9 +29,10 @@ def interpret_temporal(
     The clock is never consulted, so a rerun gives the same result.
     """
     rows = define(records, **{f"_{part}": trimmed(f"event_{part}") for part in ("date", *_PARTS)})
-    rows = define(rows, _event=date_span("_date"))
-    rows = define(rows, _period=f"if(_event IS NULL, {period_text('_year', '_month', '_day')}, NULL)")
-    rows = define(rows, _span=f"coalesce(_event, {date_span('_period')})")
+    rows = with_date_span(rows, "_event", "_date")
+    period = f"if(_event IS NULL, {period_text('_year', '_month', '_day')}, NULL)"
+    rows = with_date_span(define(rows, _period=period), "_span", "_period")
+    rows = define(rows, _span="coalesce(_event, _span)")
 
     fields = span_fields("_span")
     contradicted = " OR ".join(

@@ -10,28 +10,24 @@ _PERIOD = f"(?:{_DAY}|{_YEAR}(?:-{_PART})?)"
 _SPAN = rf"\A(?:{_PERIOD}(?:/{_PERIOD})?|{_DAY}/{_PART})\z"
 
 
-def date_span(text: str) -> str:
+def written_span(text: str) -> str:
     """Trimmed text as ``struct(date_start, date_end, date_precision)``, both ends inclusive.
 
-    Null if the text is unreadable, impossible or ends before it starts. A time of day is ignored:
-    Spark's cast to date keeps the day as written, whatever the offset.
+    Null if the text is unreadable; ``possible`` checks the rest. A time of day is ignored: Spark's
+    cast to date keeps the day as written, whatever the offset.
     """
     first, last = f"substring_index({text}, '/', 1)", f"substring_index({text}, '/', -1)"
     start = f"try_cast({first} AS DATE)"
-    end = f"""CASE
-        WHEN length({last}) > length('yyyy-MM') THEN try_cast({last} AS DATE)
-        WHEN length({last}) > length('yyyy') THEN last_day(try_cast({last} AS DATE))
-        WHEN length({last}) = length('yyyy') THEN try_cast({last} || '-12-31' AS DATE)
-        ELSE try_cast(substring_index({text}, '-', 2) || '-' || {last} AS DATE)
-    END"""
-    precision = f"""CASE
-        WHEN contains({text}, '/') THEN 'RANGE'
-        WHEN length({text}) > length('yyyy-MM') THEN 'DAY'
-        WHEN length({text}) > length('yyyy') THEN 'MONTH'
-        ELSE 'YEAR'
-    END"""
+    same_month = f"try_cast(substring_index({text}, '-', 2) || '-' || {last} AS DATE)"
+    end = f"if(length({last}) <= length('dd'), {same_month}, {_last_day(last)})"
+    precision = f"if(contains({text}, '/'), 'RANGE', {_precision(text)})"
     span = struct_of(date_start=start, date_end=end, date_precision=precision)
-    return f"if({text} RLIKE r'{_SPAN}' AND {start} <= {end}, {span}, NULL)"
+    return f"if({text} RLIKE r'{_SPAN}', {span}, NULL)"
+
+
+def possible(span: str) -> str:
+    """A ``written_span`` if its days exist and are in order, else null."""
+    return f"if({span}.date_start <= {span}.date_end, {span}, NULL)"
 
 
 def period_text(year: str, month: str, day: str) -> str:
@@ -52,3 +48,17 @@ def span_fields(span: str) -> dict[str, str]:
         "month": f"if(last_day({start}) = last_day({end}), month({start}), NULL)",
         "day": f"if({start} = {end}, day({start}), NULL)",
     }
+
+
+def _last_day(period: str) -> str:
+    month = f"if(length({period}) = length('yyyy'), {period} || '-12', {period})"
+    is_day = f"length({period}) > length('yyyy-MM')"
+    return f"if({is_day}, try_cast({period} AS DATE), last_day(try_cast({month} AS DATE)))"
+
+
+def _precision(period: str) -> str:
+    return f"""CASE
+        WHEN length({period}) > length('yyyy-MM') THEN 'DAY'
+        WHEN length({period}) > length('yyyy') THEN 'MONTH'
+        ELSE 'YEAR'
+    END"""

@@ -6,9 +6,13 @@ _NONE = "CAST(array() AS ARRAY<STRING>)"
 
 
 def issue_codes(**conditions: str) -> str:
-    """The sorted array of the codes whose condition is true. Never null."""
-    flagged = ", ".join(f"if({conditions[code]}, '{code}', '')" for code in sorted(conditions))
-    return f"array_remove(array({flagged}), '')"
+    """The sorted array of the codes whose condition is true. Never null.
+
+    ``array_compact`` also ends Spark's generated stage. That is welcome: the code of several facets
+    in one stage would be too long for the JVM to compile.
+    """
+    flagged = ", ".join(f"if({conditions[code]}, '{code}', NULL)" for code in sorted(conditions))
+    return f"array_compact(array({flagged}))"
 
 
 def merged_issues(facets: Iterable[str]) -> str:

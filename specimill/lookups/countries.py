@@ -67,7 +67,7 @@ class CountryLookup:
 
     def with_cell(self, rows: DataFrame, column: str, latitude: str, longitude: str) -> DataFrame:
         """Add what ``containing_countries`` needs for a point and for its mirror images."""
-        cell = _cell(_band(latitude), _block(longitude))
+        cell = _cell(_steps_from_zero(latitude, _BAND_DEGREES), _steps_from_zero(longitude, _BLOCK_DEGREES))
         key = f"if({in_range(latitude, longitude)}, {cell}, NULL)"
         return join_lookup(rows, column, self.cells, key, self.broadcastable)
 
@@ -79,9 +79,13 @@ def containing_countries(cell: str, latitude: str, longitude: str) -> str:
     return f"filter({strips}, strip -> size({crossed}) % 2 = 1).country_code"
 
 
+def _steps_from_zero(degrees: str, width: float) -> str:
+    return f"floor(abs({degrees}) / {width}D)"
+
+
 def _step(degrees: str, limit: int, width: float) -> str:
     """A grid index that rises with the coordinate and turns into its complement with the sign."""
-    return f"(floor(least(abs({degrees}), {limit}D) / {width}D) ^ if({degrees} < 0, -1L, 0L))"
+    return f"(least({_steps_from_zero(degrees, width)}, {limit // width:.0f}) ^ if({degrees} < 0, -1L, 0L))"
 
 
 def _band(latitude: str) -> str:
@@ -93,7 +97,7 @@ def _block(longitude: str) -> str:
 
 
 def _cell(band: str, block: str) -> str:
-    return f"greatest({band}, ~{band}) * {_BLOCKS} + greatest({block}, ~{block})"
+    return f"{band} * {_BLOCKS} + {block}"
 
 
 def _quadrant(north: str, east: str) -> str:
@@ -117,7 +121,7 @@ def _cells(banded: DataFrame) -> DataFrame:
     strip = f"struct({_quadrant('band', 'block')} AS quadrant, country_code, edges)"
     by_quadrant = "transform(sequence(0, 3), q -> filter(strips, strip -> strip.quadrant = q))"
     return (
-        filed.groupBy(*named(cell=_cell("band", "block")))
+        filed.groupBy(*named(cell=_cell("greatest(band, ~band)", "greatest(block, ~block)")))
         .agg(*named(strips=f"collect_list({strip})"))
         .selectExpr("cell", f"{by_quadrant} AS quadrants")
     )

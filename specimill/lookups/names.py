@@ -100,19 +100,19 @@ def _buckets(backbone: DataFrame) -> DataFrame:
         if(taxon_rank = 'GENUS', 'genus:' || _name, NULL),
         if(taxon_rank = 'FAMILY', 'family:' || lower(_name), NULL)
     ))"""
-    candidate = struct_of(
-        name="_name",
-        kingdom="lower(kingdom)",
-        taxon_key="taxon_key",
-        accepted_key="coalesce(known_key, taxon_key)",
+    filed = _with_bucket_keys(rows, "canonical_name").select(
+        *named(bucket=keys, name="_name", kingdom="lower(kingdom)"),
+        *named(taxon_key="taxon_key", accepted_key="coalesce(known_key, taxon_key)"),
     )
+    # Homonyms match or fail together, so however many there are they make one candidate.
+    homonyms = named(taxon_key="min(taxon_key)", lowest="min(accepted_key)", highest="max(accepted_key)")
     return (
-        _with_bucket_keys(rows, "canonical_name")
-        .select(*named(bucket=keys, candidate=candidate))
-        .where("bucket IS NOT NULL")
+        filed.where("bucket IS NOT NULL")
         .repartition("bucket")
+        .groupBy("bucket", "name", "kingdom")
+        .agg(*homonyms)
         .groupBy("bucket")
-        .agg(*named(candidates="collect_list(candidate)"))
+        .agg(*named(candidates="collect_list(struct(name, kingdom, taxon_key, lowest, highest))"))
     )
 
 
@@ -131,11 +131,11 @@ def _first_verdict() -> str:
 
 def _verdict(tier: str, bucket: str, condition: str = "true") -> str:
     in_kingdom = "(_question.kingdom IS NULL OR c.kingdom = _question.kingdom)"
-    agreed = "array_min(found.accepted_key) = array_max(found.accepted_key)"
+    agreed = "array_min(found.lowest) = array_max(found.highest)"
     verdict = struct_of(
         tier=f"'{tier}'",
         taxon_key=f"if({agreed}, array_min(found.taxon_key), NULL)",
-        accepted_key=f"if({agreed}, found[0].accepted_key, NULL)",
+        accepted_key=f"if({agreed}, found[0].lowest, NULL)",
     )
     candidates = f"filter({bucket}, c -> {condition} AND {in_kingdom})"
     return let("found", candidates, f"if(size(found) > 0, {verdict}, NULL)")

@@ -7,10 +7,14 @@ from pyspark.sql.types import DataType, MapType, StringType, StructType
 
 from specimill.functions.sql import define, named
 from specimill.functions.text import is_filled, non_empty, or_empty
+from specimill.runtime.settings import BROADCAST_BYTES
+from specimill.runtime.workspace import materialize_measuring
 from specimill.terms import CONTENT_COLUMNS
 
 POLICIES = ("drop_conflicting", "drop_all", "keep_one")
 
+_BROADCAST_HASH_BYTES = 64
+
 
 def fingerprint(rows: DataFrame, content: Sequence[str] = CONTENT_COLUMNS) -> str:
     """A 64-bit hash of a row's content as written, null counting as empty text.
@@ -61,15 +65,44 @@ def id_states(
     return _identified(rows, content).groupBy(*scope, "id").agg(*summary)
 
 
+def stored_id_states(
+    table: DataFrame, content: Sequence[str] = CONTENT_COLUMNS, scope: Sequence[str] = ()
+) -> DataFrame:
+    """``id_states`` for a columnar table, whose ids are cheap to read by themselves.
+
+    Most ids occur once. If the hashes of the others fit a broadcast, only their rows are compared
+    and all the rest pass by without a shuffle. Otherwise all rows are aggregated.
+    """
+    rows = define(table.where(is_filled("id")), _id_hash=f"xxhash64({', '.join([*scope, 'id'])})")
+    counted = define(rows, _task="spark_partition_id()").groupBy("_id_hash")
+    counted = counted.agg(*named(copies="count(*)", task="min(_task)"))
+    repeated, found = materialize_measuring(
+        counted.where("copies > 1"), ids="count(*)", tasks="approx_count_distinct(task)"
+    )
+    if found["ids"] * _BROADCAST_HASH_BYTES > BROADCAST_BYTES.of(table.sparkSession):
+        return id_states(table, content, scope)
+
+    repeated = repeated.select("_id_hash").hint("broadcast")
+    compared = id_states(rows.join(repeated, "_id_hash", "left_semi"), content, scope)
+    times = ["harvested_at"] * 2 if "harvested_at" in table.columns else []
+    single = without_empty_cells(rows.join(repeated, "_id_hash", "left_anti"), content)
+    states = compared.union(single.selectExpr(*scope, "id", *content, "1L", "false", *times))
+    # A table that only a few tasks can read would leave most cores idle in the steps that follow.
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return states.repartition("id") if 0 < found["tasks"] <= cores / 2 else states
+
+
 def unique_ids(
     rows: DataFrame,
     policy: str = "drop_conflicting",
     content: Sequence[str] = CONTENT_COLUMNS,
     scope: Sequence[str] = (),
+    stored: bool = False,
 ) -> DataFrame:
     """At most one record per id, with its number of ``copies``. Rows with a blank id are dropped.
 
-    Ids compare exactly, as text, within the ``scope`` columns. The policies are:
+    Ids compare exactly, as text, within the ``scope`` columns. Set ``stored`` for rows that come
+    from a columnar table, to use ``stored_id_states``. The policies are:
 
     * ``drop_conflicting`` keeps one of identical copies and never picks among contradictory rows.
     * ``drop_all`` keeps only ids that occur once.
@@ -81,7 +114,8 @@ def unique_ids(
     if policy == "keep_one":
         return _commonest_variants(rows, content, scope)
     keep = "copies = 1" if policy == "drop_all" else "NOT conflicting"
-    return id_states(rows, content, scope).where(keep).drop("conflicting")
+    states = (stored_id_states if stored else id_states)(rows, content, scope)
+    return states.where(keep).drop("conflicting")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -23,7 +23,7 @@ from specimill.queries.digest import digest
 from specimill.queries.inputs import FIRST_LOAD_ENDS, Inputs
 from specimill.runtime import files
 from specimill.runtime.workspace import materialize
-from specimill.sinks.archives import write_archive_folder, write_archive_zips
+from specimill.sinks.archives import write_archive_folder
 from specimill.sinks.table import TableFolder
 from specimill.sources.deliveries import land_deliveries
 
@@ -33,10 +33,10 @@ _LOOKUPS = ("vocabularies", "boundaries", "backbone")
 
 
 def archive_to_index_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the harvested tables, as a zipped archive, with the facets that need no lookups."""
+    """Index the harvested tables, written as an archive, with the facets that need no lookups."""
     data = Inputs(spark, data_dir)
     return digest(
-        _indexed(data, _harvest_as_zip(data), data.core_facets()),
+        _indexed_harvest(data, data.core_facets()),
         "id",
         "basis_of_record",
         "individual_count",
@@ -45,15 +45,14 @@ def archive_to_index_core(spark: SparkSession, data_dir: str) -> DataFrame:
         "media_items",
         "core_terms",
         "extension_rows",
-        "issues",
     )
 
 
 def archive_to_index_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the harvested tables, as an archive folder, with places and names looked up."""
+    """Index the harvested tables, written as an archive, with places and names looked up."""
     data = Inputs(spark, data_dir)
     return digest(
-        _indexed(data, _harvest_as_folder(data), enriched_facets(*map(data.table, _LOOKUPS))),
+        _indexed_harvest(data, enriched_facets(*map(data.table, _LOOKUPS))),
         "id",
         "basis_of_record",
         "date_start",
@@ -65,15 +64,14 @@ def archive_to_index_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
         "accepted_key",
         "accepted_name",
         "media_items",
-        "issues",
     )
 
 
 def archive_to_index_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the harvested tables, as an archive folder, with all six facets."""
+    """Index the harvested tables, written as an archive, with all six facets."""
     data = Inputs(spark, data_dir)
     return digest(
-        _indexed(data, _harvest_as_folder(data), all_facets(*map(data.table, _LOOKUPS))),
+        _indexed_harvest(data, all_facets(*map(data.table, _LOOKUPS))),
         "id",
         "basis_of_record",
         "date_start",
@@ -84,7 +82,6 @@ def archive_to_index_measurements(spark: SparkSession, data_dir: str) -> DataFra
         "numeric_items",
         "max_value_num",
         "first_determined",
-        "issues",
     )
 
 
@@ -104,7 +101,6 @@ def ingest_archive_collection(spark: SparkSession, data_dir: str) -> DataFrame:
         "media_items",
         "measurement_items",
         "extension_rows",
-        "issues",
     )
 
 
@@ -139,7 +135,7 @@ def republish_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = data.table("archives")
     index.apply(deliveries.where(f"delivered_at < {FIRST_LOAD_ENDS}"))
     index.apply(deliveries.where(f"delivered_at >= {FIRST_LOAD_ENDS}"))
-    shown = ("scientific_name", "date_start", "media_items", "issues")
+    shown = ("scientific_name", "date_start", "media_items")
     return digest(index.documents.read(), "dataset_key", "id", "archive_key", *shown)
 
 
@@ -151,7 +147,7 @@ def apply_revisions_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = data.new_table("quarantine", "revision_key")
     revised = revise.RevisedIndex(index, quarantine, facets, data.extensions())
     revised.apply(data.table("occurrence_revisions"))
-    shown = ("dataset_key", "basis_of_record", "date_start", "media_items", "issues")
+    shown = ("dataset_key", "basis_of_record", "date_start", "media_items")
     return digest(revised.documents(), "id", "revision_key", *shown)
 
 
@@ -178,19 +174,9 @@ def reindex_after_backbone_release(spark: SparkSession, data_dir: str) -> DataFr
     return rematch_records(stored, release).where("taxon != old_taxon").selectExpr("id", *compared)
 
 
-def _harvest_as_folder(data: Inputs) -> str:
-    folder = data.new_path("archive")
-    write_archive_folder(harvest_members(data.table("occurrences"), data.extensions()), folder)
-    return folder
-
-
-def _harvest_as_zip(data: Inputs) -> str:
-    members = harvest_members(data.table("occurrences"), data.extensions())
-    return write_archive_zips(members, "'harvest'", data.new_path("archive")).first().path
-
-
-def _indexed(data: Inputs, archive: str, facets: Sequence[Facet]) -> DataFrame:
-    indexes = TableFolder(data.spark, data.new_path("indexes"))
+def _indexed_harvest(data: Inputs, facets: Sequence[Facet]) -> DataFrame:
+    archive, indexes = data.new_path("archive"), TableFolder(data.spark, data.new_path("indexes"))
+    write_archive_folder(harvest_members(data.table("occurrences"), data.extensions()), archive)
     archive_to_index(data.spark, archive, data.new_path("staging"), indexes, INDEX_NAME, facets)
     return indexes.table(INDEX_NAME).read()
 

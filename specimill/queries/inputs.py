@@ -35,7 +35,7 @@ class Inputs:
 
     def records(self) -> DataFrame:
         """The harvested records that pass the id filter."""
-        return unique_ids(self.table("occurrences"))
+        return unique_ids(self.table("occurrences"), stored=True)
 
     def extensions(self) -> dict[str, DataFrame]:
         return {MULTIMEDIA: self.table("multimedia"), MEASUREMENT: self.table("measurements")}
@@ -49,14 +49,14 @@ class Inputs:
     def facets(self, names: Sequence[str] = BUILT_IN_FACETS) -> list[Facet]:
         """Built-in facets by name. Only the lookups that they need are read."""
         makers = {
-            "basic": lambda: standard.basic_facet(self.table("vocabularies")),
-            "temporal": lambda: standard.TEMPORAL_FACET,
             "location": lambda: standard.location_facet(self.countries()),
             "taxon": lambda: standard.taxon_facet(self.taxonomy()),
+            "temporal": lambda: standard.TEMPORAL_FACET,
+            "basic": lambda: standard.basic_facet(self.table("vocabularies")),
             "multimedia": lambda: standard.MULTIMEDIA_FACET,
             "measurements": lambda: standard.MEASUREMENTS_FACET,
         }
-        return [makers[name]() for name in names]
+        return [make() for name, make in makers.items() if name in names]
 
     def core_facets(self) -> list[Facet]:
         return standard.core_facets(self.table("vocabularies"))

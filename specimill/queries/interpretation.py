@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from specimill.facets import basic, location, taxon, temporal
+from specimill.facets.base import BUILT_IN_FACETS, apply_facets
 from specimill.facets.collectors import collectors_facet
 from specimill.facets.measurements import list_measurements
 from specimill.facets.multimedia import list_media
-from specimill.functions.dates import date_span, span_fields
+from specimill.functions.dates import span_fields
 from specimill.functions.issues import issue_text
-from specimill.functions.sql import define, named
+from specimill.functions.sql import named
 from specimill.functions.text import is_filled, trimmed
 from specimill.operators.documents import build_documents, parse_documents
 from specimill.operators.verbatim import table_records
@@ -26,7 +27,8 @@ def parse_event_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct date text, how often it is used and the span of days it stands for."""
     rows = Inputs(spark, data_dir).table("occurrences").where(is_filled("event_date"))
     texts = rows.groupBy(*named(date_text=trimmed("event_date"))).agg(*named(row_count="count(*)"))
-    return define(texts, span=date_span("date_text")).select(*texts.columns, *named(**span_fields("span")))
+    spans = temporal.with_date_span(texts, "span", "date_text")
+    return spans.select(*texts.columns, *named(**span_fields("span")))
 
 
 def interpret_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +82,14 @@ def interpret_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     return _flat(taxon.interpret_taxonomy(data.records(), data.taxonomy()), "taxon")
 
 
+def facets_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fan each record out to all six facets, and show which of them raised which issues."""
+    data = Inputs(spark, data_dir)
+    records = table_records(data.table("occurrences"), data.extensions())
+    raised = (f"array_join({facet}.issues, ',') AS {facet}_issues" for facet in BUILT_IN_FACETS)
+    return apply_facets(records, data.facets()).selectExpr("id", *raised)
+
+
 def apply_custom_facet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with a caller's own facet, the collectors, beside a built-in one."""
     data = Inputs(spark, data_dir)

@@ -43,7 +43,7 @@ def stream_revisions_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
         data.facets(["basic", "temporal"]) + lookups,
     )
     _backfill(data, index_revisions(revisions.stream, index), revisions)
-    shown = ("basis_of_record", "date_start", "country_code", "accepted_key", "issues")
+    shown = ("basis_of_record", "date_start", "country_code", "accepted_key")
     return digest(index.documents(), "id", "revision_key", *shown)
 
 

@@ -5,7 +5,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from specimill.functions.sql import named
 from specimill.runtime import files
@@ -49,9 +49,9 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
 
 
 def materialize_measuring(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
-    """Materialize a frame and compute some SQL aggregates over it in the same pass."""
-    observation = Observation()
-    return materialize(rows.observe(observation, *named(**aggregates))), observation.get
+    """Materialize a frame, and compute some SQL aggregates over what was stored."""
+    stored = materialize(rows)
+    return stored, stored.select(*named(**aggregates)).first().asDict()
 
 
 def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:

@@ -50,22 +50,24 @@ def write_bulk(
     limits: BatchLimits = BatchLimits(),
     doc_type: str | None = None,
 ) -> None:
-    """Write one payload file per batch into a new folder.
+    """Write one payload file per batch into the new folder ``<folder>/index=<index_name>``.
 
     Spark's commit protocol keeps the files of one attempt per task, so a retry doubles nothing.
     """
-    payloads = bulk_payloads(documents, index_name, limits, doc_type).select("payload")
-    payloads.write.option("maxRecordsPerFile", 1).text(folder, lineSep="\n")
+    payloads = bulk_payloads(documents, index_name, limits, doc_type)
+    # Unlike a plain write, a partitioned one leaves no empty file for a task without rows.
+    writer = payloads.select("payload", F.lit(index_name).alias("index")).write.partitionBy("index")
+    writer.option("maxRecordsPerFile", 1).text(folder, lineSep="\n")
 
 
 def read_bulk(spark: SparkSession, folder: str) -> DataFrame:
     """The documents in payload files: ``doc_id, index_name, doc_type, doc, file_name``."""
-    payloads = spark.read.text(folder, wholetext=True).selectExpr(
+    payloads = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).selectExpr(
         r"split(value, '\n') AS lines", "_metadata.file_name"
     )
     pair = "struct(lines[i - 1] AS action, lines[i] AS doc)"
     pairs = f"inline(transform(sequence(1, size(lines) - 1, 2), i -> {pair}))"
-    entries = payloads.where("size(lines) > 1").selectExpr(pairs, "file_name")
+    entries = payloads.selectExpr(pairs, "file_name")
     address = "from_json(action, 'index struct<_index: string, _type: string, _id: string>').index"
     return define(entries, address=address).selectExpr(
         "address._id AS doc_id",

@@ -22,7 +22,7 @@ from specimill.sinks.batches import BatchLimits, with_batch_numbers
 # Batches of documents that make Parquet files of a good size.
 FILE_LIMITS = BatchLimits(max_documents=500_000, max_bytes=512 << 20)
 
-# A table with more parts than this is rewritten as one.
+# Beyond this many parts, the newest are merged into one.
 MOST_PARTS = 16
 
 
@@ -70,13 +70,13 @@ class KeyedTable:
 
     def stage(self, rows: DataFrame, ledger: DataFrame | None = None) -> dict:
         """Write a change, which nobody sees until it is committed. Its keys must be unique."""
-        part = {"name": uuid.uuid4().hex, "rows": rows.schema.jsonValue()}
+        part = {"name": uuid.uuid4().hex, "rows": rows.schema.jsonValue(), "settles": ["rows"]}
         writer = rows.write
         if self.limits:
             writer = with_batch_numbers(rows, self.limits).write.partitionBy("batch")
         writer.parquet(self._folder(part, "rows"))
         if ledger is not None:
-            part["ledger"] = ledger.schema.jsonValue()
+            part |= {"ledger": ledger.schema.jsonValue(), "settles": ["ledger"]}
             ledger.write.parquet(self._folder(part, "ledger"))
         return part
 
@@ -85,10 +85,11 @@ class KeyedTable:
         parts = [*self._parts(), part]
         self._publish(parts)
         if len(parts) > MOST_PARTS:
-            self.compact()
+            self._merge_from(self._first_small_part(parts))
 
     def compact(self) -> None:
-        self._publish([self.stage(self.read(), self.ledger())])
+        """Rewrite the table as one part, which can be read without a join."""
+        self._merge_from(0)
 
     def read(self) -> DataFrame:
         parts = self._parts()
@@ -98,8 +99,7 @@ class KeyedTable:
 
     def ledger(self) -> DataFrame | None:
         """The latest ledger row of every unit that has one; ``None`` before the first."""
-        parts = [part for part in self._parts() if "ledger" in part]
-        return self._current(parts, "ledger") if parts else None
+        return self._ledger_of(self._parts())
 
     def newer_than_ledger(self, changes: DataFrame, order: Sequence[str]) -> DataFrame:
         """The changes that come later in ``order`` than what the ledger has for their unit."""
@@ -113,15 +113,33 @@ class KeyedTable:
         parts = files.join(self.path, "parts")
         return [files.join(parts, name) for name in files.children(parts) if name not in used]
 
+    def _first_small_part(self, parts: list[dict]) -> int:
+        """A part is merged only once the newer ones rival it, so the bulk is rarely rewritten."""
+        folders = (files.join(self.path, "parts", part["name"]) for part in parts)
+        sizes = [sum(files.file_sizes(folder).values()) for folder in folders]
+        first = len(parts) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return first
+
+    def _merge_from(self, first: int) -> None:
+        parts = self._parts()
+        merged = self.stage(self._current(parts[first:], "rows"), self._ledger_of(parts[first:]))
+        merged["settles"] = sorted({kind for part in parts[first:] for kind in part["settles"]})
+        self._publish([*parts[:first], merged])
+
+    def _ledger_of(self, parts: list[dict]) -> DataFrame | None:
+        parts = [part for part in parts if "ledger" in part]
+        return self._current(parts, "ledger") if parts else None
+
     def _current(self, parts: list[dict], kind: str) -> DataFrame:
         *earlier, newest = (self._load(part, kind, number) for number, part in enumerate(parts))
         if not earlier:
             return newest.drop("_part")
         settled = _union(
-            self._load(part, "ledger" if "ledger" in part else "rows", number).select(
-                *self._unit, "_part"
-            )
-            for number, part in list(enumerate(parts))[1:]
+            self._load(part, source, number).select(*self._unit, "_part")
+            for number, part in enumerate(parts[1:], 1)
+            for source in part["settles"]
         )
         return _union([newest, self._unless(_union(earlier), settled, "_part", "<")]).drop("_part")
 

@@ -116,7 +116,7 @@ def _codec_and_mark(encoding: str, head: bytes) -> tuple[str, int]:
     codec = codecs.lookup(encoding).name.removesuffix("-sig")
     if codec in ("utf-16", "utf-32"):
         codec += "-be" if head.startswith((codecs.BOM_UTF16_BE, b"\0")) else "-le"
-    mark = "﻿".encode(codec) if codec.startswith("utf") else codecs.BOM_UTF8
+    mark = "\ufeff".encode(codec) if codec.startswith("utf") else codecs.BOM_UTF8
     return codec, len(mark) if head.startswith(mark) else 0
 
 

@@ -2,11 +2,13 @@
 
 import io
 from collections.abc import Collection
+from dataclasses import replace
 from pathlib import PurePosixPath
 from zipfile import ZipFile, ZipInfo
 
 from pyspark.sql import DataFrame
 
+from specimill.functions.sql import define
 from specimill.runtime import files
 from specimill.runtime.tasks import map_values
 from specimill.sources.archives import Archives, open_archives
@@ -30,8 +32,11 @@ def land_deliveries(deliveries: DataFrame, folder: str) -> DataFrame:
 
 def open_deliveries(deliveries: DataFrame, staging_path: str) -> Archives:
     """Land deliveries below a staging path and open them there."""
-    landed = land_deliveries(deliveries, files.join(staging_path, "landed"))
-    return open_archives(landed, files.join(staging_path, "unpacked"))
+    labelled = define(deliveries, delivered_as="if(zip_bytes IS NULL, 'FOLDER', 'ZIP')")
+    landed = land_deliveries(labelled, files.join(staging_path, "landed"))
+    archives = open_archives(landed, files.join(staging_path, "unpacked"))
+    catalog = define(archives.catalog, packaging="delivered_as").drop("delivered_as")
+    return replace(archives, catalog=catalog)
 
 
 def _land(
@@ -69,5 +74,5 @@ def _zipped(contents: dict[str, bytes]) -> bytes:
     buffer = io.BytesIO()
     with ZipFile(buffer, "w") as archive:
         for name, content in contents.items():
-            archive.writestr(ZipInfo(name.replace("\0", "�")), content)
+            archive.writestr(ZipInfo(name.replace("\0", "\ufffd")), content)
     return buffer.getvalue()

@@ -11,6 +11,15 @@ from specimill.functions.sql import define
 from specimill.runtime import files
 from specimill.sinks.table import KeyedTable
 
+# State without a watermark only grows, so it belongs on disk rather than in the executors' heaps.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def upserting_into(updates: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Keep a table equal to a streaming aggregation by writing only the rows that changed.
@@ -23,23 +32,24 @@ def upserting_into(updates: DataFrame, table: KeyedTable) -> DataStreamWriter:
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, progress_path: str) -> None:
     """Resume a stream from its stored progress, process all that has arrived, and stop."""
-    with _state_partitions(spark):
+    with _state_defaults(spark):
         query = writer.option("checkpointLocation", progress_path).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
 @contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """State is never repartitioned, so unless the caller chose a number, take one per core."""
-    key = "spark.sql.shuffle.partitions"
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, spark.sparkContext.defaultParallelism)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for a stream that is being started, where the caller has not chosen others."""
+    # State is never repartitioned, so its partitions should match the cluster from the start.
+    defaults = STATE_DEFAULTS | {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 @dataclass(frozen=True)
@@ -60,8 +70,9 @@ class Replay:
 
     def deliver(self, batch: int) -> None:
         waiting = files.join(self.folder, "waiting", f"batch={batch}")
-        if files.exists(waiting):
-            files.move(waiting, files.join(self.folder, "inbox", str(batch)))
-        else:
-            nothing = self.stream.sparkSession.createDataFrame([], self.stream.schema)
-            nothing.write.parquet(files.join(self.folder, "inbox", str(batch)))
+        inbox = files.join(self.folder, "inbox", str(batch))
+        if not files.exists(waiting):
+            self.stream.sparkSession.createDataFrame([], self.stream.schema).write.parquet(inbox)
+        files.make_folder(inbox)
+        for name in files.children(waiting):
+            files.move(files.join(waiting, name), files.join(inbox, name))

@@ -64,7 +64,7 @@ def archive_files(core: list[tuple], extensions: dict[str, list[tuple]], dialect
         lines = [line + delimiter + "extra" if n % 2 else line.rstrip(delimiter) for n, line in enumerate(lines)]
         halves = {f"{row_type}.txt": lines[::2] + ["", ""], f"more/{row_type}.txt": [""] + lines[1::2]}
         for name, half in halves.items():
-            mark = "﻿" if encoding == "UTF-8" else ""
+            mark = "\ufeff" if encoding == "UTF-8" else ""
             files[name] = (mark + line_end.join(["header"] * header_lines + half)).encode(encoding, "replace")
         tag, id_tag = ("extension", "coreid") if members else ("core", "id")
         fields = [f'<field index="{n}" term="http://t.example/{term}"/>' for n, term in enumerate(terms, 2)]
@@ -160,7 +160,7 @@ def _rows(number: int, member, files: dict):
     is_core, fields = member.tag.endswith("core"), _fields(number, member)
     id_index = int(member.find("{*}id" if is_core else "{*}coreid").get("index"))
     for location in member.findall(".//{*}location"):
-        text = files[location.text].decode(encoding, "replace").removeprefix("﻿")
+        text = files[location.text].decode(encoding, "replace").removeprefix("\ufeff")
         lines = csv.reader(io.StringIO(text, newline=""), delimiter=delimiter, quotechar=quote or None)
         for line in filter(None, list(lines)[header_lines:]):
             cells = dict(enumerate(line))

@@ -14,7 +14,7 @@ from tests.made_archives import DIALECTS, FAULTS, archive_files, delivery
 
 CELLS = {
     "basis_of_record": ["HumanObservation", " human_observation\t", "specimen", "Spécimen", "?", "x"],
-    "sex": ["M", " female ", "f.", "both", " "],
+    "sex": ["M", " female ", "f.", "both", "\xa0"],
     "life_stage": ["ad", "Adult", "ADULT?", "imago", "Imago", "Ⅷ"],
     "establishment_means": ["native", "wild", "--"],
     "type_status": ["holotype", "m"],
@@ -44,7 +44,7 @@ CELLS = {
         *["Aus communiss", "Aus cömmunis", "Aus communis var. minor f. x", "Aus communisminor", "Aus"],
         *["Aus subsp. f. communis", "Aus communis subsp.", "Aus sp.", "Aus cf. rara", "Aus rar"],
         *["Aus rarb", "Aus vetus", "Aus vetustior", "Aus perdita", "Bus gemina", "Bus orbis", "Bus"],
-        *["Aux communis", "Aus ocmmunis", "Élan vitalis", "×Aus rara", "indet.", "Aus rara"],
+        *["Aux communis", "Aus ocmmunis", "Élan vitalis", "×Aus rara", "indet.", "Aus\xa0rara"],
     ],
     "kingdom": ["Animalia", " animalia", "Plantae", "Fungi"],
     "family": ["Aidae", "aidae ", "Bidae", "Unknownidae"],
@@ -53,7 +53,7 @@ CELLS = {
     "associated_media": ["http://m.example/a.jpg | |http://m.example/z.WAV", "none", "||"],
     "recorded_by": ["Ann Ek", "ann  ek|ANN EK| Bo", "Bo |\t| Çy"],
     "catalog_number": ["1", "NULL", "\\N"],
-    "occurrence_remarks": ['a "nest",\tnest\r\nand\rmore\n', "back\\slash\\", "﻿mark", '"', "🦉 " * 900],
+    "occurrence_remarks": ['a "nest",\tnest\r\nand\rmore\n', "back\\slash\\", "\ufeffmark", '"', "🦉 " * 900],
     "media_identifier": [
         *["http://m.example/a.jpg", " http://m.example/a.jpg", "HTTPS://me@M.example:8/b.PNG?x=c.gif"],
         *["ftp://m.example/c.mp4#t", "https://m.jpg", "https://m.example/d?f=a.png", "http://[::1]:80/e.tif"],
@@ -113,7 +113,7 @@ DOCUMENTS = [
     *['{"id": 123456789012345678901234567890, "a.b": {}, "": {"": 1}}', '{"id": "x", "a": {"b": 2}}'],
     *['{"id": 7.0}', '{"id": true}', '{"id": null}', '{"id": " "}', '{"ID": 1}', '{"id": ["7"]}', "{}"],
     *[None, "", "[]", "7", '{"id": "cut', '{"id": 1} x', "{'id': 1}", '{"id": 1,}', '{"id": 07}'],
-    *['{"id": 1, "n": NaN}', '{"id": "raw\nbreak"}', '{"id": 1}{"id": 2}', '﻿{"id": 1}'],
+    *['{"id": 1, "n": NaN}', '{"id": "raw\nbreak"}', '{"id": 1}{"id": 2}', '\ufeff{"id": 1}'],
     json.dumps({"id": "large", "text": "ü" * 7000}, ensure_ascii=False),
 ]
 
@@ -185,7 +185,7 @@ def _occurrences(random: Random) -> list[dict]:
 
     names = ["Aus communis", "Aus rara", "Aus rare", "Aus perdita", "Élan vitalis"]
     rows = [row(str(number)) for number in range(600)]
-    rows += [row(id) for id in [None, "", "\t", "01", "1 ", "A", "a", "é", "𝟙", "～", '"q"', "﻿", "3"]]
+    rows += [row(id) for id in [None, "", "\t", "01", "1 ", "A", "a", "é", "𝟙", "～", '"q"', "\ufeff", "3"]]
     rows += [row("unknown") for _ in range(40)]
     for number in range(120):
         spot = (15 + random.random() / 50, 44 + random.random() / 50)

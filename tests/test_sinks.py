@@ -76,6 +76,16 @@ def test_ledger_deletes_and_outlives_compaction(index, documents, monkeypatch):
     assert sorted(row.doc_id for row in newer.collect()) == ["b", "d"]
 
 
+def test_small_changes_are_merged_without_rewriting_the_bulk(spark, index, documents, monkeypatch):
+    monkeypatch.setattr(table, "MOST_PARTS", 2)
+    index.create(spark.range(3000).selectExpr("string(id) AS doc_id", "sha2(string(id), 256) AS doc"))
+    index.upsert(documents(**{"0": "new"}))
+    index.commit(index.stage(documents(a="new"), ledger=documents(**{"a": "", "1": ""})))
+    assert len(index.unused_folders()) == 2
+    stored = content(index)
+    assert (len(stored), stored[0], stored[1][0], stored[-1]) == (3000, ("0", "new"), "10", ("a", "new"))
+
+
 def test_table_has_one_file_per_batch(spark, sized, tmp_path):
     TableFolder(spark, str(tmp_path)).create("index", sized.withColumnRenamed("doc_id", "id"), LIMITS)
     stored = [pq.ParquetFile(path).read()["doc"].to_pylist() for path in tmp_path.rglob("*.parquet")]
@@ -84,7 +94,7 @@ def test_table_has_one_file_per_batch(spark, sized, tmp_path):
 
 def test_payload_files(sized, tmp_path):
     write_bulk(sized, str(tmp_path / "out"), 'an "index"', LIMITS, doc_type="record")
-    payloads = [path.read_text() for path in (tmp_path / "out").glob("part-*")]
+    payloads = [path.read_text() for path in (tmp_path / "out").rglob("part-*")]
     assert sorted(list(map(len, text.splitlines()[1::2])) for text in payloads) == BATCHES
     assert '{"index":{"_index":"an \\"index\\"","_type":"record","_id":"d2"}}\n7777\n' in payloads
 
