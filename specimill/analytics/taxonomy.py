@@ -111,8 +111,9 @@ def name_suggestions(
     missed = missed.toDF("wanted", "records")
 
     known = backbone.selectExpr("canonical_name AS known", "taxon_key")
-    close = similar_texts(missed.select("wanted"), known.select("known"), max_distance).join(known, "known")
-    ranked = define(close, place="row_number() OVER (PARTITION BY wanted ORDER BY distance, taxon_key)")
+    close = similar_texts(missed.select("wanted"), known.select("known"), max_distance)
+    place = "row_number() OVER (PARTITION BY wanted ORDER BY distance, taxon_key)"
+    ranked = define(close.join(known, "known"), place=place)
     return missed.join(ranked.where(f"place <= {best}"), "wanted").selectExpr(
         "wanted AS canonical_name",
         "place AS suggestion_no",

@@ -10,6 +10,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 
 from specimill.functions.sql import define
+from specimill.runtime.sizing import spread
 
 
 def similar_texts(wanted: DataFrame, known: DataFrame, max_distance: int) -> DataFrame:
@@ -38,7 +39,8 @@ def _placements(max_distance: int) -> set[tuple[int, ...]]:
 def _keyed(texts: DataFrame, placements: set[tuple[int, ...]], segments: int) -> DataFrame:
     (text,) = texts.columns
     listed = ", ".join(f"struct{placement}" for placement in sorted(placements))
-    rows = texts.selectExpr(text, f"inline(array({listed})) AS (a, b, a_shift, b_shift, growth)")
+    placed = f"inline(array({listed})) AS (a, b, a_shift, b_shift, growth)"
+    rows = spread(texts.distinct()).selectExpr(text, placed)
     rows = define(rows, size=f"length({text}) - growth")
 
     def segment(number: str) -> str:

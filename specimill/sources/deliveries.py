@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from specimill.functions.sql import define
 from specimill.runtime import files
+from specimill.runtime.sizing import spread
 from specimill.runtime.tasks import map_values
 from specimill.sources.archives import Archives, open_archives
 
@@ -21,6 +22,8 @@ def land_deliveries(deliveries: DataFrame, folder: str) -> DataFrame:
 
     The tasks write the files when the returned frame is evaluated. Doing so twice is harmless.
     """
+    if deliveries.rdd.getNumPartitions() < deliveries.sparkSession.sparkContext.defaultParallelism:
+        deliveries = spread(deliveries)
     payload = ("zip_bytes", "folder_files")
     path = map_values(
         f"struct(bigint(archive_key) AS archive_key, {', '.join(payload)})",

@@ -41,7 +41,7 @@ def pytest_generate_tests(metafunc):
 def spark():
     session = job_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "10g",
             "spark.sql.ui.retainedExecutions": "10",

@@ -6,11 +6,12 @@ from urllib.error import HTTPError
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException, PythonException
 
 from specimill.sinks import search, table
 from specimill.sinks.batches import BatchLimits
-from specimill.sinks.bulk import write_bulk
+from specimill.sinks.bulk import read_bulk, write_bulk
 from specimill.sinks.search import SearchError, SearchHosts
 from specimill.sinks.table import IndexExistsError, KeyedTable, RepeatedKeyError, TableFolder
 
@@ -66,10 +67,10 @@ def test_failed_writes_leave_the_table_as_it_was(index, documents):
     assert content(index) == [("a", "1")]
 
 
-def test_ledger_deletes_and_outlives_compaction(index, documents, monkeypatch):
-    monkeypatch.setattr(table, "MOST_PARTS", 1)
+def test_ledger_deletes_and_outlives_compaction(index, documents):
     index.create(documents(a="1", b="1"))
     index.commit(index.stage(documents(c="5"), ledger=documents(a="5", c="5")))
+    index.compact()
     assert len(index.unused_folders()) == 2
     assert content(index) == [("b", "1"), ("c", "5")]
     newer = index.newer_than_ledger(documents(a="4", b="0", c="5", d="0"), ["doc"])
@@ -99,6 +100,18 @@ def test_payload_files(sized, tmp_path):
     assert '{"index":{"_index":"an \\"index\\"","_type":"record","_id":"d2"}}\n7777\n' in payloads
 
 
+def test_retried_write_doubles_nothing(spark, tmp_path):
+    def failing_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost at the end of the first attempt")
+
+    documents = spark.range(0, 60_000, numPartitions=1).selectExpr("string(id) AS doc_id", "'{}' AS doc")
+    write_bulk(documents.mapInArrow(failing_once, documents.schema), str(tmp_path / "out"), "index")
+    written = read_bulk(spark, str(tmp_path / "out"))
+    assert tuple(written.selectExpr("count(*)", "count(DISTINCT doc_id)").first()) == (60_000, 60_000)
+
+
 def test_batches_get_past_a_dead_and_a_busy_host(sized, tmp_path):
     log, refusals = str(tmp_path / "received"), [{"status": 429, "_id": "d0", "error": "busy"}]
 
