@@ -20,7 +20,9 @@ def collector_trips(occurrences: DataFrame, max_gap_days: int = 3) -> DataFrame:
     cell. Records are first reduced to one row per day, so the calendar bounds every window.
     """
     collectors = f"array_distinct(transform({collector_names('recorded_by')}, name -> lower(name)))"
-    records = define(occurrences.where("mappable AND record_day IS NOT NULL"), collector=f"explode({collectors})")
+    records = define(
+        occurrences.where("mappable AND record_day IS NOT NULL"), collector=f"explode({collectors})"
+    )
     days = records.groupBy("collector", "record_day").agg(
         *named(
             records="count(*)",
@@ -30,7 +32,11 @@ def collector_trips(occurrences: DataFrame, max_gap_days: int = 3) -> DataFrame:
     )
     in_order = "OVER (PARTITION BY collector ORDER BY record_day)"
     days = define(days, place=geometry.position("first.latitude", "first.longitude"))
-    days = define(days, gap=f"datediff(record_day, lag(record_day) {in_order})", came_from=f"lag(place) {in_order}")
+    days = define(
+        days,
+        gap=f"datediff(record_day, lag(record_day) {in_order})",
+        came_from=f"lag(place) {in_order}",
+    )
     moved = geometry.arc_km(geometry.chord_km("place", "came_from"))
     days = define(
         days,
@@ -60,7 +66,9 @@ def species_cooccurrence(occurrences: DataFrame) -> DataFrame:
     # The taxonomy bounds a visit's set of species.
     visits = visits.agg(*named(species="collect_set(species_key)"))
     visits, all_visits = materialize_counting(
-        visits.selectExpr("struct(size(species) AS size, monotonically_increasing_id() AS no) AS visit", "species")
+        visits.selectExpr(
+            "struct(size(species) AS size, monotonically_increasing_id() AS no) AS visit", "species"
+        )
     )
     presence = visits.selectExpr("visit", "explode(species) AS species_key")
     species = presence.groupBy("species_key").agg(*named(visits="count(*)", largest="max(visit)"))
@@ -94,9 +102,14 @@ def _pair_counts(presence: DataFrame, tasks: int) -> DataFrame:
     """Count pairs within visits. Long species lists are cut into blocks that tasks share."""
     lists = presence.groupBy("visit").agg(*named(species="sort_array(collect_list(species_key))"))
     starts = f"explode(sequence({{}}, size(species), {_BLOCK_SPECIES}))"
-    blocks = define(define(lists.where("size(species) > 1"), i=starts.format(1)), j=starts.format("i"))
+    blocks = define(
+        define(lists.where("size(species) > 1"), i=starts.format(1)), j=starts.format("i")
+    )
     blocks = blocks.selectExpr(
-        f"slice(species, i, {_BLOCK_SPECIES}) AS lows", f"slice(species, j, {_BLOCK_SPECIES}) AS highs"
+        f"slice(species, i, {_BLOCK_SPECIES}) AS lows",
+        f"slice(species, j, {_BLOCK_SPECIES}) AS highs",
+    )
+    pairs = define(
+        define(spread(blocks, tasks), species_a="explode(lows)"), species_b="explode(highs)"
     )
-    pairs = define(define(spread(blocks, tasks), species_a="explode(lows)"), species_b="explode(highs)")
     return pairs.where("species_a < species_b").groupBy("species_a", "species_b").count()

@@ -43,7 +43,10 @@ def write_tiles(tiles: DataFrame, path: str) -> DataFrame:
 
 def grid_diversity(occurrences: DataFrame, cell_degrees: float = 1) -> DataFrame:
     """Per cell: species richness, Shannon diversity, bias-corrected Chao1 and weighted endemism."""
-    cell = named(cell_lat=grid_index("latitude", cell_degrees), cell_lon=grid_index("longitude", cell_degrees))
+    cell = named(
+        cell_lat=grid_index("latitude", cell_degrees),
+        cell_lon=grid_index("longitude", cell_degrees),
+    )
     counts = mapped_species(occurrences).groupBy(*cell, "species_key").agg(*named(n="count(*)"))
     # A species has at most one row here per cell of the grid.
     counts = define(counts, cells_occupied="count(*) OVER (PARTITION BY species_key)")
@@ -61,8 +64,12 @@ def grid_diversity(occurrences: DataFrame, cell_degrees: float = 1) -> DataFrame
 
 def thin_records(occurrences: DataFrame, cell_degrees: float = 0.25) -> DataFrame:
     """One record per species and cell: the most precise, then the latest, then the lowest id."""
-    cell = named(cell_y=grid_index("latitude", cell_degrees), cell_x=grid_index("longitude", cell_degrees))
-    best = "min(struct(uncertainty_m IS NULL, uncertainty_m, year IS NULL, -year, id, latitude, longitude))"
+    cell = named(
+        cell_y=grid_index("latitude", cell_degrees), cell_x=grid_index("longitude", cell_degrees)
+    )
+    best = """min(struct(
+        uncertainty_m IS NULL, uncertainty_m, year IS NULL, -year, id, latitude, longitude
+    ))"""
     thinned = mapped_species(occurrences).groupBy("species_key", *cell)
     return thinned.agg(*named(best=best, records="count(*)")).select(
         "species_key", "cell_y", "cell_x", "best.id", "best.latitude", "best.longitude", "records"

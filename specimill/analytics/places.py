@@ -22,7 +22,9 @@ def country_mismatch_distances(
     astray = occurrences.where("array_contains(issues, 'COUNTRY_MISMATCH')").select("id", *point)
     distances = _border_distances(astray.select(*point).distinct(), boundaries)
     answers = with_containing(distances, countries).selectExpr(
-        *point, "array_min(containing) AS found_in", "if(distance < 1e-9, 0, distance) AS distance_degrees"
+        *point,
+        "array_min(containing) AS found_in",
+        "if(distance < 1e-9, 0, distance) AS distance_degrees",
     )
     return astray.join(materialize(answers), point).select(
         "id", "country_code", "found_in", "distance_degrees"
@@ -37,9 +39,13 @@ def _border_distances(points: DataFrame, boundaries: DataFrame) -> DataFrame:
     """
     stretch = named(stretch=f"edge_no DIV {_EDGES_PER_STRETCH}")
     stretches = boundary_edges(boundaries).groupBy("country_code", "polygon_key", *stretch)
-    stretches = stretches.agg(*named(edges="collect_list(edge)", x="avg(edge.x1)", y="avg(edge.y1)"))
+    stretches = stretches.agg(
+        *named(edges="collect_list(edge)", x="avg(edge.x1)", y="avg(edge.y1)")
+    )
     reach = "greatest(hypot(e.x1 - x, e.y1 - y), hypot(e.x2 - x, e.y2 - y))"
-    stretches = materialize(define(stretches, radius=f"array_max(transform(edges, e -> {reach})) + 1e-9"))
+    stretches = materialize(
+        define(stretches, radius=f"array_max(transform(edges, e -> {reach})) + 1e-9")
+    )
 
     to_centre = geometry.vector_length(["longitude - x", "latitude - y"])
     bounded = points.join(stretches, "country_code", "left").groupBy(*points.columns)
@@ -51,7 +57,9 @@ def _border_distances(points: DataFrame, boundaries: DataFrame) -> DataFrame:
     return edges.groupBy(*points.columns).agg(*named(distance=f"min({distance})"))
 
 
-def geographic_outliers(occurrences: DataFrame, min_km: float = 2000, min_places: int = 10) -> DataFrame:
+def geographic_outliers(
+    occurrences: DataFrame, min_km: float = 2000, min_places: int = 10
+) -> DataFrame:
     """Records more than ``min_km`` from every other known place of their species.
 
     Places are put in cubes whose diagonal is that distance, so only a place that is alone in its
@@ -61,7 +69,9 @@ def geographic_outliers(occurrences: DataFrame, min_km: float = 2000, min_places
     place = ["species_key", "latitude", "longitude"]
     records = occurrences.where("mappable AND species_key IS NOT NULL").select("id", *place)
     limit = geometry.chord_of_arc(min_km)
-    places = define(records.select(*place).distinct(), point=geometry.position("latitude", "longitude"))
+    places = define(
+        records.select(*place).distinct(), point=geometry.position("latitude", "longitude")
+    )
     places = materialize(define(places, cube=geometry.cube_of("point", limit / math.sqrt(3.001))))
 
     cubes = places.groupBy("species_key", "cube").agg(
@@ -83,7 +93,9 @@ def geographic_outliers(occurrences: DataFrame, min_km: float = 2000, min_places
         others.where("cube != suspect.cube"),
         bound=f"{at_most} OVER (PARTITION BY species_key, suspect.cube)",
     )
-    open_cases = others.where(f"bound > {limit}D AND {geometry.least_chord_km('suspect.box', 'box')} <= bound")
+    open_cases = others.where(
+        f"bound > {limit}D AND {geometry.least_chord_km('suspect.box', 'box')} <= bound"
+    )
 
     nearest = geometry.arc_km(f"min({geometry.chord_km('suspect.box.low', 'point')})")
     outlying = (
@@ -111,7 +123,11 @@ def duplicate_clusters(occurrences: DataFrame, reach_km: float = 1.0) -> DataFra
     sites = records.groupBy(*site).agg(*named(records="count(*)", first_id="min(id)"))
     sites = cluster_sites(sites, reach_km)
     clusters = sites.groupBy("cluster").agg(
-        *named(cluster_id="min(first_id)", cluster_size="sum(records)", datasets="count(DISTINCT source)")
+        *named(
+            cluster_id="min(first_id)",
+            cluster_size="sum(records)",
+            datasets="count(DISTINCT source)",
+        )
     )
     linked = sites.join(materialize(clusters.where("datasets > 1")), "cluster")
     return records.join(linked, site).select("id", "cluster_id", "cluster_size", "datasets")

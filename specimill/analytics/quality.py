@@ -52,7 +52,9 @@ def dataset_quality(rows: DataFrame, occurrences: DataFrame) -> DataFrame:
     )
 
 
-def record_issues(occurrences: DataFrame, multimedia: DataFrame, measurements: DataFrame) -> DataFrame:
+def record_issues(
+    occurrences: DataFrame, multimedia: DataFrame, measurements: DataFrame
+) -> DataFrame:
     """``(dataset_key, id, issue)`` for every code that a record's document would carry.
 
     ``occurrences`` needs the ``associated_media`` cell. Extension rows are judged one by one and
@@ -60,7 +62,9 @@ def record_issues(occurrences: DataFrame, multimedia: DataFrame, measurements: D
     """
     own = occurrences.selectExpr("dataset_key", "id", "explode(issues) AS issue")
     judged = media_rows(occurrences, multimedia), measurement_rows(measurements)
-    flagged = DataFrame.union(*(rows.select("id", *named(issue=computed_once("issue"))) for rows in judged))
+    flagged = DataFrame.union(
+        *(rows.select("id", *named(issue=computed_once("issue"))) for rows in judged)
+    )
     attached = flagged.where("issue IS NOT NULL").distinct().join(occurrences, "id")
     return own.union(attached.select(*own.columns))
 
@@ -72,7 +76,9 @@ def issue_counts(issues: DataFrame, records: DataFrame, examples: int = 3) -> Da
     # Spark applies a limit on the row number before the shuffle, so a hot dataset is no burden.
     place = "row_number() OVER (PARTITION BY dataset_key, issue ORDER BY id)"
     lowest = define(issues, place=place).where(f"place <= {examples}")
-    listed = lowest.groupBy(*keys).agg(*named(example_ids="array_join(sort_array(collect_list(id)), '|')"))
+    listed = lowest.groupBy(*keys).agg(
+        *named(example_ids="array_join(sort_array(collect_list(id)), '|')")
+    )
     return (
         counts.join(listed, keys)
         .join(records.groupBy("dataset_key").agg(*named(in_dataset="count(*)")), "dataset_key")
@@ -117,11 +123,14 @@ def term_completeness(records: DataFrame) -> DataFrame:
 
 
 def unmapped_spellings(records: DataFrame, vocabularies: DataFrame) -> DataFrame:
-    """The spellings that the vocabularies lack, ranked by how many records an alias would repair."""
-    unknown = ", ".join(f"'{term_of(c)}', if(_{c} IS NULL, {trimmed(c)}, NULL)" for c in CONTROLLED_COLUMNS)
+    """Spellings that the vocabularies lack, ranked by how many records an alias would repair."""
+    unknown = ", ".join(
+        f"'{term_of(c)}', if(_{c} IS NULL, {trimmed(c)}, NULL)" for c in CONTROLLED_COLUMNS
+    )
+    cells = f"stack({len(CONTROLLED_COLUMNS)}, {unknown}) AS (term, spelling)"
     uses = materialize(
         with_concepts(records, vocabularies)
-        .selectExpr("dataset_key", f"stack({len(CONTROLLED_COLUMNS)}, {unknown}) AS (term, spelling)")
+        .selectExpr("dataset_key", cells)
         .where("spelling IS NOT NULL")
         .groupBy("term", *named(folded=folded("spelling")), "spelling", "dataset_key")
         .count()
@@ -135,9 +144,12 @@ def unmapped_spellings(records: DataFrame, vocabularies: DataFrame) -> DataFrame
             commonest_spelling="min_by(spelling, struct(-uses, spelling))",
         )
     )
-    forms = forms.join(uses.groupBy(*keys).agg(*named(datasets="count(DISTINCT dataset_key)")), keys)
+    forms = forms.join(
+        uses.groupBy(*keys).agg(*named(datasets="count(DISTINCT dataset_key)")), keys
+    )
     by_term = OrderedGroups.measured_on(uses, ["term"])
-    return by_term.running_sums(forms, ["rarity", "folded"], place="1", covered="records").selectExpr(
+    ranked = by_term.running_sums(forms, ["rarity", "folded"], place="1", covered="records")
+    return ranked.selectExpr(
         *keys,
         "records",
         "datasets",

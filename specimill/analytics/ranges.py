@@ -48,19 +48,31 @@ def populations(occurrences: DataFrame, cells_per_degree: int = 2) -> DataFrame:
     def wrapped(x: str) -> str:
         return f"int(pmod({x} + {half_turn}, {2 * half_turn}) - {half_turn})"
 
-    cell = named(y=f"int(floor(latitude * {cells_per_degree}))", x=wrapped(f"floor(longitude * {cells_per_degree})"))
+    cell = named(
+        y=f"int(floor(latitude * {cells_per_degree}))",
+        x=wrapped(f"floor(longitude * {cells_per_degree})"),
+    )
     cells = mapped_species(occurrences).groupBy("species_key", *cell)
     cells = cells.agg(*named(records="count(*)", last_year="max(year)"))
     cells = materialize(define(cells, node="monotonically_increasing_id()"), "cells")
 
     east, west = wrapped("x + 1"), wrapped("x - 1")
     ahead = f"stack(4, y, {east}, y + 1, {west}, y + 1, x, y + 1, {east}) AS (y, x)"
-    touching = cells.selectExpr("species_key", "node AS a", ahead).join(cells, ["species_key", "y", "x"])
+    touching = cells.selectExpr("species_key", "node AS a", ahead).join(
+        cells, ["species_key", "y", "x"]
+    )
     labels = connected_components(touching.selectExpr("species_key AS graph", "a", "node AS b"))
 
-    patches = cells.join(labels, "node", "left").groupBy("species_key", *named(patch="coalesce(component, node)"))
+    patches = cells.join(labels, "node", "left").groupBy(
+        "species_key", *named(patch="coalesce(component, node)")
+    )
     patches = patches.agg(
-        *named(first="min(struct(y, x))", cells="count(*)", records="sum(records)", last_year="max(last_year)")
+        *named(
+            first="min(struct(y, x))",
+            cells="count(*)",
+            records="sum(records)",
+            last_year="max(last_year)",
+        )
     )
     # A species has at most one patch for every four cells of the grid.
     return patches.selectExpr(

@@ -34,7 +34,9 @@ def faceted_search(
         for position, (name, kind) in enumerate(hits.dtypes)
     ]
     values = define(hits.select(F.inline(F.array(*entries))), value="explode_outer(values)")
-    return values.groupBy("field", *named(value="coalesce(value, '')")).agg(*named(records="count(*)"))
+    return (
+        values.groupBy("field", *named(value="coalesce(value, '')")).agg(*named(records="count(*)"))
+    )
 
 
 def keyword_search(
@@ -59,12 +61,16 @@ def keyword_search(
     holding = [f"count_if(uses_{n} > 0)" for n in numbers]
     rarity = ", ".join(f"ln(1 + (count(*) - {held} + 0.5D) / ({held} + 0.5D))" for held in holding)
     corpus = counted.selectExpr(f"struct(avg(length) AS mean_length, array({rarity}) AS rarity)")
-    damping = f"{_SATURATION}D * ({1 - _LENGTH_WEIGHT}D + {_LENGTH_WEIGHT}D * length / corpus.mean_length)"
+    verbosity = f"{1 - _LENGTH_WEIGHT}D + {_LENGTH_WEIGHT}D * length / corpus.mean_length"
+    damping = f"{_SATURATION}D * ({verbosity})"
     score = " + ".join(
-        f"corpus.rarity[{n}] * {_SATURATION + 1}D * uses_{n} / (uses_{n} + {damping})" for n in numbers
+        f"corpus.rarity[{n}] * {_SATURATION + 1}D * uses_{n} / (uses_{n} + {damping})"
+        for n in numbers
     )
     hits = define(counted, matched_words=" + ".join(f"int(uses_{n} > 0)" for n in numbers))
-    hits = define(hits.where("matched_words > 0").withColumn("corpus", corpus.scalar()), score=score)
+    hits = define(
+        hits.where("matched_words > 0").withColumn("corpus", corpus.scalar()), score=score
+    )
     top = hits.orderBy(F.round("score", 6).desc(), "id").limit(best)
     place = "row_number() OVER (ORDER BY round(score, 6) DESC, id) AS place"
     return top.selectExpr(place, "id", "matched_words", "score")

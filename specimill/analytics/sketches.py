@@ -43,7 +43,7 @@ def species_estimates(sketches: DataFrame) -> DataFrame:
 def measurement_quantiles(
     items: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95), accuracy: int = 10_000
 ) -> DataFrame:
-    """Percentiles of ``numeric_items`` by type and unit, off by at most 1 / ``accuracy`` in rank."""
+    """Percentiles of ``numeric_items`` by type and unit, within 1 / ``accuracy`` in rank."""
     shares = ", ".join(f"{percent / 100}D" for percent in percents)
     summary = items.groupBy("type", *named(unit=or_empty("unit"))).agg(
         *named(
@@ -68,7 +68,9 @@ def frequent_values(
     reported = math.ceil(1 / never_share)
     counters = max(reported, math.ceil(2 * _FREQUENT_ITEMS_ERROR / margin))
     values = rows.selectExpr(f"{trimmed(column)} AS value").where("value IS NOT NULL")
-    sketch = values.selectExpr(f"approx_top_k(value, {reported}, {counters}) AS top", "count(*) AS total_rows")
+    sketch = values.selectExpr(
+        f"approx_top_k(value, {reported}, {counters}) AS top", "count(*) AS total_rows"
+    )
     found = sketch.selectExpr(f"inline(top) AS ({column}, estimated_rows)", "total_rows")
     return found.where(f"estimated_rows >= {cut}D * total_rows")
 
@@ -79,10 +81,16 @@ def dataset_overlap(occurrences: DataFrame, min_similarity: float = 0.5) -> Data
     MinHash bands propose pairs, so a find that thousands of datasets share does not pair them all.
     The similarity of a proposed pair is then counted exactly.
     """
-    finds = occurrences.select("dataset_key", "species_key", "record_day").dropna().distinct()
+    find = ["species_key", "record_day"]
+    finds = occurrences.select("dataset_key", *find).dropna().distinct()
     finds = materialize(finds, "finds")
-    hashes = [f"min(xxhash64(band * {_HASHES_PER_BAND} + {n}, find))" for n in range(_HASHES_PER_BAND)]
-    banded = define(define(finds, find="xxhash64(species_key, record_day)"), band=f"explode(sequence(1, {_BANDS}))")
+    hashes = [
+        f"min(xxhash64(band * {_HASHES_PER_BAND} + {n}, find))" for n in range(_HASHES_PER_BAND)
+    ]
+    banded = define(
+        define(finds, find="xxhash64(species_key, record_day)"),
+        band=f"explode(sequence(1, {_BANDS}))",
+    )
     buckets = banded.groupBy("dataset_key", "band").agg(
         *named(finds="count(*)", bucket=f"xxhash64(band, {', '.join(hashes)})")
     )
@@ -96,8 +104,8 @@ def dataset_overlap(occurrences: DataFrame, min_similarity: float = 0.5) -> Data
         .distinct()
     )
     shared = (
-        proposed.join(finds.withColumnRenamed("dataset_key", "dataset_a"), "dataset_a")
-        .join(finds.withColumnRenamed("dataset_key", "dataset_b"), ["dataset_b", "species_key", "record_day"])
+        proposed.join(finds.toDF("dataset_a", *find), "dataset_a")
+        .join(finds.toDF("dataset_b", *find), ["dataset_b", *find])
         .groupBy(*proposed.columns)
         .agg(*named(similarity_estimate="count(*) / (finds_a + finds_b - count(*))"))
     )

@@ -27,13 +27,17 @@ def country_checklist(occurrences: DataFrame, backbone: DataFrame) -> DataFrame:
     )
 
 
-def yearly_trends(occurrences: DataFrame, first_year: int, last_year: int, min_years: int = 5) -> DataFrame:
+def yearly_trends(
+    occurrences: DataFrame, first_year: int, last_year: int, min_years: int = 5
+) -> DataFrame:
     """The least-squares slope of each species' share of a year's records, which offsets effort.
 
     Every year with any records counts. Those without the species add nothing to the sums below, so
     no zeros have to be filled in.
     """
-    records = occurrences.where(f"species_key IS NOT NULL AND year BETWEEN {first_year} AND {last_year}")
+    records = occurrences.where(
+        f"species_key IS NOT NULL AND year BETWEEN {first_year} AND {last_year}"
+    )
     effort = records.groupBy("year").agg(*named(effort="count(*)"))
     period = effort.selectExpr(
         "struct(count(*) AS years, avg(year) AS middle, var_pop(year) * count(*) AS spread)"

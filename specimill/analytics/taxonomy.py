@@ -32,11 +32,17 @@ def resolve_synonyms(backbone: DataFrame) -> DataFrame:
     # While any chain still leads somewhere, its last open link ends in the next step.
     open_before, still_open = None, -1
     while still_open not in (0, open_before):
-        onward = walks.selectExpr("taxon_key AS reached", "struct(reached, hops, status, name) AS onward")
+        onward = walks.selectExpr(
+            "taxon_key AS reached", "struct(reached, hops, status, name) AS onward"
+        )
         doubled = walks.where("status IS NULL").join(onward, "reached", "left")
-        doubled = doubled.selectExpr("taxon_key", "onward.reached", "hops + onward.hops", status, "onward.name")
+        doubled = doubled.selectExpr(
+            "taxon_key", "onward.reached", "hops + onward.hops", status, "onward.name"
+        )
         open_before = still_open
-        walks, still_open = materialize_counting(walks.where("status IS NOT NULL").union(doubled), "status IS NULL")
+        walks, still_open = materialize_counting(
+            walks.where("status IS NOT NULL").union(doubled), "status IS NULL"
+        )
     arrived = "status IN ('ACCEPTED', 'RESOLVED')"
     return walks.selectExpr(
         "taxon_key",
@@ -53,7 +59,10 @@ def lineages(backbone: DataFrame) -> DataFrame:
     A lineage ends at a root, at a parent that has no row, or where it would repeat itself.
     """
     walks = backbone.selectExpr(
-        "taxon_key", "array(taxon_key) AS keys", "array(canonical_name) AS names", "parent_key AS next"
+        "taxon_key",
+        "array(taxon_key) AS keys",
+        "array(canonical_name) AS names",
+        "parent_key AS next",
     )
     still_open = True
     while still_open:
@@ -68,14 +77,18 @@ def lineages(backbone: DataFrame) -> DataFrame:
             "coalesce(slice(concat(names, onward.names), 1, size(longer)), names)",
             "if(size(longer) = size(keys) + size(onward.keys), onward.next, NULL)",
         )
-        walks, still_open = materialize_counting(walks.where("next IS NULL").union(doubled), "next IS NOT NULL")
+        walks, still_open = materialize_counting(
+            walks.where("next IS NULL").union(doubled), "next IS NOT NULL"
+        )
     return walks.drop("next")
 
 
 def tree_counts(occurrences: DataFrame, backbone: DataFrame) -> DataFrame:
     """Records and species at or below every taxon that has any."""
     paths = lineages(backbone)
-    own = occurrences.where("accepted_key IS NOT NULL").groupBy("accepted_key", "species_key").count()
+    own = (
+        occurrences.where("accepted_key IS NOT NULL").groupBy("accepted_key", "species_key").count()
+    )
     credited = own.join(paths.selectExpr("taxon_key AS accepted_key", "keys"), "accepted_key")
     counts = define(credited, taxon_key="explode(keys)").groupBy("taxon_key")
     counts = counts.agg(
@@ -102,7 +115,9 @@ def name_suggestions(
     records: DataFrame, backbone: DataFrame, max_distance: int = 2, best: int = 3
 ) -> DataFrame:
     """The backbone names closest to each species name that matching missed, in any genus."""
-    spellings = records.groupBy("scientific_name", "kingdom", "family", "genus", "specific_epithet").count()
+    spellings = (
+        records.groupBy("scientific_name", "kingdom", "family", "genus", "specific_epithet").count()
+    )
     matched = parse_names(interpret_taxonomy(spellings, NameLookup.of(backbone)))
     missed = matched.groupBy("parsed_name.canonical_name").agg(
         *named(records="sum(count) FILTER (WHERE taxon.match_type IN ('NONE', 'HIGHER_RANK'))")

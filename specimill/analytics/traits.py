@@ -14,7 +14,10 @@ _NORMAL_QUARTILE = 0.6745
 
 def numeric_items(measurements: DataFrame) -> DataFrame:
     """The items that are numbers: ``id``, lower-cased ``type``, ``unit`` and ``value_num``."""
-    items = define(measurement_rows(measurements), item=computed_once("struct(item.type, item.unit, item.value_num)"))
+    items = define(
+        measurement_rows(measurements),
+        item=computed_once("struct(item.type, item.unit, item.value_num)"),
+    )
     return _numeric(items)
 
 
@@ -22,7 +25,9 @@ def trait_summary(occurrences: DataFrame, measurements: DataFrame) -> DataFrame:
     """Range, mean, exact median and standard deviation by species, sex, trait and unit."""
     keys = ["species_key", "sex", "type", "unit"]
     records = occurrences.where("species_key IS NOT NULL").select("id", "species_key", "sex")
-    items = define(numeric_items(measurements).join(records, "id"), sex=or_empty("sex"), unit=or_empty("unit"))
+    items = define(
+        numeric_items(measurements).join(records, "id"), sex=or_empty("sex"), unit=or_empty("unit")
+    )
     items = materialize(items, "items")
     summary = items.groupBy(*keys).agg(
         *named(
@@ -62,7 +67,9 @@ def measurement_outliers(
     spreads = groups.medians(deviations, "deviation", "count").selectExpr(*keys, "median AS mad")
     norms = materialize(centres.join(spreads.where("mad > 0"), keys))
 
-    scored = define(items.join(norms, keys), score=f"{_NORMAL_QUARTILE}D * (value_num - median) / mad")
+    scored = define(
+        items.join(norms, keys), score=f"{_NORMAL_QUARTILE}D * (value_num - median) / mad"
+    )
     return scored.where(f"abs(score) > {max_score}D").select(
         "id", "item_no", *keys, "value_num", "median", "mad", "score"
     )

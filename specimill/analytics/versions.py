@@ -11,7 +11,7 @@ from specimill.sources.packaging import OK
 
 
 def version_changes(archives: Archives) -> DataFrame:
-    """The ids that each sound delivery ADDED, REMOVED or CHANGED against its dataset's previous one.
+    """The ids that each sound delivery ADDED, REMOVED or CHANGED since the one before it.
 
     Only core terms are compared, as written, so packaging, dialect and order are not changes.
     """
@@ -27,10 +27,13 @@ def version_changes(archives: Archives) -> DataFrame:
         )
     )
     records = unique_ids(archives.only(roles).core_rows(), content=["terms"], scope=["archive_key"])
-    sides = named(newer="first(if(is_newer, terms, NULL), true)", older="first(if(is_newer, NULL, terms), true)")
+    sides = named(
+        newer="first(if(is_newer, terms, NULL), true)",
+        older="first(if(is_newer, NULL, terms), true)",
+    )
     compared = records.join(roles, "archive_key").groupBy("step", "id").agg(*sides)
     compared = define(compared, changed=differing_keys("newer", "older"))
-    change = "CASE WHEN older IS NULL THEN 'ADDED' WHEN newer IS NULL THEN 'REMOVED' ELSE 'CHANGED' END"
+    change = "if(older IS NULL, 'ADDED', if(newer IS NULL, 'REMOVED', 'CHANGED'))"
     return compared.where("older IS NULL OR newer IS NULL OR size(changed) > 0").selectExpr(
         "step.archive_key",
         "id",

@@ -1,4 +1,4 @@
-"""The command line: ``python -m specimill``, or this package's ``__main__.py`` under spark-submit."""
+"""The command line: ``python -m specimill``, or ``__main__.py`` under spark-submit."""
 
 import argparse
 from collections.abc import Sequence
@@ -59,7 +59,9 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a ready-made query on a folder of tables")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="new Parquet folder for the result; else a few rows are shown")
+    query.add_argument(
+        "--output", help="new Parquet folder for the result; else a few rows are shown"
+    )
     query.set_defaults(run=_query)
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(run=_list)
@@ -116,7 +118,9 @@ def _destination(spark: SparkSession, options: argparse.Namespace) -> Destinatio
 
 def _facets(spark: SparkSession, options: argparse.Namespace) -> list[Facet]:
     read = spark.read.parquet
-    vocabularies = read(options.vocabularies) if options.vocabularies else standard_vocabularies(spark)
+    vocabularies = (
+        read(options.vocabularies) if options.vocabularies else standard_vocabularies(spark)
+    )
     facets = standard.core_facets(vocabularies)
     if options.boundaries:
         facets.append(standard.location_facet(CountryLookup.of(read(options.boundaries))))

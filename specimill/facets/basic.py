@@ -59,11 +59,15 @@ def with_concepts(records: DataFrame, vocabularies: DataFrame) -> DataFrame:
     spellings = vocabularies.selectExpr("term", f"{folded('spelling')} AS folded", "concept")
     listed = spellings.take(INLINE_SPELLINGS + 1)
     if len(listed) <= INLINE_SPELLINGS:
-        return records.withColumns({f"_{c}": _inline_concept(c, listed) for c in CONTROLLED_COLUMNS})
+        return records.withColumns(
+            {f"_{c}": _inline_concept(c, listed) for c in CONTROLLED_COLUMNS}
+        )
     for column in CONTROLLED_COLUMNS:
         of_term = spellings.where(F.col("term") == term_of(column))
         concepts = materialize(of_term.groupBy("folded").agg(F.min("concept").alias("concept")))
-        records = join_lookup(records, f"_{column}", concepts, _spelling(column), broadcastable=False)
+        records = join_lookup(
+            records, f"_{column}", concepts, _spelling(column), broadcastable=False
+        )
     return records
 
 

@@ -30,5 +30,7 @@ def item_listing(
         **{code: f"int(issue <=> '{code}')" for code in codes},
     )
     issues = issue_codes(**{code: f"{code}_total > 0" for code in codes})
-    listed = counted.where("heads_total > 0 AND (item IS NOT NULL OR (is_head AND items_total = 0))")
+    listed = counted.where(
+        "heads_total > 0 AND (item IS NOT NULL OR (is_head AND items_total = 0))"
+    )
     return listed.selectExpr("id", "int(items) AS item_no", "item", f"{issues} AS issues")

@@ -58,14 +58,16 @@ def reverse_geocode(records: DataFrame, countries: CountryLookup) -> DataFrame:
 
     Nothing is repaired and the declared country is ignored.
     """
-    rows = define(records, latitude=number("decimal_latitude"), longitude=number("decimal_longitude"))
+    rows = define(
+        records, latitude=number("decimal_latitude"), longitude=number("decimal_longitude")
+    )
     rows = define(rows, _point=computed_once("struct(latitude, longitude)"))
     rows = only_adding(records, rows, latitude="_point.latitude", longitude="_point.longitude")
     return with_containing(rows.where(in_range("latitude", "longitude")), countries)
 
 
 def with_containing(points: DataFrame, countries: CountryLookup) -> DataFrame:
-    """Add ``containing``: the codes of the countries that contain ``latitude`` and ``longitude``."""
+    """Add ``containing``: the codes of the countries around ``latitude`` and ``longitude``."""
 
     def answer(rows: DataFrame) -> DataFrame:
         point = ("_question.latitude", "_question.longitude")
@@ -78,8 +80,10 @@ def with_containing(points: DataFrame, countries: CountryLookup) -> DataFrame:
 
 def interpret_place_details(records: DataFrame) -> DataFrame:
     """Add ``place_details``: locality, coordinate uncertainty, elevation and depth in metres."""
-    rows = define(records, **{f"_{cell}": number(cell) for cell in PLACE_COLUMNS if "meters" in cell})
-    uncertainty = "if(_coordinate_uncertainty_in_meters > 0, _coordinate_uncertainty_in_meters, NULL)"
+    rows = define(
+        records, **{f"_{cell}": number(cell) for cell in PLACE_COLUMNS if "meters" in cell}
+    )
+    uncertainty = "nullif(greatest(_coordinate_uncertainty_in_meters, 0D), 0D)"
     stated = is_filled("coordinate_uncertainty_in_meters")
     (elevation, bad_elevation), (depth, bad_depth) = map(_middle_of_range, ("elevation", "depth"))
     details = struct_of(
@@ -136,7 +140,8 @@ def _checked_point(rows: DataFrame, countries: CountryLookup) -> DataFrame:
         for cell, y, x, codes in _REPAIRS
     )
     issues = issue_codes(
-        COUNTRY_INVALID="_declared IS NULL AND coalesce(_question.code, _question.name) IS NOT NULL",
+        COUNTRY_INVALID="""_declared IS NULL
+            AND coalesce(_question.code, _question.name) IS NOT NULL""",
         COORDINATE_INVALID=f"""NOT {numeric}
             AND ({is_filled("_question.latitude")} OR {is_filled("_question.longitude")})""",
         COORDINATE_ZERO=zero,

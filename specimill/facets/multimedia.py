@@ -68,5 +68,7 @@ def list_media(records: DataFrame, multimedia: DataFrame) -> DataFrame:
 def _item(link: str, cells: str) -> str:
     media_format = f"coalesce(lower({trimmed(f'{cells}.format')}), {format_by_suffix(link)})"
     copied = {term: trimmed(f"{cells}.{term}") for term in ("title", "creator", "license")}
-    item = struct_of(identifier=link, type=media_kind("known_format"), format="known_format", **copied)
+    item = struct_of(
+        identifier=link, type=media_kind("known_format"), format="known_format", **copied
+    )
     return let("known_format", media_format, item)

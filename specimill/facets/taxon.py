@@ -13,7 +13,9 @@ ACCEPTED_FIELDS = ("accepted_key", "accepted_name", "rank", *CLASSIFICATION)
 
 def parse_names(records: DataFrame) -> DataFrame:
     """Add ``parsed_name``: the name a record gives, its canonical form and what follows that."""
-    rows = define(records, _source=names.source_name("scientific_name", "genus", "specific_epithet"))
+    rows = define(
+        records, _source=names.source_name("scientific_name", "genus", "specific_epithet")
+    )
     rows = define(rows, _spaced=single_spaced("_source"))
     rows = define(rows, _part=names.name_part("_spaced"))
     canonical = names.canonical_name("_part")

@@ -67,7 +67,9 @@ class CountryLookup:
 
     def with_cell(self, rows: DataFrame, column: str, latitude: str, longitude: str) -> DataFrame:
         """Add what ``containing_countries`` needs for a point and for its mirror images."""
-        cell = _cell(_steps_from_zero(latitude, _BAND_DEGREES), _steps_from_zero(longitude, _BLOCK_DEGREES))
+        cell = _cell(
+            _steps_from_zero(latitude, _BAND_DEGREES), _steps_from_zero(longitude, _BLOCK_DEGREES)
+        )
         key = f"if({in_range(latitude, longitude)}, {cell}, NULL)"
         return join_lookup(rows, column, self.cells, key, self.broadcastable)
 
@@ -85,7 +87,8 @@ def _steps_from_zero(degrees: str, width: float) -> str:
 
 def _step(degrees: str, limit: int, width: float) -> str:
     """A grid index that rises with the coordinate and turns into its complement with the sign."""
-    return f"(least({_steps_from_zero(degrees, width)}, {limit // width:.0f}) ^ if({degrees} < 0, -1L, 0L))"
+    steps = f"least({_steps_from_zero(degrees, width)}, {int(limit // width)})"
+    return f"({steps} ^ if({degrees} < 0, -1L, 0L))"
 
 
 def _band(latitude: str) -> str:

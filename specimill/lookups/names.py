@@ -105,7 +105,9 @@ def _buckets(backbone: DataFrame) -> DataFrame:
         *named(taxon_key="taxon_key", accepted_key="coalesce(known_key, taxon_key)"),
     )
     # Homonyms match or fail together, so however many there are they make one candidate.
-    homonyms = named(taxon_key="min(taxon_key)", lowest="min(accepted_key)", highest="max(accepted_key)")
+    homonyms = named(
+        taxon_key="min(taxon_key)", lowest="min(accepted_key)", highest="max(accepted_key)"
+    )
     return (
         filed.where("bucket IS NOT NULL")
         .repartition("bucket")

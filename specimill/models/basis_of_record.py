@@ -52,11 +52,15 @@ def predict_basis(records: DataFrame, held_out: str = "false") -> DataFrame:
     # The vocabulary bounds the labels.
     labels = sorted(row.label for row in training.select("label").distinct().collect())
     if not labels:
-        return asked.selectExpr("id", "label", "string(NULL) AS predicted", "double(NULL) AS confidence")
+        return asked.selectExpr(
+            "id", "label", "string(NULL) AS predicted", "double(NULL) AS confidence"
+        )
 
     numbered = StringIndexerModel.from_labels(labels, "label", "label_no").transform(training)
     features = HashingTF(inputCol="habits", outputCol="features", numFeatures=_HASH_SLOTS)
-    model = Pipeline(stages=[features, NaiveBayes(labelCol="label_no", smoothing=0.01)]).fit(numbered)
+    model = (
+        Pipeline(stages=[features, NaiveBayes(labelCol="label_no", smoothing=0.01)]).fit(numbered)
+    )
     return model.transform(asked).select(
         "id",
         "label",

@@ -21,22 +21,31 @@ def find_bioregions(
     A start that leaves a region empty, or gives one more than four times its share of the cells,
     is a poor local optimum. Further starts are then tried, and the most even result is kept.
     """
-    cell = named(cell_y=grid_index("latitude", cell_degrees), cell_x=grid_index("longitude", cell_degrees))
+    cell = named(
+        cell_y=grid_index("latitude", cell_degrees), cell_x=grid_index("longitude", cell_degrees)
+    )
     # The taxonomy bounds a cell's set of species.
     cells = mapped_species(occurrences).groupBy(*cell).agg(*named(keys="collect_set(species_key)"))
     cells = define(cells, species="bigint(size(keys))").where(f"species >= {min_species}")
     cells, count = materialize_counting(cells)
     if count <= regions:
-        return cells.selectExpr(*_CELL, "species", "row_number() OVER (ORDER BY keys) - 1 AS region")
+        return cells.selectExpr(
+            *_CELL, "species", "row_number() OVER (ORDER BY keys) - 1 AS region"
+        )
 
     # A species of a single cell links nothing. The shared token keeps every vector above zero.
     listed = define(cells, tokens="array_append(CAST(keys AS ARRAY<STRING>), 'any')")
     vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", minDF=2).fit(listed)
-    vectors = materialize(vectorizer.transform(listed).select(*_CELL, "species", "features").sort(*_CELL))
+    vectors = materialize(
+        vectorizer.transform(listed).select(*_CELL, "species", "features").sort(*_CELL)
+    )
 
     tried = []
     for seed in range(_STARTS):
-        model = KMeans(k=regions, seed=seed, distanceMeasure="cosine", predictionCol="region").fit(vectors)
+        model = (
+            KMeans(k=regions, seed=seed, distanceMeasure="cosine", predictionCol="region")
+            .fit(vectors)
+        )
         sizes = model.summary.clusterSizes
         unused, largest = regions - sum(size > 0 for size in sizes), max(sizes)
         tried.append((unused, largest, seed, model))

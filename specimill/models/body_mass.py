@@ -23,10 +23,14 @@ _MAX_LOG = 700
 
 
 def body_sizes(items: DataFrame) -> DataFrame:
-    """Per record of ``numeric_items`` that has a length: its median ``length_mm`` and ``mass_g``."""
-    items = items.where("value_num > 0 AND (type = 'length' AND unit = 'mm' OR type = 'mass' AND unit = 'g')")
+    """Per record of ``numeric_items`` with a length: its median ``length_mm`` and ``mass_g``."""
+    items = items.where(
+        "value_num > 0 AND (type = 'length' AND unit = 'mm' OR type = 'mass' AND unit = 'g')"
+    )
     histogram = materialize(items.groupBy("id", "type", "value_num").count())
-    medians = OrderedGroups.measured_on(histogram, ["id", "type"]).medians(histogram, "value_num", "count")
+    medians = OrderedGroups.measured_on(histogram, ["id", "type"]).medians(
+        histogram, "value_num", "count"
+    )
     sizes = named(
         length_mm="max(median) FILTER (WHERE type = 'length')",
         mass_g="max(median) FILTER (WHERE type = 'mass')",
@@ -55,13 +59,19 @@ def impute_mass(bodies: DataFrame, held_out: str = "false") -> DataFrame:
     builds = builds.agg(*named(n="count(*)", build=f"approx_percentile(y - {exponent}D * x, 0.5)"))
 
     asked = bodies.where("asked")
-    steps = asked.select("lineage").distinct().selectExpr("lineage", "posexplode(lineage) AS (depth, taxon)")
+    steps = (
+        asked.select("lineage")
+        .distinct()
+        .selectExpr("lineage", "posexplode(lineage) AS (depth, taxon)")
+    )
     drawn = f"(step.n * step.build + {_PARENT_WEIGHT}D * above) / (step.n + {_PARENT_WEIGHT}D)"
     descent = f"""aggregate(
         sort_array(collect_list(struct(depth, n, build))), double(NULL),
         (above, step) -> coalesce({drawn}, step.build)
     )"""
-    expected = materialize(steps.join(builds, "taxon").groupBy("lineage").agg(*named(build=descent)))
+    expected = materialize(
+        steps.join(builds, "taxon").groupBy("lineage").agg(*named(build=descent))
+    )
     log_mass = f"least(greatest(build + {exponent}D * ln(length_mm), -{_MAX_LOG}), {_MAX_LOG})"
     return asked.join(expected, "lineage", "left").selectExpr(
         "id", "length_mm", "mass_g", f"if(build IS NULL, NULL, exp({log_mass})) AS predicted_mass_g"

@@ -74,7 +74,9 @@ def _occupancy(presence: DataFrame, modelled: DataFrame) -> DataFrame:
 
 
 def _scores(cells: DataFrame, effort: DataFrame, occupancy: DataFrame) -> DataFrame:
-    zoned = cells.selectExpr("cell_lat", "cell_lon", "size(zones) AS zones", "explode(zones) AS zone")
+    zoned = cells.selectExpr(
+        "cell_lat", "cell_lon", "size(zones) AS zones", "explode(zones) AS zone"
+    )
     weight = f"1 / (zones * (coalesce(count, 0) + {_PRIOR_CELLS}))"
     weighted = define(
         define(zoned.join(effort, "zone", "left"), weight=weight),

@@ -25,13 +25,17 @@ def learn_gazetteer(records: DataFrame) -> DataFrame:
     scatter = " + ".join(f"var_pop(point.{axis})" for axis in geometry.AXES)
     centre = struct_of(**{axis: f"avg(point.{axis})" for axis in geometry.AXES})
     clues = _with_clues(places).groupBy("country_code", "clue")
-    return materialize(clues.agg(*named(point=centre, doubt=f"{scatter} + {_PRIOR_KM**2} / count(*)")))
+    return materialize(
+        clues.agg(*named(point=centre, doubt=f"{scatter} + {_PRIOR_KM**2} / count(*)"))
+    )
 
 
 def suggest_coordinates(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Add ``predicted_latitude`` and ``predicted_longitude`` to the records of known countries."""
     records = _with_words(records)
-    clues = _with_clues(records.select(*_DESCRIPTION).distinct()).join(gazetteer, ["country_code", "clue"])
+    clues = _with_clues(records.select(*_DESCRIPTION).distinct()).join(
+        gazetteer, ["country_code", "clue"]
+    )
     tightest = "min_by(point, struct(clue = '', round(doubt, 3), -length(clue), clue))"
     placed = materialize(clues.groupBy(*_DESCRIPTION).agg(*named(point=tightest)))
     return define(
@@ -59,7 +63,9 @@ def georeference(occurrences: DataFrame, held_out: str = "false") -> DataFrame:
 
 
 def _with_words(records: DataFrame) -> DataFrame:
-    return define(records, words=f"trim(regexp_replace(lower(locality), r'[^{LETTERS_AND_DIGITS}]+', ' '))")
+    return define(
+        records, words=f"trim(regexp_replace(lower(locality), r'[^{LETTERS_AND_DIGITS}]+', ' '))"
+    )
 
 
 def _with_clues(rows: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def merge_with_defaults(*inputs: DataFrame) -> DataFrame:
     )
     # As a filter, the check stays in the plan whichever columns the caller goes on to use.
     single = " AND ".join(
-        f"if(_{name}_values > 1, raise_error('input {name} has several values for id ' || id), true)"
+        f"if(_{name}_values > 1, raise_error('{name} has several values for id ' || id), true)"
         for name in types
     )
     lacking = ", ".join(f"if(_{name}_values = 0, '{name}', NULL)" for name in sorted(types))

@@ -31,7 +31,9 @@ PART_TYPES = {
 }
 
 
-def to_documents(records: DataFrame, facet_names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def to_documents(
+    records: DataFrame, facet_names: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
     """``(id, doc, issue_count)`` and the ``keep`` columns, from verbatim records with facets.
 
     A document holds ``id``, the built-in facets, the custom ones, ``verbatim`` and all the facets'
@@ -58,7 +60,9 @@ def to_documents(records: DataFrame, facet_names: Sequence[str], keep: Sequence[
     )
 
 
-def build_documents(records: DataFrame, facets: Sequence[Facet], keep: Sequence[str] = ()) -> DataFrame:
+def build_documents(
+    records: DataFrame, facets: Sequence[Facet], keep: Sequence[str] = ()
+) -> DataFrame:
     """Interpret verbatim records and turn them into documents."""
     return to_documents(apply_facets(records, facets), [facet.name for facet in facets], keep)
 

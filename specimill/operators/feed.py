@@ -44,7 +44,7 @@ def with_document_id(documents: DataFrame, key: str = "id", strict: bool = False
     is an error.
     """
     found = map_values("doc", lambda docs: (_id_text(doc, key) for doc in _objects(docs)), "string")
-    status = f"CASE WHEN _id IS NULL THEN 'MALFORMED' WHEN {is_filled('_id')} THEN 'OK' ELSE 'NO_ID' END"
+    status = f"if(_id IS NULL, 'MALFORMED', if({is_filled('_id')}, 'OK', 'NO_ID'))"
     rows = define(documents.withColumn("_id", found), status=status)
     rows = only_adding(documents, rows, status="status", doc_id="if(status = 'OK', _id, NULL)")
     if strict:

@@ -143,8 +143,12 @@ def _commonest_variants(rows: DataFrame, content: Sequence[str], scope: Sequence
 
 def _common_content(rows: DataFrame, content: Sequence[str]) -> dict[str, str]:
     """Aggregates for columns that a group agrees in. Where it applies, ``min`` is the lightest."""
-    nested = {field.name for field in rows.schema if isinstance(field.dataType, MapType | StructType)}
-    return {column: f"first({column})" if column in nested else f"min({column})" for column in content}
+    nested = {
+        field.name for field in rows.schema if isinstance(field.dataType, MapType | StructType)
+    }
+    return {
+        column: f"first({column})" if column in nested else f"min({column})" for column in content
+    }
 
 
 def _identified(rows: DataFrame, content: Sequence[str]) -> DataFrame:

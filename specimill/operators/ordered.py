@@ -32,7 +32,7 @@ class OrderedGroups:
         return cls(tuple(keys), not hot_groups(rows, keys).isEmpty())
 
     def running_sums(self, rows: DataFrame, order: Sequence[str], **weights: str) -> DataFrame:
-        """For each weight add ``<name>``, its sum up to and including the row, and ``<name>_total``."""
+        """For each weight add ``<name>``, its sum through this row, and ``<name>_total``."""
         worked, part = self._slices(rows, order)
         frame = f"{part} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND"
         so_far, whole = f"OVER ({frame} CURRENT ROW)", f"OVER ({frame} UNBOUNDED FOLLOWING)"
@@ -57,7 +57,7 @@ class OrderedGroups:
         return self._shifted(rows, order, values, "lead", "min_by")
 
     def medians(self, histogram: DataFrame, value: str, count: str) -> DataFrame:
-        """Per group, the exact ``median`` of values given with their counts, and their ``total``."""
+        """Per group, the exact ``median`` of values given with counts, and their ``total``."""
         ranked = self.running_sums(histogram, [value], _reached=count)
         lower = f"min({value}) FILTER (WHERE 2 * _reached >= _reached_total)"
         upper = f"min({value}) FILTER (WHERE 2 * _reached > _reached_total)"
@@ -74,7 +74,9 @@ class OrderedGroups:
         neighbour = f"{shift}({packed}) OVER ({part} ORDER BY {by})"
         if self.sliced:
             per_slice = {"edge": f"{edge}({packed}, struct({by}))"}
-            worked = _with_other_slices(worked, per_slice, {"edge": f"{shift}(edge) OVER ({_SLICES})"})
+            worked = _with_other_slices(
+                worked, per_slice, {"edge": f"{shift}(edge) OVER ({_SLICES})"}
+            )
             neighbour = f"coalesce({neighbour}, _other_edge)"
         worked = define(worked, _neighbour=neighbour)
         return only_adding(rows, worked, **{name: f"_neighbour.{name}" for name in values})

@@ -38,7 +38,10 @@ def cluster_sites(sites: DataFrame, reach_km: float) -> DataFrame:
         pairs = _neighbours(cubes) if crowded is None else _halves(crowded, cubes)
         pairs, found = materialize_measuring(
             _judged(pairs, reach),
-            **{verdict: f"count_if(verdict = '{verdict}')" for verdict in ("few", "whole", "crowded")},
+            **{
+                verdict: f"count_if(verdict = '{verdict}')"
+                for verdict in ("few", "whole", "crowded")
+            },
         )
         if found["few"] or found["whole"]:
             links = _direct_links(pairs, cubed, reach)
@@ -84,14 +87,15 @@ def _halves(crowded: DataFrame, cubes: DataFrame) -> DataFrame:
 
 
 def _judged(pairs: DataFrame, reach: float) -> DataFrame:
-    nothing_to_link = "coalesce(a.only_source = b.only_source OR a.only_cluster = b.only_cluster, false)"
+    nothing_to_link = "(a.only_source = b.only_source OR a.only_cluster = b.only_cluster)"
     within_reach = f"{geometry.least_chord_km('a.box', 'b.box')} <= {reach}D"
     verdict = f"""CASE
         WHEN least(a.sites, b.sites) <= {FEW_SITES} THEN 'few'
         WHEN {geometry.greatest_chord_km("a.box", "b.box")} <= {reach}D THEN 'whole'
         ELSE 'crowded'
     END"""
-    return define(pairs.where(f"{within_reach} AND NOT {nothing_to_link}"), verdict=verdict)
+    promising = pairs.where(f"{within_reach} AND {nothing_to_link} IS NOT TRUE")
+    return define(promising, verdict=verdict)
 
 
 def _direct_links(pairs: DataFrame, cubed: DataFrame, reach: float) -> DataFrame:
@@ -123,4 +127,6 @@ def _witness_links(pairs: DataFrame, cubed: DataFrame) -> DataFrame:
 def _merged(sites: DataFrame, links: DataFrame) -> DataFrame:
     edges = links.where("a != b").selectExpr("xxhash64(topic) AS graph", "a", "b").distinct()
     joined = sites.join(connected_components(edges).toDF("cluster", "component"), "cluster", "left")
-    return materialize(define(joined, cluster="coalesce(component, cluster)").drop("component"), "sites")
+    return materialize(
+        define(joined, cluster="coalesce(component, cluster)").drop("component"), "sites"
+    )

@@ -31,7 +31,9 @@ def _placements(max_distance: int) -> set[tuple[int, ...]]:
     for intact in combinations(segments, 2):
         edits = [(at, growth) for at in segments if at not in intact for growth in (-1, 0, 1)]
         for chosen in product(edits, repeat=max_distance):
-            shifts = [sum(growth for at, growth in chosen if at < end) for end in (*intact, len(segments))]
+            shifts = [
+                sum(growth for at, growth in chosen if at < end) for end in (*intact, len(segments))
+            ]
             placements.add((*intact, *shifts))
     return placements
 

@@ -54,7 +54,7 @@ class CollectionIngest:
             yield self._stage(pending.where(f"wave = {wave}"), run)
 
     def finished(self) -> DataFrame | None:
-        """The ``archive_key`` and ``status`` of every finished archive, and the ``run`` that did it."""
+        """Every finished archive's ``archive_key`` and ``status``, and the ``run`` that did it."""
         return self.index.ledger()
 
     def quarantine(self) -> DataFrame:
@@ -64,6 +64,8 @@ class CollectionIngest:
     def _stage(self, listing: DataFrame, run: int) -> dict:
         with files.ScratchFolder(self.staging_path, "unpacked") as staged:
             archives = open_archives(listing, staged)
-            documents = build_documents(archive_records(archives), self.facets, keep=["archive_key"])
+            documents = build_documents(
+                archive_records(archives), self.facets, keep=["archive_key"]
+            )
             ledger = archives.statuses().selectExpr("archive_key", "status", f"{run} AS run")
             return self.index.stage(documents, ledger)

@@ -28,8 +28,8 @@ FACET_COLUMNS = {
         "country_code": "location.country_code",
         "uncertainty_m": "location.uncertainty_m",
         "elevation_m": "location.elevation_m",
-        "mappable": """location.latitude IS NOT NULL
-            AND NOT arrays_overlap(location.issues, array('COORDINATE_ZERO', 'COUNTRY_MISMATCH'))""",
+        "mappable": """location.latitude IS NOT NULL AND NOT
+            arrays_overlap(location.issues, array('COORDINATE_ZERO', 'COUNTRY_MISMATCH'))""",
     },
     "taxon": {
         "accepted_key": "taxon.accepted_key",
@@ -41,11 +41,15 @@ FACET_COLUMNS = {
 }
 
 
-def occurrence_table(records: DataFrame, facets: Sequence[Facet], keep: Sequence[str] = ()) -> DataFrame:
-    """``id``, ``dataset_key``, the ``keep`` cells, the facets' typed columns and their ``issues``."""
+def occurrence_table(
+    records: DataFrame, facets: Sequence[Facet], keep: Sequence[str] = ()
+) -> DataFrame:
+    """``id``, ``dataset_key``, the ``keep`` cells, and the facets' columns and ``issues``."""
     names = [facet.name for facet in facets]
     columns = {column: sql for name in names for column, sql in FACET_COLUMNS.get(name, {}).items()}
-    typed = define(apply_facets(records, facets), _typed=struct_of(**columns, issues=merged_issues(names)))
+    typed = define(
+        apply_facets(records, facets), _typed=struct_of(**columns, issues=merged_issues(names))
+    )
     return typed.selectExpr("id", "dataset_key", *keep, "_typed.*")
 
 

@@ -39,19 +39,25 @@ class DatasetIndex:
         return KeyedTable(self.spark, files.join(self.path, "deliveries"), key=["archive_key"])
 
     def apply(self, deliveries: DataFrame) -> None:
-        """Take in deliveries, each a full version of its dataset, in any order and any number of times.
+        """Take in deliveries, each a full version of its dataset, in any order, even twice.
 
         Only a dataset's newest sound version is interpreted, and only if it is newer than the one
         being served. It then replaces all of the dataset's documents at once.
         """
         with files.ScratchFolder(self.staging_path, "deliveries") as staged:
             archives = open_deliveries(deliveries, staged)
-            versions = archives.statuses().where(f"status = '{OK}'").select("dataset_key", *_VERSION_ORDER)
+            versions = (
+                archives.statuses().where(f"status = '{OK}'").select("dataset_key", *_VERSION_ORDER)
+            )
             newest = latest_per_key(versions, ["dataset_key"], _VERSION_ORDER)
-            due, count = materialize_counting(self.documents.newer_than_ledger(newest, _VERSION_ORDER))
+            due, count = materialize_counting(
+                self.documents.newer_than_ledger(newest, _VERSION_ORDER)
+            )
             if count or not self.documents.exists():
                 records = archive_records(archives.only(due)).join(due, "archive_key")
-                documents = build_documents(records, self.facets, keep=["dataset_key", "archive_key"])
+                documents = build_documents(
+                    records, self.facets, keep=["dataset_key", "archive_key"]
+                )
                 self.documents.commit(self.documents.stage(documents, ledger=due))
             self.deliveries.commit(self.deliveries.stage(archives.statuses()))
 

@@ -34,7 +34,9 @@ class RevisedIndex:
         blank = revisions.where(f"NOT {is_filled('id')}").dropDuplicates(["revision_key"])
         self.quarantine.commit(self.quarantine.stage(blank))
 
-        winners = self.index.newer_than_ledger(latest_revisions(with_terms(revisions)), REVISION_ORDER)
+        winners = self.index.newer_than_ledger(
+            latest_revisions(with_terms(revisions)), REVISION_ORDER
+        )
         winners, count = materialize_counting(winners)
         if not count and self.index.exists():
             return
@@ -44,13 +46,19 @@ class RevisedIndex:
             row_type: rows.join(revised_ids, "coreid", "left_semi")
             for row_type, rows in self.extensions.items()
         }
-        documents = build_documents(nest_extensions(records, extensions), self.facets, ["revision_key"])
+        documents = build_documents(
+            nest_extensions(records, extensions), self.facets, ["revision_key"]
+        )
         self.index.commit(self.index.stage(documents, ledger=winners.select("id", *REVISION_ORDER)))
 
     def documents(self) -> DataFrame:
         """The current documents with their ``revision_key``, which is null if never revised."""
         stored = self.index.read()
-        return stored if "revision_key" in stored.columns else define(stored, revision_key="bigint(NULL)")
+        return (
+            stored
+            if "revision_key" in stored.columns
+            else define(stored, revision_key="bigint(NULL)")
+        )
 
 
 def reconcile_index(documents: DataFrame, source: DataFrame) -> DataFrame:

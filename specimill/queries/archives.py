@@ -57,5 +57,7 @@ def _opened(spark: SparkSession, data_dir: str, packaging: str = "true") -> Arch
 
 
 def _listed_rows(archives: Archives) -> DataFrame:
-    terms = r"array_join(transform(map_entries(terms), term -> term.key || '=' || term.value), '\n')"
-    return archives.rows().selectExpr("archive_key", "is_core", "row_type", "id", f"{terms} AS terms")
+    terms = r"array_join(transform(map_entries(terms), t -> t.key || '=' || t.value), '\n')"
+    return archives.rows().selectExpr(
+        "archive_key", "is_core", "row_type", "id", f"{terms} AS terms"
+    )

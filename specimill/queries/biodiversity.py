@@ -9,14 +9,18 @@ from specimill.queries.inputs import MAPPED, Inputs
 def country_species_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The species recorded in each country."""
     data = Inputs(spark, data_dir)
-    occurrences = data.occurrences("id", "dataset_key", "country_code", "species_key", "year", "issues")
+    occurrences = data.occurrences(
+        "id", "dataset_key", "country_code", "species_key", "year", "issues"
+    )
     return species.country_checklist(occurrences, data.table("backbone"))
 
 
 def density_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store records and species per map cell for zooms 0 to 10, and read them back."""
     data = Inputs(spark, data_dir)
-    return maps.write_tiles(maps.density_tiles(data.occurrences("year", *MAPPED)), data.new_path("tiles"))
+    return maps.write_tiles(
+        maps.density_tiles(data.occurrences("year", *MAPPED)), data.new_path("tiles")
+    )
 
 
 def grid_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +30,9 @@ def grid_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spatial_thinning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best record of each species in each quarter-degree cell."""
-    return maps.thin_records(Inputs(spark, data_dir).occurrences("id", "uncertainty_m", "year", *MAPPED))
+    return maps.thin_records(
+        Inputs(spark, data_dir).occurrences("id", "uncertainty_m", "year", *MAPPED)
+    )
 
 
 def species_range_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +47,9 @@ def species_populations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def species_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each species' share of the records rose or fell from 1980 to 2024."""
-    return species.yearly_trends(Inputs(spark, data_dir).occurrences("species_key", "year"), 1980, 2024)
+    return species.yearly_trends(
+        Inputs(spark, data_dir).occurrences("species_key", "year"), 1980, 2024
+    )
 
 
 def species_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +66,20 @@ def species_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def species_trait_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric measurements summarised by species, sex, trait and unit."""
     data = Inputs(spark, data_dir)
-    return traits.trait_summary(data.occurrences("id", "species_key", "sex"), data.table("measurements"))
+    return traits.trait_summary(
+        data.occurrences("id", "species_key", "sex"), data.table("measurements")
+    )
 
 
 def collector_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collector's trips, with the greatest distance covered in a day."""
-    columns = ("id", "recorded_by", "record_day", "mappable", "latitude", "longitude", "country_code")
+    columns = (
+        "id",
+        "recorded_by",
+        "record_day",
+        "mappable",
+        "latitude",
+        "longitude",
+        "country_code",
+    )
     return fieldwork.collector_trips(Inputs(spark, data_dir).occurrences(*columns))

@@ -37,13 +37,17 @@ def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def taxon_tree_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and species under every taxon, for browsing from the kingdoms down."""
     data = Inputs(spark, data_dir)
-    return taxonomy.tree_counts(data.occurrences("accepted_key", "species_key"), data.table("backbone"))
+    return taxonomy.tree_counts(
+        data.occurrences("accepted_key", "species_key"), data.table("backbone")
+    )
 
 
 def approx_species_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated species by country and year, with totals, from stored sketches."""
     occurrences = Inputs(spark, data_dir).occurrences("country_code", "year", "species_key")
-    return sketches.species_estimates(materialize(sketches.species_sketches(occurrences), "sketches"))
+    return sketches.species_estimates(
+        materialize(sketches.species_sketches(occurrences), "sketches")
+    )
 
 
 def approx_measurement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,9 @@ def with_document_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's id and status. Documents are stored by status, which quarantines the bad."""
     data = Inputs(spark, data_dir)
     checked = feed.with_document_id(data.table("index_feed"))
-    return feed.write_by_status(checked, data.new_path("checked")).select("feed_key", "status", "doc_id")
+    return feed.write_by_status(checked, data.new_path("checked")).select(
+        "feed_key", "status", "doc_id"
+    )
 
 
 def document_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +32,9 @@ def document_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bulk_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and batch of each document, at 20 documents and 12,000 bytes per batch."""
-    documents, count = materialize_counting(feed.addressable(Inputs(spark, data_dir).table("index_feed")))
+    documents, count = materialize_counting(
+        feed.addressable(Inputs(spark, data_dir).table("index_feed"))
+    )
     shards = max(_FEWEST_SHARDS, count // _DOCUMENTS_PER_SHARD)
     cut = batches.bulk_batches(documents, batches.BatchLimits(20, 12_000), _SENDING_ORDER, shards)
     return cut.select("feed_key", "doc_id", "doc_bytes", "shard", "seq", "batch")
@@ -58,7 +62,7 @@ def send_to_search_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create an index from the early documents, upsert the later ones, and say what became of each."""
+    """Create an index from the early documents, upsert the rest, and say what became of each."""
     data = Inputs(spark, data_dir)
     documents, index = data.table("index_feed"), data.new_table(INDEX_NAME, "doc_id")
     early = f"sent_at < {FIRST_LOAD_ENDS}"

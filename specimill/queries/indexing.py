@@ -1,4 +1,4 @@
-"""The whole indexing jobs. Each stores an index and returns a digest of what is read back from it."""
+"""The whole indexing jobs. Each stores an index and returns a digest read back from it."""
 
 import math
 from collections.abc import Sequence
@@ -105,7 +105,7 @@ def ingest_archive_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A restart drill: stop an ingest between writing and committing a wave, then run it twice more."""
+    """A drill: stop an ingest between writing and committing a wave, then run it twice more."""
     data = Inputs(spark, data_dir)
     job = _collection_ingest(data, data.core_facets())
     half = math.ceil(len(files.children(job.archives_folder)) / 2)
@@ -131,7 +131,9 @@ def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def republish_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the early deliveries, then let the later ones replace their datasets."""
     data = Inputs(spark, data_dir)
-    index = DatasetIndex(spark, data.new_path("datasets"), data.new_path("staging"), data.core_facets())
+    index = DatasetIndex(
+        spark, data.new_path("datasets"), data.new_path("staging"), data.core_facets()
+    )
     deliveries = data.table("archives")
     index.apply(deliveries.where(f"delivered_at < {FIRST_LOAD_ENDS}"))
     index.apply(deliveries.where(f"delivered_at >= {FIRST_LOAD_ENDS}"))
@@ -165,7 +167,9 @@ def reindex_after_backbone_release(spark: SparkSession, data_dir: str) -> DataFr
     data = Inputs(spark, data_dir)
     stored = data.new_table("records", "id")
     stored.create(interpret_taxonomy(data.records(), data.taxonomy()))
-    release = materialize(next_release(data.table("backbone"), data.table("backbone_edits")), "backbone")
+    release = materialize(
+        next_release(data.table("backbone"), data.table("backbone_edits")), "backbone"
+    )
     compared = [
         f"{column}.{field} AS {age}_{field}"
         for field in ("match_type", "accepted_key", "family")

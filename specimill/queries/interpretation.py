@@ -68,7 +68,9 @@ def interpret_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interpret_place_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's locality, coordinate uncertainty, elevation and depth."""
-    return _flat(location.interpret_place_details(Inputs(spark, data_dir).records()), "place_details")
+    return _flat(
+        location.interpret_place_details(Inputs(spark, data_dir).records()), "place_details"
+    )
 
 
 def parse_scientific_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +97,9 @@ def apply_custom_facet(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     facets = [*data.facets(["basic"]), collectors_facet()]
     documents = build_documents(table_records(data.table("occurrences"), {}), facets)
-    parsed = parse_documents(documents, "basic", "issues", collectors="struct<names: array<string>>")
+    parsed = parse_documents(
+        documents, "basic", "issues", collectors="struct<names: array<string>>"
+    )
     return parsed.selectExpr(
         "id",
         "array_join(json_object_keys(doc), ',') AS top_level_keys",

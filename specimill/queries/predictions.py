@@ -22,7 +22,16 @@ def predict_basis_of_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def georeference_localities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested coordinates for the records that lack them and for the held-out years."""
-    columns = ("id", "locality", "country_code", "latitude", "longitude", "mappable", "year", "issues")
+    columns = (
+        "id",
+        "locality",
+        "country_code",
+        "latitude",
+        "longitude",
+        "mappable",
+        "year",
+        "issues",
+    )
     return georeference(Inputs(spark, data_dir).occurrences(*columns), held_out="year % 5 = 0")
 
 

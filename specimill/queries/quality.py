@@ -26,9 +26,13 @@ def dataset_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each issue of all six facets counted per dataset, with example records."""
     data = Inputs(spark, data_dir)
-    occurrences = occurrence_table(data.records(), data.facets(list(FACET_COLUMNS)), ["associated_media"])
+    occurrences = occurrence_table(
+        data.records(), data.facets(list(FACET_COLUMNS)), ["associated_media"]
+    )
     occurrences = materialize(occurrences.select("id", "dataset_key", "associated_media", "issues"))
-    issues = quality.record_issues(occurrences, data.table("multimedia"), data.table("measurements"))
+    issues = quality.record_issues(
+        occurrences, data.table("multimedia"), data.table("measurements")
+    )
     return quality.issue_counts(materialize(issues), occurrences)
 
 
@@ -59,7 +63,9 @@ def country_mismatch_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     countries = data.countries().stored()
     occurrences = occurrence_table(data.records(), [location_facet(countries)])
-    occurrences = materialize(occurrences.select("id", "country_code", "latitude", "longitude", "issues"))
+    occurrences = materialize(
+        occurrences.select("id", "country_code", "latitude", "longitude", "issues")
+    )
     return places.country_mismatch_distances(occurrences, data.table("boundaries"), countries)
 
 
@@ -77,7 +83,9 @@ def duplicate_record_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def measurement_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measured values that are implausible for their species."""
     data = Inputs(spark, data_dir)
-    return traits.measurement_outliers(data.occurrences("id", "species_key"), data.table("measurements"))
+    return traits.measurement_outliers(
+        data.occurrences("id", "species_key"), data.table("measurements")
+    )
 
 
 def shared_media_urls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,9 @@ def nest_extensions(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"coalesce(array_size(extensions.{row_type}), 0)"
 
     def text(row_type: str) -> str:
-        cells = ", ".join(or_empty(f"r.{term_of(column)}") for column in EXTENSION_COLUMNS[row_type])
+        cells = ", ".join(
+            or_empty(f"r.{term_of(column)}") for column in EXTENSION_COLUMNS[row_type]
+        )
         return rf"array_join(transform(extensions.{row_type}, r -> concat_ws('|', {cells})), '\n')"
 
     return verbatim.nest_extensions(core, data.extensions(), ids_repeat=True).selectExpr(
@@ -97,11 +99,15 @@ def merge_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store four inputs apart, then merge them by id, filling in those that an id lacks."""
     data = Inputs(spark, data_dir)
     stored = materialize(key_by_id(data.records(), "verbatim", CONTENT_COLUMNS), "verbatim")
-    interpreted = apply_facets(stored.select("id", "verbatim.*"), data.facets(["basic", "temporal"]))
+    interpreted = apply_facets(
+        stored.select("id", "verbatim.*"), data.facets(["basic", "temporal"])
+    )
     interpreted = materialize(interpreted.select("id", "basic", "temporal"))
     basic = key_by_id(interpreted.where("basic.basis_of_record IS NOT NULL"), "basic")
     temporal = key_by_id(interpreted.where("temporal.date_start IS NOT NULL"), "temporal")
-    media = key_by_id(data.table("multimedia"), "media", EXTENSION_COLUMNS[MULTIMEDIA], key="coreid")
+    media = key_by_id(
+        data.table("multimedia"), "media", EXTENSION_COLUMNS[MULTIMEDIA], key="coreid"
+    )
     merged = cogroup.merge_with_defaults(
         stored,
         materialize(basic, "basic"),

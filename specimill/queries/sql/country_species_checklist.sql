@@ -4,5 +4,6 @@ SELECT country_code, species_key, canonical_name AS species_name, count(*) AS re
     first(id ORDER BY year, id) FILTER (year IS NOT NULL) AS first_id,
     count(*) OVER (PARTITION BY species_key) = 1 AS only_here
 FROM interpreted_occurrences LEFT JOIN backbone ON taxon_key = species_key
-WHERE country_code IS NOT NULL AND species_key IS NOT NULL AND NOT contains(issues, 'COUNTRY_MISMATCH')
+WHERE country_code IS NOT NULL AND species_key IS NOT NULL
+    AND NOT contains(issues, 'COUNTRY_MISMATCH')
 GROUP BY country_code, species_key, canonical_name

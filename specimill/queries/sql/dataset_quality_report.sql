@@ -1,6 +1,8 @@
 -- uses: interpreted_occurrences
-SELECT dataset_key, input_rows, blank_id_rows, coalesce(conflicting_rows, 0)::BIGINT AS conflicting_rows,
-    coalesce(extra_copies, 0)::BIGINT AS extra_copies, count(id) AS records, count(year) AS with_year,
+SELECT dataset_key, input_rows, blank_id_rows,
+    coalesce(conflicting_rows, 0)::BIGINT AS conflicting_rows,
+    coalesce(extra_copies, 0)::BIGINT AS extra_copies, count(id) AS records,
+    count(year) AS with_year,
     count(*) FILTER (mappable) AS mappable, count(species_key) AS with_species,
     count(DISTINCT species_key) AS species, count(*) FILTER (issues <> '') AS with_issues,
     avg((issues = '')::INT) AS clean_share

@@ -4,7 +4,8 @@ WITH RECURSIVE links AS MATERIALIZED (
     FROM mapped_species a JOIN mapped_species b USING (species_key, record_day)
     WHERE a.dataset_key <> b.dataset_key AND 2 * 6371 * asin(least(1, sqrt(
         sin(radians(a.latitude - b.latitude) / 2) ** 2
-        + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(a.longitude - b.longitude) / 2) ** 2
+        + cos(radians(a.latitude)) * cos(radians(b.latitude))
+            * sin(radians(a.longitude - b.longitude) / 2) ** 2
     ))) <= 1
 ), reached AS (
     SELECT id, id AS origin FROM links

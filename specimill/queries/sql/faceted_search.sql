@@ -4,7 +4,8 @@ WITH hits AS (
     FROM interpreted_occurrences o
     JOIN interpret_temporal t USING (id)
     JOIN archive_to_index_measurements d USING (id)
-    WHERE kingdom = 'Animalia' AND t.date_start <= DATE '2020-12-31' AND t.date_end >= DATE '1990-01-01'
+    WHERE kingdom = 'Animalia' AND t.date_start <= DATE '2020-12-31'
+        AND t.date_end >= DATE '1990-01-01'
         AND latitude BETWEEN -50 AND 70 AND (longitude >= 20 OR longitude <= -100)
         AND id IN (SELECT id FROM interpret_multimedia WHERE type = 'IMAGE')
 )

@@ -2,9 +2,11 @@
 WITH spots AS (
     SELECT DISTINCT species_key, latitude, longitude FROM mapped_species
 ), nearest AS (
-    SELECT species_key, a.latitude, a.longitude, count(*) + 1 AS places, min(2 * 6371 * asin(least(1, sqrt(
+    SELECT species_key, a.latitude, a.longitude, count(*) + 1 AS places,
+        min(2 * 6371 * asin(least(1, sqrt(
         sin(radians(a.latitude - b.latitude) / 2) ** 2
-        + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(a.longitude - b.longitude) / 2) ** 2
+        + cos(radians(a.latitude)) * cos(radians(b.latitude))
+            * sin(radians(a.longitude - b.longitude) / 2) ** 2
     )))) AS nearest_km
     FROM spots a JOIN spots b USING (species_key)
     WHERE a.latitude <> b.latitude OR a.longitude <> b.longitude

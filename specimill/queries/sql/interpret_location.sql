@@ -5,8 +5,10 @@ WITH stated AS (
         coalesce(r.country_code, r.country) IS NOT NULL AS has_country,
         if(
             r.country_code IS NULL,
-            (SELECT min(b.country_code) FROM boundaries b WHERE lower(b.country_name) = lower(r.country)),
-            (SELECT min(b.country_code) FROM boundaries b WHERE lower(b.country_code) = lower(r.country_code))
+            (SELECT min(b.country_code) FROM boundaries b
+                WHERE lower(b.country_name) = lower(r.country)),
+            (SELECT min(b.country_code) FROM boundaries b
+                WHERE lower(b.country_code) = lower(r.country_code))
         ) AS declared
     FROM tidy_records r JOIN record_numbers n USING (id)
 ), judged AS (
@@ -25,7 +27,8 @@ WITH stated AS (
     LEFT JOIN contained_points c ON c.id = s.id AND c.country_code = declared
     QUALIFY row_number() OVER (PARTITION BY s.id ORDER BY c.variant) = 1
 )
-SELECT id, coalesce(y, latitude) AS latitude, coalesce(x, longitude) AS longitude, code AS country_code,
+SELECT id, coalesce(y, latitude) AS latitude, coalesce(x, longitude) AS longitude,
+    code AS country_code,
     (SELECT min(b.country_name) FROM boundaries b WHERE b.country_code = code) AS country_name,
     concat_ws(',',
         CASE verdict WHEN 'absent' THEN NULL WHEN 'inside' THEN repair ELSE verdict END,

@@ -7,11 +7,13 @@ WITH written AS (
     WHERE trim(piece, E' \t\r\n') <> ''
 ), candidates AS (
     SELECT *,
-        regexp_extract(media_identifier, '^([A-Za-z]+)://([^/?#]*)([^?#]*)', ['scheme', 'authority', 'path']) AS url,
+        regexp_extract(media_identifier, '^([A-Za-z]+)://([^/?#]*)([^?#]*)',
+            ['scheme', 'authority', 'path']) AS url,
         coalesce(lower(url['scheme']) IN ('http', 'https', 'ftp')
             AND split_part(split_part(url['authority'], '@', -1), ':', 1) <> ''
             AND NOT regexp_matches(media_identifier, '[ \t\r\n]'), false) AS valid
-    FROM (SELECT id, row_no, nullif(trim(COLUMNS(* EXCLUDE (id, row_no)), E' \t\r\n'), '') FROM written)
+    FROM (SELECT id, row_no, nullif(trim(COLUMNS(* EXCLUDE (id, row_no)), E' \t\r\n'), '')
+        FROM written)
 ), items AS (
     SELECT *, dense_rank() OVER (PARTITION BY id ORDER BY media_identifier) AS item_no,
         coalesce(lower(media_format), CASE lower(split_part(url['path'], '.', -1))

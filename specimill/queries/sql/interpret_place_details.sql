@@ -12,7 +12,8 @@ WITH judged AS (
     FROM tidy_records r JOIN record_numbers n USING (id)
 )
 SELECT id, locality, if(bad_uncertainty, NULL, coordinate_uncertainty_in_meters) AS uncertainty_m,
-    if(bad_elevation, NULL, list_avg([minimum_elevation_in_meters, maximum_elevation_in_meters])) AS elevation_m,
+    if(bad_elevation, NULL, list_avg([minimum_elevation_in_meters, maximum_elevation_in_meters]))
+        AS elevation_m,
     if(bad_depth, NULL, list_avg([minimum_depth_in_meters, maximum_depth_in_meters])) AS depth_m,
     concat_ws(',',
         if(bad_depth, 'DEPTH_INVALID', NULL), if(bad_elevation, 'ELEVATION_INVALID', NULL),

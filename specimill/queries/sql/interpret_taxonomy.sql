@@ -20,11 +20,14 @@ WITH asked AS (
     UNION ALL
     SELECT id, 2, taxon_key FROM asked JOIN near USING (name)
     UNION ALL
-    SELECT id, 3, taxon_key FROM asked JOIN backbone ON canonical_name = first_word AND taxon_rank = 'GENUS'
+    SELECT id, 3, taxon_key FROM asked JOIN backbone ON canonical_name = first_word
+        AND taxon_rank = 'GENUS'
     UNION ALL
-    SELECT id, 4, taxon_key FROM asked JOIN backbone ON lower(canonical_name) = in_family AND taxon_rank = 'FAMILY'
+    SELECT id, 4, taxon_key FROM asked JOIN backbone ON lower(canonical_name) = in_family
+        AND taxon_rank = 'FAMILY'
 ), best AS (
-    SELECT id, tier, min(b.taxon_key) AS matched_key, min(coalesce(a.taxon_key, b.taxon_key)) AS final_key,
+    SELECT id, tier, min(b.taxon_key) AS matched_key,
+        min(coalesce(a.taxon_key, b.taxon_key)) AS final_key,
         count(DISTINCT coalesce(a.taxon_key, b.taxon_key)) = 1 AS agreed
     FROM found
     JOIN asked USING (id)
@@ -36,7 +39,8 @@ WITH asked AS (
 )
 SELECT id, if(agreed, ['EXACT', 'FUZZY', 'HIGHER_RANK', 'HIGHER_RANK'][tier], 'NONE') AS match_type,
     if(agreed, matched_key, NULL) AS taxon_key, backbone.taxon_key AS accepted_key,
-    canonical_name AS accepted_name, taxon_rank AS rank, kingdom, phylum, class_name, order_name, family, genus,
+    canonical_name AS accepted_name, taxon_rank AS rank, kingdom, phylum, class_name, order_name,
+    family, genus,
     CASE
         WHEN NOT agreed THEN 'TAXON_AMBIGUOUS'
         WHEN match_type = 'EXACT' OR NOT named THEN ''

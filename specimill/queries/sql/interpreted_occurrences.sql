@@ -3,7 +3,8 @@ SELECT id, r.dataset_key, b.basis_of_record, b.individual_count, t.year, t.month
     if(t.date_start = t.date_end, t.date_start, NULL) AS record_day,
     l.latitude, l.longitude, l.country_code, p.uncertainty_m, p.elevation_m,
     x.accepted_key, x.kingdom, x.family, s.species_key,
-    l.latitude IS NOT NULL AND NOT regexp_matches(l.issues, 'COORDINATE_ZERO|COUNTRY_MISMATCH') AS mappable,
+    l.latitude IS NOT NULL AND NOT regexp_matches(l.issues, 'COORDINATE_ZERO|COUNTRY_MISMATCH')
+        AS mappable,
     array_to_string(list_sort(regexp_extract_all(
         concat_ws(',', b.issues, t.issues, l.issues, p.issues, x.issues), '[^,]+'
     )), ',') AS issues

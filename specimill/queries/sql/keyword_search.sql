@@ -1,6 +1,7 @@
 -- uses: kept_records
 WITH texts AS (
-    SELECT id, regexp_extract_all(lower(concat(locality, ' ', occurrence_remarks)), '[\p{L}\p{Nd}]+') AS tokens
+    SELECT id, regexp_extract_all(lower(concat(locality, ' ', occurrence_remarks)),
+        '[\p{L}\p{Nd}]+') AS tokens
     FROM kept_records
 ), uses AS (
     SELECT id, size, word, count(*) AS f, count(*) OVER (PARTITION BY word) AS n

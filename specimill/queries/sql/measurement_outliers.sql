@@ -8,6 +8,8 @@ WITH items AS (
     WINDOW alike AS (PARTITION BY species_key, type, unit)
     QUALIFY count(*) OVER alike >= 8
 ), spread AS (
-    SELECT *, median(abs(value_num - median)) OVER (PARTITION BY species_key, type, unit) AS mad FROM centred
+    SELECT *, median(abs(value_num - median)) OVER (PARTITION BY species_key, type, unit) AS mad
+    FROM centred
 )
-SELECT *, 0.6745 * (value_num - median) / mad AS score FROM spread WHERE mad > 0 AND abs(score) > 3.5
+SELECT *, 0.6745 * (value_num - median) / mad AS score FROM spread
+WHERE mad > 0 AND abs(score) > 3.5

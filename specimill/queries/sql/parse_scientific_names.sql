@@ -5,7 +5,8 @@ WITH split AS (
         regexp_split_to_array(source_name, '[ \t\r\n]+') AS words
     FROM tidy_records
 ), unmarked AS (
-    SELECT *, [i FOR i IN range(2, len(words) + 1) IF words[i] NOT IN ('subsp.', 'var.', 'f.')] AS places
+    SELECT *, [i FOR i IN range(2, len(words) + 1) IF words[i] NOT IN ('subsp.', 'var.', 'f.')]
+        AS places
     FROM split
 ), counted AS (
     SELECT *, CASE
@@ -22,5 +23,6 @@ SELECT id, source_name,
         if(name_words > 1, words[places[1]], NULL), if(name_words > 2, words[places[2]], NULL)
     )) AS canonical_name,
     name_words,
-    if(name_words = 0, NULL, nullif(array_to_string(words[([1] || places)[name_words] + 1:], ' '), '')) AS remainder
+    if(name_words = 0, NULL, nullif(array_to_string(words[([1] || places)[name_words] + 1:], ' '),
+        '')) AS remainder
 FROM counted

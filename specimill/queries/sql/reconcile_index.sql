@@ -1,16 +1,19 @@
 -- uses: kept_records, revised_records
 WITH cells AS (
     SELECT id, column_name, value
-    FROM (SELECT coalesce(COLUMNS(*)::VARCHAR, '') FROM (FROM kept_records UNION ALL BY NAME FROM revised_records))
+    FROM (SELECT coalesce(COLUMNS(*)::VARCHAR, '')
+        FROM (FROM kept_records UNION ALL BY NAME FROM revised_records))
     UNPIVOT (value FOR column_name IN (COLUMNS(* EXCLUDE (id))))
 ), changed AS (
-    SELECT id, string_split(regexp_replace(column_name, '^event_(year|month|day)$', '\1'), '_') AS words
+    SELECT id, string_split(regexp_replace(column_name, '^event_(year|month|day)$', '\1'), '_')
+        AS words
     FROM cells
     GROUP BY id, column_name
     HAVING min(value) <> max(value)
 ), stale AS (
     SELECT id, string_agg(term, ',' ORDER BY term) AS changed_terms
-    FROM (SELECT id, concat(words[1], array_to_string([upper(w[1]) || w[2:] FOR w IN words[2:]], '')) AS term FROM changed)
+    FROM (SELECT id, concat(words[1],
+        array_to_string([upper(w[1]) || w[2:] FOR w IN words[2:]], '')) AS term FROM changed)
     GROUP BY id
 )
 SELECT w.id, CASE

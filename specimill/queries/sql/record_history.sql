@@ -7,11 +7,14 @@ WITH events AS (
     SELECT * FROM identified_revisions
 ), states AS (
     SELECT id, revision_key, revised_at, withdrawn, scientific_name,
-        if(withdrawn, NULL, [UNPACK(COLUMNS(* EXCLUDE (revision_key, revised_at))::VARCHAR)]) AS state,
-        row_number() OVER (PARTITION BY id ORDER BY revision_key IS NOT NULL, revised_at, revision_key) AS place
+        if(withdrawn, NULL, [UNPACK(COLUMNS(* EXCLUDE (revision_key, revised_at))::VARCHAR)])
+            AS state,
+        row_number() OVER (PARTITION BY id ORDER BY revision_key IS NOT NULL, revised_at,
+            revision_key) AS place
     FROM events
 ), changes AS (
-    SELECT * FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY place)
+    SELECT * FROM states QUALIFY state IS DISTINCT
+    FROM lag(state) OVER (PARTITION BY id ORDER BY place)
 )
 SELECT id, (count(*) FILTER (NOT withdrawn) OVER in_order)::INT AS version, revision_key,
     revised_at AS valid_from, lead(revised_at) OVER in_order AS valid_to, scientific_name

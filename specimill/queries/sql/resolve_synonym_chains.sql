@@ -1,5 +1,6 @@
 WITH RECURSIVE walks AS (
-    SELECT taxon_key AS origin, [taxon_key] AS seen, accepted_key AS onward, canonical_name AS name FROM backbone
+    SELECT taxon_key AS origin, [taxon_key] AS seen, accepted_key AS onward, canonical_name AS name
+    FROM backbone
     UNION ALL
     SELECT origin, seen || [taxon_key], accepted_key, canonical_name
     FROM walks JOIN backbone ON taxon_key = onward

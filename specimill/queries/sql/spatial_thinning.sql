@@ -3,5 +3,6 @@ SELECT species_key, floor(latitude * 4)::INT AS cell_y, floor(longitude * 4)::IN
     latitude, longitude, count(*) OVER (PARTITION BY species_key, cell_y, cell_x) AS records
 FROM mapped_species
 QUALIFY row_number() OVER (
-    PARTITION BY species_key, cell_y, cell_x ORDER BY uncertainty_m NULLS LAST, year DESC NULLS LAST, id
+    PARTITION BY species_key, cell_y, cell_x ORDER BY uncertainty_m NULLS LAST,
+    year DESC NULLS LAST, id
 ) = 1

@@ -4,8 +4,10 @@ FROM (
     SELECT *, regexp_replace(upper(spelling), '[^\p{L}\p{Nd}]', '', 'g') AS folded
     FROM (
         SELECT id, dataset_key,
-            unnest(['basis_of_record', 'sex', 'life_stage', 'establishment_means', 'type_status']) AS column_name,
-            unnest(['basisOfRecord', 'sex', 'lifeStage', 'establishmentMeans', 'typeStatus']) AS term,
+            unnest(['basis_of_record', 'sex', 'life_stage', 'establishment_means', 'type_status'])
+                AS column_name,
+            unnest(['basisOfRecord', 'sex', 'lifeStage', 'establishmentMeans', 'typeStatus'])
+                AS term,
             unnest([basis_of_record, sex, life_stage, establishment_means, type_status]) AS spelling
         FROM tidy_records
     )

@@ -7,7 +7,8 @@ WITH texts AS (
 ), sides AS (
     SELECT text, string_split(text, '/') AS parts, [
         regexp_extract(
-            part, '(?s)^([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2})(?:[T ][0-9].*)?)?)?$', ['y', 'm', 'd']
+            part, '(?s)^([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2})(?:[T ][0-9].*)?)?)?$',
+            ['y', 'm', 'd']
         ) FOR part IN parts
     ] AS periods
     FROM texts
@@ -21,19 +22,22 @@ WITH texts AS (
     WHERE len(parts) <= 2
 ), spans AS (
     SELECT text,
-        try(make_date(a.y::INT, coalesce(try_cast(a.m AS INT), 1), coalesce(try_cast(a.d AS INT), 1))) AS date_start,
+        try(make_date(a.y::INT, coalesce(try_cast(a.m AS INT), 1),
+            coalesce(try_cast(a.d AS INT), 1))) AS date_start,
         CASE
             WHEN b.d <> '' THEN try(make_date(b.y::INT, b.m::INT, b.d::INT))
             ELSE try(last_day(make_date(b.y::INT, coalesce(try_cast(b.m AS INT), 12), 1)))
         END AS date_end,
-        CASE WHEN is_range THEN 'RANGE' WHEN a.d <> '' THEN 'DAY' WHEN a.m <> '' THEN 'MONTH' ELSE 'YEAR'
+        CASE WHEN is_range THEN 'RANGE' WHEN a.d <> '' THEN 'DAY' WHEN a.m <> ''
+            THEN 'MONTH' ELSE 'YEAR'
         END AS date_precision
     FROM ends
     WHERE a.y > '0000' AND b.y > '0000'
 )
 SELECT *,
     if(year(date_start) = year(date_end), year(date_start), NULL)::INT AS year,
-    if(year IS NOT NULL AND month(date_start) = month(date_end), month(date_start), NULL)::INT AS month,
+    if(year IS NOT NULL AND month(date_start) = month(date_end), month(date_start), NULL)::INT
+        AS month,
     if(date_start = date_end, day(date_start), NULL)::INT AS day
 FROM spans
 WHERE date_start <= date_end

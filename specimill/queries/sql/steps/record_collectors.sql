@@ -1,5 +1,6 @@
 -- uses: kept_records
-SELECT id, lower(name) AS collector, arg_min(name, place) AS written, min(place) AS place, count(*) AS mentions
+SELECT id, lower(name) AS collector, arg_min(name, place) AS written, min(place) AS place,
+    count(*) AS mentions
 FROM (
     SELECT id, place, trim(regexp_replace(piece, '[ \t\r\n]+', ' ', 'g'), ' ') AS name
     FROM (

@@ -5,7 +5,8 @@ WITH missed AS (
     WHERE name_words > 1 AND match_type IN ('NONE', 'HIGHER_RANK')
     GROUP BY canonical_name
 ), thirds AS MATERIALIZED (
-    SELECT name, records, unnest([name[:third], name[third + 1:2 * third], name[2 * third + 1:]]) AS part
+    SELECT name, records, unnest([name[:third], name[third + 1:2 * third], name[2 * third + 1:]])
+        AS part
     FROM missed
 ), candidates AS (
     -- Two edits leave one third of a name intact.
@@ -17,7 +18,8 @@ WITH missed AS (
     SELECT *, list_distinct(regexp_extract_all(name || suggested_name, '[^[:ascii:]]')) AS letters,
         array_to_string(letters, '') AS wide,
         array_to_string([chr(i::INT) FOR i IN range(1, len(letters) + 1)], '') AS narrow,
-        levenshtein(translate(name, wide, narrow), translate(suggested_name, wide, narrow))::INT AS distance
+        levenshtein(translate(name, wide, narrow), translate(suggested_name, wide, narrow))::INT
+            AS distance
     FROM candidates
 )
 SELECT name AS canonical_name,

@@ -27,7 +27,9 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index archives as they are delivered, and report what is served for each dataset."""
     data = Inputs(spark, data_dir)
     deliveries = _replay(data, data.table("archives"), "archive_key")
-    index = DatasetIndex(spark, data.new_path("datasets"), data.new_path("staging"), data.core_facets())
+    index = DatasetIndex(
+        spark, data.new_path("datasets"), data.new_path("staging"), data.core_facets()
+    )
     _backfill(data, index_deliveries(deliveries.stream, index), deliveries)
     return index.overview()
 
@@ -71,7 +73,9 @@ def stream_issue_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     def rates(rows: DataFrame) -> DataFrame:
         return monitors.hourly_issue_rates(rows, data.table("vocabularies"))
 
-    return _monitored(data, _harvested(data, *RECORD_COLUMNS, *DATE_COLUMNS), rates, "dataset_key", "hour_start")
+    return _monitored(
+        data, _harvested(data, *RECORD_COLUMNS, *DATE_COLUMNS), rates, "dataset_key", "hour_start"
+    )
 
 
 def stream_harvest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +90,13 @@ def stream_first_country_records(spark: SparkSession, data_dir: str) -> DataFram
     data = Inputs(spark, data_dir)
 
     def alerts(rows: DataFrame) -> DataFrame:
-        return monitors.first_country_records(rows, data.countries().stored(), data.taxonomy().stored())
+        return monitors.first_country_records(
+            rows, data.countries().stored(), data.taxonomy().stored()
+        )
 
-    return _monitored(data, _harvested(data, *PLACE_COLUMNS, *NAME_COLUMNS), alerts, "country_code", "species_key")
+    return _monitored(
+        data, _harvested(data, *PLACE_COLUMNS, *NAME_COLUMNS), alerts, "country_code", "species_key"
+    )
 
 
 def _harvested(data: Inputs, *cells: str) -> DataFrame:

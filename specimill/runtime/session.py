@@ -28,6 +28,8 @@ def with_defaults(spark: SparkSession) -> SparkSession:
 
 
 def job_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """The running session, or a new one on whatever master ``spark-submit`` or ``settings`` name."""
-    builder = SparkSession.builder.appName("specimill").config(map=START_DEFAULTS | (settings or {}))
+    """The running session, or a new one on the master that ``spark-submit`` or ``settings`` name."""
+    builder = SparkSession.builder.appName("specimill").config(
+        map=START_DEFAULTS | (settings or {})
+    )
     return with_defaults(SparkSession.getActiveSession() or builder.getOrCreate())

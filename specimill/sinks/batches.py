@@ -38,7 +38,9 @@ class BatchLimits:
 
 def with_batch_numbers(documents: DataFrame, limits: BatchLimits) -> DataFrame:
     """Add ``batch``, counting from 0 within each partition as it is, so without a shuffle."""
-    return documents.withColumn("batch", map_values("octet_length(doc)", limits.batch_numbers, "int"))
+    return documents.withColumn(
+        "batch", map_values("octet_length(doc)", limits.batch_numbers, "int")
+    )
 
 
 def bulk_batches(

@@ -89,7 +89,9 @@ class PayloadFolder:
         if files.exists(files.join(self.folder, index_name)):
             raise IndexExistsError(f"{self.folder} already holds '{index_name}'")
 
-    def create(self, index_name: str, documents: DataFrame, limits: BatchLimits | None = None) -> None:
+    def create(
+        self, index_name: str, documents: DataFrame, limits: BatchLimits | None = None
+    ) -> None:
         addressed = documents.withColumnRenamed("id", "doc_id")
         folder = files.join(self.folder, index_name)
         write_bulk(addressed, folder, index_name, limits or BatchLimits(), self.doc_type)

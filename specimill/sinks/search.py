@@ -97,10 +97,14 @@ class SearchHosts:
                 yield {"host": host, "documents": batch["documents"], "payload_bytes": len(payload)}
 
         payloads = bulk_payloads(documents, index_name, limits, self.doc_type)
-        receipts = map_rows(payloads, deliver, "host string, documents bigint, payload_bytes bigint")
+        receipts = map_rows(
+            payloads, deliver, "host string, documents bigint, payload_bytes bigint"
+        )
         return materialize(receipts, "receipts")
 
-    def create(self, index_name: str, documents: DataFrame, limits: BatchLimits | None = None) -> None:
+    def create(
+        self, index_name: str, documents: DataFrame, limits: BatchLimits | None = None
+    ) -> None:
         self.create_index(index_name)
         self.send(index_name, documents.withColumnRenamed("id", "doc_id"), limits or BatchLimits())
 

@@ -171,7 +171,9 @@ class KeyedTable:
 
     def _versions(self) -> list[str]:
         folder = files.join(self.path, "versions")
-        return [files.join(folder, name) for name in files.children(folder) if name.endswith(".json")]
+        return [
+            files.join(folder, name) for name in files.children(folder) if name.endswith(".json")
+        ]
 
     def _parts(self) -> list[dict]:
         versions = self._versions()
@@ -201,5 +203,7 @@ class TableFolder:
     def require_absent(self, index_name: str) -> None:
         self.table(index_name).require_absent()
 
-    def create(self, index_name: str, documents: DataFrame, limits: BatchLimits | None = None) -> None:
+    def create(
+        self, index_name: str, documents: DataFrame, limits: BatchLimits | None = None
+    ) -> None:
         self.table(index_name, limits or FILE_LIMITS).create(documents)

@@ -24,7 +24,10 @@ def attach_media(
         return f"bigint({time} - TIMESTAMP_NTZ '1970-01-01 00:00:00') DIV {2 * 60 * within_minutes}"
 
     cores = core_rows.where(is_filled("id")).selectExpr(
-        "id AS coreid", "dataset_key", "harvested_at AS core_harvested_at", f"{slot('harvested_at')} AS slot"
+        "id AS coreid",
+        "dataset_key",
+        "harvested_at AS core_harvested_at",
+        f"{slot('harvested_at')} AS slot",
     )
     media = define(media_rows.where(is_filled("coreid")), media_harvested_at="harvested_at")
     media = media.select(*_MEDIA_COLUMNS)

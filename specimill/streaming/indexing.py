@@ -1,4 +1,4 @@
-"""Live indexes. Both jobs ignore what is older than their ledger, so replays and order are harmless."""
+"""Live indexes. Both ignore what is older than their ledger, so replays and order do no harm."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter

@@ -42,13 +42,17 @@ def hourly_issue_rates(rows: DataFrame, vocabularies: DataFrame) -> DataFrame:
         "issue_share": f"count_if({basic} OR {temporal}) / count(*)",
     }
     hours = judged.groupBy("dataset_key", *named(hour="window(harvested_at, '1 hour')"))
-    return hours.agg(*named(**counts)).selectExpr("dataset_key", "hour.start AS hour_start", *counts)
+    return hours.agg(*named(**counts)).selectExpr(
+        "dataset_key", "hour.start AS hour_start", *counts
+    )
 
 
 def harvest_slots(rows: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Each dataset's activity per ``slot`` of ``gap_minutes``, inside which no run can break."""
     summary = {"started_at": "min(harvested_at)", "ended_at": "max(harvested_at)", **_ROW_COUNTS}
-    slots = rows.groupBy("dataset_key", *named(slot=f"window(harvested_at, '{gap_minutes} minutes')"))
+    slots = rows.groupBy(
+        "dataset_key", *named(slot=f"window(harvested_at, '{gap_minutes} minutes')")
+    )
     return slots.agg(*named(**summary)).selectExpr("dataset_key", "slot.start AS slot", *summary)
 
 
@@ -69,12 +73,18 @@ def harvest_runs(slots: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return numbered.groupBy("dataset_key", "run").agg(*summary).drop("run")
 
 
-def first_country_records(rows: DataFrame, countries: CountryLookup, taxonomy: NameLookup) -> DataFrame:
+def first_country_records(
+    rows: DataFrame, countries: CountryLookup, taxonomy: NameLookup
+) -> DataFrame:
     """The earliest report of each species in each country, and how many there have been."""
     facets = [location_facet(countries), taxon_facet(taxonomy)]
     typed = occurrence_table(rows.where(is_filled("id")), facets, keep=["harvested_at"])
     found = define(typed, found=computed_once("struct(mappable, country_code, species_key)"))
-    found = found.where("found.mappable AND found.country_code IS NOT NULL AND found.species_key IS NOT NULL")
+    found = found.where(
+        "found.mappable AND found.country_code IS NOT NULL AND found.species_key IS NOT NULL"
+    )
     first = "min(struct(harvested_at AS first_harvested_at, id, dataset_key))"
-    alerts = found.groupBy("found.country_code", "found.species_key").agg(*named(first=first, reports="count(*)"))
+    alerts = found.groupBy("found.country_code", "found.species_key").agg(
+        *named(first=first, reports="count(*)")
+    )
     return alerts.select("country_code", "species_key", "first.*", "reports")

@@ -33,7 +33,9 @@ def upserting_into(updates: DataFrame, table: KeyedTable) -> DataStreamWriter:
 def catch_up(spark: SparkSession, writer: DataStreamWriter, progress_path: str) -> None:
     """Resume a stream from its stored progress, process all that has arrived, and stop."""
     with _state_defaults(spark):
-        query = writer.option("checkpointLocation", progress_path).trigger(availableNow=True).start()
+        query = (
+            writer.option("checkpointLocation", progress_path).trigger(availableNow=True).start()
+        )
     query.awaitTermination()
 
 
@@ -41,7 +43,9 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, progress_path: str)
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Settings for a stream that is being started, where the caller has not chosen others."""
     # State is never repartitioned, so its partitions should match the cluster from the start.
-    defaults = STATE_DEFAULTS | {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    defaults = (
+        STATE_DEFAULTS | {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    )
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

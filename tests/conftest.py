@@ -96,7 +96,9 @@ def outcomes(request, spark, strained, samples, odd_dir):
         session = strained if tables == "strained" else spark
         return Outcome(rows_of(query(session, str(data_dir))), data_dir)
 
-    selected = [item.callspec.params for item in request.session.items if "outcome" in item.fixturenames]
+    selected = [
+        item.callspec.params for item in request.session.items if "outcome" in item.fixturenames
+    ]
     wanted = dict.fromkeys((params["query"], params["tables"]) for params in selected)
     pool = ThreadPoolExecutor(_QUERIES_AT_ONCE)
     yield {arguments: pool.submit(run, *arguments) for arguments in wanted}

@@ -24,7 +24,10 @@ def _without(name: str):
 
 
 def _with_flipped_byte(files: dict) -> bytes:
-    return zipped(files | {"notes.txt": b"unrelated"}, zipfile.ZIP_STORED).replace(b"unrelated", b"Unrelated")
+    return (
+        zipped(files | {"notes.txt": b"unrelated"}, zipfile.ZIP_STORED)
+        .replace(b"unrelated", b"Unrelated")
+    )
 
 
 # Ways to break an archive, and the status that each leads to.
@@ -46,7 +49,9 @@ FAULTS = {
 }
 
 
-def archive_files(core: list[tuple], extensions: dict[str, list[tuple]], dialect: dict) -> dict[str, bytes]:
+def archive_files(
+    core: list[tuple], extensions: dict[str, list[tuple]], dialect: dict
+) -> dict[str, bytes]:
     """An archive from rows given as ``(id, terms)``, with every member in two files."""
     encoding, delimiter, quote, line_end, header_lines = _marks(dialect)
 
@@ -60,14 +65,27 @@ def archive_files(core: list[tuple], extensions: dict[str, list[tuple]], dialect
     files, members = {}, []
     for row_type, rows in {"Occurrence": core, **extensions}.items():
         terms = list(dict.fromkeys(term for _, values in rows for term in values))
-        lines = [delimiter.join(map(cell, ["-", id, *map(values.get, terms)])) for id, values in rows]
-        lines = [line + delimiter + "extra" if n % 2 else line.rstrip(delimiter) for n, line in enumerate(lines)]
-        halves = {f"{row_type}.txt": lines[::2] + ["", ""], f"more/{row_type}.txt": [""] + lines[1::2]}
+        lines = [
+            delimiter.join(map(cell, ["-", id, *map(values.get, terms)])) for id, values in rows
+        ]
+        lines = [
+            line + delimiter + "extra" if n % 2 else line.rstrip(delimiter)
+            for n, line in enumerate(lines)
+        ]
+        halves = {
+            f"{row_type}.txt": lines[::2] + ["", ""],
+            f"more/{row_type}.txt": [""] + lines[1::2],
+        }
         for name, half in halves.items():
             mark = "\ufeff" if encoding == "UTF-8" else ""
-            files[name] = (mark + line_end.join(["header"] * header_lines + half)).encode(encoding, "replace")
+            files[name] = (
+                (mark + line_end.join(["header"] * header_lines + half)).encode(encoding, "replace")
+            )
         tag, id_tag = ("extension", "coreid") if members else ("core", "id")
-        fields = [f'<field index="{n}" term="http://t.example/{term}"/>' for n, term in enumerate(terms, 2)]
+        fields = [
+            f'<field index="{n}" term="http://t.example/{term}"/>'
+            for n, term in enumerate(terms, 2)
+        ]
         members.append(
             f"""<{tag} rowType="http://t.example/{row_type}"
                 {" ".join(f"{key}={quoteattr(value)}" for key, value in dialect.items())}>
@@ -90,9 +108,15 @@ def zipped(files: dict[str, bytes], compression: int = zipfile.ZIP_DEFLATED) ->
 
 def delivery(files: dict[str, bytes] | bytes, as_zip: bool) -> dict:
     if isinstance(files, bytes) or as_zip:
-        return {"zip_bytes": files if isinstance(files, bytes) else zipped(files), "folder_files": None}
+        return {
+            "zip_bytes": files if isinstance(files, bytes) else zipped(files),
+            "folder_files": None,
+        }
     listed = [{"file_name": name, "file_bytes": content} for name, content in files.items()]
-    return {"zip_bytes": None, "folder_files": [file | {"file_bytes": None} for file in listed] + listed}
+    return {
+        "zip_bytes": None,
+        "folder_files": [file | {"file_bytes": None} for file in listed] + listed,
+    }
 
 
 def read_delivery(row: dict) -> dict:
@@ -100,7 +124,9 @@ def read_delivery(row: dict) -> dict:
     broken = row | {"fields": [], "rows": []}
     try:
         if row["zip_bytes"] is None:
-            files = {file["file_name"]: file["file_bytes"] or b"" for file in row["folder_files"] or []}
+            files = {
+                file["file_name"]: file["file_bytes"] or b"" for file in row["folder_files"] or []
+            }
         else:
             archive = zipfile.ZipFile(io.BytesIO(row["zip_bytes"]))
             files = {name: archive.read(name) for name in archive.namelist()}
@@ -161,7 +187,9 @@ def _rows(number: int, member, files: dict):
     id_index = int(member.find("{*}id" if is_core else "{*}coreid").get("index"))
     for location in member.findall(".//{*}location"):
         text = files[location.text].decode(encoding, "replace").removeprefix("\ufeff")
-        lines = csv.reader(io.StringIO(text, newline=""), delimiter=delimiter, quotechar=quote or None)
+        lines = csv.reader(
+            io.StringIO(text, newline=""), delimiter=delimiter, quotechar=quote or None
+        )
         for line in filter(None, list(lines)[header_lines:]):
             cells = dict(enumerate(line))
             terms = {f["term"]: cells.get(f["column_index"]) or f["default_value"] for f in fields}

@@ -1,4 +1,4 @@
-"""Small tables full of awkward values. All of it, broken text included, is made up for the tests."""
+"""Small tables full of awkward values. All of it, broken text included, is made up."""
 
 import json
 import math
@@ -13,24 +13,70 @@ from specimill.terms import CORE_COLUMNS, EXTENSION_COLUMNS, MEASUREMENT, MULTIM
 from tests.made_archives import DIALECTS, FAULTS, archive_files, delivery
 
 CELLS = {
-    "basis_of_record": ["HumanObservation", " human_observation\t", "specimen", "Spécimen", "?", "x"],
+    "basis_of_record": [
+        "HumanObservation",
+        " human_observation\t",
+        "specimen",
+        "Spécimen",
+        "?",
+        "x",
+    ],
     "sex": ["M", " female ", "f.", "both", "\xa0"],
     "life_stage": ["ad", "Adult", "ADULT?", "imago", "Imago", "Ⅷ"],
     "establishment_means": ["native", "wild", "--"],
     "type_status": ["holotype", "m"],
     "individual_count": ["007", " 3\n", "3.5", "-2", "+2", "2147483647", "2147483648", "٣", "1 "],
     "event_date": [
-        *["2020-02-29", "2020-2-29T23:30:00-05:00", " 2019-7-1\t", "2019-06-30 9", "2000-02", "1999"],
+        *[
+            "2020-02-29",
+            "2020-2-29T23:30:00-05:00",
+            " 2019-7-1\t",
+            "2019-06-30 9",
+            "2000-02",
+            "1999",
+        ],
         *["2019-02-29", "0000", "0001", "1582-10-10", "9999-12", "99999", "2020-13", "2020-00-01"],
         *["1999-12-30/2000-01-02", "2001-05-09/03", "2001-05-09/9", "2001-05/07", "2001/2001-03"],
-        *["2020-03-01T10:00Z/2020-03-02", "2020-03-01T1\n/05", "2020-03T10", "2020-03-01Tx", "2020/"],
+        *[
+            "2020-03-01T10:00Z/2020-03-02",
+            "2020-03-01T1\n/05",
+            "2020-03T10",
+            "2020-03-01Tx",
+            "2020/",
+        ],
         *["3/4/2020", "2020/2021/2022", "spring", "２０２０", "2001-04-09/31", "2020-03-01\u0085"],
     ],
     "event_year": ["2020", "2019", " 1999", "02020", "1500", "20", "2020-03", "x"],
     "event_month": ["2", "02", "7", "13", "002", "3/4"],
     "event_day": ["29", "1", "31", "0", "1 10"],
-    "decimal_latitude": ["15", "-15", "10", "20", "0", "-0.0", "95", "120", " 1.5e1 ", "15,5", "NaN", "-90"],
-    "decimal_longitude": ["35", "-35", "30", "40", "45", "15", "0", "180", "-180", "200", "35f", "1e999"],
+    "decimal_latitude": [
+        "15",
+        "-15",
+        "10",
+        "20",
+        "0",
+        "-0.0",
+        "95",
+        "120",
+        " 1.5e1 ",
+        "15,5",
+        "NaN",
+        "-90",
+    ],
+    "decimal_longitude": [
+        "35",
+        "-35",
+        "30",
+        "40",
+        "45",
+        "15",
+        "0",
+        "180",
+        "-180",
+        "200",
+        "35f",
+        "1e999",
+    ],
     "country_code": ["AA", "aa ", "BB", "NA", "CC", "DD", "ZZ"],
     "country": ["Alpha", "ÅLAND", "beta", "nowhere"],
     "locality": ["Elm Marsh", " near  the MARSH-nest ", "marshes", "трап trap", 'the "Trap"'],
@@ -40,10 +86,30 @@ CELLS = {
     "minimum_depth_in_meters": ["0", "7"],
     "maximum_depth_in_meters": ["3", "deep"],
     "scientific_name": [
-        *["Aus communis", "AUS  communis L., 1753", "aus\tcommunis", "Aus comunis", "Aus xcommunis"],
-        *["Aus communiss", "Aus cömmunis", "Aus communis var. minor f. x", "Aus communisminor", "Aus"],
+        *[
+            "Aus communis",
+            "AUS  communis L., 1753",
+            "aus\tcommunis",
+            "Aus comunis",
+            "Aus xcommunis",
+        ],
+        *[
+            "Aus communiss",
+            "Aus cömmunis",
+            "Aus communis var. minor f. x",
+            "Aus communisminor",
+            "Aus",
+        ],
         *["Aus subsp. f. communis", "Aus communis subsp.", "Aus sp.", "Aus cf. rara", "Aus rar"],
-        *["Aus rarb", "Aus vetus", "Aus vetustior", "Aus perdita", "Bus gemina", "Bus orbis", "Bus"],
+        *[
+            "Aus rarb",
+            "Aus vetus",
+            "Aus vetustior",
+            "Aus perdita",
+            "Bus gemina",
+            "Bus orbis",
+            "Bus",
+        ],
         *["Aux communis", "Aus ocmmunis", "Élan vitalis", "×Aus rara", "indet.", "Aus\xa0rara"],
     ],
     "kingdom": ["Animalia", " animalia", "Plantae", "Fungi"],
@@ -53,11 +119,32 @@ CELLS = {
     "associated_media": ["http://m.example/a.jpg | |http://m.example/z.WAV", "none", "||"],
     "recorded_by": ["Ann Ek", "ann  ek|ANN EK| Bo", "Bo |\t| Çy"],
     "catalog_number": ["1", "NULL", "\\N"],
-    "occurrence_remarks": ['a "nest",\tnest\r\nand\rmore\n', "back\\slash\\", "\ufeffmark", '"', "🦉 " * 900],
+    "occurrence_remarks": [
+        'a "nest",\tnest\r\nand\rmore\n',
+        "back\\slash\\",
+        "\ufeffmark",
+        '"',
+        "🦉 " * 900,
+    ],
     "media_identifier": [
-        *["http://m.example/a.jpg", " http://m.example/a.jpg", "HTTPS://me@M.example:8/b.PNG?x=c.gif"],
-        *["ftp://m.example/c.mp4#t", "https://m.jpg", "https://m.example/d?f=a.png", "http://[::1]:80/e.tif"],
-        *["https:///1.jpg", "http://:80/x", "http://me@/x", "http://m.example/a b", "file:///f.jpg"],
+        *[
+            "http://m.example/a.jpg",
+            " http://m.example/a.jpg",
+            "HTTPS://me@M.example:8/b.PNG?x=c.gif",
+        ],
+        *[
+            "ftp://m.example/c.mp4#t",
+            "https://m.jpg",
+            "https://m.example/d?f=a.png",
+            "http://[::1]:80/e.tif",
+        ],
+        *[
+            "https:///1.jpg",
+            "http://:80/x",
+            "http://me@/x",
+            "http://m.example/a b",
+            "file:///f.jpg",
+        ],
     ],
     "media_format": ["IMAGE/JPEG", " audio/ogg", "text/plain"],
     "title": ["front", " side", "a|b"],
@@ -110,8 +197,19 @@ DOCUMENTS = [
     *['{"id": 7}', '{"id": "7", "n": 1.0}', '{"id": "07", "n": 1}', '{"id": -0}', '{"id": " 7"}'],
     *['{"a": {"id": "inner"}, "id": "outer"}', '{"id": "first", "id": "last", "n": 1, "n": "1"}'],
     *['{"\\u0069d": "\\u00e9\\n\\"", "a": [[], [1, {"b": null}], true, 2e1]}', '\r\n{"id":\n"é"} '],
-    *['{"id": 123456789012345678901234567890, "a.b": {}, "": {"": 1}}', '{"id": "x", "a": {"b": 2}}'],
-    *['{"id": 7.0}', '{"id": true}', '{"id": null}', '{"id": " "}', '{"ID": 1}', '{"id": ["7"]}', "{}"],
+    *[
+        '{"id": 123456789012345678901234567890, "a.b": {}, "": {"": 1}}',
+        '{"id": "x", "a": {"b": 2}}',
+    ],
+    *[
+        '{"id": 7.0}',
+        '{"id": true}',
+        '{"id": null}',
+        '{"id": " "}',
+        '{"ID": 1}',
+        '{"id": ["7"]}',
+        "{}",
+    ],
     *[None, "", "[]", "7", '{"id": "cut', '{"id": 1} x', "{'id': 1}", '{"id": 1,}', '{"id": 07}'],
     *['{"id": 1, "n": NaN}', '{"id": "raw\nbreak"}', '{"id": 1}{"id": 2}', '\ufeff{"id": 1}'],
     json.dumps({"id": "large", "text": "ü" * 7000}, ensure_ascii=False),
@@ -139,7 +237,10 @@ def write_odd_tables(folder: Path, seed: int = 1) -> Path:
     random = Random(seed)
     occurrences = _occurrences(random)
     ids = [row["id"] for row in occurrences] + ["orphan", "new"] * 20
-    edits = [(6, 3, 4, "Aus rara", "SPECIES", "Animalia"), (40, 3, 40, "Aus comunis", "SPECIES", None)]
+    edits = [
+        (6, 3, 4, "Aus rara", "SPECIES", "Animalia"),
+        (40, 3, 40, "Aus comunis", "SPECIES", None),
+    ]
     tables = {
         "occurrences": occurrences,
         "multimedia": _extension(random, MULTIMEDIA, ids),
@@ -163,12 +264,16 @@ def write_odd_tables(folder: Path, seed: int = 1) -> Path:
 
 def _time(random: Random) -> datetime:
     """Times tie, and lie exactly or just over half an hour or an hour apart."""
-    return _START + timedelta(minutes=30 * random.randrange(12), microseconds=random.randrange(8) // 7)
+    return _START + timedelta(
+        minutes=30 * random.randrange(12), microseconds=random.randrange(8) // 7
+    )
 
 
 def _cells(random: Random, columns, blank_share: float = 0.35) -> dict:
     return {
-        column: random.choice([None, None, "", " "] if random.random() < blank_share else CELLS[column])
+        column: random.choice(
+            [None, None, "", " "] if random.random() < blank_share else CELLS[column]
+        )
         for column in columns
     }
 
@@ -185,7 +290,10 @@ def _occurrences(random: Random) -> list[dict]:
 
     names = ["Aus communis", "Aus rara", "Aus rare", "Aus perdita", "Élan vitalis"]
     rows = [row(str(number)) for number in range(600)]
-    rows += [row(id) for id in [None, "", "\t", "01", "1 ", "A", "a", "é", "𝟙", "～", '"q"', "\ufeff", "3"]]
+    rows += [
+        row(id)
+        for id in [None, "", "\t", "01", "1 ", "A", "a", "é", "𝟙", "～", '"q"', "\ufeff", "3"]
+    ]
     rows += [row("unknown") for _ in range(40)]
     for number in range(120):
         spot = (15 + random.random() / 50, 44 + random.random() / 50)
@@ -206,7 +314,9 @@ def _occurrences(random: Random) -> list[dict]:
 def _extension(random: Random, row_type: str, ids: list) -> list[dict]:
     owners = random.choices(ids, k=900) + ["crowd0", "unknown"] * 80 + [None, " "]
     rows = [
-        {"coreid": id} | _cells(random, EXTENSION_COLUMNS[row_type], 0.2) | {"harvested_at": _time(random)}
+        {"coreid": id}
+        | _cells(random, EXTENSION_COLUMNS[row_type], 0.2)
+        | {"harvested_at": _time(random)}
         for id in owners
     ]
     return rows + rows[:40]
@@ -215,10 +325,16 @@ def _extension(random: Random, row_type: str, ids: list) -> list[dict]:
 def _revisions(random: Random, occurrences: list[dict]) -> list[dict]:
     by_id = {row["id"]: row for row in occurrences}
     rows = []
-    for key, id in enumerate(random.choices(list(by_id)[:80], k=150) + ["7", "new", None, "3"] * 40):
+    for key, id in enumerate(
+        random.choices(list(by_id)[:80], k=150) + ["7", "new", None, "3"] * 40
+    ):
         source = by_id.get(id if random.random() < 0.5 else random.choice(["8", "9"]), by_id["8"])
         early = timedelta(days=random.choice([-1, 1, 1]))
-        head = {"revision_key": key, "revised_at": _time(random) + early, "withdrawn": random.random() < 0.2}
+        head = {
+            "revision_key": key,
+            "revised_at": _time(random) + early,
+            "withdrawn": random.random() < 0.2,
+        }
         rows.append(head | {"id": id} | {c: source[c] for c in ("dataset_key", *CORE_COLUMNS)})
     return rows + rows[::7]
 
@@ -236,11 +352,18 @@ def _archives(random: Random) -> list[dict]:
     for number, dialect in enumerate(DIALECTS * 2):
         core = member(CORE_COLUMNS, ids, 14) if number % 3 else core[:9]
         extensions = {name: member(columns, ids, 20) for name, columns in EXTENSION_COLUMNS.items()}
-        extensions["Identification"] = [("a", {"identifiedBy": "Ann"}), ("lost", {"identifiedBy": "Bo"})] * 15
+        extensions["Identification"] = [
+            ("a", {"identifiedBy": "Ann"}),
+            ("lost", {"identifiedBy": "Bo"}),
+        ] * 15
         contents.append(archive_files(core + core[:2], extensions, dialect))
     contents += [spoil(contents[1]) for spoil, _ in FAULTS.values()]
     return [
-        {"archive_key": key, "dataset_key": key % 9 if key < 25 else key, "delivered_at": _time(random)}
+        {
+            "archive_key": key,
+            "dataset_key": key % 9 if key < 25 else key,
+            "delivered_at": _time(random),
+        }
         | delivery(files, as_zip=random.random() < 0.5)
         for key, files in enumerate(contents)
     ]
@@ -249,7 +372,16 @@ def _archives(random: Random) -> list[dict]:
 def _taxon(key, parent, accepted, name, rank, kingdom) -> dict:
     keys = {"taxon_key": key, "parent_key": parent, "accepted_key": accepted}
     groups = {"phylum": None, "class_name": "C", "order_name": "O", "family": f"{name[0]}idae"}
-    return keys | {"canonical_name": name, "taxon_rank": rank, "kingdom": kingdom, **groups, "genus": name[:3]}
+    return (
+        keys
+        | {
+            "canonical_name": name,
+            "taxon_rank": rank,
+            "kingdom": kingdom,
+            **groups,
+            "genus": name[:3],
+        }
+    )
 
 
 def _boundaries() -> list[dict]:

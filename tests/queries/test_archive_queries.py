@@ -19,17 +19,23 @@ def deliveries(data_dir) -> list[dict]:
     found = [read_delivery(row) for row in table_rows(data_dir, "archives")]
     for archive in found:
         core = grouped((r for r in archive["rows"] if r["is_core"] and not is_blank(r["id"])), "id")
-        archive["records"] = {id: rows[0]["terms"] for id, rows in core.items() if rows == rows[:1] * len(rows)}
+        archive["records"] = {
+            id: rows[0]["terms"] for id, rows in core.items() if rows == rows[:1] * len(rows)
+        }
     return sorted(found, key=lambda archive: (archive["delivered_at"], archive["archive_key"]))
 
 
 def served(data_dir) -> dict[int, dict]:
-    return {archive["dataset_key"]: archive for archive in deliveries(data_dir) if archive["status"] == "OK"}
+    return {
+        archive["dataset_key"]: archive
+        for archive in deliveries(data_dir)
+        if archive["status"] == "OK"
+    }
 
 
 @pytest.fixture
 def interpreted(outcome, tmp_path):
-    """Gives the rows of an SQL query by archive and id, with all archives laid out as flat tables."""
+    """Gives the rows of an SQL query by archive and id, run on the archives as flat tables."""
 
     def flat(key: str, archive: dict, id: str, terms: dict, columns) -> dict:
         cells = {column: terms.get(term_of(column)) for column in columns}
@@ -39,8 +45,12 @@ def interpreted(outcome, tmp_path):
     core = [flat("id", a, *record, CORE_COLUMNS) for a in found for record in a["records"].items()]
     write_table(tmp_path, "occurrences", [row | {"dataset_key": 0} for row in core])
     for table, row_type in {"multimedia": MULTIMEDIA, "measurements": MEASUREMENT}.items():
-        rows = [(a, r["id"], r["terms"]) for a in found for r in a["rows"] if r["row_type"] == row_type]
-        write_table(tmp_path, table, [flat("coreid", *row, EXTENSION_COLUMNS[row_type]) for row in rows])
+        rows = [
+            (a, r["id"], r["terms"]) for a in found for r in a["rows"] if r["row_type"] == row_type
+        ]
+        write_table(
+            tmp_path, table, [flat("coreid", *row, EXTENSION_COLUMNS[row_type]) for row in rows]
+        )
     for table in SCHEMAS:
         if not (tmp_path / f"{table}.parquet").exists():
             (tmp_path / f"{table}.parquet").symlink_to(outcome.data_dir / f"{table}.parquet")
@@ -75,7 +85,11 @@ def test_validation(outcome):
             "orphan_rows": sum(id not in ids for id in extension),
         }
         packaging = "FOLDER" if archive["zip_bytes"] is None else "ZIP"
-        head = {"archive_key": archive["archive_key"], "packaging": packaging, "status": archive["status"]}
+        head = {
+            "archive_key": archive["archive_key"],
+            "packaging": packaging,
+            "status": archive["status"],
+        }
         return head | (counts if archive["status"] == "OK" else dict.fromkeys(counts))
 
     assert_same_rows(outcome.rows, list(map(report, deliveries(outcome.data_dir))))
@@ -84,7 +98,9 @@ def test_validation(outcome):
 @checks(archives.archive_schemas)
 def test_declared_fields(outcome):
     found = deliveries(outcome.data_dir)
-    assert_same_rows(outcome.rows, [picked(a, "archive_key") | field for a in found for field in a["fields"]])
+    assert_same_rows(
+        outcome.rows, [picked(a, "archive_key") | field for a in found for field in a["fields"]]
+    )
 
 
 @checks(archives.read_archive_dir, archives.read_archive_zip, also=["strained", "sf0.01"])
@@ -110,18 +126,30 @@ def test_version_changes(outcome):
             if before == after:
                 continue
             change = "ADDED" if before is None else "REMOVED" if after is None else "CHANGED"
-            terms = ",".join(sorted(dict(before.items() ^ after.items()))) if change == "CHANGED" else None
+            terms = (
+                ",".join(sorted(dict(before.items() ^ after.items())))
+                if change == "CHANGED"
+                else None
+            )
             expected.append(
                 {"archive_key": new["archive_key"], "id": id, "dataset_key": new["dataset_key"]}
-                | {"previous_archive_key": old["archive_key"], "change": change, "changed_terms": terms}
+                | {
+                    "previous_archive_key": old["archive_key"],
+                    "change": change,
+                    "changed_terms": terms,
+                }
             )
     assert_same_rows(outcome.rows, expected)
 
 
 @checks(archives.export_clean_archives)
 def test_export_keeps_every_value(outcome):
-    names = {row["id"]: row["accepted_name"] for row in sql_rows(outcome.data_dir, "interpret_taxonomy")}
-    remarks = {row["id"]: row["occurrence_remarks"] for row in sql_rows(outcome.data_dir, "kept_records")}
+    names = {
+        row["id"]: row["accepted_name"] for row in sql_rows(outcome.data_dir, "interpret_taxonomy")
+    }
+    remarks = {
+        row["id"]: row["occurrence_remarks"] for row in sql_rows(outcome.data_dir, "kept_records")
+    }
     measured = Counter(row["coreid"] for row in table_rows(outcome.data_dir, "measurements"))
     expected = [
         picked(row, "country_code", "id", "basis_of_record", "record_day", "latitude", "longitude")
@@ -136,7 +164,9 @@ def test_export_keeps_every_value(outcome):
 @checks(indexing.ingest_archive_collection)
 def test_collection_ingest(outcome, interpreted):
     found = deliveries(outcome.data_dir)
-    attached = Counter((a["archive_key"], r["id"]) for a in found for r in a["rows"] if not r["is_core"])
+    attached = Counter(
+        (a["archive_key"], r["id"]) for a in found for r in a["rows"] if not r["is_core"]
+    )
     shown = ("basis_of_record", "date_start", "country_code", "accepted_key", "media_items")
     expected = [
         {"archive_key": key, "id": id}

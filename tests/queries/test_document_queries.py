@@ -43,10 +43,19 @@ def test_documents_hold_every_facet_and_the_verbatim_record(outcome):
     def rows_by_id(name: str, *order: str) -> dict:
         return grouped(sorted(sql_rows(outcome.data_dir, name), key=itemgetter("id", *order)), "id")
 
-    sources = {"basic": ["basic"], "temporal": ["temporal"], "location": ["location", "place_details"]}
+    sources = {
+        "basic": ["basic"],
+        "temporal": ["temporal"],
+        "location": ["location", "place_details"],
+    }
     sources["taxon"] = ["taxonomy"]
-    single = {facet: [rows_by_id(f"interpret_{n}") for n in names] for facet, names in sources.items()}
-    listed = {facet: rows_by_id(f"interpret_{facet}", "item_no") for facet in ("multimedia", "measurements")}
+    single = {
+        facet: [rows_by_id(f"interpret_{n}") for n in names] for facet, names in sources.items()
+    }
+    listed = {
+        facet: rows_by_id(f"interpret_{facet}", "item_no")
+        for facet in ("multimedia", "measurements")
+    }
     extensions = {"Multimedia": "media_rows", "MeasurementOrFact": "measurement_rows"}
     extensions = {row_type: rows_by_id(name, "row_no") for row_type, name in extensions.items()}
     kept, whole = rows_by_id("kept_records"), rows_by_id("archive_to_index_measurements")
@@ -56,10 +65,18 @@ def test_documents_hold_every_facet_and_the_verbatim_record(outcome):
         id = row["id"]
         expected = {"id": id}
         for facet, parts in single.items():
-            expected[facet] = {k: v for part in parts for k, v in filled(part[id][0], "issues").items()}
+            expected[facet] = {
+                k: v for part in parts for k, v in filled(part[id][0], "issues").items()
+            }
         for facet, items in listed.items():
-            expected[facet] = {"items": [filled(i, "item_no", "issues") for i in items[id] if i["item_no"]]}
-        nested = {row_type: list(map(by_term, rows[id])) for row_type, rows in extensions.items() if rows[id]}
+            expected[facet] = {
+                "items": [filled(i, "item_no", "issues") for i in items[id] if i["item_no"]]
+            }
+        nested = {
+            row_type: list(map(by_term, rows[id]))
+            for row_type, rows in extensions.items()
+            if rows[id]
+        }
         expected["verbatim"] = {"core": by_term(kept[id][0]), "extensions": nested}
         expected["issues"] = whole[id][0]["issues"].replace(",", " ").split()
         assert list(json.loads(row["doc"]).items()) == list(expected.items())
@@ -78,7 +95,9 @@ def test_policies_keep_one_whole_row(outcome):
     variants = grouped(sql_rows(outcome.data_dir, "record_variants"), "id")
     copies = {id: sum(row["copies"] for row in rows) for id, rows in variants.items()}
     content = itemgetter("dataset_key", "scientific_name", "event_date")
-    survivors = [("keep_one", id) for id in copies] + [("drop_all", id) for id in copies if copies[id] == 1]
+    survivors = [("keep_one", id) for id in copies] + [
+        ("drop_all", id) for id in copies if copies[id] == 1
+    ]
     assert sorted(map(itemgetter("policy", "id"), outcome.rows)) == sorted(survivors)
     for row in outcome.rows:
         assert (row["copies"], row["variants"]) == (copies[row["id"]], len(variants[row["id"]]))
@@ -88,7 +107,9 @@ def test_policies_keep_one_whole_row(outcome):
 @checks(feed.with_document_id)
 def test_document_ids(outcome):
     columns = ("feed_key", "status", "doc_id")
-    assert_same_rows(outcome.rows, [{c: row[c] for c in columns} for row in parsed_feed(outcome.data_dir)])
+    assert_same_rows(
+        outcome.rows, [{c: row[c] for c in columns} for row in parsed_feed(outcome.data_dir)]
+    )
 
 
 @checks(feed.document_field_types)
@@ -102,7 +123,11 @@ def test_field_types(outcome):
         below = [found for key, child in children for found in walk(child, (*keys, key))]
         return below + [(".".join(keys), names.get(type(value), "null"))] * bool(keys)
 
-    uses = [{"field": f, "key": row["feed_key"]} for row in addressable(outcome.data_dir) for f in walk(row["tree"], ())]
+    uses = [
+        {"field": f, "key": row["feed_key"]}
+        for row in addressable(outcome.data_dir)
+        for f in walk(row["tree"], ())
+    ]
     keys = {field: [use["key"] for use in found] for field, found in grouped(uses, "field").items()}
     kinds = Counter(path for path, kind in keys if kind != "null")
     expected = [
@@ -122,11 +147,15 @@ def test_batches_are_cut_greedily(outcome):
         rows = [placed[version["feed_key"]] for version in versions]
         assert {(row["doc_id"], row["shard"]) for row in rows} == {(doc_id, rows[0]["shard"])}
         assert rows == sorted(rows, key=itemgetter("seq"))
-        assert [row["doc_bytes"] for row in rows] == [len(version["doc"].encode()) for version in versions]
+        assert [row["doc_bytes"] for row in rows] == [
+            len(version["doc"].encode()) for version in versions
+        ]
     for shard in grouped(sorted(outcome.rows, key=itemgetter("seq")), "shard").values():
         batches = [[]]
         for seq, row in enumerate(shard):
-            if len(batches[-1]) == 20 or batches[-1] and sum(batches[-1]) + row["doc_bytes"] > 12_000:
+            if len(
+                batches[-1]
+            ) == 20 or batches[-1] and sum(batches[-1]) + row["doc_bytes"] > 12_000:
                 batches.append([])
             batches[-1].append(row["doc_bytes"])
             assert (row["seq"], row["batch"]) == (seq, len(batches) - 1)
@@ -134,9 +163,18 @@ def test_batches_are_cut_greedily(outcome):
 
 @checks(feed.write_bulk)
 def test_payloads_hold_the_latest_documents(outcome):
-    latest = {row["doc_id"]: row["doc"].replace("\r", " ").replace("\n", " ") for row in addressable(outcome.data_dir)}
+    latest = {
+        row["doc_id"]: row["doc"].replace("\r", " ").replace("\n", " ")
+        for row in addressable(outcome.data_dir)
+    }
     expected = [
-        {"doc_id": id, "index_name": "occurrence", "doc": doc, "doc_bytes": len(doc.encode()), "file_name": ""}
+        {
+            "doc_id": id,
+            "index_name": "occurrence",
+            "doc": doc,
+            "doc_bytes": len(doc.encode()),
+            "file_name": "",
+        }
         for id, doc in latest.items()
     ]
     assert_same_rows([row | {"file_name": ""} for row in outcome.rows], expected)
@@ -144,7 +182,9 @@ def test_payloads_hold_the_latest_documents(outcome):
 
 @checks(feed.send_to_search_hosts)
 def test_dry_run_sends_every_document_once(outcome):
-    assert sum(row["documents"] for row in outcome.rows) == len(grouped(addressable(outcome.data_dir), "doc_id"))
+    assert sum(row["documents"] for row in outcome.rows) == len(
+        grouped(addressable(outcome.data_dir), "doc_id")
+    )
 
 
 @checks(feed.write_index)
@@ -152,6 +192,12 @@ def test_upsert_outcomes(outcome):
     expected = []
     for doc_id, versions in grouped(addressable(outcome.data_dir), "doc_id").items():
         early = [version["sent_at"].isoformat() < "2025-03-15" for version in versions]
-        stored = {"doc_id": doc_id, "feed_key": versions[-1]["feed_key"], "doc": versions[-1]["doc"]}
-        expected.append(stored | {"outcome": "KEPT" if all(early) else "REPLACED" if any(early) else "INSERTED"})
+        stored = {
+            "doc_id": doc_id,
+            "feed_key": versions[-1]["feed_key"],
+            "doc": versions[-1]["doc"],
+        }
+        expected.append(
+            stored | {"outcome": "KEPT" if all(early) else "REPLACED" if any(early) else "INSERTED"}
+        )
     assert_same_rows(outcome.rows, expected)

@@ -38,7 +38,9 @@ def test_quantiles(outcome):
     assert len(outcome.rows) == len(groups)
     for row in outcome.rows:
         values = sorted(item["value"] for item in groups[row["type"], row["unit"]])
-        assert (row["items"], row["min_value"], row["max_value"]) == (len(values), values[0], values[-1])
+        assert (row["items"], row["min_value"], row["max_value"]) == (
+            len(values), values[0], values[-1]
+        )
         for percent in (5, 25, 50, 75, 95):
             estimate, slack = row[f"p{percent:02}"], 0.001 * len(values) + 1
             first, last = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
@@ -50,7 +52,9 @@ def test_frequent_names(outcome):
     cells = (row["scientific_name"] for row in table_rows(outcome.data_dir, "occurrences"))
     names = Counter(cell.strip(" \t\r\n") for cell in cells if not is_blank(cell))
     step = 0.001 * names.total()
-    assert {n for n in names if names[n] >= 2 * step} <= {row["scientific_name"] for row in outcome.rows}
+    assert {n for n in names if names[n] >= 2 * step} <= {
+        row["scientific_name"] for row in outcome.rows
+    }
     for row in outcome.rows:
         count = names[row["scientific_name"]]
         assert count >= step and abs(row["estimated_rows"] - count) <= step
@@ -61,7 +65,9 @@ def test_frequent_names(outcome):
 def test_dataset_overlap(outcome):
     rows = sql_rows(outcome.data_dir, "interpreted_occurrences")
     datasets = grouped((r for r in rows if r["species_key"] and r["record_day"]), "dataset_key")
-    finds = {key: set(grouped(found, "species_key", "record_day")) for key, found in datasets.items()}
+    finds = {
+        key: set(grouped(found, "species_key", "record_day")) for key, found in datasets.items()
+    }
     pairs = [
         {"dataset_a": a, "dataset_b": b, "finds_a": len(finds[a]), "finds_b": len(finds[b])}
         | {"similarity_estimate": len(finds[a] & finds[b]) / len(finds[a] | finds[b])}
@@ -78,13 +84,17 @@ def hull_area(places: set) -> float:
         turns = ((b[0] - a[0]) * (c[1] - a[1]) - (b[1] - a[1]) * (c[0] - a[0]) for c in points)
         return all(t > 0 or t == 0 and min(a, b) <= c <= max(a, b) for t, c in zip(turns, points))
 
-    return sum(a[0] * b[1] - a[1] * b[0] for a, b in permutations(points, 2) if is_edge(a, b)) / 2**161
+    return sum(
+        a[0] * b[1] - a[1] * b[0] for a, b in permutations(points, 2) if is_edge(a, b)
+    ) / 2**161
 
 
 @checks(biodiversity.species_range_size)
 def test_range_sizes(outcome):
     expected = []
-    for species, rows in grouped(sql_rows(outcome.data_dir, "mapped_species"), "species_key").items():
+    for species, rows in grouped(
+        sql_rows(outcome.data_dir, "mapped_species"), "species_key"
+    ).items():
         places = set(grouped(rows, "longitude", "latitude"))
         expected.append(
             {

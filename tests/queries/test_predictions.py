@@ -26,15 +26,23 @@ def kilometres(one: tuple, other: tuple) -> float:
 
 def species_by_cell(data_dir, degrees: int) -> dict:
     rows = sql_rows(data_dir, "mapped_species")
-    cells = grouped((r | {"cell": (r["latitude"] // degrees, r["longitude"] // degrees)} for r in rows), "cell")
+    cells = grouped(
+        (r | {"cell": (r["latitude"] // degrees, r["longitude"] // degrees)} for r in rows), "cell"
+    )
     return {cell: {row["species_key"] for row in found} for cell, found in cells.items()}
 
 
 @checks(predictions.predict_basis_of_record, also=[LEARNABLE])
 def test_basis_of_record(tables, outcome):
     records = by_id(sql_rows(outcome.data_dir, "kept_records"))
-    labels = {row["id"]: row["basis_of_record"] for row in sql_rows(outcome.data_dir, "interpret_basic")}
-    asked = {id: label for id, label in labels.items() if not label or records[id]["dataset_key"] % 5 == 0}
+    labels = {
+        row["id"]: row["basis_of_record"] for row in sql_rows(outcome.data_dir, "interpret_basic")
+    }
+    asked = {
+        id: label
+        for id, label in labels.items()
+        if not label or records[id]["dataset_key"] % 5 == 0
+    }
     training = Counter(label for id, label in labels.items() if id not in asked)
     assert sorted((row["id"], row["label"]) for row in outcome.rows) == sorted(asked.items())
     assert all(row["predicted"] in training and 0 <= row["confidence"] <= 1 for row in outcome.rows)
@@ -50,18 +58,33 @@ def test_georeferencing(tables, outcome):
     records = by_id(
         row | {"held_out": row["mappable"] and (row["year"] or 1) % 5 == 0}
         for row in sql_rows(outcome.data_dir, "interpreted_occurrences")
-        if row["country_code"] and "DERIVED" not in row["issues"] and not is_blank(cells[row["id"]]["locality"])
+        if row["country_code"]
+        and "DERIVED" not in row["issues"]
+        and not is_blank(cells[row["id"]]["locality"])
+    )
+    training = grouped(
+        (r for r in records.values() if r["mappable"] and not r["held_out"]), "country_code"
+    )
+    asked = [
+        r
+        for r in records.values()
+        if (r["held_out"] or r["latitude"] is None) and r["country_code"] in training
+    ]
+    assert sorted((r["id"], r["held_out"]) for r in outcome.rows) == sorted(
+        (r["id"], r["held_out"]) for r in asked
+    )
+    assert all(
+        abs(r["predicted_latitude"]) <= 90 and abs(r["predicted_longitude"]) <= 180
+        for r in outcome.rows
     )
-    training = grouped((r for r in records.values() if r["mappable"] and not r["held_out"]), "country_code")
-    asked = [r for r in records.values() if (r["held_out"] or r["latitude"] is None) and r["country_code"] in training]
-    assert sorted((r["id"], r["held_out"]) for r in outcome.rows) == sorted((r["id"], r["held_out"]) for r in asked)
-    assert all(abs(r["predicted_latitude"]) <= 90 and abs(r["predicted_longitude"]) <= 180 for r in outcome.rows)
     if tables == LEARNABLE:
         errors, naive_errors = [], []
         for row in (records[r["id"]] | r for r in outcome.rows if r["held_out"]):
             place, known = (row["latitude"], row["longitude"]), training[row["country_code"]]
             middle = tuple(fmean(r[axis] for r in known) for axis in ("latitude", "longitude"))
-            errors.append(kilometres(place, (row["predicted_latitude"], row["predicted_longitude"])))
+            errors.append(
+                kilometres(place, (row["predicted_latitude"], row["predicted_longitude"]))
+            )
             naive_errors.append(kilometres(place, middle))
         assert median(errors) <= 0.4 * median(naive_errors)
 
@@ -71,14 +94,20 @@ def test_distribution_model(tables, outcome):
     cells = species_by_cell(outcome.data_dir, 1)
     held_out = {cell for cell in cells if (cell[0] + 2 * cell[1]) % 5 == 0}
     occupied = Counter(species for cell in cells.keys() - held_out for species in cells[cell])
-    modelled = [s for s, count in occupied.items() if count >= max(10, (len(cells) - len(held_out)) / 50)]
-    expected = [(species, *cell, species in cells[cell]) for species in modelled for cell in held_out]
+    modelled = [
+        s for s, count in occupied.items() if count >= max(10, (len(cells) - len(held_out)) / 50)
+    ]
+    expected = [
+        (species, *cell, species in cells[cell]) for species in modelled for cell in held_out
+    ]
     assert sorted(tuple(row.values())[:4] for row in outcome.rows) == sorted(expected)
     assert all(0 <= row["suitability"] <= 1 for row in outcome.rows)
     if tables == LEARNABLE:
         areas = []
         for rows in grouped(outcome.rows, "species_key").values():
-            present, absent = ([r["suitability"] for r in rows if r["present"] is p] for p in (True, False))
+            present, absent = (
+                [r["suitability"] for r in rows if r["present"] is p] for p in (True, False)
+            )
             if present and absent:
                 areas.append(fmean((p > a) + (p == a) / 2 for p in present for a in absent))
         assert fmean(areas) >= 0.65
@@ -86,22 +115,34 @@ def test_distribution_model(tables, outcome):
 
 @checks(predictions.cluster_bioregions, also=[LEARNABLE])
 def test_bioregions(tables, outcome):
-    cells = {cell: found for cell, found in species_by_cell(outcome.data_dir, 5).items() if len(found) >= 10}
-    assert sorted(tuple(row.values())[:3] for row in outcome.rows) == sorted((*c, len(cells[c])) for c in cells)
+    cells = {
+        cell: found
+        for cell, found in species_by_cell(outcome.data_dir, 5).items()
+        if len(found) >= 10
+    }
+    assert sorted(tuple(row.values())[:3] for row in outcome.rows) == sorted(
+        (*c, len(cells[c])) for c in cells
+    )
     if tables == LEARNABLE:
         regions = {(row["cell_y"], row["cell_x"]): row["region"] for row in outcome.rows}
         sizes = Counter(regions.values())
         assert set(sizes) == set(range(8)) and max(sizes.values()) <= len(cells) / 2
         similarities = {True: [], False: []}
         for a, b in combinations(cells, 2):
-            similarities[regions[a] == regions[b]].append(len(cells[a] & cells[b]) / len(cells[a] | cells[b]))
+            similarities[regions[a] == regions[b]].append(
+                len(cells[a] & cells[b]) / len(cells[a] | cells[b])
+            )
         assert fmean(similarities[True]) >= 1.5 * fmean(similarities[False])
 
 
 @checks(predictions.impute_body_mass, also=[LEARNABLE])
 def test_body_mass(tables, outcome):
     records = by_id(sql_rows(outcome.data_dir, "kept_records"))
-    items = [row for row in sql_rows(outcome.data_dir, "interpret_measurements") if (row["value_num"] or 0) > 0]
+    items = [
+        row
+        for row in sql_rows(outcome.data_dir, "interpret_measurements")
+        if (row["value_num"] or 0) > 0
+    ]
 
     def medians(trait: str, unit: str) -> dict:
         found = grouped((i for i in items if (i["type"].lower(), i["unit"]) == (trait, unit)), "id")
@@ -111,7 +152,9 @@ def test_body_mass(tables, outcome):
     asked = {id for id in lengths if id not in masses or records[id]["dataset_key"] % 5 == 0}
     assert sorted(row["id"] for row in outcome.rows) == sorted(asked)
     for row in outcome.rows:
-        assert (row["length_mm"], row["mass_g"]) == pytest.approx((lengths[row["id"]], masses.get(row["id"])))
+        assert (row["length_mm"], row["mass_g"]) == pytest.approx(
+            (lengths[row["id"]], masses.get(row["id"]))
+        )
         assert 0 < row["predicted_mass_g"] < math.inf
     if tables == LEARNABLE:
         usual = median(masses[id] for id in lengths.keys() - asked)

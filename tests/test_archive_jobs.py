@@ -1,4 +1,4 @@
-"""The jobs on single archives and folders of them: their files, their failures and their restarts."""
+"""The jobs on single archives and folders of them: their files, failures and restarts."""
 
 import json
 
@@ -17,7 +17,12 @@ from specimill.sources.tables import SCHEMAS
 from tests.made_archives import DIALECTS, FAULTS, archive_files, delivery, zipped
 
 FILES = archive_files(
-    [("1", {"sex": "m", "eventDate": "2000-02"}), ("2", {"sex": "?"}), ("3", {}), ("3", {"sex": "f"})],
+    [
+        ("1", {"sex": "m", "eventDate": "2000-02"}),
+        ("2", {"sex": "?"}),
+        ("3", {}),
+        ("3", {"sex": "f"}),
+    ],
     {"Multimedia": [("1", {"identifier": "http://m.example/a.png"}), ("9", {"identifier": "x"})]},
     DIALECTS[1],
 )
@@ -31,11 +36,20 @@ def lay_out(folder, files=FILES) -> str:
 
 
 def test_every_fault_gets_its_status_and_nothing_escapes_staging(spark, tmp_path):
-    cases = [(spoil(FILES), as_zip, status) for spoil, status in FAULTS.values() for as_zip in (True, False)]
-    rows = [{"archive_key": key} | delivery(files, as_zip) for key, (files, as_zip, _) in enumerate(cases)]
+    cases = [
+        (spoil(FILES), as_zip, status)
+        for spoil, status in FAULTS.values()
+        for as_zip in (True, False)
+    ]
+    rows = [
+        {"archive_key": key} | delivery(files, as_zip)
+        for key, (files, as_zip, _) in enumerate(cases)
+    ]
     staging = tmp_path / "deep" / "staging"
     archives = open_deliveries(spark.createDataFrame(rows, SCHEMAS["archives"]), str(staging))
-    assert [row.status for row in archives.statuses().sort("archive_key").collect()] == [c[2] for c in cases]
+    assert [
+        row.status for row in archives.statuses().sort("archive_key").collect()
+    ] == [c[2] for c in cases]
     assert not list(tmp_path.rglob("escaped.txt"))
 
 
@@ -52,8 +66,12 @@ def test_folder_and_zip_give_the_same_documents_from_the_command_line(spark, tmp
     main(["index", lay_out(tmp_path / "archive"), "--tables", tables])
     main(["index", str(tmp_path / "archive.bin"), "--payloads", payloads, "--staging", staging])
 
-    stored = {row.id: row.doc for row in TableFolder(spark, tables).table("occurrence").read().collect()}
-    assert {row.doc_id: row.doc for row in read_bulk(spark, f"{payloads}/occurrence").collect()} == stored
+    stored = {
+        row.id: row.doc for row in TableFolder(spark, tables).table("occurrence").read().collect()
+    }
+    assert {
+        row.doc_id: row.doc for row in read_bulk(spark, f"{payloads}/occurrence").collect()
+    } == stored
     assert sorted(stored) == ["1", "2"]
     document = json.loads(stored["1"])
     assert list(document) == ["id", "basic", "temporal", "multimedia", "verbatim", "issues"]
@@ -70,14 +88,18 @@ def test_broken_archive_is_an_error_that_leaves_nothing_behind(spark, tmp_path):
     (tmp_path / "broken.zip").write_bytes(FAULTS["wrong checksum"][0](FILES))
     tables = TableFolder(spark, str(tmp_path / "tables"))
     with pytest.raises(BrokenArchiveError, match="BAD_ZIP"):
-        archive_to_index(spark, str(tmp_path / "broken.zip"), str(tmp_path / "staging"), tables, "x", [])
+        archive_to_index(
+            spark, str(tmp_path / "broken.zip"), str(tmp_path / "staging"), tables, "x", []
+        )
     assert not list((tmp_path / "staging").iterdir())
     assert not (tmp_path / "tables").exists()
 
 
 def test_zip_of_many_parts_is_read_back_unchanged(strained, tmp_path):
     rows = [(str(number), f'line\r\n"{number}"\t' * (number % 9)) for number in range(200)]
-    member = MemberRows("Occurrence", strained.createDataFrame(rows, "id string, x string"), "id", {"t": "x"})
+    member = MemberRows(
+        "Occurrence", strained.createDataFrame(rows, "id string, x string"), "id", {"t": "x"}
+    )
     (written,) = write_archive_zips([member], "'../a'", str(tmp_path / "out")).collect()
     assert [path.name for path in (tmp_path / "out").iterdir()] == ["..%2Fa.zip"]
     assert len(inspect_archive(written.path)["contents"]) > 5

@@ -95,7 +95,9 @@ def test_names(spark, lookups):
         for at in range(name.index(" ") + 1, len(name)):
             for typo in (name[at + 1 :], "ø" + name[at + 1 :], "ø" + name[at:]):
                 examples[(name[:at] + typo,)] = ("FUZZY", name, "TAXON_FUZZY")
-    found = interpret_taxonomy(records(spark, "scientific_name kingdom family", examples), lookups.taxonomy())
+    found = interpret_taxonomy(
+        records(spark, "scientific_name kingdom family", examples), lookups.taxonomy()
+    )
     assert read(found, "taxon", "match_type", "accepted_name") == list(examples.values())
 
 
@@ -105,7 +107,9 @@ def test_pandas_facet_follows_the_built_in_ones(spark):
         return pd.DataFrame({"words": cells.str.split().str.len()})
 
     verbatim = table_records(records(spark, "locality", [("Elm Marsh",)]), {})
-    document = build_documents(verbatim, [Facet("prose", word_count("locality")), TEMPORAL_FACET]).first()
+    document = (
+        build_documents(verbatim, [Facet("prose", word_count("locality")), TEMPORAL_FACET]).first()
+    )
     assert document.doc == (
         '{"id":"000","temporal":{},"prose":{"words":2},'
         '"verbatim":{"core":{"locality":"Elm Marsh"},"extensions":{}},"issues":[]}'

@@ -63,19 +63,30 @@ def test_components_of_a_long_path_a_star_and_small_graphs(strained):
     edges += [(3, 300, 301), (3, 301, 300), (3, 302, 303)]
     found = rows_of(connected_components(frame(strained, "graph a b", edges)))
     links = [edge[1:] for edge in edges]
-    assert groups_of(found, "component", "node") == partition({n for link in links for n in link}, links)
+    assert groups_of(found, "component", "node") == partition(
+        {n for link in links for n in link}, links
+    )
 
 
 def test_crowded_sites_cluster_as_all_pairs_would(spark):
     random = Random(4)
     # Dense patches just within and just out of reach of each other, some of one source only.
-    patches = [(0, [1]), (0.0105, [2]), (0.0225, [1, 2, 3]), (0.033, [3]), (0.05, [1]), (0.055, [1])]
+    patches = [
+        (0, [1]),
+        (0.0105, [2]),
+        (0.0225, [1, 2, 3]),
+        (0.033, [3]),
+        (0.05, [1]),
+        (0.055, [1]),
+    ]
     spots = [
         (random.choice(sources), random.random() / 500, east + random.random() / 500)
         for east, sources in patches
         for _ in range(70)
     ]
-    sites = frame(spark, "no topic source latitude longitude", [(n, 0, *s) for n, s in enumerate(spots)])
+    sites = frame(
+        spark, "no topic source latitude longitude", [(n, 0, *s) for n, s in enumerate(spots)]
+    )
     links = [
         (a, b)
         for (a, one), (b, other) in combinations(enumerate(spots), 2)
@@ -96,7 +107,8 @@ def test_no_similar_text_is_missed(spark, limit):
 
 
 def test_copies_ignore_term_order_but_not_which_term_holds_a_value(spark):
-    maps = "('1', map('a', 'x', 'b', 'y')), ('1', map('b', 'y', 'a', 'x')), ('2', map('a', 'x')), ('2', map('b', 'x'))"
+    maps = """('1', map('a', 'x', 'b', 'y')), ('1', map('b', 'y', 'a', 'x')),
+        ('2', map('a', 'x')), ('2', map('b', 'x'))"""
     structs = "('1', ('x', NULL)), ('1', ('x', '')), ('2', ('x', NULL)), ('2', (NULL, 'x'))"
     for values in (maps, structs):
         kept = unique_ids(spark.sql(f"VALUES {values} AS t(id, terms)"), content=["terms"])
@@ -105,7 +117,10 @@ def test_copies_ignore_term_order_but_not_which_term_holds_a_value(spark):
 
 def test_lenient_policy_does_not_depend_on_row_order(spark):
     rows = [(str(number % 5), f"content {number}") for number in range(40)]
-    kept = [rows_of(unique_ids(frame(spark, "id x", order), "keep_one", ["x"])) for order in (rows, rows[::-1])]
+    kept = [
+        rows_of(unique_ids(frame(spark, "id x", order), "keep_one", ["x"]))
+        for order in (rows, rows[::-1])
+    ]
     assert_same_rows(*kept)
 
 

@@ -47,13 +47,17 @@ def test_stream_that_crashes_after_writing_doubles_nothing(spark, data):
 
 
 def test_revisions_applied_twice_write_no_document_again(data, odd_dir):
-    revised = RevisedIndex(data.new_table("index", "id"), data.new_table("blank", "revision_key"), [])
+    revised = RevisedIndex(
+        data.new_table("index", "id"), data.new_table("blank", "revision_key"), []
+    )
     revised.apply(data.table("occurrence_revisions"))
     stored = set(revised.documents().inputFiles())
     revised.apply(data.table("occurrence_revisions"))
 
     assert set(revised.documents().inputFiles()) == stored
-    blank = {r["revision_key"] for r in table_rows(odd_dir, "occurrence_revisions") if is_blank(r["id"])}
+    blank = {
+        r["revision_key"] for r in table_rows(odd_dir, "occurrence_revisions") if is_blank(r["id"])
+    }
     assert sorted(row.revision_key for row in revised.quarantine.read().collect()) == sorted(blank)
 
 

@@ -79,17 +79,25 @@ def test_ledger_deletes_and_outlives_compaction(index, documents):
 
 def test_small_changes_are_merged_without_rewriting_the_bulk(spark, index, documents, monkeypatch):
     monkeypatch.setattr(table, "MOST_PARTS", 2)
-    index.create(spark.range(3000).selectExpr("string(id) AS doc_id", "sha2(string(id), 256) AS doc"))
+    index.create(
+        spark.range(3000).selectExpr("string(id) AS doc_id", "sha2(string(id), 256) AS doc")
+    )
     index.upsert(documents(**{"0": "new"}))
     index.commit(index.stage(documents(a="new"), ledger=documents(**{"a": "", "1": ""})))
     assert len(index.unused_folders()) == 2
     stored = content(index)
-    assert (len(stored), stored[0], stored[1][0], stored[-1]) == (3000, ("0", "new"), "10", ("a", "new"))
+    assert (len(stored), stored[0], stored[1][0], stored[-1]) == (
+        3000, ("0", "new"), "10", ("a", "new")
+    )
 
 
 def test_table_has_one_file_per_batch(spark, sized, tmp_path):
-    TableFolder(spark, str(tmp_path)).create("index", sized.withColumnRenamed("doc_id", "id"), LIMITS)
-    stored = [pq.ParquetFile(path).read()["doc"].to_pylist() for path in tmp_path.rglob("*.parquet")]
+    TableFolder(spark, str(tmp_path)).create(
+        "index", sized.withColumnRenamed("doc_id", "id"), LIMITS
+    )
+    stored = [
+        pq.ParquetFile(path).read()["doc"].to_pylist() for path in tmp_path.rglob("*.parquet")
+    ]
     assert sorted(list(map(len, docs)) for docs in stored) == BATCHES
 
 
@@ -106,10 +114,14 @@ def test_retried_write_doubles_nothing(spark, tmp_path):
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("lost at the end of the first attempt")
 
-    documents = spark.range(0, 60_000, numPartitions=1).selectExpr("string(id) AS doc_id", "'{}' AS doc")
+    documents = spark.range(0, 60_000, numPartitions=1).selectExpr(
+        "string(id) AS doc_id", "'{}' AS doc"
+    )
     write_bulk(documents.mapInArrow(failing_once, documents.schema), str(tmp_path / "out"), "index")
     written = read_bulk(spark, str(tmp_path / "out"))
-    assert tuple(written.selectExpr("count(*)", "count(DISTINCT doc_id)").first()) == (60_000, 60_000)
+    assert tuple(
+        written.selectExpr("count(*)", "count(DISTINCT doc_id)").first()
+    ) == (60_000, 60_000)
 
 
 def test_batches_get_past_a_dead_and_a_busy_host(sized, tmp_path):
@@ -126,19 +138,26 @@ def test_batches_get_past_a_dead_and_a_busy_host(sized, tmp_path):
 
     hosts = SearchHosts(("http://dead", "http://live"), transport=transport, first_pause_seconds=0)
     receipts = hosts.send("index", sized, LIMITS).collect()
-    assert [(row.host, row.documents) for row in receipts] == [("http://live", n) for n in (2, 1, 1, 3, 1)]
+    assert [(row.host, row.documents) for row in receipts] == [
+        ("http://live", n) for n in (2, 1, 1, 3, 1)
+    ]
     assert list(map(len, (tmp_path / "received").read_text().splitlines()[1::2])) == SIZES
 
 
 def test_rejected_document_fails_the_job(sized):
-    answer = json.dumps({"items": [{"index": {"status": 400, "_id": "d1", "error": "mapping"}}]}).encode()
+    answer = (
+        json.dumps({"items": [{"index": {"status": 400, "_id": "d1", "error": "mapping"}}]})
+        .encode()
+    )
     with pytest.raises(PythonException, match="d1 was rejected"):
         SearchHosts(("http://host",), transport=lambda *_: (200, answer)).send("index", sized)
 
 
 def test_index_creation_reports_what_the_hosts_say():
     def answering(status: int, body: bytes = b"") -> SearchHosts:
-        return SearchHosts(("http://host",), transport=lambda *_: (status, body), first_pause_seconds=0)
+        return SearchHosts(
+            ("http://host",), transport=lambda *_: (status, body), first_pause_seconds=0
+        )
 
     answering(404).require_absent("index")
     with pytest.raises(IndexExistsError):
