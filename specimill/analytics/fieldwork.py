@@ -99,17 +99,19 @@ def species_cooccurrence(occurrences: DataFrame) -> DataFrame:
 
 
 def _pair_counts(presence: DataFrame, tasks: int) -> DataFrame:
-    """Count pairs within visits. Long species lists are cut into blocks that tasks share."""
+    """Count pairs within visits.
+
+    Species lists are cut into blocks, so that tasks share a long one, and blocks that recur are
+    expanded only once.
+    """
     lists = presence.groupBy("visit").agg(*named(species="sort_array(collect_list(species_key))"))
-    starts = f"explode(sequence({{}}, size(species), {_BLOCK_SPECIES}))"
-    blocks = define(
-        define(lists.where("size(species) > 1"), i=starts.format(1)), j=starts.format("i")
-    )
-    blocks = blocks.selectExpr(
-        f"slice(species, i, {_BLOCK_SPECIES}) AS lows",
-        f"slice(species, j, {_BLOCK_SPECIES}) AS highs",
-    )
-    pairs = define(
-        define(spread(blocks, tasks), species_a="explode(lows)"), species_b="explode(highs)"
+    cuts = lists.where("size(species) > 1")
+    cuts = define(cuts, i=f"explode(sequence(1, size(species), {_BLOCK_SPECIES}))")
+    cuts = define(cuts, j=f"explode(sequence(i, size(species), {_BLOCK_SPECIES}))")
+    sides = named(
+        lows=f"slice(species, i, {_BLOCK_SPECIES})", highs=f"slice(species, j, {_BLOCK_SPECIES})"
     )
-    return pairs.where("species_a < species_b").groupBy("species_a", "species_b").count()
+    blocks = spread(cuts.groupBy(*sides).count(), tasks)
+    pairs = define(define(blocks, species_a="explode(lows)"), species_b="explode(highs)")
+    ordered = pairs.where("species_a < species_b").groupBy("species_a", "species_b")
+    return ordered.agg(*named(count="sum(count)"))

@@ -18,13 +18,17 @@ from specimill.runtime.session import job_session
 from specimill.runtime.workspace import work_path
 from specimill.sinks.batches import BatchLimits
 from specimill.sinks.bulk import PayloadFolder
-from specimill.sinks.search import SearchHosts
-from specimill.sinks.table import FILE_LIMITS, TableFolder
+from specimill.sinks.search import SearchError, SearchHosts
+from specimill.sinks.table import FILE_LIMITS, IndexExistsError, TableFolder
+from specimill.sources.archives import BrokenArchiveError
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    options.run(options)
+    try:
+        options.run(options)
+    except (BrokenArchiveError, FileNotFoundError, IndexExistsError, SearchError) as error:
+        raise SystemExit(f"specimill: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:

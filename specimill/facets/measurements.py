@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from specimill.facets.items import item_listing
 from specimill.functions.dates import possible, written_span
-from specimill.functions.sql import computed_once, define, let, only_adding, struct_of
+from specimill.functions.sql import computed_once, define, let, struct_of
 from specimill.functions.text import is_filled, number, trimmed
 from specimill.operators.ordered import OrderedGroups
 from specimill.operators.verbatim import term_struct
@@ -22,12 +22,12 @@ def interpret_measurements(records: DataFrame) -> DataFrame:
     """Add ``measurements`` to verbatim records. Items keep the order of the rows."""
     reading = let("span", written_span("tidy.determined_date"), _reading("tidy", "span"))
     tidied = f"transform(extensions['{MEASUREMENT}'], r -> {_tidy('r')})"
-    rows = define(records, _read=f"coalesce(transform({tidied}, tidy -> {reading}), array())")
     facet = struct_of(
-        items="array_compact(_read.item)",
-        issues="sort_array(array_compact(array_distinct(_read.issue)))",
+        items="array_compact(readings.item)",
+        issues="sort_array(array_compact(array_distinct(readings.issue)))",
     )
-    return only_adding(records, rows, measurements=facet)
+    readings = f"coalesce(transform({tidied}, tidy -> {reading}), array())"
+    return define(records, measurements=let("readings", readings, facet))
 
 
 def measurement_rows(measurements: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from specimill.facets.items import item_listing
 from specimill.functions.issues import issue_codes
 from specimill.functions.links import format_by_suffix, is_link, media_kind
-from specimill.functions.sql import define, let, named, only_adding, struct_of
+from specimill.functions.sql import define, let, named, struct_of
 from specimill.functions.text import is_filled, pieces, trimmed
 from specimill.operators.ordered import OrderedGroups
 from specimill.operators.verbatim import term_struct
@@ -28,14 +28,13 @@ def interpret_multimedia(records: DataFrame) -> DataFrame:
         coalesce(transform(extensions['{MULTIMEDIA}'], r -> {from_row}), array()),
         transform({pieces("associated_media")}, link -> {from_list})
     ))"""
-    rows = define(records, _candidates=candidates)
-    rows = define(rows, _valid=f"filter(_candidates, c -> {is_link('c.link')})")
-    firsts = "filter(_valid, (c, i) -> i = 0 OR c.link != _valid[i - 1].link)"
+    firsts = "filter(valid, (c, i) -> i = 0 OR c.link != valid[i - 1].link)"
     facet = struct_of(
         items=f"transform({firsts}, c -> {_item('c.link', 'c.cells')})",
-        issues=issue_codes(**{_INVALID: "size(_valid) < size(_candidates)"}),
+        issues=issue_codes(**{_INVALID: "size(valid) < size(candidates)"}),
     )
-    return only_adding(records, rows, multimedia=facet)
+    checked = let("valid", f"filter(candidates, c -> {is_link('c.link')})", facet)
+    return define(records, multimedia=let("candidates", candidates, checked))
 
 
 def media_rows(records: DataFrame, multimedia: DataFrame) -> DataFrame:

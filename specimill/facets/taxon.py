@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from specimill.functions import names
-from specimill.functions.issues import issue_codes
 from specimill.functions.sql import define, only_adding, struct_of
 from specimill.functions.text import is_filled, single_spaced, trimmed
 from specimill.lookups.names import CLASSIFICATION, NameLookup
@@ -42,17 +41,17 @@ def interpret_taxonomy(records: DataFrame, taxonomy: NameLookup) -> DataFrame:
         kingdom=trimmed("kingdom"),
         family=trimmed("family"),
     )
-    match_type = "if(_match.taxon_key IS NULL, 'NONE', _match.tier)"
     gives_a_name = " OR ".join(map(is_filled, ("scientific_name", "genus", "family")))
     facet = struct_of(
-        match_type=match_type,
+        match_type="if(_match.taxon_key IS NULL, 'NONE', _match.tier)",
         taxon_key="_match.taxon_key",
         **{field: f"_match.accepted.{field}" for field in ACCEPTED_FIELDS},
-        issues=issue_codes(
-            TAXON_FUZZY=f"{match_type} = 'FUZZY'",
-            TAXON_HIGHER_RANK=f"{match_type} = 'HIGHER_RANK'",
-            TAXON_AMBIGUOUS="_match.tier IS NOT NULL AND _match.taxon_key IS NULL",
-            TAXON_NONE=f"_match.tier IS NULL AND ({gives_a_name})",
-        ),
+        issues=f"""CASE
+            WHEN _match.tier IS NULL THEN if({gives_a_name}, array('TAXON_NONE'), array())
+            WHEN _match.taxon_key IS NULL THEN array('TAXON_AMBIGUOUS')
+            WHEN _match.tier = 'FUZZY' THEN array('TAXON_FUZZY')
+            WHEN _match.tier = 'HIGHER_RANK' THEN array('TAXON_HIGHER_RANK')
+            ELSE array()
+        END""",
     )
     return only_adding(records, rows, taxon=facet, species_key="_match.accepted.species_key")

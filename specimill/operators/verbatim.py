@@ -100,7 +100,7 @@ def _without_hot_orphans(rows: DataFrame, core: DataFrame, keys: list[str]) -> D
 
     What is gathered in one task is then never much more than one document has to hold.
     """
-    hot = hot_groups(rows, keys)
+    hot = materialize(hot_groups(rows, keys))
     if hot.isEmpty():
         return rows
     return rows.join(materialize(hot.join(core, keys, "left_anti")), keys, "left_anti")

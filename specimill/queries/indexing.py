@@ -179,14 +179,16 @@ def reindex_after_backbone_release(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _indexed_harvest(data: Inputs, facets: Sequence[Facet]) -> DataFrame:
-    archive, indexes = data.new_path("archive"), TableFolder(data.spark, data.new_path("indexes"))
-    write_archive_folder(harvest_members(data.table("occurrences"), data.extensions()), archive)
-    archive_to_index(data.spark, archive, data.new_path("staging"), indexes, INDEX_NAME, facets)
+    indexes = TableFolder(data.spark, data.new_path("indexes"))
+    with files.ScratchFolder(data.new_path("harvest"), "archive") as archive:
+        write_archive_folder(harvest_members(data.table("occurrences"), data.extensions()), archive)
+        archive_to_index(data.spark, archive, data.new_path("staging"), indexes, INDEX_NAME, facets)
     return indexes.table(INDEX_NAME).read()
 
 
 def _collection_ingest(data: Inputs, facets: Sequence[Facet]) -> CollectionIngest:
     folder = data.new_path("archives")
+    files.make_folder(folder)
     materialize(land_deliveries(data.table("archives"), folder), "landed")
     staging, indexes = data.new_path("staging"), data.new_path("indexes")
     return CollectionIngest(data.spark, folder, staging, indexes, INDEX_NAME, facets)

@@ -1,7 +1,7 @@
 """What the queries return, stated in plain DuckDB SQL over the same tables.
 
 These statements share no code with the Spark jobs and favour brute force over speed, so the tests
-use them as a second opinion. A file builds on others by naming them in a first line such as
+use them as a second opinion. A file builds on others by naming them in opening lines such as
 ``-- uses: a, b as c``; here ``b`` stands in for ``c`` in all that follows. Files in ``steps`` are
 shared steps, or state only the fixed part of a result that may otherwise vary.
 """
@@ -24,9 +24,9 @@ def equivalent_sql(name: str) -> str:
             return
         folder = files(__name__) if has_equivalent_sql(file) else files(__name__) / "steps"
         text = (folder / f"{file}.sql").read_text(encoding="utf-8")
-        uses = re.match("-- uses: (.+)", text)
-        for needed in uses.group(1).split(", ") if uses else []:
-            include(needed)
+        for line in re.findall("-- uses: (.+)", text):
+            for needed in line.split(", "):
+                include(needed)
         steps[alias or file] = text
 
     include(name)

@@ -1,4 +1,5 @@
--- uses: interpret_basic, interpret_temporal, interpret_location, interpret_place_details, record_species
+-- uses: interpret_basic, interpret_temporal, interpret_location, interpret_place_details
+-- uses: record_species
 SELECT id, r.dataset_key, b.basis_of_record, b.individual_count, t.year, t.month,
     if(t.date_start = t.date_end, t.date_start, NULL) AS record_day,
     l.latitude, l.longitude, l.country_code, p.uncertainty_m, p.elevation_m,

@@ -14,12 +14,26 @@ from contextlib import contextmanager
 from pyarrow import NativeFile, fs
 
 
+class _Connections(dict):
+    """File systems by the root of their URI. They are not sent to tasks, which make their own."""
+
+    def __reduce__(self):
+        return dict, ()
+
+
+_connected = _Connections()
+
+
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
     if path.startswith("file:"):
         return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:/*", "/", path))
     if "://" not in path:
         return fs.LocalFileSystem(), os.path.abspath(path)
-    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
+    root, below = re.fullmatch("([^/]+//[^/]*)/*(.*)", path, re.DOTALL).groups()
+    if root not in _connected:
+        _connected[root] = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root) + "/")
+    system, top = _connected[root]
+    return system, posixpath.join(top, below)
 
 
 def join(folder: str, *names: str) -> str:

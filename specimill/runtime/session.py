@@ -7,6 +7,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer generated method, which would make it many times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A task that writes to only a few folders need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 START_DEFAULTS = {
@@ -28,7 +30,7 @@ def with_defaults(spark: SparkSession) -> SparkSession:
 
 
 def job_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """The running session, or a new one on the master that ``spark-submit`` or ``settings`` name."""
+    """The running session, or a new one on the master from ``spark-submit`` or ``settings``."""
     builder = SparkSession.builder.appName("specimill").config(
         map=START_DEFAULTS | (settings or {})
     )

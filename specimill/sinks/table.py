@@ -30,8 +30,8 @@ class IndexExistsError(FileExistsError):
     """An index was to be created where there already is one."""
 
 
-class RepeatedKeyError(ValueError):
-    """One write holds a key twice."""
+class BadKeyError(ValueError):
+    """One write holds a key twice, or a row without one."""
 
 
 @dataclass(frozen=True)
@@ -157,8 +157,10 @@ class KeyedTable:
 
     def _checked(self, part: dict) -> dict:
         counts = self._load(part, "rows", 0).groupBy(*self.key).count()
-        for repeated in counts.where("count > 1").drop("count").take(1):
-            raise RepeatedKeyError(f"a write to {self.path} holds {repeated.asDict()} twice")
+        unusable = " OR ".join(["count > 1", *(f"{column} IS NULL" for column in self.key)])
+        found = counts.where(unusable).drop("count").first()
+        if found is not None:
+            raise BadKeyError(f"a write to {self.path} has a repeated or null key: {found}")
         return part
 
     def _load(self, part: dict, kind: str, number: int) -> DataFrame:

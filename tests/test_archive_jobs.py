@@ -9,7 +9,7 @@ from specimill.plans.archive_to_index import archive_to_index
 from specimill.plans.collection import CollectionIngest
 from specimill.sinks.archives import MemberRows, write_archive_zips
 from specimill.sinks.bulk import read_bulk
-from specimill.sinks.table import IndexExistsError, TableFolder
+from specimill.sinks.table import TableFolder
 from specimill.sources.archives import BrokenArchiveError, read_archive
 from specimill.sources.deliveries import open_deliveries
 from specimill.sources.packaging import inspect_archive
@@ -80,7 +80,7 @@ def test_folder_and_zip_give_the_same_documents_from_the_command_line(spark, tmp
     assert document["verbatim"]["extensions"]["Multimedia"][0]["fallback"] == "d"
     assert json.loads(stored["2"])["issues"] == ["SEX_INVALID"]
     assert not list((tmp_path / "staging").iterdir())
-    with pytest.raises(IndexExistsError):
+    with pytest.raises(SystemExit, match="already is a table"):
         main(["index", str(tmp_path / "archive"), "--tables", tables])
 
 

@@ -13,7 +13,7 @@ from specimill.sinks import search, table
 from specimill.sinks.batches import BatchLimits
 from specimill.sinks.bulk import read_bulk, write_bulk
 from specimill.sinks.search import SearchError, SearchHosts
-from specimill.sinks.table import IndexExistsError, KeyedTable, RepeatedKeyError, TableFolder
+from specimill.sinks.table import BadKeyError, IndexExistsError, KeyedTable, TableFolder
 
 SIZES = [4, 4, 4, 20, 1, 1, 1, 1]
 BATCHES = [[1], [1, 1, 1], [4], [4, 4], [20]]
@@ -60,8 +60,10 @@ def test_create_upsert_and_replace(index, documents):
 
 def test_failed_writes_leave_the_table_as_it_was(index, documents):
     index.create(documents(a="1"))
-    with pytest.raises(RepeatedKeyError):
+    with pytest.raises(BadKeyError):
         index.upsert(documents(a="2").union(documents(a="2")))
+    with pytest.raises(BadKeyError):
+        index.upsert(documents(a="2").selectExpr("string(NULL) AS doc_id", "doc"))
     with pytest.raises(PySparkException):
         index.replace(documents(a="2", b="x").selectExpr("doc_id", "string(int(doc)) AS doc"))
     assert content(index) == [("a", "1")]
