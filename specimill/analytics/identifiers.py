@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from specimill.functions.sql import define, named
 from specimill.functions.text import is_filled, or_empty
-from specimill.operators.identity import id_states
+from specimill.operators.identity import stored_id_states
 from specimill.runtime.workspace import materialize
 from specimill.terms import CONTENT_COLUMNS
 
 
 def id_conflicts(rows: DataFrame) -> DataFrame:
     """For each id with contradictory rows, the columns they disagree in and the commonest value."""
-    conflicting = materialize(id_states(rows).where("conflicting").select("id"))
+    conflicting = materialize(stored_id_states(rows).where("conflicting").select("id"))
     cells = ", ".join(f"'{column}', {or_empty(f'string({column})')}" for column in CONTENT_COLUMNS)
     values = (
         rows.join(conflicting, "id", "left_semi")
@@ -39,7 +39,7 @@ def orphan_rows(core_rows: DataFrame, extensions: Mapping[str, DataFrame]) -> Da
     """
     labelled = (table.withColumn("extension", F.lit(name)) for name, table in extensions.items())
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
-    ids = materialize(id_states(core_rows).selectExpr("id AS coreid", "conflicting"))
+    ids = materialize(stored_id_states(core_rows).selectExpr("id AS coreid", "conflicting"))
     unattached = rows.where(is_filled("coreid")).join(ids, "coreid", "left")
     unattached = define(
         unattached.where("conflicting IS NOT FALSE"),

@@ -52,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     index.add_argument("--doc-type", help="document type, for search hosts that need one")
     index.add_argument("--batch-documents", type=int, help="most documents in a batch")
     index.add_argument("--batch-bytes", type=int, help="most document bytes in a batch")
-    index.add_argument("--duplicates", choices=POLICIES, default=POLICIES[0], help="id policy")
+    index.add_argument("--duplicates", choices=POLICIES, default="drop_conflicting")
     index.set_defaults(run=_index)
 
     ingest = commands.add_parser("ingest", parents=[shared], help="index many archives, resumably")

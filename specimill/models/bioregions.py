@@ -9,7 +9,8 @@ from specimill.functions.geometry import grid_index
 from specimill.functions.sql import define, named
 from specimill.runtime.workspace import materialize, materialize_counting
 
-_STARTS = 10
+# After each start: how many times its share the largest region may hold for the search to end.
+_TOLERATED_SHARES = (2, 2, 3, 3, 4, 4, 4, 4, 4, 4)
 _CELL = ("cell_y", "cell_x")
 
 
@@ -18,8 +19,8 @@ def find_bioregions(
 ) -> DataFrame:
     """Each cell with enough ``species`` and its ``region``, by k-means with cosine distance.
 
-    A start that leaves a region empty, or gives one more than four times its share of the cells,
-    is a poor local optimum. Further starts are then tried, and the most even result is kept.
+    A start that leaves a region empty, or makes one much larger than its share of the cells, is a
+    poor local optimum. Further starts are then tried, and the most even result is kept.
     """
     cell = named(
         cell_y=grid_index("latitude", cell_degrees), cell_x=grid_index("longitude", cell_degrees)
@@ -41,14 +42,12 @@ def find_bioregions(
     )
 
     tried = []
-    for seed in range(_STARTS):
-        model = (
-            KMeans(k=regions, seed=seed, distanceMeasure="cosine", predictionCol="region")
-            .fit(vectors)
-        )
+    for seed, shares in enumerate(_TOLERATED_SHARES):
+        k_means = KMeans(k=regions, seed=seed, distanceMeasure="cosine", predictionCol="region")
+        model = k_means.fit(vectors)
         sizes = model.summary.clusterSizes
-        unused, largest = regions - sum(size > 0 for size in sizes), max(sizes)
-        tried.append((unused, largest, seed, model))
-        if not unused and largest * regions <= 4 * count:
+        tried.append((regions - sum(size > 0 for size in sizes), max(sizes), seed, model))
+        unused, largest, _, best = min(tried)
+        if not unused and largest * regions <= shares * count:
             break
-    return min(tried)[-1].transform(vectors).drop("features")
+    return best.transform(vectors).drop("features")

@@ -1,6 +1,6 @@
 """Record identity: which rows are copies of one record, and which contradict each other."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, MapType, StringType, StructType
@@ -11,7 +11,17 @@ from specimill.runtime.settings import BROADCAST_BYTES
 from specimill.runtime.workspace import materialize_measuring
 from specimill.terms import CONTENT_COLUMNS
 
-POLICIES = ("drop_conflicting", "drop_all", "keep_one")
+# The ids that each policy keeps.
+POLICIES = {"drop_conflicting": "NOT conflicting", "drop_all": "copies = 1", "keep_one": "true"}
+
+# What the aggregations below come to for an id with a single row.
+_OF_SINGLE_ROW = {
+    "copies": "1L",
+    "variants": "1L",
+    "conflicting": "false",
+    "first_harvested_at": "harvested_at",
+    "last_harvested_at": "harvested_at",
+}
 
 _BROADCAST_HASH_BYTES = 64
 
@@ -68,28 +78,8 @@ def id_states(
 def stored_id_states(
     table: DataFrame, content: Sequence[str] = CONTENT_COLUMNS, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """``id_states`` for a columnar table, whose ids are cheap to read by themselves.
-
-    Most ids occur once. If the hashes of the others fit a broadcast, only their rows are compared
-    and all the rest pass by without a shuffle. Otherwise all rows are aggregated.
-    """
-    rows = define(table.where(is_filled("id")), _id_hash=f"xxhash64({', '.join([*scope, 'id'])})")
-    counted = define(rows, _task="spark_partition_id()").groupBy("_id_hash")
-    counted = counted.agg(*named(copies="count(*)", task="min(_task)"))
-    repeated, found = materialize_measuring(
-        counted.where("copies > 1"), ids="count(*)", tasks="approx_count_distinct(task)"
-    )
-    if found["ids"] * _BROADCAST_HASH_BYTES > BROADCAST_BYTES.of(table.sparkSession):
-        return id_states(table, content, scope)
-
-    repeated = repeated.select("_id_hash").hint("broadcast")
-    compared = id_states(rows.join(repeated, "_id_hash", "left_semi"), content, scope)
-    times = ["harvested_at"] * 2 if "harvested_at" in table.columns else []
-    single = without_empty_cells(rows.join(repeated, "_id_hash", "left_anti"), content)
-    states = compared.union(single.selectExpr(*scope, "id", *content, "1L", "false", *times))
-    # A table that only a few tasks can read would leave most cores idle in the steps that follow.
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return states.repartition("id") if 0 < found["tasks"] <= cores / 2 else states
+    """``id_states`` for a columnar table, whose ids are cheap to read by themselves."""
+    return _aggregating_repeats(table, content, scope, id_states)
 
 
 def unique_ids(
@@ -102,7 +92,7 @@ def unique_ids(
     """At most one record per id, with its number of ``copies``. Rows with a blank id are dropped.
 
     Ids compare exactly, as text, within the ``scope`` columns. Set ``stored`` for rows that come
-    from a columnar table, to use ``stored_id_states``. The policies are:
+    from a columnar table: ids that occur once then need no shuffle. The policies are:
 
     * ``drop_conflicting`` keeps one of identical copies and never picks among contradictory rows.
     * ``drop_all`` keeps only ids that occur once.
@@ -110,12 +100,13 @@ def unique_ids(
       and the fingerprint breaks ties, so row order does not matter.
     """
     if policy not in POLICIES:
-        raise ValueError(f"policy must be one of {POLICIES}, not '{policy}'")
-    if policy == "keep_one":
-        return _commonest_variants(rows, content, scope)
-    keep = "copies = 1" if policy == "drop_all" else "NOT conflicting"
-    states = (stored_id_states if stored else id_states)(rows, content, scope)
-    return states.where(keep).drop("conflicting")
+        raise ValueError(f"policy must be one of {list(POLICIES)}, not '{policy}'")
+    aggregate = _commonest_variants if policy == "keep_one" else id_states
+    if stored:
+        records = _aggregating_repeats(rows, content, scope, aggregate)
+    else:
+        records = aggregate(rows, content, scope)
+    return records.where(POLICIES[policy]).drop("conflicting")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -125,6 +116,35 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(*latest).selectExpr(*keys, "_latest.*")
 
 
+def _aggregating_repeats(
+    table: DataFrame,
+    content: Sequence[str],
+    scope: Sequence[str],
+    aggregate: Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame],
+) -> DataFrame:
+    """The result of ``aggregate``, applying it only to the ids that occur more than once.
+
+    Most ids occur once, and their rows pass by without a shuffle. That takes a broadcast of the
+    other ids' hashes; if those are too many, all rows are aggregated after all.
+    """
+    rows = define(table.where(is_filled("id")), _id_hash=f"xxhash64({', '.join([*scope, 'id'])})")
+    counted = define(rows, _task="spark_partition_id()").groupBy("_id_hash")
+    counted = counted.agg(*named(copies="count(*)", task="min(_task)"))
+    repeated, found = materialize_measuring(
+        counted.where("copies > 1"), ids="count(*)", tasks="approx_count_distinct(task)"
+    )
+    if found["ids"] * _BROADCAST_HASH_BYTES > BROADCAST_BYTES.of(table.sparkSession):
+        return aggregate(table, content, scope)
+
+    repeated = repeated.select("_id_hash").hint("broadcast")
+    compared = aggregate(rows.join(repeated, "_id_hash", "left_semi"), content, scope)
+    single = without_empty_cells(rows.join(repeated, "_id_hash", "left_anti"), content)
+    ids = compared.union(single.selectExpr(*(_OF_SINGLE_ROW.get(c, c) for c in compared.columns)))
+    # A table that only a few tasks can read would leave most cores idle in the steps that follow.
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return ids.repartition("id") if 0 < found["tasks"] <= cores / 2 else ids
+
+
 def _commonest_variants(rows: DataFrame, content: Sequence[str], scope: Sequence[str]) -> DataFrame:
     per_variant = named(
         **_common_content(rows, content),

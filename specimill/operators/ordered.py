@@ -86,7 +86,9 @@ class OrderedGroups:
         keys = ", ".join(self.keys)
         if not self.sliced:
             return rows, f"PARTITION BY {keys}"
-        ranged = rows.repartitionByRange(*self.keys, *order)
+        # Rows that tie in the order, such as copies, are told apart by where they were read.
+        ranged = define(rows, _origin="spark_partition_id()")
+        ranged = ranged.repartitionByRange(*self.keys, *order, "_origin").drop("_origin")
         sliced = define(ranged, _slice="spark_partition_id()", _group=f"struct({keys})")
         return materialize(sliced, "slices"), f"{_GROUP}, _slice"
 

@@ -21,7 +21,8 @@ def unique_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unique_ids_by_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that survive the strict ``drop_all`` and the lenient ``keep_one`` policy."""
-    records = identity.unique_ids(Inputs(spark, data_dir).table("occurrences"), "keep_one")
+    rows = Inputs(spark, data_dir).table("occurrences")
+    records = identity.unique_ids(rows, "keep_one", stored=True)
     # The strict policy keeps just those of the lenient one's records that had a single row.
     policies = "explode(if(copies = 1, array('drop_all', 'keep_one'), array('keep_one'))) AS policy"
     return records.selectExpr(

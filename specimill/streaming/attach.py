@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from specimill.functions.sql import define
 from specimill.functions.text import is_filled
+from specimill.runtime.workspace import materialize
 
 _MEDIA_COLUMNS = ("coreid", "media_identifier", "media_harvested_at")
 
@@ -46,6 +47,6 @@ def read_attachments(spark: SparkSession, log_path: str) -> DataFrame:
     """The pairs found so far, and with null core columns the media rows that still have none."""
     log = spark.read.parquet(log_path)
     pairs = log.where("core_harvested_at IS NOT NULL")
-    paired = pairs.select("coreid", "media_harvested_at").distinct()
+    paired = materialize(pairs.select("coreid", "media_harvested_at").distinct())
     waiting = log.where("core_harvested_at IS NULL").join(paired, paired.columns, "left_anti")
     return pairs.unionByName(waiting)

@@ -90,7 +90,7 @@ def test_keyed_records(outcome):
     assert {row["id"]: json.loads(row["verbatim"]) for row in outcome.rows} == expected
 
 
-@checks(records.unique_ids_by_policy)
+@checks(records.unique_ids_by_policy, also=["strained"])
 def test_policies_keep_one_whole_row(outcome):
     variants = grouped(sql_rows(outcome.data_dir, "record_variants"), "id")
     copies = {id: sum(row["copies"] for row in rows) for id, rows in variants.items()}

@@ -58,6 +58,12 @@ def test_sliced_windows_equal_plain_ones(strained):
     assert_same_rows(worked(measured), worked(OrderedGroups(("k",), sliced=False)))
 
 
+def test_copies_in_a_hot_group_are_numbered_without_gaps(strained):
+    copies = strained.range(3000).selectExpr("'hot' AS k", "'same' AS place")
+    numbered = OrderedGroups(("k",), sliced=True).running_sums(copies, ["place"], number="1")
+    assert sorted(row.number for row in numbered.collect()) == list(range(1, 3001))
+
+
 def test_components_of_a_long_path_a_star_and_small_graphs(strained):
     edges = [(1, n, n + 1) for n in range(90) if n != 40] + [(2, 200, 201 + n) for n in range(60)]
     edges += [(3, 300, 301), (3, 301, 300), (3, 302, 303)]
