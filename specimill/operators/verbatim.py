@@ -78,18 +78,14 @@ def _array_type(row_type: str) -> str:
 
 def _nest_term_maps(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Rows sort by their interpreted cells, then by all terms, whatever a file's column order."""
-    known_cells = " ".join(
-        f"WHEN '{row_type}' THEN array(" + ", ".join(
-            f"terms['{term_of(c)}']" for c in columns
-        ) + ")"
-        for row_type, columns in EXTENSION_COLUMNS.items()
-    )
-    row = struct_of(
-        kind="row_type", cells=f"CASE row_type {known_cells} END", all="map_entries(terms)"
-    )
-    nested = (
-        rows.repartition(*keys).groupBy(*keys).agg(*named(_rows=f"sort_array(collect_list({row}))"))
-    )
+
+    def cells(row_type: str) -> str:
+        return ", ".join(f"terms['{term_of(column)}']" for column in EXTENSION_COLUMNS[row_type])
+
+    cases = " ".join(f"WHEN '{kind}' THEN array({cells(kind)})" for kind in EXTENSION_COLUMNS)
+    row = struct_of(kind="row_type", cells=f"CASE row_type {cases} END", all="map_entries(terms)")
+    by_record = rows.repartition(*keys).groupBy(*keys)
+    nested = by_record.agg(*named(_rows=f"sort_array(collect_list({row}))"))
     of_kind = "transform(filter(_rows, r -> r.kind = kind), r -> map_from_entries(r.all))"
     by_kind = f"transform(array_distinct(_rows.kind), kind -> struct(kind, {of_kind}))"
     return nested.selectExpr(*keys, f"map_from_entries({by_kind}) AS extensions")

@@ -26,6 +26,8 @@ MAPPED = ("mappable", "latitude", "longitude", "species_key")
 
 
 class Inputs:
+    """One query's view of a data folder. Nothing is kept from one query to the next."""
+
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = with_defaults(spark)
         self.data_dir = data_dir

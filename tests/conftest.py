@@ -43,6 +43,8 @@ def spark():
         {
             "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
+            # A join that would pair every row with every other fails the test.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.driver.memory": "10g",
             "spark.sql.ui.retainedExecutions": "10",
             # The tests are over before the optimising compiler would pay off.
