@@ -20,6 +20,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
 
 
+def quoted(text: str) -> str:
+    """A string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
 def struct_of(**fields: str) -> str:
     return "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")"
 

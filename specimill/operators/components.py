@@ -1,7 +1,7 @@
 """Connected components of many separate graphs, any of which may be huge."""
 
-from collections.abc import Iterator
-from itertools import count, groupby
+from collections.abc import Callable, Iterator
+from itertools import groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
@@ -19,15 +19,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     says which edges have to meet, so a hash will do. While any graph is too large for one task,
     every node is merged into a pseudo-random neighbour, which shrinks it by a constant factor.
     """
+    edges, merges = _contract(edges, until=lambda rest: hot_groups(rest, ["graph"]).isEmpty())
+    by_graph = edges.repartition("graph").sortWithinPartitions("graph")
+    return _expand(map_rows(by_graph, _label_graphs, "node bigint, component bigint"), merges)
+
+
+def components_of_one_graph(edges: DataFrame) -> DataFrame:
+    """The same for ``edges(a, b)``, by merging until no edge is left: no task sees the graph."""
+    edges, merges = _contract(edges.selectExpr("0L AS graph", "a", "b"), lambda e: e.isEmpty())
+    last = merges.pop() if merges else edges.select("a", "b")
+    return _expand(last.toDF("node", "component"), merges)
+
+
+def _contract(
+    edges: DataFrame, until: Callable[[DataFrame], bool]
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The edges that remain, and the ``(node, target)`` merges of every step."""
     edges, merges = materialize(edges, "edges"), []
-    for step in count():
-        if hot_groups(edges, ["graph"]).isEmpty():
-            break
-        merges.append(materialize(_neighbour_to_join(edges, step), "merges"))
+    while not until(edges):
+        merges.append(materialize(_neighbour_to_join(edges, len(merges)), "merges"))
         edges = materialize(_contracted(edges, merges[-1]), "edges")
+    return edges, merges
 
-    by_graph = edges.repartition("graph").sortWithinPartitions("graph")
-    labels = map_rows(by_graph, _label_graphs, "node bigint, component bigint")
+
+def _expand(labels: DataFrame, merges: list[DataFrame]) -> DataFrame:
     for merged in reversed(merges):
         labels = merged.join(labels.toDF("target", "component"), "target", "left")
         labels = labels.selectExpr("node", "coalesce(component, target) AS component")

@@ -9,6 +9,8 @@ SQL_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A task that writes to only a few folders need not sort its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Batches of long rows would otherwise take tens of megabytes on each side of a Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 START_DEFAULTS = {

@@ -4,13 +4,20 @@ import atexit
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from specimill.functions.sql import named
 from specimill.runtime import files
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _workspaces: dict[str, files.ScratchFolder] = {}
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,13 +34,36 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def work_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this process's workspace, which is removed when the process ends."""
+def _work_folder(spark: SparkSession) -> str:
+    if folder := _scratch_folder.get():
+        return folder
     parent = shared_folder(spark)
     if parent not in _workspaces:
         _workspaces[parent] = files.ScratchFolder(parent, "specimill")
         atexit.register(_workspaces[parent].remove)
-    return files.join(_workspaces[parent].path, f"{label}-{uuid.uuid4().hex}")
+    return _workspaces[parent].path
+
+
+def work_path(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts until the enclosing ``scratch`` block, or the process, ends."""
+    return files.join(_work_folder(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A block of steps that leaves nothing behind but what it chooses to keep.
+
+    Tables materialized inside go when the block ends, and each step's shuffle files when the step
+    does. The block is given a variant of ``materialize`` whose tables outlive it.
+    """
+    keep = partial(copy_context().run, materialize)
+    with ExitStack() as cleanup:
+        folder = cleanup.enter_context(files.ScratchFolder(_work_folder(spark), "scratch"))
+        cleanup.callback(_scratch_folder.reset, _scratch_folder.set(folder))
+        if spark.conf.get(_FREE_SHUFFLES, None) is None:
+            spark.conf.set(_FREE_SHUFFLES, "true")
+            cleanup.callback(spark.conf.unset, _FREE_SHUFFLES)
+        yield keep
 
 
 def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
