@@ -62,6 +62,23 @@ def locate(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return np.where(ordered[places] == values, places, -1)
 
 
+class HashIndex:
+    """Sorted hashes of ``bits`` bits, for looking up many others that are mostly not among them."""
+
+    def __init__(self, ordered: np.ndarray, bits: int = 64):
+        # A glance at this table spares most strangers the binary search.
+        table_bits = len(ordered).bit_length() + 3
+        self._ordered, self._shift = ordered, bits - table_bits
+        self._may_occur = np.zeros(1 << table_bits, bool)
+        self._may_occur[ordered >> self._shift] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are in the index, and where."""
+        which = np.flatnonzero(self._may_occur.take((hashes >> self._shift).view(np.int64)))
+        places = locate(hashes[which], self._ordered)
+        return which[places >= 0], places[places >= 0]
+
+
 def slices_within(weights: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive slices that weigh no more than the budget, or else hold a single element."""
     totals, start = offsets_of(weights), 0

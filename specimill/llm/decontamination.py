@@ -128,14 +128,9 @@ class _PassageIndex:
         order = np.argsort(grams)
         at, grams = at[order], grams[order]
         self._postings = arrays.run_offsets(grams).astype(np.int32)
-        self._grams = grams[self._postings[:-1]]
+        self._grams = arrays.HashIndex(grams[self._postings[:-1]])
         self._passage = arrays.owners_of(passages.offsets)[at].astype(np.int32)
         self._offset = (at - self._starts[self._passage]).astype(np.int32)
-        # A glance at this table spares most q-grams of a text the binary search.
-        bits = len(self._grams).bit_length() + 3
-        self._shift = np.uint64(64 - bits)
-        self._may_occur = np.zeros(1 << bits, bool)
-        self._may_occur[self._grams >> self._shift] = True
 
     def search(self, texts: pa.Array) -> pa.Array:
         text = Characters(texts, margin=self._reach)
@@ -158,10 +153,7 @@ class _PassageIndex:
 
     def _promising_bands(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Passages, each with a band in which it shares enough q-grams with the text."""
-        hashes = arrays.window_hashes(codes, self._q)
-        at = np.flatnonzero(self._may_occur.take((hashes >> self._shift).view(np.int64)))
-        gram = arrays.locate(hashes[at], self._grams)
-        at, gram = at[gram >= 0], gram[gram >= 0]
+        at, gram = self._grams.find(arrays.window_hashes(codes, self._q))
         first = self._postings[gram]
         sizes = self._postings[gram + 1] - first
 

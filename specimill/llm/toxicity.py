@@ -105,14 +105,14 @@ def _features(
     words = Words(texts)
     spelling = Characters(words.encoded.dictionary, margin=1, filler=ord(" "))
     word_at = arrays.owners_of(spelling.offsets)
+    index = None if among is None else arrays.HashIndex(among, _HASH_BITS)
     owners, ngrams = [], []
     for size in _NGRAM_SIZES:
-        starts = arrays.window_starts(spelling.offsets, size)
-        hashes = arrays.window_hashes(spelling.codes, size)[starts] >> (64 - _HASH_BITS)
-        found = hashes.astype(np.int64)
-        found = found if among is None else arrays.locate(found, among)
-        owners.append(word_at[starts[found >= 0]])
-        ngrams.append(found[found >= 0])
+        hashes = (arrays.window_hashes(spelling.codes, size) >> 64 - _HASH_BITS).view(np.int64)
+        at, found = index.find(hashes) if index else (np.arange(len(hashes)), hashes)
+        in_one_word = word_at[at] == word_at[at + size - 1]
+        owners.append(word_at[at[in_one_word]])
+        ngrams.append(found[in_one_word])
     owners = np.concatenate(owners)
     ngrams = np.concatenate(ngrams)[np.argsort(owners, kind="stable")]
     sizes = np.bincount(owners, minlength=len(spelling.sizes))
