@@ -5,7 +5,7 @@ share at least ``m + 1 - q * (k + 1)`` q-grams, all on ``k + 1`` neighbouring di
 alignment. So shared q-grams are counted in overlapping bands of diagonals, and only the bands that
 reach the bound are aligned (Rasmussen, Stoye and Myers, 2006). No match within the budget is lost.
 
-The benchmark goes to the documents in blocks of bounded size, and the documents stay where they are.
+The benchmark goes to the documents in blocks of bounded size. They stay where they are.
 """
 
 import math

@@ -35,8 +35,8 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int =
     Shorter ones, whose meaning one edit can change, must be equal. Lines without a word always
     stay. Every further edit multiplies the work by about twice the length of a line.
 
-    Adds ``n_lines`` and ``removed_lines``, the numbers from zero of the lines that went. A text that
-    loses every line becomes empty, and a null text stays null with no lines.
+    Adds ``n_lines`` and ``removed_lines``, the numbers from zero of the lines that went. A text
+    that loses every line becomes empty, and a null text stays null with no lines.
     """
     breaks = r"octet_length(text) - octet_length(replace(text, '\n'))"
     return attach(
@@ -62,7 +62,8 @@ def _repeats(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     with scratch(docs.sparkSession) as keep:
         texts = docs.select(*named(document=DOCUMENT), "text")
         lines = texts.selectExpr("document", f"posexplode({_LINES}) AS (number, line)")
-        lines = define(lines, place="struct(document, number)", **_DIGEST).where(f"line {_HAS_WORD}")
+        lines = lines.where(f"line {_HAS_WORD}")
+        lines = define(lines, place="struct(document, number)", **_DIGEST)
 
         places = materialize(lines.select("place", *_DIGEST), "lines")
         distinct = places.groupBy(*_DIGEST).agg(*named(earliest="min(place)", copies="count(*)"))
@@ -157,6 +158,6 @@ def _edit_distance(a: str, b: str) -> str:
         return let("most", most, f"aggregate({bits}, 0, (n, bit) -> if({fits}, {longer}, n))")
 
     shorter = f"least(length({a}), length({b}))"
-    middles = ", ".join(f"substr({line}, head + 1, length({line}) - head - tail)" for line in (a, b))
+    middles = ", ".join(map("substr({0}, head + 1, length({0}) - head - tail)".format, (a, b)))
     distance = let("tail", common("right", f"{shorter} - head"), f"levenshtein({middles})")
     return let("head", common("left", shorter), distance)

@@ -1,9 +1,9 @@
 """Personal data: well-formed identifiers by rule, and others by the company that they keep.
 
 The rule matches are seeds. Every identifier-like string is linked to the lexical patterns around
-it, such as "call me at _", and confidence then flows back and forth over that graph, as in Agichtein
-and Gravano's Snowball (2000): a pattern is trusted if most of its strings are known to be of one
-kind, and the other strings of a trusted pattern become known in turn. All of it is Spark SQL.
+it, such as "call me at _", and confidence then flows back and forth over that graph, as in
+Agichtein and Gravano's Snowball (2000): a pattern is trusted if most of its strings are known to be
+of one kind, and its other strings become known in turn. All of it is Spark SQL.
 """
 
 from pyspark.sql import DataFrame
@@ -72,7 +72,8 @@ def _mentions(docs: DataFrame) -> DataFrame:
 
     def found(kind: str, pattern: str, condition: str) -> str:
         fitting = f"filter({matches('text', pattern, _CONTEXT_CHARS)}, m -> {condition})"
-        return f"transform({fitting}, m -> {struct_of(kind=kind, start='m.start', end='m.end', m='m')})"
+        mention = struct_of(kind=kind, start="m.start", end="m.end", m="m")
+        return f"transform({fitting}, m -> {mention})"
 
     texts = docs.where(f"text RLIKE {quoted(_MARK)}").select(*named(document=DOCUMENT, text=TEXT))
     seeds = [found(quoted(kind), *rule) for kind, rule in _SEED_RULES.items()]
@@ -84,8 +85,8 @@ def _mentions(docs: DataFrame) -> DataFrame:
     every = f"concat(seen.seeds, {clear_of('seen.others', 'seen.seeds')})"
     rows = located.selectExpr("document", f"inline({every})")
 
-    words = r"regexp_extract_all(lower({}), r'\p{{L}}+|[^\s\p{{L}}0-9]', 0)"
-    rows = define(rows, before=f"reverse({words.format('m.before')})", after=words.format("m.after"))
+    words = r"regexp_extract_all(lower({}), r'\p{{L}}+|[^\s\p{{L}}0-9]', 0)".format
+    rows = define(rows, before=f"reverse({words('m.before')})", after=words("m.after"))
     patterns = """array_compact(array(
         get(before, 0) || ' _',
         get(before, 1) || ' ' || get(before, 0) || ' _',

@@ -52,7 +52,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word runs that an earlier one has."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     words = r"trim(regexp_replace(text, r'[ \t-\r]{2,}|[\t-\r]', ' '))"
-    return cleaned.select("doc_id", "n_words", "n_removed", *named(kept_sha256=f"sha2({words}, 256)"))
+    digest = named(kept_sha256=f"sha2({words}, 256)")
+    return cleaned.select("doc_id", "n_words", "n_removed", *digest)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,5 +129,5 @@ def _span_summary(spans: str, is_base: str, kinds: Iterable[str]) -> list[Column
     """Counts and a digest of the spans ``s`` that are basic, and a listing of them all."""
     listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
     base = f"filter({spans}, s -> {is_base})"
-    counts = {f"n_{kind}": f"bigint(size(filter({base}, s -> s.kind = '{kind}')))" for kind in kinds}
+    counts = {f"n_{k}": f"bigint(size(filter({base}, s -> s.kind = '{k}')))" for k in kinds}
     return named(**counts, base_sha256=f"sha2({listed(base)}, 256)", spans=listed(spans))

@@ -81,8 +81,8 @@ class SecretLedger:
         """Bring the ledger up to date and add each row's ``secrets``.
 
         Only ``text`` is read, so rows may be documents, or any versions of files under any paths.
-        A secret has ``start`` and ``end`` (code points, exclusive) and its rule's ``kind``. They are
-        ordered by start and then as the rules are. A null text is the empty content.
+        A secret has ``start`` and ``end`` (code points, exclusive) and its rule's ``kind``. They
+        are ordered by start and then as the rules are. A null text is the empty content.
         """
         rules = list(dict.fromkeys(rules))
         if not rules:
@@ -116,7 +116,8 @@ class SecretLedger:
         current = define(found, rule=rule).where("rule > 0")
         kind = f"element_at({_array(rule.kind for rule in rules)}, rule)"
         secret = f"struct(start, rule, {struct_of(start='start', end='end', kind=kind)} AS span)"
-        return current.groupBy("blob").agg(*named(secrets=f"sort_array(collect_set({secret})).span"))
+        ordered = f"sort_array(collect_set({secret})).span"
+        return current.groupBy("blob").agg(*named(secrets=ordered))
 
 
 def _array(texts) -> str:
@@ -130,7 +131,8 @@ def _findings(rules: list[SecretRule]) -> str:
         version, part = quoted(rule.version), "m.value"
         if rule.group:
             part = f"regexp_extract(m.value, {quoted(rule.pattern)}, {rule.group})"
-        fitting = f"filter({matches('text', rule.pattern)}, m -> length({part}) >= {rule.min_chars})"
+        long_enough = f"length({part}) >= {rule.min_chars}"
+        fitting = f"filter({matches('text', rule.pattern)}, m -> {long_enough})"
         finding = struct_of(version=version, start="m.start", end="m.end")
         found = f"transform({fitting}, m -> {finding})"
         return f"if(array_contains(versions, {version}), {found}, array())"

@@ -217,8 +217,8 @@ def _quote_passages(shard: _Shard, parcels: pa.Table) -> pa.Table:
     asked = asked.take(np.lexsort((asked["at"], asked["shard"])))
     at = asked["at"].astype(np.int64)
     breaks = arrays.offsets_of(~asked["continues"])[:-1]
-    skipped = at - np.arange(len(at))
-    runs = arrays.run_offsets(asked["shard"], asked["count"], breaks, skipped, at // _PASSAGE_WINDOWS)
+    skipped, part = at - np.arange(len(at)), at // _PASSAGE_WINDOWS
+    runs = arrays.run_offsets(asked["shard"], asked["count"], breaks, skipped, part)
     starts, ends = at[runs[:-1]], at[runs[1:] - 1] + shard.width
 
     line, spaces = shard.line()

@@ -33,6 +33,9 @@ _UNITS = 1000
 # A task sends on its counts when it holds this many.
 _TASK_COUNTS = 1_000_000
 
+# What a label takes up while a broadcast of them is being built.
+_LABEL_BYTES = 256
+
 _STEPS = 300
 _STEP_SIZE = 0.05
 
@@ -89,7 +92,7 @@ def train(
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     marks = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("toxic IN (0, 1)").distinct()
     marks = materialize(marks, "labels")
-    if fits_broadcast(marks, "64"):
+    if fits_broadcast(marks, str(_LABEL_BYTES)):
         marks = marks.hint("broadcast")
     texts = docs.select("doc_id", *named(text=TEXT))
     return texts.join(marks, "doc_id").select("toxic", "text").distinct()
@@ -148,7 +151,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             text, ngram, value = _features(batch["text"][block])
             units = np.rint(value * _UNITS).astype(np.int64)
             toxic = units * batch["toxic"][block].to_numpy()[text]
-            held.append(summed([pa.table({"ngram": ngram, "toxic": toxic, "clean": units - toxic})]))
+            counts = pa.table({"ngram": ngram, "toxic": toxic, "clean": units - toxic})
+            held.append(summed([counts]))
             if sum(map(len, held)) > _TASK_COUNTS:
                 held = [summed(held)]
                 if len(held[0]) > _TASK_COUNTS // 2:
@@ -169,8 +173,8 @@ def _telling_ngrams(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.nda
     counts = define(counts, toxic=f"toxic / {_UNITS}", clean=f"clean / {_UNITS}")
     # What the count would be if all examples were of that class.
     counts = define(counts, if_toxic=f"toxic / {share}D", if_clean=f"clean / {1 - share}D")
-    halves = [f"coalesce({kind} * ln(if_{kind} / (toxic + clean)), 0)" for kind in sums]
-    rated = define(counts, ratio="ln((if_toxic + 1) / (if_clean + 1))", g=f"2 * ({'+'.join(halves)})")
+    g = " + ".join(f"coalesce(2 * {kind} * ln(if_{kind} / (toxic + clean)), 0)" for kind in sums)
+    rated = define(counts, ratio="ln((if_toxic + 1) / (if_clean + 1))", g=g)
     telling = rated.where(f"abs(ratio) >= {_MIN_RATIO} AND g >= {_MIN_G}")
     best = telling.sort("g", "ngram", ascending=False).limit(limit).select("ngram", "ratio")
     table = materialize(best, "ngrams").toArrow().sort_by("ngram")

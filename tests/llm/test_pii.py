@@ -11,15 +11,15 @@ def digits(text):
     return [int(digit) for digit in re.findall("[0-9]", text)]
 
 
-def passes_luhn(number):
+def is_card(number):
     doubled = [sum(divmod(2 * digit, 10)) for digit in number[-2::-2]]
-    return (sum(number[::-2]) + sum(doubled)) % 10 == 0
+    return 14 <= len(number) <= 19 and (sum(number[::-2]) + sum(doubled)) % 10 == 0
 
 
 RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda ip: all(int(part) <= 255 for part in ip.split("."))),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda n: 14 <= len(digits(n)) <= 19 and passes_luhn(digits(n))),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda number: is_card(digits(number))),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda number: 10 <= len(digits(number)) <= 15),
 }
 
@@ -84,4 +84,5 @@ def test_long_runs_and_many_matches(spark):
     ]
     found = pii.find_personal_data(corpus(spark, rows))
     ends = found.selectExpr("doc_id", "size(pii)", "array_max(pii.end) = length(text)")
-    assert bag(ends) == bag([(1, 0, None), (2, 0, None), (3, 1, True), (4, 5000, True), (5, 1, True)])
+    expected = [(1, 0, None), (2, 0, None), (3, 1, True), (4, 5000, True), (5, 1, True)]
+    assert bag(ends) == bag(expected)

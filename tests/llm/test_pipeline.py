@@ -51,7 +51,8 @@ def test_filtering_stages_keep_the_columns_of_odd_rows(spark, planted_dir, name,
 
 
 def test_line_dedup_updates_the_length(spark, planted_dir):
-    docs = corpus(spark, [(1, "één"), (2, "één\ntwéé")]).selectExpr("*", "length(text) AS n_chars")
+    docs = corpus(spark, [(1, "één"), (2, "één\ntwéé")])
+    docs = docs.selectExpr("*", "length(text) AS n_chars")
     cleaned = corpus_pipeline.line_dedup(spark, docs, planted_dir)
     assert bag(cleaned) == bag([(1, "één", 3), (2, "twéé", 4)])
 

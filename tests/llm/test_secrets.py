@@ -7,8 +7,13 @@ from specimill.llm import queries
 from specimill.llm.secrets import GENERIC_RULES, SecretLedger, SecretRule
 from tests.llm.corpora import ODD_ROWS, bag, corpus, span_summary, write_corpus
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-RULES = {"assign": (ASSIGNMENT, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+NAMES = "password|passwd|secret|token|api_?key"
+ASSIGNMENT = rf"""(?ai)({NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+RULES = {
+    "assign": (ASSIGNMENT, 2, 6),
+    "access": ("AKIA[A-Z0-9]+", 0, 20),
+    "hex": ("[0-9a-f]+", 0, 24),
+}
 
 
 def rule_matches(text):
