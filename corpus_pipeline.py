@@ -1,8 +1,8 @@
 """From raw documents to token ids: drop the toxic, the repeated and the leaked, then encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where the folder holds the ``documents``, ``labels`` and
-``benchmark`` tables. All but the last return the columns that they were given. Nulls, repeated rows,
-empty tables and further columns are treated as ``specimill.llm`` describes.
+``benchmark`` tables. All but the last return the columns that they were given. Nulls, repeated
+rows, empty tables and further columns are treated as ``specimill.llm`` describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
