@@ -4,6 +4,8 @@ from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from specimill.analytics.maps import mapped_species
@@ -19,7 +21,7 @@ Point = tuple[float, float]
 def range_sizes(occurrences: DataFrame, cell_degrees: float = 1 / 64) -> DataFrame:
     """Per species: its places, occupied cells, latitudes and convex hull in square degrees.
 
-    Each partition first reduces its share of a species to a hull, and only those corners meet.
+    Each batch of rows first reduces its share of a species to a hull; only those corners meet.
     """
     places = mapped_species(occurrences).groupBy("species_key", *named(x="longitude", y="latitude"))
     places = materialize(places.count(), "places")
@@ -35,7 +37,7 @@ def range_sizes(occurrences: DataFrame, cell_degrees: float = 1 / 64) -> DataFra
     )
     order = ("species_key", "x", "y")
     shares = places.select(*order).sortWithinPartitions(*order)
-    corners = map_rows(shares, _hull_corners, "species_key bigint, x double, y double")
+    corners = shares.mapInArrow(lambda batches: map(_hull_corners, batches), shares.schema)
     gathered = corners.repartition("species_key").sortWithinPartitions(*order)
     areas = map_rows(gathered, _hull_areas, "species_key bigint, hull_area double")
     return sizes.join(areas, "species_key")
@@ -86,9 +88,21 @@ def populations(occurrences: DataFrame, cells_per_degree: int = 2) -> DataFrame:
     )
 
 
-def _hull_corners(rows: Iterator[dict]) -> Iterator[dict]:
-    for species_key, hull in _hulls(rows):
-        yield from ({"species_key": species_key, "x": x, "y": y} for x, y in hull)
+def _hull_corners(places: pa.RecordBatch) -> pa.RecordBatch:
+    """Of sorted places, those on the lower or upper side of their species' hull.
+
+    A side is found by dropping, again and again, all points at which it does not bend outwards.
+    """
+    species, x, y = (column.to_numpy() for column in places.columns)
+    sides = []
+    for outwards in (1, -1):
+        side, size = np.arange(len(places)), None
+        while len(side) != size:
+            a, b, c, size = side[:-2], side[1:-1], side[2:], len(side)
+            bend = outwards * _turn(*((x[corner], y[corner]) for corner in (a, b, c)))
+            side = np.delete(side, 1 + np.flatnonzero((species[a] == species[c]) & (bend <= 0)))
+        sides.append(side)
+    return places.take(np.union1d(*sides))
 
 
 def _hull_areas(rows: Iterator[dict]) -> Iterator[dict]:

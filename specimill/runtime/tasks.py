@@ -1,9 +1,12 @@
 """Running small Python generators inside tasks, with Arrow carrying the rows both ways."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -36,19 +39,49 @@ def map_rows(
     return rows.mapInArrow(run, spark_schema)
 
 
-def map_values(argument: str, function: Callable[[Iterator], Iterable], result_type: str) -> Column:
-    """A column with one result per row, from a generator over a partition's arguments.
+def map_arrays(
+    argument: str, function: Callable[[Iterator[pa.Array]], Iterable[pa.Array]], result_type: str
+) -> Column:
+    """A column with one result per row, from a generator over a partition's arrays of arguments.
 
     Only the argument goes to Python. The generator may keep state or write files, so the column
     is marked as one that Spark must neither move nor evaluate twice.
     """
-    spark_type = DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(spark_type)
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from function(batches)
+
+    return F.arrow_udf(run, DataType.fromDDL(result_type)).asNondeterministic()(F.expr(argument))
+
+
+def map_values(argument: str, function: Callable[[Iterator], Iterable], result_type: str) -> Column:
+    """The same for a generator over single values, where each stands for much work."""
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         results = function(value for batch in batches for value in batch.to_pylist())
-        for chunk in chunks(results, _BATCH_ROWS):
-            yield pa.array(chunk, arrow_type)
+        return (pa.array(chunk, arrow_type) for chunk in chunks(results, _BATCH_ROWS))
+
+    return map_arrays(argument, run, result_type)
+
+
+def runs(
+    batches: Iterable[pa.RecordBatch], *keys: str
+) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """``itertools.groupby`` for Arrow: each run of equal keys, none null, as slices of batches."""
+
+    def slices() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            differs = [pc.not_equal(batch[key][1:], batch[key][:-1]) for key in keys]
+            starts = np.flatnonzero(np.logical_or.reduce(differs)) + 1
+            for start, end in pairwise([0, *starts.tolist(), len(batch)]):
+                yield tuple(batch[key][start].as_py() for key in keys), batch[start:end]
+
+    for key, group in groupby(slices(), itemgetter(0)):
+        yield key, map(itemgetter(1), group)
+
 
-    udf = F.arrow_udf(run, spark_type)
-    return udf.asNondeterministic()(F.expr(argument))
+def joined_lines(lines: pa.Array) -> pa.Array:
+    """An array of one text: the lines with line feeds between them."""
+    together = pa.ListArray.from_arrays([0, len(lines)], lines)
+    return pc.binary_join(together, pa.scalar("\n", lines.type))

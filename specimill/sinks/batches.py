@@ -1,18 +1,18 @@
 """Cutting documents into batches that are limited by count and by bytes.
 
-Where one batch ends decides where the next begins, which no window function can express. A small
-generator therefore numbers the batches; it sees the documents' sizes and nothing else.
+Where one batch ends decides where the next begins, which no window function can express. A task
+therefore finds each end by a binary search in the running total of the documents' sizes.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from specimill.functions.sql import define, only_adding
-from specimill.runtime.tasks import map_values
+from specimill.runtime.tasks import map_arrays, runs
 
 
 @dataclass(frozen=True)
@@ -26,21 +26,46 @@ class BatchLimits:
         if self.max_documents < 1 or self.max_bytes < 1:
             raise ValueError("batch limits must be positive")
 
-    def batch_numbers(self, sizes: Iterable[int]) -> Iterator[int]:
+
+class BatchCounter:
+    """Numbers the batches of one sequence of documents, whose sizes may come in several arrays."""
+
+    def __init__(self, limits: BatchLimits):
+        self._limits = limits
+        self._batch = self._documents = self._bytes = 0
+
+    def numbers(self, sizes: pa.Array) -> np.ndarray:
         """The batch of each size in turn. A new one starts when the next would break a limit."""
-        batch = documents = filled = 0
-        for size in sizes:
-            if documents and (documents == self.max_documents or filled + size > self.max_bytes):
-                batch, documents, filled = batch + 1, 0, 0
-            documents, filled = documents + 1, filled + size
-            yield batch
+        totals = np.append(0, np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64))
+        numbers, start = np.empty(len(sizes), np.int64), 0
+        while start < len(sizes):
+            full_at = int(totals[start]) + self._limits.max_bytes - self._bytes
+            end = int(np.searchsorted(totals, full_at, "right")) - 1
+            end = min(end, start + self._limits.max_documents - self._documents)
+            end = max(end, start + (self._documents == 0))
+            numbers[start:end] = self._batch
+            self._documents += end - start
+            self._bytes += int(totals[end] - totals[start])
+            if end < len(sizes):
+                self._batch, self._documents, self._bytes = self._batch + 1, 0, 0
+            start = end
+        return numbers
+
+
+def in_batches(rows: Iterable[pa.RecordBatch], limits: BatchLimits) -> Iterator[pa.RecordBatch]:
+    """Rows with a ``size``, regrouped so that each Arrow batch is one batch of documents."""
+    numbers = BatchCounter(limits).numbers
+    numbered = (part.append_column("batch", pa.array(numbers(part["size"]))) for part in rows)
+    return (pa.concat_batches(list(parts)) for _, parts in runs(numbered, "batch"))
 
 
 def with_batch_numbers(documents: DataFrame, limits: BatchLimits) -> DataFrame:
     """Add ``batch``, counting from 0 within each partition as it is, so without a shuffle."""
-    return documents.withColumn(
-        "batch", map_values("octet_length(doc)", limits.batch_numbers, "int")
-    )
+
+    def numbers(sizes: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(pa.array, map(BatchCounter(limits).numbers, sizes))
+
+    return documents.withColumn("batch", map_arrays("octet_length(doc)", numbers, "bigint"))
 
 
 def bulk_batches(
@@ -52,9 +77,13 @@ def bulk_batches(
     in turn leaves the last version in the index. The result does not depend on partitioning.
     """
 
-    def places(found: Iterator[dict]) -> Iterator[tuple[int, int]]:
-        for _, shard in groupby(found, itemgetter("shard")):
-            yield from enumerate(limits.batch_numbers(row["doc_bytes"] for row in shard))
+    def places(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for _, shard in runs(map(pa.RecordBatch.from_struct_array, structs), "shard"):
+            counter, seen = BatchCounter(limits), 0
+            for part in shard:
+                fields = [seen + np.arange(len(part)), counter.numbers(part["doc_bytes"])]
+                yield pa.StructArray.from_arrays(fields, ["seq", "batch"])
+                seen += len(part)
 
     sized = define(
         documents,
@@ -62,6 +91,6 @@ def bulk_batches(
         shard=f"int(pmod(xxhash64(doc_id), {shards}))",
     )
     queued = sized.repartition("shard").sortWithinPartitions("shard", *order)
-    place = map_values("struct(shard, doc_bytes)", places, "struct<seq: bigint, batch: bigint>")
+    place = map_arrays("struct(shard, doc_bytes)", places, "struct<seq: bigint, batch: bigint>")
     placed = queued.withColumn("_place", place)
     return only_adding(sized, placed, seq="_place.seq", batch="_place.batch")

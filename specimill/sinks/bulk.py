@@ -2,16 +2,15 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, tee
-from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specimill.functions.sql import define
 from specimill.runtime import files
-from specimill.runtime.tasks import map_rows
-from specimill.sinks.batches import BatchLimits
+from specimill.runtime.tasks import joined_lines
+from specimill.sinks.batches import BatchLimits, in_batches
 from specimill.sinks.table import IndexExistsError
 
 
@@ -33,14 +32,12 @@ def bulk_payloads(
         F.concat_ws("\n", action, one_line).alias("lines"), F.octet_length("doc").alias("size")
     )
 
-    def payloads(rows: Iterator[dict]) -> Iterator[dict]:
-        rows, measured = tee(rows)
-        numbered = zip(limits.batch_numbers(row["size"] for row in measured), rows)
-        for _, batch in groupby(numbered, itemgetter(0)):
-            lines = [row["lines"] for _, row in batch]
-            yield {"payload": "\n".join(lines), "documents": len(lines)}
+    def payloads(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_batches(rows, limits):
+            payload = joined_lines(batch["lines"])
+            yield pa.record_batch({"payload": payload, "documents": [len(batch)]})
 
-    return map_rows(entries, payloads, "payload string, documents bigint", batch_rows=1)
+    return entries.mapInArrow(payloads, "payload string, documents bigint")
 
 
 def write_bulk(
