@@ -1,14 +1,14 @@
-"""Reading one byte range of an archive's text file inside a task.
+"""Reading one byte range of an archive's text file inside a task, a block of lines at a time.
 
 Spark's CSV source takes one dialect per scan, skips one header line at most, knows few encodings
-and cannot split a file whose cells may hold line breaks. Archives need all four.
+and cannot split a file whose cells may hold line breaks. Archives need all four. Blocks are parsed
+with array operations, so no Python runs per line or per cell.
 """
 
 import codecs
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,8 @@ import pyarrow.compute as pc
 from specimill.runtime import files
 from specimill.sources.descriptor import Dialect, Member
 
-_READ_BYTES = 1 << 18
-_BATCH_CHARACTERS = 4 << 20
-_CELLS = pa.list_(pa.string())
+_BLOCK_BYTES = 1 << 20
+_SEARCH_BYTES = 4096
 
 
 @dataclass(frozen=True)
@@ -33,82 +32,159 @@ class Piece:
 
     def quote_states(self) -> list[bool]:
         """Whether the piece ends inside a quoted cell: if it starts outside one, and if inside."""
-        quoting, states = _Quoting(self.member.dialect), [False, True]
-        for offset, line in self._lines():
-            if offset >= self.end:
-                break
-            if quoting.occurs_in(line):
-                states = [quoting.is_open_after(line, state) for state in states]
+        states = [False, True]
+        with files.open_input(self.path) as stream:
+            for block in TextFile(stream, self.member.dialect).blocks(self.start, self.end):
+                marks = _Marks(block, self.member.dialect)
+                states = [bool(marks.quoted_states(state)[-1]) for state in states]
         return states
 
     def rows(self, starts_quoted: bool = False) -> Iterator[tuple[pa.Array, pa.Array]]:
         """Batches of the rows' ids and of their maps from term to non-empty value."""
-        dialect = self.member.dialect
-        quoting = _Quoting(dialect)
-        for texts in _batches(self._row_texts(quoting, starts_quoted)):
-            plain = pa.array([text for text in texts if not quoting.occurs_in(text)], pa.string())
-            quoted = [quoting.cells(text) for text in texts if quoting.occurs_in(text)]
-            cells = [pc.split_pattern(plain, dialect.delimiter), pa.array(quoted, _CELLS)]
-            yield _ids_and_terms(pa.concat_arrays(cells), self.member)
-
-    def _row_texts(self, quoting: "_Quoting", is_open: bool) -> Iterator[str]:
-        """Whole rows. One left open by the previous piece is skipped, and the last is finished."""
-        line_end, row = self.member.dialect.line_end, []
-        for offset, line in self._lines():
-            if offset >= self.end and not row:
-                return
-            if row or (line and not is_open):
-                row.append(line)
-            if quoting.occurs_in(line):
-                is_open = quoting.is_open_after(line, is_open)
-            if row and not is_open:
-                yield line_end.join(row)
-                row = []
-        if row:
-            yield line_end.join(row)
-
-    def _lines(self) -> Iterator[tuple[int, str]]:
-        """The offset and text of every line after the header, from ``start`` to the file's end."""
-        dialect = self.member.dialect
+        for text in filter(None, self._whole_rows(starts_quoted)):
+            if len(cells := _Marks(text, self.member.dialect).cells()):
+                yield _ids_and_terms(cells, self.member)
+
+    def _whole_rows(self, skipping: bool) -> Iterator[bytes]:
+        """Blocks of rows. One left open by the previous piece is skipped; the last is finished."""
+        dialect, unfinished = self.member.dialect, []
         with files.open_input(self.path) as stream:
-            codec, mark_length = _codec_and_mark(dialect.encoding, stream.read(4))
-            line_end, unit = dialect.line_end.encode(codec), len("\n".encode(codec))
-            from_top = _byte_lines(stream, mark_length, line_end, unit)
-            first_row = next(islice(from_top, dialect.header_lines, None), None)
-            if first_row is None:
-                return
-            if self.start <= first_row[0]:
-                lines = chain([first_row], from_top)
-            else:
-                before_start = max(self.start + -self.start % unit - len(line_end), 0)
-                lines = islice(_byte_lines(stream, before_start, line_end, unit), 1, None)
-            for offset, line in lines:
-                yield offset, line.decode(codec, "replace")
-
-
-class _Quoting:
-    """A quote opens a cell only at the cell's start. Inside it, a doubled quote stands for one."""
-
-    def __init__(self, dialect: Dialect):
-        self.quote, self.delimiter = dialect.quote, dialect.delimiter
-        if self.quote:
-            q, d = re.escape(self.quote), re.escape(self.delimiter)
-            inner = f"(?:[^{q}]++|{q}{q})*+"
-            closed_cell = f"(?:{q}{inner}{q}|(?!{q}))[^{d}]*+"
-            self._closed_line = re.compile(f"{closed_cell}(?:{d}{closed_cell})*+")
-            self._cell = re.compile(f"{d}(?:{q}({inner}){q}?)?([^{d}]*+)")
-
-    def occurs_in(self, text: str) -> bool:
-        return self.quote != "" and self.quote in text
-
-    def is_open_after(self, line: str, open_before: bool) -> bool:
-        return not self._closed_line.fullmatch(self.quote + line if open_before else line)
-
-    def cells(self, row: str) -> list[str]:
-        return [
-            quoted.replace(self.quote * 2, self.quote) + bare if quoted else bare
-            for quoted, bare in self._cell.findall(self.delimiter + row)
-        ]
+            file = TextFile(stream, dialect)
+            for block in file.blocks(self.start, self.end):
+                ends = _Marks(block, dialect).row_ends(skipping or any(unfinished))
+                if len(ends):
+                    yield b"".join([*unfinished, block[ends[0] * skipping : ends[-1]]])
+                    unfinished, skipping = [block[ends[-1] :]], False
+                elif not skipping:
+                    unfinished.append(block)
+            for block in file.blocks(self.end, file.size) if any(unfinished) else ():
+                ends = _Marks(block, dialect).row_ends(True)
+                unfinished.append(block[: ends[0]] if len(ends) else block)
+                if len(ends):
+                    break
+        yield b"".join(unfinished)
+
+
+class TextFile:
+    """The lines of a file in any encoding, as UTF-8."""
+
+    def __init__(self, stream: pa.NativeFile, dialect: Dialect):
+        self._stream, self.size = stream, stream.size()
+        self._codec, self._top = _codec_and_mark(dialect.encoding, stream.read_at(4, 0))
+        self._line_end = dialect.line_end.encode(self._codec)
+        self._unit = len("\n".encode(self._codec))
+        self._first_row = self._top
+        for _ in range(dialect.header_lines):
+            if self._first_row == self.size:
+                break
+            self._first_row = self._after_line_end(self._first_row)
+
+    def header(self) -> bytes:
+        return self._text(self._top, self._first_row)
+
+    def blocks(self, start: int, end: int) -> Iterator[bytes]:
+        """The lines after the header that start in a range of bytes, many at a time."""
+        start, end = self._line_start(start), self._line_start(end)
+        while start < end:
+            stop = self._line_start(start + _BLOCK_BYTES) if start + _BLOCK_BYTES < end else end
+            yield self._text(start, stop)
+            start = stop
+
+    def _text(self, start: int, end: int) -> bytes:
+        text = self._stream.read_at(end - start, start).decode(self._codec, "replace")
+        try:
+            return text.encode()
+        except UnicodeEncodeError:
+            # UTF-7 can spell half a surrogate pair, which is no character.
+            return re.sub("[\ud800-\udfff]", "�", text).encode()
+
+    def _line_start(self, offset: int) -> int:
+        """The start of the first data line at or after an offset."""
+        if offset <= self._first_row:
+            return self._first_row
+        return self._after_line_end(max(offset - len(self._line_end), self._first_row))
+
+    def _after_line_end(self, offset: int) -> int:
+        """A line end counts only on the boundary of a code unit."""
+        for start in range(offset, self.size, _SEARCH_BYTES):
+            found, data = -1, self._stream.read_at(_SEARCH_BYTES + len(self._line_end), start)
+            while (found := data.find(self._line_end, found + 1)) >= 0:
+                if (start + found) % self._unit == 0:
+                    return start + found + len(self._line_end)
+        return self.size
+
+
+class _Marks:
+    """The delimiters, line ends and quotes in some lines of UTF-8.
+
+    A quote opens a cell only at the cell's start, and inside it a doubled quote stands for one. So
+    an even run of quotes changes nothing, an odd run at the start of a cell turns quoting on or
+    off, and any other odd run leaves it off.
+    """
+
+    def __init__(self, text: bytes, dialect: Dialect):
+        self._data = np.frombuffer(text, np.uint8)
+        self._delimiter, self._line_end = dialect.delimiter.encode(), dialect.line_end.encode()
+        self._quote = dialect.quote.encode()
+        self._quotes = self._find(self._quote) if self._quote else np.empty(0, np.int64)
+        self._firsts = np.flatnonzero(np.diff(self._quotes, prepend=-9) != len(self._quote))
+        self._runs = self._quotes[self._firsts]
+        self._lengths = np.diff(self._firsts, append=len(self._quotes))
+        self._at_start = self._runs == 0
+        for mark in (self._delimiter, self._line_end):
+            self._at_start |= self._holds(mark, self._runs - len(mark))
+
+    def quoted_states(self, at_first: bool) -> np.ndarray:
+        """Whether quoting is on before each run of quotes, and after the last."""
+        odd = self._lengths % 2 == 1
+        turns = np.cumsum(np.append(at_first, odd & self._at_start))
+        when_last_off = np.maximum.accumulate(turns * np.append(False, odd & ~self._at_start))
+        return (turns - when_last_off) % 2 == 1
+
+    def row_ends(self, starts_quoted: bool) -> np.ndarray:
+        """The position after each line end that is not in a quoted cell."""
+        return self._unquoted(self._line_end, starts_quoted) + len(self._line_end)
+
+    def cells(self) -> pa.ListArray:
+        """The cells of every row but the empty lines, for a text that starts with a row."""
+        delimiters, line_ends = self._unquoted(self._delimiter), self._unquoted(self._line_end)
+        syntax = {self._delimiter: delimiters, self._line_end: line_ends}
+        syntax[self._quote] = self._quotes_of_syntax()
+        row_ends = np.append(line_ends, len(self._data))
+        cell_ends = np.sort(np.concatenate([delimiters, row_ends]), kind="stable")
+
+        is_text = np.ones(len(self._data) + 1, bool)
+        for mark, positions in syntax.items():
+            is_text[positions[:, None] + np.arange(len(mark))] = False
+        is_text[-1] = False
+        offsets = np.append(np.int32(0), np.cumsum(is_text, dtype=np.int32)[cell_ends])
+        buffers = map(pa.py_buffer, (offsets, self._data[is_text[:-1]]))
+        cells = pa.StringArray.from_buffers(len(cell_ends), *buffers)
+        rows = np.append(0, np.searchsorted(cell_ends, row_ends) + 1).astype(np.int32)
+        row_starts = np.append(0, line_ends + len(self._line_end))
+        return pa.ListArray.from_arrays(rows, cells).filter(row_ends > row_starts)
+
+    def _quotes_of_syntax(self) -> np.ndarray:
+        """The quotes that open or close a cell, and one of each doubled pair."""
+        inside = self.quoted_states(False)[:-1]
+        outside = np.where(self._at_start, (self._lengths - 1) // 2, self._lengths)
+        meant = np.where(inside, self._lengths // 2, outside)
+        first_dropped = np.repeat(self._firsts + meant, self._lengths)
+        return self._quotes[np.arange(len(self._quotes)) >= first_dropped]
+
+    def _unquoted(self, mark: bytes, starts_quoted: bool = False) -> np.ndarray:
+        positions = self._find(mark)
+        return positions[~self.quoted_states(starts_quoted)[np.searchsorted(self._runs, positions)]]
+
+    def _find(self, mark: bytes) -> np.ndarray:
+        positions = np.flatnonzero(self._data == mark[0])
+        return positions if len(mark) == 1 else positions[self._holds(mark, positions)]
+
+    def _holds(self, mark: bytes, positions: np.ndarray) -> np.ndarray:
+        found = (positions >= 0) & (positions + len(mark) <= len(self._data))
+        for step, byte in enumerate(mark):
+            found &= self._data.take(positions + step, mode="clip") == byte
+        return found
 
 
 def _codec_and_mark(encoding: str, head: bytes) -> tuple[str, int]:
@@ -120,36 +196,6 @@ def _codec_and_mark(encoding: str, head: bytes) -> tuple[str, int]:
     return codec, len(mark) if head.startswith(mark) else 0
 
 
-def _byte_lines(
-    stream: pa.NativeFile, offset: int, line_end: bytes, unit: int
-) -> Iterator[tuple[int, bytes]]:
-    """Lines from an offset on. A line end counts only on the boundary of a code unit."""
-    stream.seek(offset)
-    buffer = b""
-    while block := stream.read(max(_READ_BYTES, len(buffer))):
-        buffer += block
-        begin, found = 0, buffer.find(line_end)
-        while found >= 0:
-            if (found - begin) % unit == 0:
-                yield offset + begin, buffer[begin:found]
-                begin = found + len(line_end)
-            found = buffer.find(line_end, max(begin, found + 1))
-        offset, buffer = offset + begin, buffer[begin:]
-    yield offset, buffer
-
-
-def _batches(texts: Iterator[str]) -> Iterator[list[str]]:
-    batch, characters = [], 0
-    for text in texts:
-        batch.append(text)
-        characters += len(text)
-        if characters >= _BATCH_CHARACTERS:
-            yield batch
-            batch, characters = [], 0
-    if batch:
-        yield batch
-
-
 def _ids_and_terms(cells: pa.ListArray, member: Member) -> tuple[pa.Array, pa.MapArray]:
     """Pick the declared columns out of rows of any width, filling in the defaults."""
     fields = sorted({field.term: field for field in member.fields}.values(), key=lambda f: f.term)

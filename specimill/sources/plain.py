@@ -1,0 +1,70 @@
+"""Members in unquoted UTF-8, the commonest dialect, which Spark reads and splits by itself."""
+
+import codecs
+import re
+from collections import Counter
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from specimill.functions.sql import computed_once, named, quoted
+from specimill.functions.text import non_empty
+from specimill.runtime import files
+from specimill.sources.delimited import TextFile
+from specimill.sources.descriptor import Field, Member
+
+# Spark would take other paths for patterns, for hidden files or for compressed ones.
+_ORDINARY_PATH = re.compile(r"[^*?\[\]{}\\]*/[A-Za-z0-9][\w.-]*\.(txt|csv|tsv)")
+
+
+def is_plain(member: Member, paths: Sequence[str]) -> bool:
+    """Whether Spark's text source gives exactly the lines of a member's files."""
+    dialect = member.dialect
+    return (
+        codecs.lookup(dialect.encoding).name == "utf-8"
+        and not dialect.quote
+        and dialect.header_lines <= 1
+        and len(set(paths)) == len(paths)
+        and all(map(_ORDINARY_PATH.fullmatch, paths))
+    )
+
+
+def read_plain(spark: SparkSession, member: Member, paths: Sequence[str]) -> DataFrame:
+    """The rows of a plain member: ``is_core, row_type, id, terms``."""
+    lines = spark.read.text(list(paths), lineSep=member.dialect.line_end, recursiveFileLookup=True)
+    lines = lines.where("value != ''").selectExpr("make_valid_utf8(value) AS line")
+    if headers := Counter(filter(None, (_header(path, member) for path in paths))):
+        lines = _without(lines, headers)
+
+    def value(field: Field) -> str:
+        cell = "string(NULL)" if field.index is None else non_empty(f"get(cells, {field.index})")
+        return f"coalesce({cell}, {quoted(field.default)})" if field.default else cell
+
+    fields = sorted({field.term: field for field in member.fields}.items())
+    terms = ", ".join(f"{quoted(term)}, {value(field)}" for term, field in fields)
+    delimiter = quoted(re.escape(member.dialect.delimiter))
+    return lines.select(*named(cells=computed_once(f"split(line, {delimiter})"))).select(
+        *named(
+            is_core=str(member.is_core),
+            row_type=quoted(member.row_type),
+            id=value(Field("id", member.id_index)),
+            terms=f"map_filter(CAST(map({terms}) AS MAP<STRING, STRING>), (k, v) -> v IS NOT NULL)",
+        )
+    )
+
+
+def _header(path: str, member: Member) -> str:
+    if not member.dialect.header_lines:
+        return ""
+    with files.open_input(path) as stream:
+        header = TextFile(stream, member.dialect).header()
+    return header.decode().removesuffix(member.dialect.line_end)
+
+
+def _without(lines: DataFrame, headers: Counter[str]) -> DataFrame:
+    """Lines have no numbers, so a header is removed by its text, once for each file it heads."""
+    alike = f"line IN ({', '.join(map(quoted, headers))})"
+    heading = ", ".join(f"{quoted(header)}, {count}" for header, count in headers.items())
+    surplus = f"explode(array_repeat(line, int(count - map({heading})[line])))"
+    counted = lines.where(alike).groupBy("line").count()
+    return lines.where(f"NOT {alike}").union(counted.selectExpr(surplus))
