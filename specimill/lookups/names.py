@@ -18,6 +18,9 @@ from specimill.runtime.workspace import materialize
 
 CLASSIFICATION = ("kingdom", "phylum", "class_name", "order_name", "family", "genus")
 
+# The species that a backbone row is or belongs to.
+SPECIES_KEY = "CASE taxon_rank WHEN 'SPECIES' THEN taxon_key WHEN 'SUBSPECIES' THEN parent_key END"
+
 _START_LETTERS = 5
 _END_LETTERS = 4
 # In epithets shorter than this the start and the end overlap, so they share one bucket per genus.
@@ -38,9 +41,7 @@ class NameLookup:
         classification = ", ".join(CLASSIFICATION)
         taxon = f"""struct(
             taxon_key AS accepted_key, canonical_name AS accepted_name, taxon_rank AS rank,
-            {classification},
-            CASE taxon_rank WHEN 'SPECIES' THEN taxon_key WHEN 'SUBSPECIES' THEN parent_key
-            END AS species_key
+            {classification}, {SPECIES_KEY} AS species_key
         )"""
         text = f"concat_ws('', repeat(canonical_name, 5), {classification})"
         return cls(
@@ -66,13 +67,16 @@ class NameLookup:
 
     def _answer(self, rows: DataFrame) -> DataFrame:
         rows = _with_bucket_keys(rows, "_question.name")
+        rows = join_lookup(rows, "_same_start", self.buckets, "_start_key", self.broadcastable)
+        rows = define(rows, _exact=_verdict("EXACT", "_same_start", "c.name = _name"))
+        # Most names are settled by now, and only the others fetch further candidates.
         wanted = {
-            "_same_start": "_start_key",
             "_same_end": f"if(_letters < {_SHORT}, _short_key, _end_key)",
             "_genera": "'genus:' || _genus",
             "_families": "'family:' || _question.family",
         }
         for bucket, key in wanted.items():
+            key = f"if(_exact IS NULL, {key}, NULL)"
             rows = join_lookup(rows, bucket, self.buckets, key, self.broadcastable)
         rows = define(rows, _choice=_first_verdict())
         rows = join_lookup(rows, "_taxon", self.taxa, "_choice.accepted_key", self.broadcastable)
@@ -123,7 +127,7 @@ def _first_verdict() -> str:
     similar = "flatten(array_compact(array(_same_start, _same_end)))"
     one_edit = "_letters > 0 AND contains(c.name, ' ') AND levenshtein(_name, c.name, 1) = 1"
     verdicts = [
-        _verdict("EXACT", "_same_start", "c.name = _name"),
+        "_exact",
         _verdict("FUZZY", similar, one_edit),
         _verdict("HIGHER_RANK", "_genera"),
         _verdict("HIGHER_RANK", "_families"),

@@ -60,7 +60,9 @@ def archive_records(archives: Archives, policy: str = "drop_conflicting") -> Dat
     records = unique_ids(archives.core_rows(), policy, content=["terms"], scope=["archive_key"])
     rows = archives.extension_rows().where(is_filled("id"))
     if archives.has_large_extensions:
-        rows = _without_hot_orphans(rows, records, keys)
+        # Looking for hot ids reads both again, so they are stored rather than parsed twice.
+        records = materialize(records, "records")
+        rows = _without_hot_orphans(materialize(rows, "extensions"), records, keys)
     records = records.join(_nest_term_maps(rows, keys), keys, "left")
     return define(records, extensions="coalesce(extensions, map())")
 

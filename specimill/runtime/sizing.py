@@ -46,14 +46,15 @@ def look_up(
     """Add the column ``name`` with a lookup's answer to each row's question.
 
     ``answer`` joins a frame that has a ``_question`` struct to the lookup's tables and adds
-    ``_answer``. With broadcast tables the rows pass through it without a shuffle. Otherwise each
-    distinct question is answered once, so that the wide rows are shuffled a single time however
-    many joins the lookup takes.
+    ``_answer``. With broadcast tables the rows pass through it without a shuffle. Otherwise they
+    are stored, so that the steps before run only once, and each distinct question is answered once,
+    so that the wide rows are shuffled a single time however many joins the lookup takes.
     """
     asked = rows.withColumn("_question", F.expr(question))
     if broadcastable or rows.isStreaming:
         answered = answer(asked)
     else:
+        asked = materialize(asked, "questions")
         answers = answer(asked.select("_question").distinct()).select("_question", "_answer")
         answered = asked.join(materialize(answers, "answers"), "_question", "left")
     return only_adding(rows, answered, **{name: "_answer"})

@@ -1,17 +1,22 @@
 """The jobs on single archives and folders of them: their files, failures and restarts."""
 
 import json
+from dataclasses import replace
 
 import pytest
 
 from specimill.cli import main
 from specimill.plans.archive_to_index import archive_to_index
 from specimill.plans.collection import CollectionIngest
+from specimill.queries.inputs import Inputs
 from specimill.sinks.archives import MemberRows, write_archive_zips
+from specimill.sinks.batches import BatchLimits
 from specimill.sinks.bulk import read_bulk
 from specimill.sinks.table import TableFolder
-from specimill.sources.archives import BrokenArchiveError, read_archive
+from specimill.sources.archives import BrokenArchiveError, open_archive, read_archive
+from specimill.sources.delimited import Piece
 from specimill.sources.deliveries import open_deliveries
+from specimill.sources.descriptor import Dialect, Field, Member, render_descriptor
 from specimill.sources.packaging import inspect_archive
 from specimill.sources.tables import SCHEMAS
 from tests.made_archives import DIALECTS, FAULTS, archive_files, delivery, zipped
@@ -129,3 +134,75 @@ def test_stopped_ingest_shows_no_half_work_and_redoes_no_finished_archive(spark,
     assert indexed() == ["a1", "a2", "c1", "c2"]
     assert [tuple(row) for row in job.quarantine().collect()] == [("b", "BAD_ZIP", 1)]
     assert len(list((tmp_path / "tables" / "index" / "versions").iterdir())) == 2
+
+
+def single_file(dialect: Dialect, content: bytes) -> dict[str, bytes]:
+    fields = (Field("a", 1), Field("it's", 2, "${x}"))
+    member = Member(0, True, "Occurrence", 0, fields, dialect, ("core.txt",))
+    return {"meta.xml": render_descriptor([member]), "core.txt": content}
+
+
+def test_codecs_that_spell_half_a_character_harm_no_neighbour(spark, tmp_path):
+    # Deliberately corrupt text, made up for this test.
+    contents = [
+        single_file(Dialect("UTF-7"), b"1,+2AA-"),
+        single_file(Dialect("unicode_escape"), b"1,\\ud800"),
+        single_file(Dialect(), b"1,sound"),
+    ]
+    rows = [
+        {"archive_key": 2 * number + as_zip} | delivery(files, as_zip)
+        for number, files in enumerate(contents)
+        for as_zip in (False, True)
+    ]
+    archives = open_deliveries(spark.createDataFrame(rows, SCHEMAS["archives"]), str(tmp_path))
+    report = archives.validation_report().sort("archive_key").collect()
+    assert [row.status for row in report] == ["OK"] * 2 + ["BAD_DESCRIPTOR"] * 2 + ["OK"] * 2
+    read = sorted((row.archive_key, row.terms["a"]) for row in archives.rows().collect())
+    assert read == [(0, "\ufffd"), (1, "\ufffd"), (4, "sound"), (5, "sound")]
+    folders = [str(tmp_path / name) for name in ("landed", "staging", "tables")]
+    job = CollectionIngest(spark, *folders, "index", facets=[])
+    job.run()
+    assert sorted(row.archive_key for row in job.index.read().collect()) == list("0145")
+
+
+@pytest.mark.parametrize(
+    "files",
+    [
+        FILES,
+        single_file(Dialect(delimiter="|", quote="", header_lines=1), b"h|a\n1|x\nh|a\n\n||\n \n"),
+        single_file(Dialect(quote="", line_end="\r\n"), b'\xef\xbb\xbf1,"a\nb\r\n2,caf\xe9,c,d'),
+    ],
+)
+def test_unquoted_utf8_is_read_without_python_and_just_as_with_it(spark, tmp_path, capsys, files):
+    archive = open_archive(spark, lay_out(tmp_path / "archive", files))
+    archive.rows().explain()
+    plan = capsys.readouterr().out
+    assert "FileScan text" in plan and "Arrow" not in plan and "Python" not in plan
+    by_spark, by_blocks = (each.rows().toJSON() for each in (archive, replace(archive, plain=None)))
+    assert sorted(by_spark.collect()) == sorted(by_blocks.collect())
+
+
+def test_each_piece_is_parsed_once_and_limits_change_no_document(
+    spark, strained, odd_dir, tmp_path, monkeypatch
+):
+    core = [(str(n), {"scientificName": "Aus rara", "locality": "a\nb" * n}) for n in range(30)]
+    measured = [(id, {"measurementType": "mass", "measurementValue": "1"}) for id in ("1", "x")]
+    files = archive_files(core, {"MeasurementOrFact": measured * 60}, DIALECTS[0])
+    folder, log, parse = lay_out(tmp_path / "archive", files), str(tmp_path / "log"), Piece.rows
+
+    def documents(session, name: str, limits: BatchLimits | None) -> list:
+        tables, facets = TableFolder(session, str(tmp_path)), Inputs(session, str(odd_dir)).facets()
+        archive_to_index(session, folder, str(tmp_path / "staging"), tables, name, facets, limits)
+        return sorted(tables.table(name).read().collect())
+
+    def logging_parse(piece, starts_quoted):
+        with open(log, "a") as parsed:
+            print(piece.path, piece.start, file=parsed)
+        return parse(piece, starts_quoted)
+
+    expected = documents(spark, "relaxed", None)
+    monkeypatch.setattr(Piece, "rows", logging_parse)
+    assert documents(strained, "strained", BatchLimits(4, 3000)) == expected
+    pieces = (tmp_path / "log").read_text().splitlines()
+    pieces = [piece for piece in pieces if piece.startswith(folder)]
+    assert len(set(pieces)) == len(pieces) > 4
