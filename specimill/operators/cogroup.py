@@ -30,11 +30,25 @@ def stack_inputs(inputs: Sequence[DataFrame]) -> DataFrame:
 
 
 def cogroup_by_id(*inputs: DataFrame) -> DataFrame:
-    """One row per id found in any ``key_by_id`` input, with an array of each input's values.
+    """One row per id found in any ``key_by_id`` input, with an array of each input's values."""
+    counted = cogroup_counts(*inputs)
+    spelled_out = "flatten(transform({}, v -> array_repeat(v.value, int(v.copies))))".format
+    return counted.select("id", *named(**{name: spelled_out(name) for name in counted.columns[1:]}))
 
-    There is one shuffle however many inputs there are, and they never multiply each other.
+
+def cogroup_counts(*inputs: DataFrame) -> DataFrame:
+    """The same with each distinct value given once, as a struct of ``value`` and ``copies``.
+
+    Equal values are counted where they are read, so a filler id on a third of all rows brings only
+    its distinct values to one task. Inputs share their shuffles and never multiply each other.
     """
-    return gather_inputs(stack_inputs(inputs))
+    stacked = stack_inputs(inputs)
+    counted = stacked.groupBy(*stacked.columns).agg(*named(_copies="count(*)"))
+    values = {
+        name: f"if({name} IS NULL, NULL, {struct_of(value=name, copies='_copies')})"
+        for name in stacked.columns[1:]
+    }
+    return gather_inputs(counted.select("id", *named(**values)))
 
 
 def gather_inputs(stacked: DataFrame) -> DataFrame:
@@ -63,14 +77,14 @@ def merge_with_defaults(*inputs: DataFrame) -> DataFrame:
     lacking = ", ".join(f"if(_{name}_values = 0, '{name}', NULL)" for name in sorted(types))
     return merged.where(single).selectExpr(
         "id",
-        *(f"coalesce({name}, {_empty(kind)}) AS {name}" for name, kind in types.items()),
+        *(f"coalesce({name}, {empty_value(kind)}) AS {name}" for name, kind in types.items()),
         f"array_compact(array({lacking})) AS defaulted",
     )
 
 
-def _empty(kind: DataType) -> str:
+def empty_value(kind: DataType) -> str:
     """A value with null scalars and empty collections."""
     if isinstance(kind, StructType):
-        return struct_of(**{field.name: _empty(field.dataType) for field in kind})
+        return struct_of(**{field.name: empty_value(field.dataType) for field in kind})
     value = {ArrayType: "array()", MapType: "map()"}.get(type(kind), "NULL")
     return f"CAST({value} AS {kind.simpleString()})"

@@ -3,11 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from specimill.facets.base import BUILT_IN_FACETS, Facet, apply_facets
 from specimill.functions.issues import merged_issues
 from specimill.functions.sql import computed_once, define, struct_of
 
+VERBATIM = "verbatim"
+
 _TERMS = "map<string, string>"
 
 # The type of each top-level part of a document.
@@ -37,7 +40,8 @@ def to_documents(
     """``(id, doc, issue_count)`` and the ``keep`` columns, from verbatim records with facets.
 
     A document holds ``id``, the built-in facets, the custom ones, ``verbatim`` and all the facets'
-    ``issues``, in that order. Null fields are left out.
+    ``issues``, in that order. Null fields are left out. The records hold ``terms`` and
+    ``extensions`` as columns or, as a merge of stored inputs gives them, in a ``verbatim`` struct.
     """
     ordered = [name for name in BUILT_IN_FACETS if name in facet_names]
     ordered += [name for name in facet_names if name not in BUILT_IN_FACETS]
@@ -48,18 +52,34 @@ def to_documents(
             name: struct_of(**{f: f"`{name}`.`{f}`" for f in fields[name] if f != "issues"})
             for name in ordered
         },
-        verbatim=struct_of(core="terms", extensions="extensions"),
+        verbatim=_verbatim_part(records),
         issues="_issues",
     )
     issues = merged_issues(f"`{name}`" for name in ordered if "issues" in fields[name])
     return define(records, _issues=issues).selectExpr(
         *keep,
         "id",
-        f"to_json({document}, map('ignoreNullFields', 'true')) AS doc",
+        f"{json_of(document)} AS doc",
         "size(_issues) AS issue_count",
     )
 
 
+def json_of(struct: str) -> str:
+    return f"to_json({struct}, map('ignoreNullFields', 'true'))"
+
+
+def _verbatim_part(records: DataFrame) -> str:
+    if VERBATIM not in records.columns:
+        return struct_of(core="terms", extensions="extensions")
+    extensions = f"{VERBATIM}.extensions"
+    kinds = records.schema[VERBATIM].dataType["extensions"].dataType
+    if isinstance(kinds, StructType):
+        # A default record has an empty list for each row type, which a document leaves out.
+        rows = {kind: f"{extensions}.{kind}" for kind in kinds.names}
+        extensions = struct_of(**{k: f"if(size({r}) > 0, {r}, NULL)" for k, r in rows.items()})
+    return struct_of(core=f"{VERBATIM}.terms", extensions=extensions)
+
+
 def build_documents(
     records: DataFrame, facets: Sequence[Facet], keep: Sequence[str] = ()
 ) -> DataFrame:

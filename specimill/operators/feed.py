@@ -5,6 +5,7 @@ text, takes the first of two equal keys and rewrites numbers, none of which a se
 """
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -16,6 +17,7 @@ from specimill.runtime.tasks import chunks, map_rows, map_values
 from specimill.runtime.workspace import materialize_counting
 
 _DOCUMENTS_PER_TALLY = 20_000
+_WHITE_SPACE = re.compile(r"[ \t\r\n]*")
 
 
 class UnaddressableDocumentError(ValueError):
@@ -92,14 +94,64 @@ def _refuse(constant: str) -> None:
 
 def _objects(texts: Iterator[str | None]) -> Iterator[dict | None]:
     decoder = json.JSONDecoder(parse_int=_Integer, parse_constant=_refuse)
+
+    def decode(text: str):
+        try:
+            return decoder.decode(text)
+        except RecursionError:
+            return _decode_without_recursion(text, decoder)
+
     for text in texts:
         try:
-            value = decoder.decode(text or "")
-        except (ValueError, RecursionError):
+            value = decode(text or "")
+        except ValueError:
             value = None
         yield value if isinstance(value, dict) else None
 
 
+def _decode_without_recursion(text: str, decoder: json.JSONDecoder):
+    """What the decoder would give if its stack were deep enough. It still reads the scalars."""
+    at = 0
+
+    def take(mark: str) -> bool:
+        nonlocal at
+        at = _WHITE_SPACE.match(text, at).end()
+        found = text.startswith(mark, at)
+        at += len(mark) * found
+        return found
+
+    def scalar():
+        nonlocal at
+        if take("{") or take("["):
+            raise ValueError("a key must be a string")
+        value, at = decoder.raw_decode(text, at)
+        return value
+
+    root = []
+    unfinished = [root]
+    while not root or len(unfinished) > 1:
+        parent = unfinished[-1]
+        in_object = isinstance(parent, dict)
+        if parent is not root and take("}" if in_object else "]"):
+            unfinished.pop()
+            continue
+        if parent and not take(","):
+            raise ValueError("a comma is missing")
+        key = scalar() if in_object else None
+        if in_object and (type(key) is not str or not take(":")):
+            raise ValueError("a member needs a string and a colon")
+        value = {} if take("{") else [] if take("[") else scalar()
+        if in_object:
+            parent[key] = value
+        else:
+            parent.append(value)
+        if isinstance(value, dict | list):
+            unfinished.append(value)
+    if not _WHITE_SPACE.fullmatch(text, at):
+        raise ValueError("text follows the value")
+    return root[0]
+
+
 def _id_text(document: dict | None, key: str) -> str | None:
     """Null for a malformed document, and empty for one whose id is missing or of another type."""
     if document is None:

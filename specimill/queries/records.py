@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from specimill.analytics.identifiers import id_conflicts, orphan_rows, orphan_summary
 from specimill.facets.base import apply_facets
 from specimill.functions.issues import issue_text, merged_issues
+from specimill.functions.sql import computed_once, named
 from specimill.functions.text import or_empty
 from specimill.operators import cogroup, identity, revisions, verbatim
 from specimill.operators.cogroup import key_by_id
@@ -74,24 +75,27 @@ def keyed_verbatim_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def cogroup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """What four inputs hold about each id that is in any of them."""
     data = Inputs(spark, data_dir)
-    grouped = cogroup.cogroup_by_id(
+    grouped = cogroup.cogroup_counts(
         key_by_id(data.table("occurrences"), "core", ["scientific_name"]),
         key_by_id(data.table("multimedia"), "media", ["media_identifier"], key="coreid"),
         key_by_id(data.table("measurements"), "measurement", ["measurement_value"], key="coreid"),
         key_by_id(data.table("occurrence_revisions"), "revision", ["revision_key"]),
     )
-    listed = {
-        "names": "core.scientific_name",
-        "identifiers": "media.media_identifier",
-        "measured": "measurement.measurement_value",
-        "revision_keys": "revision.revision_key",
-    }
-    return grouped.selectExpr(
+
+    def listed(name: str, field: str) -> str:
+        filled = f"sort_array(filter({name}, v -> v.value.{field} IS NOT NULL))"
+        copies = f"repeat('|' || string(v.value.{field}), int(v.copies))"
+        return f"substr(array_join(transform({filled}, v -> {copies}), ''), 2)"
+
+    rows = "aggregate({}.copies, 0L, (total, copies) -> total + copies)".format
+    return grouped.select(
         "id",
-        *(f"bigint(size({name})) AS {name}_rows" for name in grouped.columns[1:]),
-        *(
-            f"array_join(CAST(sort_array({values}) AS ARRAY<STRING>), '|') AS {name}"
-            for name, values in listed.items()
+        *named(
+            **{f"{name}_rows": rows(name) for name in grouped.columns[1:]},
+            names=listed("core", "scientific_name"),
+            identifiers=listed("media", "media_identifier"),
+            measured=listed("measurement", "measurement_value"),
+            revision_keys=listed("revision", "revision_key"),
         ),
     )
 
@@ -100,12 +104,13 @@ def merge_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store four inputs apart, then merge them by id, filling in those that an id lacks."""
     data = Inputs(spark, data_dir)
     stored = materialize(key_by_id(data.records(), "verbatim", CONTENT_COLUMNS), "verbatim")
-    interpreted = apply_facets(
-        stored.select("id", "verbatim.*"), data.facets(["basic", "temporal"])
-    )
-    interpreted = materialize(interpreted.select("id", "basic", "temporal"))
-    basic = key_by_id(interpreted.where("basic.basis_of_record IS NOT NULL"), "basic")
-    temporal = key_by_id(interpreted.where("temporal.date_start IS NOT NULL"), "temporal")
+
+    def with_field(name: str, field: str) -> DataFrame:
+        interpreted = apply_facets(stored.select("id", "verbatim.*"), data.facets([name]))
+        facet = interpreted.selectExpr("id", f"{computed_once(name)} AS {name}")
+        return key_by_id(facet.where(f"{name}.{field} IS NOT NULL"), name)
+
+    basic, temporal = with_field("basic", "basis_of_record"), with_field("temporal", "date_start")
     media = key_by_id(
         data.table("multimedia"), "media", EXTENSION_COLUMNS[MULTIMEDIA], key="coreid"
     )

@@ -1,15 +1,19 @@
 """General operators against brute force, on the methods they use for hot groups."""
 
+import json
 import math
 from itertools import combinations, product
 from random import Random
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from specimill.operators.cogroup import key_by_id, merge_with_defaults
-from specimill.operators.components import connected_components
+from specimill.operators import feed
+from specimill.operators.cogroup import cogroup_counts, key_by_id, merge_with_defaults
+from specimill.operators.components import components_of_one_graph, connected_components
 from specimill.operators.feed import UnaddressableDocumentError, with_document_id
 from specimill.operators.identity import unique_ids
 from specimill.operators.ordered import OrderedGroups
@@ -141,3 +145,38 @@ def test_strict_ids_refuse_a_document_without_one(spark):
     assert with_document_id(documents.where("doc != '{}'"), strict=True).first().doc_id == "7"
     with pytest.raises(UnaddressableDocumentError):
         with_document_id(documents, strict=True)
+
+
+def test_one_graph_is_merged_until_no_edge_is_left(spark):
+    links = [(n, n + 1) for n in range(60) if n != 40] + [(100, 101), (101, 100)]
+    found = rows_of(components_of_one_graph(frame(spark, "a b", links)))
+    nodes = {node for link in links for node in link}
+    assert groups_of(found, "component", "node") == partition(nodes, links)
+
+
+def test_hot_id_gathers_counts_instead_of_rows(spark):
+    rows = spark.range(300_000).selectExpr("'unknown' AS id", "nullif(id % 3, 0) AS x")
+    (row,) = cogroup_counts(key_by_id(rows, "input", ["x"])).collect()
+    assert {v.value.x: v.copies for v in row.input} == dict.fromkeys([None, 1, 2], 100_000)
+
+
+def test_documents_of_any_depth_are_read_and_walked(spark):
+    deep = '{"a":' + "[" * 50_000 + '{"b": 1.5}' + "]" * 50_000 + ', "id": "deep"}'
+    documents = frame(spark, "feed_key doc", [(1, deep), (2, deep.replace("]", "", 1))])
+    statuses = with_document_id(documents).sort("feed_key").collect()
+    assert [(row.status, row.doc_id) for row in statuses] == [("OK", "deep"), ("MALFORMED", None)]
+    fields = sorted(row[:2] for row in feed.field_types(documents).collect())
+    assert fields == [("a", "object"), ("a.b", "float"), ("id", "string")]
+
+
+@settings(max_examples=2000, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*"{}[],: 1", '"a"', '{"a":', "[1,", "null", "[]"]), max_size=7))
+def test_both_json_readers_agree(tokens):
+    def outcome(decode):
+        try:
+            return decode("".join(tokens))
+        except ValueError:
+            return "malformed"
+
+    decoder = json.JSONDecoder()
+    assert outcome(lambda t: feed._decode_without_recursion(t, decoder)) == outcome(decoder.decode)
