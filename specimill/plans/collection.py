@@ -10,6 +10,7 @@ from specimill.functions.sql import define
 from specimill.operators.documents import build_documents
 from specimill.operators.verbatim import archive_records
 from specimill.runtime import files
+from specimill.runtime.workspace import scratch
 from specimill.sinks.table import KeyedTable
 from specimill.sources.archives import list_archives, open_archives
 from specimill.sources.packaging import OK
@@ -62,7 +63,7 @@ class CollectionIngest:
         return self.finished().where(f"status != '{OK}'")
 
     def _stage(self, listing: DataFrame, run: int) -> dict:
-        with files.ScratchFolder(self.staging_path, "unpacked") as staged:
+        with scratch(self.spark), files.ScratchFolder(self.staging_path, "unpacked") as staged:
             archives = open_archives(listing, staged)
             documents = build_documents(
                 archive_records(archives), self.facets, keep=["archive_key"]

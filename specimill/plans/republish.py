@@ -11,7 +11,7 @@ from specimill.operators.documents import build_documents
 from specimill.operators.identity import latest_per_key
 from specimill.operators.verbatim import archive_records
 from specimill.runtime import files
-from specimill.runtime.workspace import materialize_counting
+from specimill.runtime.workspace import materialize_counting, scratch
 from specimill.sinks.table import KeyedTable
 from specimill.sources.deliveries import open_deliveries
 from specimill.sources.packaging import OK
@@ -44,7 +44,7 @@ class DatasetIndex:
         Only a dataset's newest sound version is interpreted, and only if it is newer than the one
         being served. It then replaces all of the dataset's documents at once.
         """
-        with files.ScratchFolder(self.staging_path, "deliveries") as staged:
+        with scratch(self.spark), files.ScratchFolder(self.staging_path, "deliveries") as staged:
             archives = open_deliveries(deliveries, staged)
             versions = (
                 archives.statuses().where(f"status = '{OK}'").select("dataset_key", *_VERSION_ORDER)

@@ -11,7 +11,7 @@ from specimill.functions.text import is_filled
 from specimill.operators.documents import build_documents, parse_documents
 from specimill.operators.revisions import REVISION_ORDER, latest_revisions
 from specimill.operators.verbatim import nest_extensions, term_struct, with_terms
-from specimill.runtime.workspace import materialize_counting
+from specimill.runtime.workspace import materialize_counting, scratch
 from specimill.sinks.table import KeyedTable
 from specimill.terms import CONTENT_COLUMNS, term_of
 
@@ -33,7 +33,10 @@ class RevisedIndex:
         """Insert, replace and delete documents. Only the revised records are interpreted."""
         blank = revisions.where(f"NOT {is_filled('id')}").dropDuplicates(["revision_key"])
         self.quarantine.commit(self.quarantine.stage(blank))
+        with scratch(revisions.sparkSession):
+            self._apply_winners(revisions)
 
+    def _apply_winners(self, revisions: DataFrame) -> None:
         winners = self.index.newer_than_ledger(
             latest_revisions(with_terms(revisions)), REVISION_ORDER
         )

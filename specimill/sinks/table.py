@@ -2,12 +2,14 @@
 
 A change writes one new part folder and then one small version file that lists the table's parts.
 Readers follow the newest version file, so a job that stops midway leaves the earlier table as it
-was, and a change costs what it changes rather than a rewrite. Reading hides superseded rows with
-an anti-join. Files are never removed. One writer at a time is assumed.
+was, and a change costs what it changes rather than a rewrite. Reading hides superseded rows by a
+broadcast of the keys that later parts have changed, so stored rows are never shuffled. When those
+keys outgrow the broadcast limit, the writer folds the parts into one. One writer at a time is
+assumed.
 """
 
 import json
-import uuid
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from specimill.runtime import files
+from specimill.runtime.settings import BROADCAST_BYTES
 from specimill.sinks.batches import BatchLimits, with_batch_numbers
 
 # Batches of documents that make Parquet files of a good size.
@@ -25,6 +28,13 @@ FILE_LIMITS = BatchLimits(max_documents=500_000, max_bytes=512 << 20)
 # Beyond this many parts, the newest are merged into one.
 MOST_PARTS = 16
 
+# What a key takes up in a broadcast, besides its text.
+_KEY_OVERHEAD_BYTES = 64
+
+# The part folders that this process has made and not yet removed, by path.
+_staged: dict[str, files.ScratchFolder] = {}
+_committed: dict[str, files.ScratchFolder] = {}
+
 
 class IndexExistsError(FileExistsError):
     """An index was to be created where there already is one."""
@@ -70,7 +80,10 @@ class KeyedTable:
 
     def stage(self, rows: DataFrame, ledger: DataFrame | None = None) -> dict:
         """Write a change, which nobody sees until it is committed. Its keys must be unique."""
-        part = {"name": uuid.uuid4().hex, "rows": rows.schema.jsonValue(), "settles": ["rows"]}
+        folder = files.ScratchFolder(files.join(self.path, "parts"), "part")
+        _staged[folder.path] = folder
+        name = folder.path.rpartition("/")[2]
+        part = {"name": name, "rows": rows.schema.jsonValue(), "settles": ["rows"]}
         writer = rows.write
         if self.limits:
             writer = with_batch_numbers(rows, self.limits).write.partitionBy("batch")
@@ -82,9 +95,12 @@ class KeyedTable:
 
     def commit(self, part: dict) -> None:
         """Make a staged change part of the table, creating the table if need be."""
-        parts = [*self._parts(), part]
+        parts = self._parts()
+        parts.append(self._measured(part) if parts else part)
         self._publish(parts)
-        if len(parts) > MOST_PARTS:
+        if not self._keys_fit(parts[1:]):
+            self.compact()
+        elif len(parts) > MOST_PARTS:
             self._merge_from(self._first_small_part(parts))
 
     def compact(self) -> None:
@@ -113,6 +129,25 @@ class KeyedTable:
         parts = files.join(self.path, "parts")
         return [files.join(parts, name) for name in files.children(parts) if name not in used]
 
+    def remove_own_superseded(self) -> None:
+        """Remove the parts that this process committed and that the table no longer uses.
+
+        Frames that were read from the table before its last change may need them, so this is never
+        done unasked. What other processes wrote is left to ``unused_folders``.
+        """
+        for path in _committed.keys() & set(self.unused_folders()):
+            _committed.pop(path).remove()
+
+    def _measured(self, part: dict) -> dict:
+        """The part with ``key_bytes``, the size of a broadcast of the units that it settles."""
+        units = _union(self._load(part, kind, 0).select(*self._unit) for kind in part["settles"])
+        size = f"octet_length(string(struct({', '.join(self._unit)}))) + {_KEY_OVERHEAD_BYTES}L"
+        return part | {"key_bytes": units.selectExpr(f"coalesce(sum({size}), 0)").first()[0]}
+
+    def _keys_fit(self, parts: list[dict]) -> bool:
+        sizes = (part.get("key_bytes", math.inf) for part in parts)
+        return sum(sizes) <= BROADCAST_BYTES.of(self.spark)
+
     def _first_small_part(self, parts: list[dict]) -> int:
         """A part is merged only once the newer ones rival it, so the bulk is rarely rewritten."""
         folders = (files.join(self.path, "parts", part["name"]) for part in parts)
@@ -126,7 +161,7 @@ class KeyedTable:
         parts = self._parts()
         merged = self.stage(self._current(parts[first:], "rows"), self._ledger_of(parts[first:]))
         merged["settles"] = sorted({kind for part in parts[first:] for kind in part["settles"]})
-        self._publish([*parts[:first], merged])
+        self._publish([*parts[:first], self._measured(merged) if first else merged])
 
     def _ledger_of(self, parts: list[dict]) -> DataFrame | None:
         parts = [part for part in parts if "ledger" in part]
@@ -141,6 +176,7 @@ class KeyedTable:
             for number, part in enumerate(parts[1:], 1)
             for source in part["settles"]
         )
+        settled = settled.hint("broadcast") if self._keys_fit(parts[1:]) else settled
         return _union([newest, self._unless(_union(earlier), settled, "_part", "<")]).drop("_part")
 
     def _unless(self, rows: DataFrame, others: DataFrame, version: str, beaten: str) -> DataFrame:
@@ -186,6 +222,9 @@ class KeyedTable:
         number = int(versions[-1].rpartition("/")[2].removesuffix(".json")) + 1 if versions else 1
         path = files.join(self.path, "versions", f"{number:012}.json")
         files.write_bytes(path, json.dumps(parts).encode())
+        for folder in (files.join(self.path, "parts", part["name"]) for part in parts):
+            if folder in _staged:
+                _committed[folder] = _staged.pop(folder)
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:

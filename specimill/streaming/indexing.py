@@ -5,13 +5,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from specimill.plans.republish import DatasetIndex
 from specimill.plans.revise import RevisedIndex
+from specimill.streaming.running import changing
 
 
 def index_deliveries(deliveries: DataFrame, index: DatasetIndex) -> DataStreamWriter:
     """Serve each dataset's newest sound version as archives are delivered."""
-    return deliveries.writeStream.foreachBatch(lambda batch, _: index.apply(batch))
+    return changing(deliveries.writeStream, index.apply, index.documents, index.deliveries)
 
 
 def index_revisions(revisions: DataFrame, index: RevisedIndex) -> DataStreamWriter:
     """Insert, replace and delete documents as revisions arrive."""
-    return revisions.writeStream.foreachBatch(lambda batch, _: index.apply(batch))
+    return changing(revisions.writeStream, index.apply, index.index, index.quarantine)

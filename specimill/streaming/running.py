@@ -1,6 +1,6 @@
 """Starting streams, and feeding them a stored table for a backfill."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -21,13 +21,26 @@ STATE_DEFAULTS = {
 }
 
 
+def changing(
+    writer: DataStreamWriter, apply: Callable[[DataFrame], None], *tables: KeyedTable
+) -> DataStreamWriter:
+    """Apply each batch to some tables. Parts that one batch supersedes go when the next begins."""
+
+    def run(batch: DataFrame, _: int) -> None:
+        for table in tables:
+            table.remove_own_superseded()
+        apply(batch)
+
+    return writer.foreachBatch(run)
+
+
 def upserting_into(updates: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Keep a table equal to a streaming aggregation by writing only the rows that changed.
 
     Each row holds its group's totals so far, so a batch that runs again changes nothing.
     """
     writer = updates.writeStream.outputMode("update")
-    return writer.foreachBatch(lambda changed, _: table.commit(table.stage(changed)))
+    return changing(writer, lambda changed: table.commit(table.stage(changed)), table)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, progress_path: str) -> None:

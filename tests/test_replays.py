@@ -1,6 +1,7 @@
 """Doing the same work again, on purpose or after a crash, changes nothing."""
 
 from dataclasses import dataclass, field
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,7 +9,11 @@ from pyspark.errors import StreamingQueryException
 from specimill.plans.republish import DatasetIndex
 from specimill.plans.revise import RevisedIndex
 from specimill.queries.inputs import Inputs
+from specimill.runtime import files
+from specimill.runtime.workspace import scratch, work_path
+from specimill.sinks import table as keyed
 from specimill.sinks.table import KeyedTable
+from specimill.streaming.indexing import index_revisions
 from specimill.streaming.monitors import id_statuses
 from specimill.streaming.running import Replay, catch_up, upserting_into
 from tests.compare import assert_same_rows, is_blank, rows_of, table_rows
@@ -69,3 +74,18 @@ def test_deliveries_applied_twice_write_no_document_again(spark, data):
 
     assert set(index.documents.read().inputFiles()) == stored
     assert index.quarantine().count() == len(FAULTS)
+
+
+def test_storage_does_not_grow_with_the_number_of_batches(spark, data, monkeypatch):
+    monkeypatch.setattr(keyed, "MOST_PARTS", 3)
+    index = data.new_table("index", "id")
+    revised = RevisedIndex(index, data.new_table("blank", "revision_key"), [])
+    handing_over = SimpleNamespace(foreachBatch=lambda function: function)
+    on_batch = index_revisions(SimpleNamespace(writeStream=handing_over), revised)
+    revisions = data.table("occurrence_revisions")
+    with scratch(spark):
+        workspace = work_path(spark, "any").rpartition("/")[0]
+        for number in range(20):
+            on_batch(revisions.where(f"revision_key % 20 = {number}"), number)
+            assert files.children(workspace) == []
+            assert len(files.children(files.join(index.path, "parts"))) <= 5
