@@ -14,6 +14,7 @@ from specimill.operators.identity import POLICIES
 from specimill.plans.archive_to_index import Destination, archive_to_index
 from specimill.plans.collection import CollectionIngest
 from specimill.queries.catalog import all_queries
+from specimill.runtime import files
 from specimill.runtime.session import job_session
 from specimill.runtime.workspace import work_path
 from specimill.sinks.batches import BatchLimits
@@ -50,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     destination.add_argument("--payloads", help="folder to write bulk payload files to")
     destination.add_argument("--hosts", nargs="+", help="base URLs of search hosts")
     index.add_argument("--doc-type", help="document type, for search hosts that need one")
+    index.add_argument("--definition", help="JSON file of index settings and mappings, for hosts")
     index.add_argument("--batch-documents", type=int, help="most documents in a batch")
     index.add_argument("--batch-bytes", type=int, help="most document bytes in a batch")
     index.add_argument("--duplicates", choices=POLICIES, default="drop_conflicting")
@@ -114,7 +116,8 @@ def _list(options: argparse.Namespace) -> None:
 
 def _destination(spark: SparkSession, options: argparse.Namespace) -> Destination:
     if options.hosts:
-        return SearchHosts(tuple(options.hosts), options.doc_type)
+        definition = options.definition and files.read_bytes(options.definition).decode()
+        return SearchHosts(tuple(options.hosts), options.doc_type, definition)
     if options.payloads:
         return PayloadFolder(options.payloads, options.doc_type)
     return TableFolder(spark, options.tables)

@@ -9,9 +9,10 @@ from specimill.queries.indexing import INDEX_NAME
 from specimill.queries.inputs import FIRST_LOAD_ENDS, Inputs
 from specimill.runtime.workspace import materialize_counting
 from specimill.sinks import batches, bulk
-from specimill.sinks.search import SearchHosts, dry_run_transport
+from specimill.sinks.search import SearchHosts
 
 _SENDING_ORDER = ("sent_at", "feed_key")
+_HOSTS_SETTING = "spark.specimill.searchHosts"
 _FEWEST_SHARDS = 64
 _DOCUMENTS_PER_SHARD = 100_000
 
@@ -51,12 +52,16 @@ def write_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def send_to_search_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of loading the latest documents into three search hosts: what each would get."""
-    addresses = tuple(f"http://search-{number}.example:9200" for number in (1, 2, 3))
-    hosts = SearchHosts(addresses, transport=dry_run_transport)
-    hosts.create_index(INDEX_NAME)
-    receipts = hosts.send(INDEX_NAME, _latest(Inputs(spark, data_dir).table("index_feed")))
-    return receipts.groupBy("host").agg(
+    """Load the latest documents into the hosts of spark.specimill.searchHosts, or preview that."""
+    addresses = spark.conf.get(_HOSTS_SETTING, "")
+    documents = _latest(Inputs(spark, data_dir).table("index_feed"))
+    if addresses:
+        hosts = SearchHosts(tuple(addresses.split(",")))
+        hosts.create_index(INDEX_NAME)
+        receipts = hosts.send(INDEX_NAME, documents)
+    else:
+        receipts = SearchHosts(("",)).preview(INDEX_NAME, documents)
+    return receipts.groupBy(*named(host="nullif(host, '')", delivered="host != ''")).agg(
         *named(batches="count(*)", documents="sum(documents)", payload_bytes="sum(payload_bytes)")
     )
 

@@ -12,7 +12,10 @@ from urllib.request import Request, urlopen
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, DataType, StructType
 
+from specimill.functions.sql import named, quoted
+from specimill.operators.documents import PART_TYPES, VERBATIM
 from specimill.runtime.tasks import map_rows
 from specimill.runtime.workspace import materialize
 from specimill.sinks.batches import BatchLimits
@@ -23,6 +26,9 @@ from specimill.sinks.table import IndexExistsError
 Transport = Callable[[str, str, bytes | None], tuple[int, bytes]]
 
 _TIMEOUT_SECONDS = 120
+# A host refuses a term of over 32,766 bytes, and a character may take four.
+_LONGEST_KEYWORD = 8191
+_STORED = (HTTPStatus.OK, HTTPStatus.CREATED)
 _BUSY = (
     HTTPStatus.TOO_MANY_REQUESTS,
     HTTPStatus.BAD_GATEWAY,
@@ -47,18 +53,40 @@ def http_transport(
         return refusal.code, refusal.read()
 
 
-def dry_run_transport(method: str, url: str, body: bytes | None) -> tuple[int, bytes]:
-    """Sends nothing and accepts everything, to see what a load would put on each host."""
-    return HTTPStatus.NOT_FOUND if method == "HEAD" else HTTPStatus.OK, b"{}"
+def standard_definition(doc_type: str | None = None) -> str:
+    """Mappings for this library's documents.
+
+    The verbatim part is stored but not indexed: left to guess, a host would take ``eventDate`` for
+    a date and then refuse the first record that gives it in words. For the same reason it is told
+    not to look for dates in custom facets.
+    """
+
+    def mapping(kind: DataType) -> dict:
+        if isinstance(kind, ArrayType):
+            return mapping(kind.elementType)
+        if isinstance(kind, StructType):
+            return {"properties": {field.name: mapping(field.dataType) for field in kind}}
+        if kind.typeName() == "string":
+            return {"type": "keyword", "ignore_above": _LONGEST_KEYWORD}
+        return {"type": kind.typeName()}
+
+    typed = {"id": "string"} | {name: kind for name, kind in PART_TYPES.items() if name != VERBATIM}
+    fields = {name: mapping(DataType.fromDDL(kind)) for name, kind in typed.items()}
+    fields[VERBATIM] = {"type": "object", "enabled": False}
+    mappings = {"date_detection": False, "properties": fields}
+    return json.dumps({"mappings": {doc_type: mappings} if doc_type else mappings})
 
 
 @dataclass(frozen=True)
 class SearchHosts:
-    """A destination of base URLs, which take turns and stand in for each other."""
+    """A destination of base URLs, which take turns and stand in for each other.
+
+    ``index_definition`` is the JSON that indexes are created with, by default the standard one.
+    """
 
     hosts: tuple[str, ...]
     doc_type: str | None = None
-    index_definition: str = "{}"
+    index_definition: str | None = None
     transport: Transport = http_transport
     attempts: int = 6
     first_pause_seconds: float = 0.5
@@ -68,14 +96,16 @@ class SearchHosts:
             raise ValueError("at least one search host is needed")
 
     def require_absent(self, index_name: str) -> None:
-        _, status, _ = self._request("HEAD", quote(index_name, safe=""), None)
+        _, status, _ = self._client.request("HEAD", quote(index_name, safe=""), None)
         if status == HTTPStatus.OK:
             raise IndexExistsError(f"the index '{index_name}' already exists")
+        if status != HTTPStatus.NOT_FOUND:
+            raise SearchError(f"asking for the index '{index_name}' was refused with {status}")
 
     def create_index(self, index_name: str) -> None:
         """Create an empty index with the settings and mappings of ``index_definition``."""
-        path, definition = quote(index_name, safe=""), self.index_definition.encode()
-        _, status, answer = self._request("PUT", path, definition)
+        definition = self.index_definition or standard_definition(self.doc_type)
+        _, status, answer = self._client.request("PUT", quote(index_name, safe=""), definition.encode())
         if b"already_exists" in answer:
             raise IndexExistsError(f"the index '{index_name}' already exists")
         if status != HTTPStatus.OK:
@@ -86,14 +116,15 @@ class SearchHosts:
     ) -> DataFrame:
         """Deliver ``documents(doc_id, doc)`` from the tasks, and return one receipt per batch.
 
-        Every document names its id, so a batch that is sent again overwrites itself. A rejected
-        document fails the job.
+        Every document names its id, so a batch that is sent again overwrites itself. A document
+        that is rejected, or not acknowledged, fails the job.
         """
+        client = self._client
 
         def deliver(batches: Iterator[dict]) -> Iterator[dict]:
             for turn, batch in enumerate(batches, TaskContext.get().partitionId()):
                 payload = (batch["payload"] + "\n").encode()
-                host = self._deliver(payload, turn)
+                host = client.deliver(payload, batch["documents"], turn)
                 yield {"host": host, "documents": batch["documents"], "payload_bytes": len(payload)}
 
         payloads = bulk_payloads(documents, index_name, limits, self.doc_type)
@@ -102,27 +133,57 @@ class SearchHosts:
         )
         return materialize(receipts, "receipts")
 
+    def preview(
+        self, index_name: str, documents: DataFrame, limits: BatchLimits = BatchLimits()
+    ) -> DataFrame:
+        """The receipts that ``send`` gives if every host answers. No host is contacted."""
+        row_number = f"(monotonically_increasing_id() & {(1 << 33) - 1})"
+        turn = f"int((spark_partition_id() + {row_number}) % {len(self.hosts)})"
+        return bulk_payloads(documents, index_name, limits, self.doc_type).select(
+            *named(
+                host=f"array({', '.join(map(quoted, self.hosts))})[{turn}]",
+                documents="documents",
+                payload_bytes="octet_length(payload) + 1L",
+            )
+        )
+
     def create(
         self, index_name: str, documents: DataFrame, limits: BatchLimits | None = None
     ) -> None:
         self.create_index(index_name)
         self.send(index_name, documents.withColumnRenamed("id", "doc_id"), limits or BatchLimits())
 
-    def _deliver(self, payload: bytes, turn: int) -> str:
+    @property
+    def _client(self) -> "_Client":
+        return _Client(self.hosts, self.transport, self.attempts, self.first_pause_seconds)
+
+
+@dataclass(frozen=True)
+class _Client:
+    """Requests with retries. This is the part that travels to the tasks."""
+
+    hosts: tuple[str, ...]
+    transport: Transport
+    attempts: int
+    first_pause_seconds: float
+
+    def deliver(self, payload: bytes, documents: int, turn: int) -> str:
         for _ in self._tries():
-            host, status, answer = self._request("POST", "_bulk", payload, turn)
+            host, status, answer = self.request("POST", "_bulk", payload, turn)
             if status != HTTPStatus.OK:
                 raise SearchError(f"{host} refused a batch with {status}: {answer!r}")
-            outcomes = [item["index"] for item in json.loads(answer).get("items", [])]
-            failed = [outcome for outcome in outcomes if "error" in outcome]
+            outcomes = [item.get("index", {}) for item in json.loads(answer).get("items", [])]
+            failed = [outcome for outcome in outcomes if outcome.get("status") not in _STORED]
+            for outcome in failed:
+                if outcome.get("status") not in _BUSY:
+                    raise SearchError(f"document {outcome.get('_id')} was rejected: {outcome}")
+            if len(outcomes) != documents:
+                raise SearchError(f"{host} acknowledged {len(outcomes)} of {documents} documents")
             if not failed:
                 return host
-            for outcome in failed:
-                if outcome["status"] not in _BUSY:
-                    raise SearchError(f"document {outcome['_id']} was rejected: {outcome['error']}")
         raise SearchError(f"the hosts stayed too busy for {len(failed)} documents")
 
-    def _request(
+    def request(
         self, method: str, path: str, body: bytes | None, turn: int = 0
     ) -> tuple[str, int, bytes]:
         for attempt in self._tries():

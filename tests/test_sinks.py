@@ -4,13 +4,15 @@ import io
 import json
 from urllib.error import HTTPError
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException, PythonException
 
+from specimill.cli import _destination, _parser
 from specimill.sinks import search, table
-from specimill.sinks.batches import BatchLimits
+from specimill.sinks.batches import BatchCounter, BatchLimits
 from specimill.sinks.bulk import read_bulk, write_bulk
 from specimill.sinks.search import SearchError, SearchHosts
 from specimill.sinks.table import BadKeyError, IndexExistsError, KeyedTable, TableFolder
@@ -43,8 +45,12 @@ def content(index: KeyedTable) -> list[tuple]:
     return sorted(map(tuple, index.read().collect()))
 
 
-def test_batch_numbers():
-    assert list(LIMITS.batch_numbers(SIZES)) == [0, 0, 1, 2, 3, 3, 3, 4]
+@pytest.mark.parametrize("step", range(1, len(SIZES) + 1))
+def test_batch_numbers_wherever_the_arrays_end(step):
+    counter, sizes = BatchCounter(LIMITS), pa.array(SIZES)
+    parts = [sizes[at : at + step] for at in range(0, len(SIZES), step)]
+    numbers = [number for part in parts for number in counter.numbers(part)]
+    assert numbers == [0, 0, 1, 2, 3, 3, 3, 4]
 
 
 def test_create_upsert_and_replace(index, documents):
@@ -132,11 +138,12 @@ def test_batches_get_past_a_dead_and_a_busy_host(sized, tmp_path):
     def transport(method, url, body):
         if url.startswith("http://dead"):
             raise ConnectionRefusedError
+        stored = [{"index": {"status": 201}}] * (body.count(b"\n") // 2)
         if refusals:
-            return 200, json.dumps({"items": [{"index": refusals.pop()}]}).encode()
+            return 200, json.dumps({"items": [{"index": refusals.pop()}, *stored[1:]]}).encode()
         with open(log, "ab") as received:
             received.write(body)
-        return 200, b'{"errors": false, "items": []}'
+        return 200, json.dumps({"items": stored}).encode()
 
     hosts = SearchHosts(("http://dead", "http://live"), transport=transport, first_pause_seconds=0)
     receipts = hosts.send("index", sized, LIMITS).collect()
@@ -162,6 +169,8 @@ def test_index_creation_reports_what_the_hosts_say():
         )
 
     answering(404).require_absent("index")
+    with pytest.raises(SearchError, match="401"):
+        answering(401).require_absent("index")
     with pytest.raises(IndexExistsError):
         answering(200).require_absent("index")
     with pytest.raises(IndexExistsError):
@@ -178,3 +187,52 @@ def test_http_request_and_refusal(monkeypatch):
     monkeypatch.setattr(search, "urlopen", refuse)
     answer = search.http_transport("POST", "http://host/_bulk", b"{}\n")
     assert answer == (413, b"POST http://host/_bulk application/x-ndjson")
+
+
+@pytest.mark.parametrize("answer", [b'{"errors":true}', b'{"items":[{"index":{"status":201}}]}'])
+def test_missing_acknowledgement_fails_the_job(sized, answer):
+    with pytest.raises(PythonException, match="of 8 documents"):
+        SearchHosts(("http://host",), transport=lambda *_: (200, answer)).send("index", sized)
+
+
+def test_index_is_created_with_a_mapping_or_the_definition_given(spark, tmp_path):
+    bodies = []
+
+    def transport(method, url, body):
+        bodies.append(json.loads(body))
+        return 200, b""
+
+    SearchHosts(("http://host",), transport=transport).create_index("index")
+    fields = bodies[0]["mappings"]["properties"]
+    assert fields["verbatim"] == {"type": "object", "enabled": False}
+    assert fields["temporal"]["properties"]["date_start"] == {"type": "date"}
+    assert fields["taxon"]["properties"]["accepted_key"] == {"type": "long"}
+
+    (tmp_path / "own.json").write_text('{"settings": {}}')
+    arguments = ["index", "a.zip", "--hosts", "http://host", "--definition", f"{tmp_path}/own.json"]
+    hosts = _destination(spark, _parser().parse_args(arguments))
+    assert hosts.index_definition == '{"settings": {}}'
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_reading_after_an_upsert_shuffles_nothing(spark, tmp_path, capsys, broadcast_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.specimill.broadcastBytes", broadcast_bytes)
+    index = KeyedTable(session, str(tmp_path), ["id"])
+    index.create(session.range(4).selectExpr("id", "'old' AS doc"))
+    index.upsert(session.range(2, 5).selectExpr("id", "'new' AS doc"))
+    index.read().explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert content(index) == [(0, "old"), (1, "old"), (2, "new"), (3, "new"), (4, "new")]
+
+
+def test_only_own_committed_parts_are_removed(index, documents, tmp_path):
+    (tmp_path / "index" / "parts" / "foreign").mkdir(parents=True)
+    index.create(documents(a="1"))
+    index.replace(documents(a="2"))
+    waiting = index.stage(documents(b="3"))
+    index.remove_own_superseded()
+    index.commit(waiting)
+    assert [path.rpartition("/")[2] for path in index.unused_folders()] == ["foreign"]
+    assert content(index) == [("a", "2"), ("b", "3")]
