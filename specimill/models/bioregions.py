@@ -1,17 +1,17 @@
 """Bioregions: map cells grouped by the species they share, never by where they are."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 
 from specimill.analytics.maps import mapped_species
 from specimill.functions.geometry import grid_index
-from specimill.functions.sql import define, named
-from specimill.runtime.workspace import materialize, materialize_counting
+from specimill.functions.sql import define, named, struct_of
+from specimill.operators.ordered import OrderedGroups, numbered
+from specimill.runtime.workspace import materialize, materialize_counting, work_path
 
 # After each start: how many times its share the largest region may hold for the search to end.
 _TOLERATED_SHARES = (2, 2, 3, 3, 4, 4, 4, 4, 4, 4)
-_CELL = ("cell_y", "cell_x")
 
 
 def find_bioregions(
@@ -19,35 +19,80 @@ def find_bioregions(
 ) -> DataFrame:
     """Each cell with enough ``species`` and its ``region``, by k-means with cosine distance.
 
-    A start that leaves a region empty, or makes one much larger than its share of the cells, is a
-    poor local optimum. Further starts are then tried, and the most even result is kept.
+    Cells with the same species are one *community* and always share a region. Subject to that,
+    every region is used and none holds more than half the cells: the most even of several starts is
+    kept, and then its largest region is split for as long as either is not so.
     """
     cell = named(
         cell_y=grid_index("latitude", cell_degrees), cell_x=grid_index("longitude", cell_degrees)
     )
     # The taxonomy bounds a cell's set of species.
-    cells = mapped_species(occurrences).groupBy(*cell).agg(*named(keys="collect_set(species_key)"))
-    cells = define(cells, species="bigint(size(keys))").where(f"species >= {min_species}")
-    cells, count = materialize_counting(cells)
-    if count <= regions:
-        return cells.selectExpr(
-            *_CELL, "species", "row_number() OVER (ORDER BY keys) - 1 AS region"
-        )
+    keys = named(keys="sort_array(collect_set(species_key))")
+    cells = mapped_species(occurrences).groupBy(*cell).agg(*keys)
+    cells = define(cells, species="bigint(size(keys))", community="xxhash64(keys)")
+    cells, count = materialize_counting(cells.where(f"species >= {min_species}"))
+    if count:
+        communities = cells.groupBy("community").agg(*named(keys="first(keys)", cells="count(*)"))
+        clustered = _clustered(species_vectors(materialize(communities)), regions)
+        cells = cells.join(_evened(clustered, regions).select("community", "region"), "community")
+    return cells.selectExpr("cell_y", "cell_x", "species", "region" if count else "0 AS region")
 
-    # A species of a single cell links nothing. The shared token keeps every vector above zero.
-    listed = define(cells, tokens="array_append(CAST(keys AS ARRAY<STRING>), 'any')")
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", minDF=2).fit(listed)
-    vectors = materialize(
-        vectorizer.transform(listed).select(*_CELL, "species", "features").sort(*_CELL)
-    )
 
+def species_vectors(communities: DataFrame) -> DataFrame:
+    """``(community, cells, ranks, features)``, with a dimension for every species in ``keys``.
+
+    Species are ranked from 0, the most widespread first.
+    """
+    members = communities.selectExpr("community", "cells", "explode(keys) AS species_key")
+    species = members.groupBy("species_key").agg(*named(rarity="-sum(cells)"))
+    species, count = materialize_counting(numbered(species, ["rarity", "species_key"], "number"))
+    ranked = members.join(species, "species_key").groupBy("community", "cells")
+    ranked = ranked.agg(*named(ranks="sort_array(collect_list(int(number - 1)))"))
+
+    # This is how a sparse vector is stored, so it can be read back as one.
+    sparse = struct_of(type="0Y", size=count, indices="ranks", values="transform(ranks, r -> 1D)")
+    spark, path = communities.sparkSession, work_path(communities.sparkSession, "vectors")
+    define(ranked, features=sparse).sort("community").write.parquet(path)
+    return spark.read.schema(ranked.schema[:].add("features", VectorUDT())).parquet(path)
+
+
+def _clustered(vectors: DataFrame, regions: int) -> DataFrame:
     tried = []
     for seed, shares in enumerate(_TOLERATED_SHARES):
         k_means = KMeans(k=regions, seed=seed, distanceMeasure="cosine", predictionCol="region")
-        model = k_means.fit(vectors)
-        sizes = model.summary.clusterSizes
-        tried.append((regions - sum(size > 0 for size in sizes), max(sizes), seed, model))
+        assigned = k_means.fit(vectors).transform(vectors).drop("features")
+        sizes = [cells for cells, _ in _sizes(assigned).values()]
+        tried.append((regions - len(sizes), max(sizes), seed, assigned))
         unused, largest, _, best = min(tried)
-        if not unused and largest * regions <= shares * count:
+        is_even = not unused and largest * regions <= shares * sum(sizes)
+        if is_even or len(sizes) == vectors.count():
             break
-    return best.transform(vectors).drop("features")
+    return materialize(best, "regions")
+
+
+def _sizes(assigned: DataFrame) -> dict[int, tuple[int, int]]:
+    """The numbers of cells and of communities in each region that is used."""
+    sizes = assigned.groupBy("region").agg(*named(cells="sum(cells)", communities="count(*)"))
+    return {row.region: (row.cells, row.communities) for row in sorted(sizes.collect())}
+
+
+def _evened(assigned: DataFrame, regions: int) -> DataFrame:
+    while True:
+        sizes = _sizes(assigned)
+        unused = sorted(set(range(regions)) - set(sizes))
+        largest = max((r for r in sizes if sizes[r][1] > 1), key=sizes.get, default=None)
+        if largest is None:
+            return assigned
+        if not unused:
+            if regions < 3 or 2 * sizes[largest][0] <= sum(cells for cells, _ in sizes.values()):
+                return assigned
+            freed, taker, *_ = sorted(sizes, key=sizes.get)
+            assigned = define(assigned, region=f"if(region = {freed}, {taker}, region)")
+            unused = [freed]
+        # In this order, communities that have the same widespread species lie together.
+        summed = OrderedGroups.measured_on(assigned, ["region"]).running_sums(
+            assigned, ["ranks"], so_far="cells"
+        )
+        moves = f"region = {largest} AND 2 * so_far - cells > so_far_total"
+        split = define(summed, region=f"if({moves}, {unused[0]}, region)")
+        assigned = materialize(split.select(*assigned.columns), "regions")

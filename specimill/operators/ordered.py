@@ -93,6 +93,13 @@ class OrderedGroups:
         return materialize(sliced, "slices"), f"{_GROUP}, _slice"
 
 
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add the column ``name``, counting all rows in an order from 1 without gaps."""
+    whole = OrderedGroups(("_all",), sliced=True)
+    counted = whole.running_sums(define(rows, _all="true"), order, **{name: "1"})
+    return counted.drop("_all", f"{name}_total")
+
+
 def _with_other_slices(
     sliced: DataFrame, per_slice: dict[str, str], across_slices: dict[str, str]
 ) -> DataFrame:
