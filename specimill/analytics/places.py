@@ -1,17 +1,20 @@
 """Records whose place is suspect, and records that repeat another dataset's find."""
 
 import math
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from specimill.facets.location import with_containing
 from specimill.functions import geometry
-from specimill.functions.sql import define, named
+from specimill.functions.sql import define, named, struct_of
 from specimill.lookups.countries import CountryLookup, boundary_edges
 from specimill.operators.proximity import cluster_sites
 from specimill.runtime.workspace import materialize
 
 _EDGES_PER_STRETCH = 32
+# Ever finer grids, the first with one cell for each quarter of the map.
+_CELL_DEGREES = (256, 32, 4, 0.5)
 
 
 def country_mismatch_distances(
@@ -34,8 +37,9 @@ def country_mismatch_distances(
 def _border_distances(points: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Add each point's ``distance`` to its country's border, null for a country without one.
 
-    The border is cut into stretches, each inside a circle. Only those whose circle comes nearer
-    than the far side of the nearest circle are measured edge by edge.
+    The border is cut into stretches, each inside a circle. A grid cell that holds points keeps the
+    stretches that can be nearest to some spot in it, and hands them down to the finer cells within.
+    So a point meets only the few stretches of its own small cell, however long the border is.
     """
     stretch = named(stretch=f"edge_no DIV {_EDGES_PER_STRETCH}")
     stretches = boundary_edges(boundaries).groupBy("country_code", "polygon_key", *stretch)
@@ -43,15 +47,27 @@ def _border_distances(points: DataFrame, boundaries: DataFrame) -> DataFrame:
         *named(edges="collect_list(edge)", x="avg(edge.x1)", y="avg(edge.y1)")
     )
     reach = "greatest(hypot(e.x1 - x, e.y1 - y), hypot(e.x2 - x, e.y2 - y))"
-    stretches = materialize(
-        define(stretches, radius=f"array_max(transform(edges, e -> {reach})) + 1e-9")
-    )
-
-    to_centre = geometry.vector_length(["longitude - x", "latitude - y"])
-    bounded = points.join(stretches, "country_code", "left").groupBy(*points.columns)
-    bounded = bounded.agg(*named(bound=f"min({to_centre} + radius)"))
-    near = bounded.join(stretches, "country_code", "left")
-    near = near.where(f"bound IS NULL OR {to_centre} - radius <= bound")
+    radius = f"array_max(transform(edges, e -> {reach})) + 1e-9"
+    stretches = define(stretches, radius=radius, stretch="struct(polygon_key, stretch)")
+    stretches, points = materialize(stretches, "stretches"), materialize(points, "points")
+
+    def cell(degrees: float) -> str:
+        east, north = (geometry.grid_index(axis, degrees) for axis in ("longitude", "latitude"))
+        return struct_of(east=east, north=north)
+
+    near, keys = stretches.select("country_code", "stretch", "x", "y", "radius"), ["country_code"]
+    for outer, size in pairwise((_CELL_DEGREES[0], *_CELL_DEGREES)):
+        cells = points.select("country_code", *named(outer=cell(outer), cell=cell(size))).distinct()
+        away = f"hypot((cell.east + 0.5D) * {size} - x, (cell.north + 0.5D) * {size} - y)"
+        bound = f"min({away} + radius) OVER (PARTITION BY country_code, cell)"
+        near = define(cells.join(near, keys), bound=bound)
+        # No two spots of a cell are further apart than its diagonal.
+        near = near.where(f"{away} - radius <= bound + {math.sqrt(2) * size}D")
+        near = near.selectExpr("country_code", "stretch", "x", "y", "radius", "cell AS outer")
+        keys = ["country_code", "outer"]
+
+    near = near.join(stretches.select("stretch", "edges"), "stretch").select(*keys, "edges")
+    near = define(points, outer=cell(_CELL_DEGREES[-1])).join(materialize(near), keys, "left")
     distance = geometry.distance_to_edge("edge", "latitude", "longitude")
     edges = define(near, edge="explode_outer(edges)")
     return edges.groupBy(*points.columns).agg(*named(distance=f"min({distance})"))

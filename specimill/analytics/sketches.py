@@ -13,8 +13,10 @@ from specimill.runtime.workspace import materialize
 _HLL_LOG_REGISTERS = 14
 # A frequent-items sketch of m counters is off by at most this many m-ths of the rows.
 _FREQUENT_ITEMS_ERROR = 3.5
-# A pair of datasets with similarity 0.5 fails to meet in any band with probability 0.0002.
-_BANDS, _HASHES_PER_BAND = 64, 3
+# A pair of datasets with similarity 0.5 fails to meet in any band with probability 0.0003, and the
+# 512 hashes estimate a similarity with a standard error of 0.023 at most.
+_BANDS, _HASHES_PER_BAND = 128, 4
+_SIMILARITY_MARGIN = 0.1
 
 
 def species_sketches(occurrences: DataFrame) -> DataFrame:
@@ -79,34 +81,34 @@ def dataset_overlap(occurrences: DataFrame, min_similarity: float = 0.5) -> Data
     """Pairs of datasets that largely hold the same finds, a find being a species on a day.
 
     MinHash bands propose pairs, so a find that thousands of datasets share does not pair them all.
-    The similarity of a proposed pair is then counted exactly.
+    A pair is proposed by its first shared band alone and judged by its signatures, without going
+    back to the finds. So that hardly any is missed, pairs a little below ``min_similarity`` pass.
     """
-    find = ["species_key", "record_day"]
-    finds = occurrences.select("dataset_key", *find).dropna().distinct()
-    finds = materialize(finds, "finds")
+    finds = occurrences.select("dataset_key", "species_key", "record_day").dropna().distinct()
+    finds = materialize(define(finds, find="xxhash64(species_key, record_day)"), "finds")
     hashes = [
         f"min(xxhash64(band * {_HASHES_PER_BAND} + {n}, find))" for n in range(_HASHES_PER_BAND)
     ]
-    banded = define(
-        define(finds, find="xxhash64(species_key, record_day)"),
-        band=f"explode(sequence(1, {_BANDS}))",
+    banded = define(finds, band=f"explode(sequence(1, {_BANDS}))").groupBy("dataset_key", "band")
+    banded = banded.agg(*named(finds="count(*)", hashes=f"array({', '.join(hashes)})"))
+    signatures = banded.groupBy("dataset_key", "finds").agg(
+        *named(bands="sort_array(collect_list(struct(band, hashes))).hashes")
     )
-    buckets = banded.groupBy("dataset_key", "band").agg(
-        *named(finds="count(*)", bucket=f"xxhash64(band, {', '.join(hashes)})")
+    signatures = materialize(signatures, "signatures")
+
+    buckets = define(signatures, buckets="transform(bands, band -> xxhash64(band))")
+    buckets = buckets.selectExpr("dataset_key", "buckets", "posexplode(buckets) AS (band, bucket)")
+    buckets = buckets.selectExpr("dataset_key", "slice(buckets, 1, band) AS earlier", "bucket")
+    proposed = (
+        buckets.toDF("dataset_a", "earlier_a", "bucket")
+        .join(buckets.toDF("dataset_b", "earlier_b", "bucket"), "bucket")
+        .where("dataset_a < dataset_b AND NOT arrays_overlap(earlier_a, earlier_b)")
+        .select("dataset_a", "dataset_b")
     )
-    buckets = buckets.drop("band")
-    proposed = materialize(
-        buckets.toDF("dataset_a", "finds_a", "bucket")
-        .join(buckets.toDF("dataset_b", "finds_b", "bucket"), "bucket")
-        .where("dataset_a < dataset_b")
-        .where(f"least(finds_a, finds_b) >= {min_similarity}D * greatest(finds_a, finds_b)")
-        .select("dataset_a", "dataset_b", "finds_a", "finds_b")
-        .distinct()
-    )
-    shared = (
-        proposed.join(finds.toDF("dataset_a", *find), "dataset_a")
-        .join(finds.toDF("dataset_b", *find), ["dataset_b", *find])
-        .groupBy(*proposed.columns)
-        .agg(*named(similarity_estimate="count(*) / (finds_a + finds_b - count(*))"))
-    )
-    return shared.where(f"similarity_estimate >= {min_similarity}D")
+    for side in "ab":
+        signature = signatures.toDF(f"dataset_{side}", f"finds_{side}", f"bands_{side}")
+        proposed = proposed.join(signature, f"dataset_{side}")
+    agreeing = "size(array_intersect(flatten(bands_a), flatten(bands_b)))"
+    estimate = named(similarity_estimate=f"{agreeing} / {_BANDS * _HASHES_PER_BAND}")
+    judged = proposed.select("dataset_a", "dataset_b", "finds_a", "finds_b", *estimate)
+    return judged.where(f"similarity_estimate >= {min_similarity - _SIMILARITY_MARGIN}D")

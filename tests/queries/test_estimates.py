@@ -68,12 +68,16 @@ def test_dataset_overlap(outcome):
     finds = {
         key: set(grouped(found, "species_key", "record_day")) for key, found in datasets.items()
     }
-    pairs = [
-        {"dataset_a": a, "dataset_b": b, "finds_a": len(finds[a]), "finds_b": len(finds[b])}
-        | {"similarity_estimate": len(finds[a] & finds[b]) / len(finds[a] | finds[b])}
-        for a, b in combinations(sorted(finds), 2)
-    ]
-    assert_same_rows(outcome.rows, [pair for pair in pairs if pair["similarity_estimate"] >= 0.5])
+    reported = {(row["dataset_a"], row["dataset_b"]): row for row in outcome.rows}
+    assert len(reported) == len(outcome.rows)
+    for a, b in combinations(sorted(finds), 2):
+        similarity = len(finds[a] & finds[b]) / len(finds[a] | finds[b])
+        if row := reported.pop((a, b), None):
+            assert (row["finds_a"], row["finds_b"]) == (len(finds[a]), len(finds[b]))
+            assert similarity >= 0.3 and abs(row["similarity_estimate"] - similarity) <= 0.1
+        else:
+            assert similarity < 0.5
+    assert not reported
 
 
 def hull_area(places: set) -> float:
