@@ -6,6 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from specimill.analytics.species import country_checklist
 from specimill.facets.base import Facet
 from specimill.facets.standard import all_facets, enriched_facets
 from specimill.facets.taxon import interpret_taxonomy
@@ -18,18 +19,23 @@ from specimill.plans.archive_to_index import archive_to_index
 from specimill.plans.backbone_release import next_release, rematch_records
 from specimill.plans.collection import CollectionIngest
 from specimill.plans.export import harvest_members
+from specimill.plans.protect import publish_protected
 from specimill.plans.republish import DatasetIndex
+from specimill.plans.stable_keys import KeyRegister
+from specimill.plans.stored_facets import FacetTables
 from specimill.queries.digest import digest
 from specimill.queries.inputs import FIRST_LOAD_ENDS, Inputs
 from specimill.runtime import files
 from specimill.runtime.workspace import materialize
 from specimill.sinks.archives import write_archive_folder
+from specimill.sinks.batches import BatchLimits
 from specimill.sinks.table import TableFolder
 from specimill.sources.deliveries import land_deliveries
 
 INDEX_NAME = "occurrence"
 
 _LOOKUPS = ("vocabularies", "boundaries", "backbone")
+_LIMITS = BatchLimits(max_documents=20_000, max_bytes=64 << 20)
 
 
 def archive_to_index_core(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,11 +184,54 @@ def reindex_after_backbone_release(spark: SparkSession, data_dir: str) -> DataFr
     return rematch_records(stored, release).where("taxon != old_taxon").selectExpr("id", *compared)
 
 
+def stored_facets_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each facet as a table of its own, then index documents made from those tables alone."""
+    data = Inputs(spark, data_dir)
+    tables = FacetTables(spark, data.new_path("facets"))
+    tables.store(table_records(data.table("occurrences"), data.extensions()), data.facets())
+    indexes = TableFolder(spark, data.new_path("indexes"))
+    tables.index(indexes, INDEX_NAME, _LIMITS)
+    return digest(
+        indexes.table(INDEX_NAME).read(),
+        "id",
+        "doc",
+        "array_join(defaulted, ',') AS defaulted",
+        "basis_of_record",
+        "date_start",
+        "country_code",
+        "accepted_key",
+        "media_items",
+        "measurement_items",
+    )
+
+
+def publish_protected_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the index for the public, blurring the places of species known from one country only."""
+    data = Inputs(spark, data_dir)
+    indexes, backbone = TableFolder(spark, data.new_path("indexes")), data.table("backbone")
+    indexes.create(INDEX_NAME, data.documents(data.facets()), _LIMITS)
+    listed = data.occurrences("id", "dataset_key", "country_code", "species_key", "year", "issues")
+    sensitive = country_checklist(listed, backbone).where("only_here")
+    publish_protected(indexes.table(INDEX_NAME).read(), sensitive, backbone, indexes, "public")
+    shown = ("latitude", "longitude", "country_code", "locality", "elevation_m", "core_term_names")
+    return digest(indexes.table("public").read(), "id", "is_protected", *shown)
+
+
+def assign_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the records of the early deliveries permanent numbers, then those of the later ones."""
+    data = Inputs(spark, data_dir)
+    register = KeyRegister(spark, data.new_path("keys"), data.new_path("staging"))
+    register.enter(data.table("archives").where(f"delivered_at < {FIRST_LOAD_ENDS}"))
+    register.enter(data.table("archives"))
+    return register.entries.read()
+
+
 def _indexed_harvest(data: Inputs, facets: Sequence[Facet]) -> DataFrame:
     indexes = TableFolder(data.spark, data.new_path("indexes"))
     with files.ScratchFolder(data.new_path("harvest"), "archive") as archive:
         write_archive_folder(harvest_members(data.table("occurrences"), data.extensions()), archive)
-        archive_to_index(data.spark, archive, data.new_path("staging"), indexes, INDEX_NAME, facets)
+        staging = data.new_path("staging")
+        archive_to_index(data.spark, archive, staging, indexes, INDEX_NAME, facets, _LIMITS)
     return indexes.table(INDEX_NAME).read()
 
 

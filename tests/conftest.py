@@ -16,6 +16,7 @@ from specimill.runtime import settings
 from specimill.runtime.session import job_session, with_defaults
 from tests.compare import rows_of
 from tests.odd_tables import write_odd_tables
+from tests.worked_tables import write_worked_tables
 
 _QUERIES_AT_ONCE = 5
 
@@ -73,6 +74,10 @@ def strained(spark):
 
 @pytest.fixture(scope="session")
 def samples() -> Path:
+    return _samples_folder()
+
+
+def _samples_folder() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -81,6 +86,11 @@ def odd_dir(tmp_path_factory) -> Path:
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def worked_dir(tmp_path_factory) -> Path:
+    return write_worked_tables(tmp_path_factory.mktemp("worked"))
+
+
 @dataclass(frozen=True)
 class Outcome:
     """A query's rows and the folder of tables that they came from."""
@@ -90,11 +100,12 @@ class Outcome:
 
 
 @pytest.fixture(scope="session")
-def outcomes(request, spark, strained, samples, odd_dir):
+def outcomes(request, spark, strained, odd_dir, worked_dir):
     """Starts the queries of all selected tests, a few at once since planning uses a single core."""
 
     def run(query, tables: str) -> Outcome:
-        data_dir = odd_dir if tables in ("odd", "strained") else samples / tables
+        made = {"odd": odd_dir, "strained": odd_dir, "worked": worked_dir}
+        data_dir = made.get(tables) or _samples_folder() / tables
         session = strained if tables == "strained" else spark
         return Outcome(rows_of(query(session, str(data_dir))), data_dir)
 

@@ -4,7 +4,7 @@ import json
 from collections import Counter
 from operator import itemgetter
 
-from specimill.queries import feed, interpretation, records
+from specimill.queries import feed, indexing, interpretation, records
 from specimill.terms import term_of
 from tests.compare import assert_same_rows, checks, grouped, is_blank, sql_rows, table_rows
 
@@ -38,7 +38,8 @@ def addressable(data_dir) -> list[dict]:
     return [row for row in parsed_feed(data_dir) if row["status"] == "OK"]
 
 
-@checks(interpretation.to_documents)
+@checks(interpretation.to_documents, also=["strained"])
+@checks(indexing.stored_facets_to_index)
 def test_documents_hold_every_facet_and_the_verbatim_record(outcome):
     def rows_by_id(name: str, *order: str) -> dict:
         return grouped(sorted(sql_rows(outcome.data_dir, name), key=itemgetter("id", *order)), "id")
@@ -80,7 +81,11 @@ def test_documents_hold_every_facet_and_the_verbatim_record(outcome):
         expected["verbatim"] = {"core": by_term(kept[id][0]), "extensions": nested}
         expected["issues"] = whole[id][0]["issues"].replace(",", " ").split()
         assert list(json.loads(row["doc"]).items()) == list(expected.items())
-        assert row["issue_count"] == len(expected["issues"])
+        if "issue_count" in row:
+            assert row["issue_count"] == len(expected["issues"])
+        else:
+            shared = row.keys() - {"doc", "defaulted"}
+            assert all(row[column] == whole[id][0][column] for column in shared)
         assert not {"\r", "\n"} & set(row["doc"])
 
 
@@ -181,7 +186,8 @@ def test_payloads_hold_the_latest_documents(outcome):
 
 
 @checks(feed.send_to_search_hosts)
-def test_dry_run_sends_every_document_once(outcome):
+def test_without_hosts_every_document_is_counted_and_none_delivered(outcome):
+    assert not any(row["delivered"] for row in outcome.rows)
     assert sum(row["documents"] for row in outcome.rows) == len(
         grouped(addressable(outcome.data_dir), "doc_id")
     )
