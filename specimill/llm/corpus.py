@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from specimill.functions.sql import define, struct_of
+from specimill.functions.sql import define
 from specimill.llm.arrays import slices_within
 
 TEXT = "coalesce(make_valid_utf8(text), '')"
 
-# Identifies a document and sorts it into place, even if ids are missing or repeated.
-DOCUMENT = struct_of(unnumbered="doc_id IS NULL", doc_id="bigint(doc_id)", content="xxhash64(text)")
+# Identifies a document and sorts it into place, even if ids are missing or repeated. It has the
+# very type of a stored key, or a join with those would cast it and so lose its partitioning.
+DOCUMENT = """CAST(struct(doc_id IS NULL, doc_id, xxhash64(text))
+    AS STRUCT<unnumbered: BOOLEAN, doc_id: BIGINT, content: BIGINT>)"""
 
 # Arrays with an element per character or word of this much text still fit a processor's cache.
 BLOCK_BYTES = 512 << 10

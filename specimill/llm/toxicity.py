@@ -31,7 +31,9 @@ _MIN_G = 15
 # Counts are summed as whole thousandths, so that the order of summing cannot change the model.
 _UNITS = 1000
 # A task sends on its counts when it holds this many.
-_TASK_COUNTS = 1_000_000
+_TASK_COUNTS = 500_000
+# Counting spells out every n-gram, some two per character, so it takes smaller blocks.
+_COUNTING_BLOCK_BYTES = 128 << 10
 
 # What a label takes up while a broadcast of them is being built.
 _LABEL_BYTES = 256
@@ -130,8 +132,10 @@ def _features(
     return keys >> _HASH_BITS, keys & ((1 << _HASH_BITS) - 1), 1 + np.log(counts)
 
 
-def _sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
+def _sum_by_key(
+    keys: np.ndarray, values: np.ndarray, sort: str = "quicksort"
+) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys, kind=sort)
     keys = keys[order]
     firsts = np.flatnonzero(arrays.changes(keys))
     return keys[firsts], np.add.reduceat(values[order], firsts)
@@ -140,25 +144,22 @@ def _sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nd
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The feature values of a partition's examples, summed by n-gram and class."""
 
-    def summed(tables: list[pa.Table]) -> pa.Table:
-        groups = pa.concat_tables(tables).group_by("ngram", use_threads=False)
-        sums = groups.aggregate([("toxic", "sum"), ("clean", "sum")])
-        return sums.rename_columns({"toxic_sum": "toxic", "clean_sum": "clean"})
+    def rows() -> pa.RecordBatch:
+        toxic = sums * (keys & 1)
+        return pa.record_batch({"ngram": keys >> 1, "toxic": toxic, "clean": sums - toxic})
 
-    held = []
+    keys = sums = np.empty(0, np.int64)
     for batch in batches:
-        for block in blocks_of(batch["text"]):
+        for block in blocks_of(batch["text"], _COUNTING_BLOCK_BYTES):
             text, ngram, value = _features(batch["text"][block])
-            units = np.rint(value * _UNITS).astype(np.int64)
-            toxic = units * batch["toxic"][block].to_numpy()[text]
-            counts = pa.table({"ngram": ngram, "toxic": toxic, "clean": units - toxic})
-            held.append(summed([counts]))
-            if sum(map(len, held)) > _TASK_COUNTS:
-                held = [summed(held)]
-                if len(held[0]) > _TASK_COUNTS // 2:
-                    yield from held.pop().to_batches()
-    if held:
-        yield from summed(held).to_batches()
+            classed = ngram << 1 | batch["toxic"][block].to_numpy()[text]
+            classed, units = _sum_by_key(classed, np.rint(value * _UNITS).astype(np.int64))
+            # The stable sort merges two sorted runs in one pass.
+            keys, sums = _sum_by_key(np.append(keys, classed), np.append(sums, units), "stable")
+            if len(keys) > _TASK_COUNTS:
+                yield rows()
+                keys = sums = np.empty(0, np.int64)
+    yield rows()
 
 
 def _telling_ngrams(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
