@@ -19,6 +19,12 @@ def checks(*queries, also: Iterable[str] = ()):
     return pytest.mark.checks(queries=queries, also=also)
 
 
+def only_on(tables: str, *queries):
+    """Run a test on the ``outcome`` of each query for one set of tables alone."""
+    cases = [(query, tables) for query in queries]
+    return pytest.mark.parametrize(("query", "tables"), cases, ids=[q.__name__ for q in queries])
+
+
 def table_rows(data_dir: Path, table: str) -> list[dict]:
     return pq.read_table(data_dir / f"{table}.parquet").to_pylist()
 
@@ -58,6 +64,15 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected)
 
 
+def assert_leading_columns(actual: list[dict], expected: list[tuple]) -> None:
+    """The same for as many columns, from the left, as the expected rows have values."""
+    columns = list(actual[0])[: len(expected[0])]
+    assert_same_rows(
+        [{column: row[column] for column in columns} for row in actual],
+        [dict(zip(columns, row, strict=True)) for row in expected],
+    )
+
+
 def _order(row: dict) -> tuple:
     exact = [repr(value) for value in row.values() if not isinstance(value, float)]
     return exact, [value for value in row.values() if isinstance(value, float)]

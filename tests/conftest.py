@@ -16,7 +16,7 @@ from specimill.runtime import settings
 from specimill.runtime.session import job_session, with_defaults
 from tests.compare import rows_of
 from tests.odd_tables import write_odd_tables
-from tests.worked_tables import write_worked_tables
+from tests.worked_tables import write_series_tables, write_worked_tables
 
 _QUERIES_AT_ONCE = 5
 
@@ -91,6 +91,11 @@ def worked_dir(tmp_path_factory) -> Path:
     return write_worked_tables(tmp_path_factory.mktemp("worked"))
 
 
+@pytest.fixture(scope="session")
+def series_dir(tmp_path_factory) -> Path:
+    return write_series_tables(tmp_path_factory.mktemp("series"))
+
+
 @dataclass(frozen=True)
 class Outcome:
     """A query's rows and the folder of tables that they came from."""
@@ -100,11 +105,11 @@ class Outcome:
 
 
 @pytest.fixture(scope="session")
-def outcomes(request, spark, strained, odd_dir, worked_dir):
+def outcomes(request, spark, strained, odd_dir, worked_dir, series_dir):
     """Starts the queries of all selected tests, a few at once since planning uses a single core."""
 
     def run(query, tables: str) -> Outcome:
-        made = {"odd": odd_dir, "strained": odd_dir, "worked": worked_dir}
+        made = {"odd": odd_dir, "strained": odd_dir, "worked": worked_dir, "series": series_dir}
         data_dir = made.get(tables) or _samples_folder() / tables
         session = strained if tables == "strained" else spark
         return Outcome(rows_of(query(session, str(data_dir))), data_dir)

@@ -1,16 +1,31 @@
 """Results worked out by hand from each query's rules, for the few records of ``worked_tables``."""
 
+import math
 from datetime import date
+from functools import partial
 
-import pytest
-
-from specimill.queries import biodiversity, indexing, interpretation, quality, records, streams
-from tests.compare import assert_same_rows, grouped
+from specimill.queries import (
+    biodiversity,
+    discovery,
+    indexing,
+    interpretation,
+    quality,
+    records,
+    streams,
+)
+from tests.compare import assert_leading_columns, grouped, only_on
+from tests.odd_tables import TAXA
 from tests.worked_tables import at
 
 PHOTO, SOUND = "http://m.example/p.jpg", "http://m.example/s.WAV?x=1"
 NOTHING = (None,) * 6
 TERMS_OF_A = "basisOfRecord,datasetKey,eventDate,individualCount,scientificName"
+OBSERVED = "HUMAN_OBSERVATION"
+DAY_OF_A, START_OF_B, START_OF_D = date(2001, 5, 1), date(2003, 1, 1), date(2001, 12, 30)
+MEDIA_OF_A = f" {PHOTO}|IMAGE/PNG|||\n{PHOTO}||front||CC0"
+MEASUREMENTS_OF_A = "length| 1e3|mm||2019/2020\nmass|1,5|g|scale|soon"
+NAMES = {key: name for key, _, _, name, _, _ in TAXA}
+DOWN_TO_AUS = "Animalia|Aidae|Aus"
 
 # The leading columns of every row.
 EXPECTED = {
@@ -143,21 +158,155 @@ EXPECTED = {
         ("d", False, 12.0, 31.0, "AA", None, None),
         ("e", True, 12.0, 43.0, "AA", None, None),
     ],
+    records.nest_extensions: [
+        *[("a", 1, 2, 2, MEDIA_OF_A, MEASUREMENTS_OF_A)] * 2,
+        ("b", 1, 0, 1, None, "length| |||"),
+        ("c", 2, 1, 0, f"{PHOTO}||||CC0", None),
+        *[("x", 2, 1, 0, "http://m.example/q.jpg||||", None)] * 2,
+        *[(id, 2, 0, 0, None, None) for id in "de "],
+    ],
+    interpretation.interpret_basic: [
+        ("a", OBSERVED, *NOTHING[:4], 3, ""),
+        ("b", OBSERVED, *NOTHING[:5], "SEX_INVALID"),
+        ("c", *NOTHING, "SEX_INVALID"),
+        *[(id, *NOTHING, "") for id in "de"],
+    ],
+    interpretation.interpret_temporal: [
+        ("a", DAY_OF_A, DAY_OF_A, "DAY", 2001, 5, 1, ""),
+        ("b", START_OF_B, date(2003, 12, 31), "YEAR", 2003, None, None, ""),
+        ("c", *NOTHING, "DATE_INVALID"),
+        ("d", START_OF_D, date(2002, 1, 2), "RANGE", None, None, None, ""),
+        ("e", *NOTHING, ""),
+    ],
+    interpretation.reverse_geocode: [
+        ("a", 15.6, 35.1, 1, "AA"),
+        ("b", 15.7, 35.2, 1, "AA"),
+        ("c", 12.0, 41.0, 1, "BB"),
+        ("d", 12.0, 31.0, 1, "AA"),
+        ("e", 12.0, 43.0, 1, "BB"),
+    ],
+    interpretation.interpret_location: [
+        ("a", 15.6, 35.1, "AA", "Alpha", "COUNTRY_DERIVED"),
+        ("b", 15.7, 35.2, "AA", "Alpha", "COUNTRY_DERIVED"),
+        ("c", 12.0, 41.0, "BB", "Beta", "COUNTRY_DERIVED"),
+        ("d", 12.0, 31.0, "AA", "Alpha", "COUNTRY_DERIVED"),
+        ("e", 12.0, 43.0, "AA", "Alpha", "COUNTRY_MISMATCH"),
+    ],
+    interpretation.parse_scientific_names: [
+        *[(id, "Aus communis", "Aus communis", 2, None) for id in "ae"],
+        ("b", "Aus communis var. minor", "Aus communis minor", 3, None),
+        *[(id, "Aus rara", "Aus rara", 2, None) for id in "cd"],
+    ],
+    interpretation.interpret_taxonomy: [
+        *[(id, "EXACT", 4, 4, "Aus communis", "SPECIES", "Animalia") for id in "ae"],
+        ("b", "EXACT", 5, 5, "Aus communis minor", "SUBSPECIES", "Animalia"),
+        *[(id, "EXACT", 6, 6, "Aus rara", "SPECIES", "Animalia") for id in "cd"],
+    ],
+    interpretation.interpreted_occurrences: [
+        ("a", 1, OBSERVED, 3, 2001, 5, DAY_OF_A, 15.6, 35.1, "AA", 50.0, 10.0, 4),
+        ("b", 1, OBSERVED, None, 2003, None, None, 15.7, 35.2, "AA", 5.0, None, 5),
+        ("c", 2, *NOTHING[:5], 12.0, 41.0, "BB", None, None, 6),
+        ("d", 2, *NOTHING[:5], 12.0, 31.0, "AA", None, None, 6),
+        ("e", 2, *NOTHING[:5], 12.0, 43.0, "AA", None, None, 4),
+    ],
+    indexing.archive_to_index_core: [
+        ("a", OBSERVED, 3, DAY_OF_A, DAY_OF_A, 1, 11, 4),
+        ("b", OBSERVED, None, START_OF_B, date(2003, 12, 31), 1, 10, 1),
+        ("c", *NOTHING[:4], 1, 9, 1),
+        ("d", None, None, START_OF_D, date(2002, 1, 2), 0, 5, 0),
+        ("e", *NOTHING[:4], 0, 5, 0),
+    ],
+    indexing.archive_to_index_enriched: [
+        ("a", OBSERVED, DAY_OF_A, 15.6, 35.1, "AA", 10.0, "EXACT", 4, "Aus communis", 1),
+        ("b", OBSERVED, START_OF_B, 15.7, 35.2, "AA", None, "EXACT", 5, "Aus communis minor", 1),
+        ("c", None, None, 12.0, 41.0, "BB", None, "EXACT", 6, "Aus rara", 1),
+        ("d", None, START_OF_D, 12.0, 31.0, "AA", None, "EXACT", 6, "Aus rara", 0),
+        ("e", None, None, 12.0, 43.0, "AA", None, "EXACT", 4, "Aus communis", 0),
+    ],
+    indexing.archive_to_index_measurements: [
+        ("a", OBSERVED, DAY_OF_A, "AA", 4, 1, 2, 1, 1000.0, date(2019, 1, 1)),
+        ("b", OBSERVED, START_OF_B, "AA", 5, 1, 0, 0, None, None),
+        ("c", None, None, "BB", 6, 1, 0, 0, None, None),
+        ("d", None, START_OF_D, "AA", 6, 0, 0, 0, None, None),
+        ("e", None, None, "AA", 4, 0, 0, 0, None, None),
+    ],
+    indexing.apply_revisions_to_index: [
+        ("a", None, 1, OBSERVED, DAY_OF_A, 1, ""),
+        ("b", None, 1, OBSERVED, START_OF_B, 1, "MEDIA_URL_INVALID,SEX_INVALID"),
+        ("c", None, 2, None, None, 1, "DATE_INVALID,SEX_INVALID"),
+        ("d", 3, 2, None, None, 0, ""),
+        ("e", None, 2, None, None, 0, ""),
+    ],
+    indexing.reconcile_index: [
+        ("d", "STALE", 3, "decimalLatitude,decimalLongitude,eventDate,scientificName")
+    ],
+    indexing.reindex_after_backbone_release: [
+        (id, "EXACT", "EXACT", 6, 4, "Aidae", "Aidae") for id in "cd"
+    ],
+    streams.stream_revisions_to_index: [("d", 3, None, None, None, 3, "")],
+    streams.stream_attach_extensions: [
+        *[("a", url, at(9), 1, at(9, late)) for url in (PHOTO, f" {PHOTO}") for late in (0, 30)],
+        ("c", PHOTO, at(9), 2, at(9)),
+        *[("x", "http://m.example/q.jpg", at(9), 2, at(9, late)) for late in (20, 40)],
+    ],
+    quality.resolve_synonym_chains: [
+        *[(key, "ACCEPTED", key, NAMES[key], 0) for key in (*range(1, 8), *range(11, 16), 19)],
+        *[(key, "RESOLVED", 4, "Aus communis", key - 7) for key in (8, 9)],
+        *[(key, "RESOLVED", 4, "Aus communis", key - 19) for key in range(20, 32)],
+        (10, "DANGLING", None, None, None),
+        *[(key, "CYCLE", None, None, None) for key in (16, 17, 18)],
+    ],
+    discovery.taxon_tree_counts: [
+        (1, "Animalia", "KINGDOM", 0, "Animalia", 0, 5, 2),
+        (2, "Aidae", "FAMILY", 1, "Animalia|Aidae", 0, 5, 2),
+        (3, "Aus", "GENUS", 2, DOWN_TO_AUS, 0, 5, 2),
+        (4, NAMES[4], "SPECIES", 3, f"{DOWN_TO_AUS}|{NAMES[4]}", 2, 3, 1),
+        (5, NAMES[5], "SUBSPECIES", 4, f"{DOWN_TO_AUS}|{NAMES[4]}|{NAMES[5]}", 1, 1, 1),
+        (6, NAMES[6], "SPECIES", 3, f"{DOWN_TO_AUS}|{NAMES[6]}", 2, 2, 1),
+    ],
+    discovery.faceted_search: [
+        ("basis_of_record", OBSERVED, 1),
+        ("country_code", "AA", 1),
+        ("family", "Aidae", 1),
+        ("year", "2001", 1),
+        *[("issue", code, 1) for code in ("COUNTRY_DERIVED", "MEASUREMENT_DATE_INVALID")],
+    ],
+    # One record of five has "marsh", among two tokens where the mean is 0.4.
+    discovery.keyword_search: [(1, "a", 1, math.log(4) * 2.2 / 5.8)],
+    biodiversity.grid_diversity: [
+        (15, 35, 2, 1, 0.0, 1.0, 1.0),
+        *[(12, longitude, 1, 1, 0.0, 1.0, 0.5) for longitude in (31, 41)],
+    ],
 }
 
-
-def worked(*queries):
-    cases = [(query, "worked") for query in queries]
-    return pytest.mark.parametrize(("query", "tables"), cases, ids=[q.__name__ for q in queries])
+worked = partial(only_on, "worked")
 
 
 @worked(*EXPECTED)
 def test_result_is_the_one_worked_out_by_hand(query, outcome):
-    columns = list(outcome.rows[0])[: len(EXPECTED[query][0])]
-    assert_same_rows(
-        [{column: row[column] for column in columns} for row in outcome.rows],
-        [dict(zip(columns, row, strict=True)) for row in EXPECTED[query]],
-    )
+    assert_leading_columns(outcome.rows, EXPECTED[query])
+
+
+@worked(biodiversity.density_map_tiles)
+def test_map_cells_divide_as_the_zoom_grows(outcome):
+    expected = [
+        (0, 1, 0, 4, 2, 2001, 2003),
+        (4, 18, 6, 1, 1, None, None),
+        (4, 19, 6, 3, 2, 2001, 2003),
+    ]
+    assert_leading_columns([row for row in outcome.rows if row["zoom"] in (0, 4)], expected)
+
+
+@worked(quality.term_completeness)
+def test_completeness_counts_the_trimmed_cells_of_kept_records(outcome):
+    expected = [
+        (1, "locality", 2, 1, 0.5, 1, 10),
+        (2, "locality", 3, 0, 0.0, 0, 0),
+        (1, "scientific_name", 2, 2, 1.0, 2, 23),
+        (2, "scientific_name", 3, 3, 1.0, 2, 12),
+    ]
+    by_column = grouped(outcome.rows, "column_name")
+    assert_leading_columns(by_column["locality"] + by_column["scientific_name"], expected)
 
 
 @worked(indexing.publish_protected_index)

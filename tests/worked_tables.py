@@ -1,4 +1,4 @@
-"""A dozen made-up records, few enough to work out every query's result by hand.
+"""Two sets of made-up records, few enough to work out every query's result by hand.
 
 The taxonomy, boundaries and vocabularies are those of the odd tables: species 4 is Aus communis
 with the subspecies 5, species 6 is Aus rara, and the countries AA and BB meet at 40 east.
@@ -114,3 +114,40 @@ def write_worked_tables(folder: Path) -> Path:
     for name, rows in tables.items():
         write_table(folder, name, rows)
     return folder
+
+
+def write_series_tables(folder: Path) -> Path:
+    """Finds along 60 east, at sea: just enough for the statistics that need a minimum of records.
+
+    Aus communis is found at every degree from 0 to 8 north, and once at 48. Aus rara shares the
+    first two visits, and its first find has three neighbours in a row, 0.9, 0.9 and 1.1 km apart.
+    """
+    write_odd_tables(folder)
+    days = [
+        *("2001-01-10", "2001-01-12", "2001-01-16", "2002-02-01", "2003-02-02", "2004-02-03"),
+        *("2005-03-01", "2005-03-02", "2005-12-31"),
+    ]
+    finds = {f"s{n}": _find("Aus communis", day, str(n), "60") for n, day in enumerate(days)}
+    finds["s0"] |= {"recorded_by": "Ann  Lee | ann lee|Bo", "sex": "f"}
+    finds["s1"] |= {"recorded_by": "ANN LEE"}
+    finds["s2"] |= {"recorded_by": "Ann Lee"}
+    finds |= {
+        "far": _find("Aus communis", None, "48", "60"),
+        "r0": _find("Aus rara", days[0], "0", "60"),
+        "r1": _find("Aus rara", days[1], "1", "60"),
+        "r2": _find("Aus rara", days[0], "0.008", "60"),
+        "r3": _find("Aus rara", days[0], "0.016", "60"),
+        "r4": _find("Aus rara", days[0], "0.026", "60"),
+        "misspelt": {"scientific_name": "Ous rara"},
+    }
+    occurrences = [
+        _record(id, 2 if id in ("r2", "r4") else 1, at(9), **cells) for id, cells in finds.items()
+    ]
+    measurements = [
+        *[("s0", "length", str(length), "mm") for length in range(10, 17)],
+        ("s1", "Length", "100", "mm"),
+        ("s1", "length", "1", "cm"),
+    ]
+    write_table(folder, "occurrences", occurrences)
+    write_table(folder, "measurements", _extension(MEASUREMENT, measurements))
+    return folder
