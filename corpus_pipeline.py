@@ -3,8 +3,13 @@
 Each stage takes ``(spark, docs, sf_dir)``, where the folder holds the ``documents``, ``labels`` and
 ``benchmark`` tables. All but the last return the columns that they were given. Nulls, repeated
 rows, empty tables and further columns are treated as ``specimill.llm`` describes.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from specimill.functions.sql import define, named
@@ -13,9 +18,12 @@ from specimill.llm.decontamination import drop_contaminated
 from specimill.llm.lines import drop_repeated_lines
 from specimill.llm.queries import TOKEN_DIGESTS, read_table, toxicity_model, word_codec
 from specimill.llm.simhash import drop_near_duplicates
-from specimill.runtime.session import with_defaults
+from specimill.llm.stages import Receipt, files_version, stored_stage
+from specimill.runtime.session import job_session, with_defaults
 from specimill.runtime.workspace import materialize, scratch
 
+INPUT_TABLES = ("documents", "labels", "benchmark")
+
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the folder's labels finds toxic.
@@ -76,3 +84,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = materialize(stage(spark, docs, sf_dir), name)
         name, stage = STAGES[-1]
         return keep(stage(spark, docs, sf_dir), name)
+
+
+def run_into(spark: SparkSession, sf_dir: str, output_dir: str) -> list[Receipt]:
+    """As ``run``, but keep each stage's table in ``output_dir`` and say where it is.
+
+    A later call redoes no finished stage, unless the files of an input table have changed or the
+    receipt of that stage or of an earlier one is gone. A stage's table may be cleared once the next
+    stage has its receipt. A change of code or vocabulary is not noticed and needs a new folder.
+    """
+    tables = {name: read_table(spark, sf_dir, name) for name in INPUT_TABLES}
+    source = "-".join(map(files_version, tables.values()))
+    receipts = []
+
+    def apply(stage) -> DataFrame:
+        docs = spark.read.parquet(receipts[-1].path) if receipts else tables["documents"]
+        return stage(spark, docs, sf_dir)
+
+    for name, stage in STAGES:
+        receipts.append(stored_stage(spark, output_dir, name, source, partial(apply, stage)))
+        source = receipts[-1].path
+    return receipts
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and turn it into token ids.")
+    parser.add_argument("data_dir", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output_dir", help="folder for the results; name it again to resume")
+    arguments = parser.parse_args()
+    for receipt in run_into(job_session(), arguments.data_dir, arguments.output_dir):
+        print(f"{receipt.stage:<20}{receipt.rows:>16,} rows  {receipt.path}")
+
+
+if __name__ == "__main__":
+    main()

@@ -1,3 +1,5 @@
+from functools import partial
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -63,3 +65,45 @@ def test_encoding_gives_a_row_for_each_odd_row(spark, planted_dir):
     expected = [(doc_id, bool((text or "").strip())) for doc_id, text in ODD_ROWS]
     assert bag(encoded.selectExpr("doc_id", "n_tokens > 0")) == bag(expected)
     assert corpus_pipeline.bpe_encoding(spark, docs.limit(0), planted_dir).isEmpty()
+
+
+def test_kept_stages_count_what_each_left(spark, planted_dir, tmp_path):
+    receipts = corpus_pipeline.run_into(spark, planted_dir, str(tmp_path))
+    assert [receipt.rows for receipt in receipts] == [96, 95, 94, 93, 93]
+    encoded = spark.read.parquet(receipts[-1].path)
+    assert bag(encoded.where("doc_id > 100").selectExpr("doc_id", "n_tokens > 0")) == bag(
+        [(102, True), (103, True), (106, False)]
+    )
+
+
+def test_a_stopped_job_redoes_only_what_is_unfinished_or_outdated(
+    spark, tmp_path_factory, monkeypatch
+):
+    data, output = tmp_path_factory.mktemp("data"), tmp_path_factory.mktemp("output")
+    for table in corpus_pipeline.INPUT_TABLES:
+        write_corpus(data, [(n, prose(n, 3)) for n in range(6)], table)
+
+    def run(failing: int | None = None) -> tuple[list[int], list[int]]:
+        """The stages that ran, of three that each drop one document, and the rows of all."""
+        ran = []
+
+        def dropping(number, spark, docs, sf_dir):
+            ran.append(number)
+            otherwise = "raise_error('stopped')" if number == failing else "false"
+            return docs.where(f"if(doc_id != {number}, true, {otherwise})")
+
+        stages = [(f"drop_{n}", partial(dropping, n)) for n in range(3)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        receipts = corpus_pipeline.run_into(spark, str(data), str(output))
+        return ran, [receipt.rows for receipt in receipts]
+
+    with pytest.raises(Exception, match="stopped"):
+        run(failing=1)
+    assert run() == ([1, 2], [5, 4, 3])
+    assert run() == ([], [5, 4, 3])
+    (output / "drop_1.json").unlink()
+    assert run() == ([1, 2], [5, 4, 3])
+    write_corpus(data, [(0, "another item")], "benchmark")
+    assert run() == ([0, 1, 2], [5, 4, 3])
+    write_corpus(data, [])
+    assert run() == ([0, 1, 2], [0, 0, 0])
