@@ -101,4 +101,6 @@ def _without_hot_orphans(rows: DataFrame, core: DataFrame, keys: list[str]) -> D
     hot = materialize(hot_groups(rows, keys))
     if hot.isEmpty():
         return rows
-    return rows.join(materialize(hot.join(core, keys, "left_anti")), keys, "left_anti")
+    # Spark cannot split this side of an anti-join, so a filler id must be on it only once.
+    taken = core.select(*keys).distinct()
+    return rows.join(materialize(hot.join(taken, keys, "left_anti")), keys, "left_anti")
