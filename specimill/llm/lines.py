@@ -121,7 +121,8 @@ def _shared(stretches: DataFrame) -> DataFrame:
 
 def _sharing_a_half(lines: DataFrame, max_edits: int) -> DataFrame:
     halves = _narrowed(_stretches(lines.select("digest", "line"), max_edits), "2")
-    return _shared(halves.select("context", "digest")).select("digest")
+    # Spark cannot split this side of a semi-join, so a common line must be on it only once.
+    return _shared(halves.select("context", "digest")).select("digest").distinct()
 
 
 def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
