@@ -2,8 +2,9 @@
 
 By the q-gram lemma, a passage of ``m`` characters and a stretch of text within ``k`` edits of it
 share at least ``m + 1 - q * (k + 1)`` q-grams, all on ``k + 1`` neighbouring diagonals of their
-alignment. So shared q-grams are counted in overlapping bands of diagonals, and only the bands that
-reach the bound are aligned (Rasmussen, Stoye and Myers, 2006). No match within the budget is lost.
+alignment. So the q-grams of whole items are indexed, the shared ones are counted in a window that
+slides along overlapping bands of diagonals, and only the windows that reach the bound are aligned
+(Rasmussen, Stoye and Myers, 2006). No match within the budget is lost, wherever it starts.
 
 The benchmark goes to the documents in blocks of bounded size. They stay where they are.
 """
@@ -21,7 +22,7 @@ from specimill.functions.sql import named
 from specimill.llm import arrays
 from specimill.llm.corpus import DOCUMENT, TEXT, attach, per_text, spare_name
 from specimill.llm.texts import Characters, lists_of, structs_of
-from specimill.runtime.workspace import materialize_counting, scratch, work_path
+from specimill.runtime.workspace import materialize_measuring, scratch, work_path
 
 _LEAKS = "array<struct<start: int, end: int, item_id: bigint, edits: int>>"
 
@@ -34,19 +35,23 @@ _BANDS_AT_ONCE = 4096
 class Matching:
     """What counts as a leak. Case and the kind or amount of white space never matter.
 
-    An item is cut into passages of ``passage_chars`` that overlap by half, so a part of it is found
-    too. A shorter item is one passage, unless it has under ``min_chars`` and would be found in
-    innocent text. A passage leaks if some stretch of a text is within its edit budget.
+    Every ``passage_chars`` consecutive characters of an item are a passage, and so are every
+    ``passage_words`` consecutive words that take less room. An item of under ``passage_chars`` is a
+    passage too, unless it has under ``min_chars`` and would be found in innocent text. A passage
+    leaks if some stretch of a text is within its edit budget.
     """
 
     passage_chars: int = 100
     min_chars: int = 30
     edit_percent: int = 8
     q: int = 10
+    passage_words: int = 13
 
     def __post_init__(self):
         if not 1 <= self.q <= self.min_chars <= self.passage_chars - 2:
             raise ValueError("need 1 <= q <= min_chars <= passage_chars - 2")
+        if self.q >= 2 * self.passage_words:
+            raise ValueError("need q < 2 * passage_words, so that every passage has a q-gram")
 
     def budget(self, chars: np.ndarray) -> np.ndarray:
         """``edit_percent`` of a passage, but few enough edits to leave one q-gram whole."""
@@ -60,21 +65,24 @@ def find_leaks(
     block_passages: int = 30_000,
     column: str = "leaks",
 ) -> DataFrame:
-    """Add ``leaks``: the best match in a text of each passage of ``benchmark(item_id, text)``.
+    """Add ``leaks``: where a text holds passages of ``benchmark(item_id, text)``.
 
-    A leak has ``start`` and ``end`` (code points, exclusive), the ``item_id`` and its number of
-    ``edits``, and they are sorted in that order. Of equally good matches the first is given. Null
+    Each passage has its best match in a text, the first of equally good ones, and those of an item
+    that overlap are one leak. A leak has ``start`` and ``end`` (code points, exclusive), the
+    ``item_id`` and the ``edits`` of its closest passage, and they are sorted in that order. Null
     and short items have no passages, and repeated items count once.
 
-    The corpus is read once for every ``block_passages`` passages, which bounds what is broadcast.
+    The corpus is read once for every block of whole items. A block has about as much text as
+    ``block_passages`` passages laid end to end, which bounds what is broadcast.
     """
     spark = docs.sparkSession
     with scratch(spark) as keep:
-        passages, count = materialize_counting(passages_of(benchmark, matching))
-        n_blocks = max(1, math.ceil(count / block_passages))
+        items = _items(benchmark).where(f"length(text) >= {matching.min_chars}")
+        items, total = materialize_measuring(items, chars="coalesce(sum(length(text)), 0)")
+        n_blocks = max(1, math.ceil(total["chars"] / (block_passages * matching.passage_chars)))
 
         def search(block: int) -> Column:
-            rows = passages.where(f"pmod(xxhash64(item_id, passage), {n_blocks}) = {block}")
+            rows = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block}")
             return per_text(_PassageIndex(rows.toArrow(), matching).search, _LEAKS)
 
         searched = docs.withColumn(column, search(0))
@@ -99,72 +107,138 @@ def drop_contaminated(
     return searched.where(f"size({leaks}) = 0").drop(leaks)
 
 
-def passages_of(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The distinct ``(item_id, passage)`` rows that are searched for."""
-    chars = matching.passage_chars
+def _items(benchmark: DataFrame) -> DataFrame:
+    """The distinct ``(item_id, text)`` rows, with one space between their words."""
     text = rf"trim(regexp_replace({TEXT}, r'[ \t-\r]+', ' '))"
-    items = benchmark.select(*named(item_id="bigint(item_id)", text=text))
-    overlapping = f"regexp_extract_all(text, '(?s)(?=(.{{{chars}}})).{{{chars // 2}}}', 1)"
-    cut = named(passage=f"explode(array_append({overlapping}, right(text, {chars})))")
-    passages = items.where(f"length(text) >= {matching.min_chars}").select("item_id", *cut)
-    return passages.selectExpr("item_id", "trim(passage) AS passage").distinct()
+    return benchmark.select(*named(item_id="bigint(item_id)", text=text)).distinct()
+
+
+def _passages(items: Characters, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the size of every passage, in the order of their starts."""
+    widths = np.minimum(items.sizes, matching.passage_chars)
+    counts = items.sizes - widths + 1
+
+    spaces = np.flatnonzero(items.codes == ord(" "))
+    word_starts = np.union1d(items.starts, spaces + 1)
+    word_ends = np.union1d(spaces, items.offsets[1:])
+    runs = arrays.window_starts(np.searchsorted(word_starts, items.offsets), matching.passage_words)
+    run_sizes = word_ends[runs + matching.passage_words - 1] - word_starts[runs]
+    shorter = run_sizes < matching.passage_chars
+
+    starts = np.append(arrays.ranges(items.starts, counts), word_starts[runs[shorter]])
+    sizes = np.append(np.repeat(widths, counts), run_sizes[shorter])
+    order = np.argsort(starts)
+    return starts[order].astype(np.int32), sizes[order].astype(np.int32)
+
+
+def _equal(a: np.ndarray, in_a: np.ndarray, b: np.ndarray, in_b: np.ndarray, sizes: np.ndarray):
+    """Flags the pairs of places from which two arrays agree for so many elements."""
+    differs = a[arrays.ranges(in_a, sizes)] != b[arrays.ranges(in_b, sizes)]
+    return arrays.count_each(differs, arrays.offsets_of(sizes)) == 0
+
+
+def _best(text: Characters, found: list[np.ndarray]) -> np.ndarray:
+    """Of rows of passage, edits, start and end, the best match of each passage in each text."""
+    passage, edits, start, end = matches = np.hstack(found)
+    row = np.searchsorted(text.offsets, start, "right")
+    order = np.lexsort((end, start, edits, passage, row))
+    return matches[:, order[arrays.changes(row[order], passage[order])]]
 
 
 class _PassageIndex:
-    """Where each q-gram lies in a block of passages."""
+    """Where each q-gram and each passage lies in a block of items."""
 
     def __init__(self, rows: pa.Table, matching: Matching):
         self._q, self._item_ids = matching.q, rows["item_id"].combine_chunks()
-        passages = Characters(rows["passage"].combine_chunks(), margin=0)
-        self._codes, self._starts, self._sizes = passages.codes, passages.starts, passages.sizes
+        items = Characters(rows["text"].combine_chunks(), margin=0)
+        self._codes, self._item = items.codes, arrays.owners_of(items.offsets).astype(np.int32)
+        self._starts, self._sizes = _passages(items, matching)
         self._budgets = matching.budget(self._sizes)
         self._needed = self._sizes + 1 - self._q * (self._budgets + 1)
+        self._least_needed = np.full(len(rows), matching.passage_chars, np.int32)
+        np.minimum.at(self._least_needed, self._item[self._starts], self._needed)
         # Bands start every ``step`` diagonals and span two steps, so one of them holds any match.
         self._step = max(1, int(matching.budget(matching.passage_chars)))
         self._reach = matching.passage_chars + 3 * self._step
+        self._window = matching.passage_chars - self._q
 
-        at = arrays.window_starts(passages.offsets, self._q)
+        at = arrays.window_starts(items.offsets, self._q)
         grams = arrays.window_hashes(self._codes, self._q)[at]
         order = np.argsort(grams)
-        at, grams = at[order], grams[order]
+        self._places, grams = at[order].astype(np.int32), grams[order]
         self._postings = arrays.run_offsets(grams).astype(np.int32)
         self._grams = arrays.HashIndex(grams[self._postings[:-1]])
-        self._passage = arrays.owners_of(passages.offsets)[at].astype(np.int32)
-        self._offset = (at - self._starts[self._passage]).astype(np.int32)
 
     def search(self, texts: pa.Array) -> pa.Array:
         text = Characters(texts, margin=self._reach)
-        aligned = [
-            self._align(text.codes, passage[n : n + _BANDS_AT_ONCE], band[n : n + _BANDS_AT_ONCE])
-            for passage, band in self._promising_bands(text.codes)
-            for n in range(0, len(band), _BANDS_AT_ONCE)
-        ]
-        passage, edits, start, end = np.hstack([np.empty((4, 0), np.int64), *aligned])
+        best = np.empty((4, 0), np.int64)
+        for bands in self._promising_bands(text.codes):
+            batches = np.split(bands, range(_BANDS_AT_ONCE, bands.shape[1], _BANDS_AT_ONCE), axis=1)
+            best = _best(text, [best, *(self._verify(text.codes, *batch) for batch in batches)])
+        item, edits, start, end = self._merged(*best)
         row = np.searchsorted(text.offsets, start, "right") - 1
-        order = np.lexsort((end, start, edits, passage, row))
-        best = order[arrays.changes(row[order], passage[order])]
         leaks = structs_of(
-            start=text.as_written(row[best], start[best]),
-            end=text.as_written(row[best], end[best] - 1) + 1,
-            item_id=self._item_ids.take(passage[best]),
-            edits=edits[best],
+            start=text.as_written(row, start),
+            end=text.as_written(row, end - 1) + 1,
+            item_id=self._item_ids.take(item),
+            edits=edits,
         )
-        return lists_of(np.searchsorted(row[best], np.arange(len(texts) + 1)), leaks)
+        return lists_of(np.searchsorted(row, np.arange(len(texts) + 1)), leaks)
+
+    def _merged(self, passage, edits, start, end) -> np.ndarray:
+        """Rows of item, edits, start and end, by start. An item's overlapping matches are one."""
+        item = self._item[self._starts[passage]].astype(np.int64)
+        item, edits, start, end = np.stack([item, edits, start, end])[:, np.lexsort((start, item))]
+        reached = np.maximum.accumulate(np.append(-1, item << 32 | end))[:-1]
+        firsts = np.flatnonzero(item << 32 | start >= reached)
+        edits, end = np.minimum.reduceat(edits, firsts), np.maximum.reduceat(end, firsts)
+        return np.stack([item[firsts], edits, start[firsts], end])[:, np.argsort(start[firsts])]
 
-    def _promising_bands(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Passages, each with a band in which it shares enough q-grams with the text."""
+    def _promising_bands(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of passage, a band in which it shares enough q-grams, and its first hit's lane.
+
+        A lane is a diagonal, numbered within its band.
+        """
         at, gram = self._grams.find(arrays.window_hashes(codes, self._q))
         first = self._postings[gram]
         sizes = self._postings[gram + 1] - first
 
-        for part in arrays.slices_within(sizes, _HITS_AT_ONCE):
+        for part in arrays.slices_within(sizes, _HITS_AT_ONCE // 2):
             part = slice(part.start, np.searchsorted(at, at[part.stop - 1] + self._reach))
-            hits = arrays.ranges(first[part], sizes[part])
-            diagonal = np.repeat(at[part], sizes[part]) - self._offset[hits]
-            cells = self._passage[hits].astype(np.int64) << 32 | diagonal // self._step
-            cells, counts = np.unique(cells, return_counts=True)
-            counts[:-1] += counts[1:] * (cells[1:] == cells[:-1] + 1)
-            yield np.divmod(cells[counts >= self._needed[cells >> 32]], 1 << 32)
+            place = self._places[arrays.ranges(first[part], sizes[part])]
+            band, lane = np.divmod(np.repeat(at[part], sizes[part]) - place, self._step)
+            # A hit counts in the lower half of its own band and in the upper half of the last one.
+            upper = np.array([[0], [1]])
+            hits = (((band - upper) * len(self._codes) + place) * 2 + upper) * self._step + lane
+            yield from self._full_windows(*np.divmod(np.sort(hits, axis=None), 2 * self._step))
+
+    def _full_windows(self, cells: np.ndarray, lanes: np.ndarray) -> Iterator[np.ndarray]:
+        """Slide over hits, sorted by band and place, taking each as the first of some passages."""
+        band, place = np.divmod(cells, len(self._codes))
+        last = np.arange(len(cells)) + self._least_needed[self._item[place]] - 1
+        near = cells.take(last, mode="clip") - cells <= self._window
+        firsts = np.flatnonzero(near & (last < len(cells)))
+        room = np.where(firsts > 0, cells[firsts] - cells[firsts - 1] - 1, self._window)
+        low = np.searchsorted(self._starts, place[firsts] - np.minimum(room, self._window))
+        counts = np.searchsorted(self._starts, place[firsts], "right") - low
+        lower_hits = arrays.offsets_of(lanes < self._step)
+
+        for part in arrays.slices_within(counts, _HITS_AT_ONCE):
+            hit = np.repeat(firsts[part], counts[part])
+            passage = arrays.ranges(low[part], counts[part])
+            ahead = self._starts[passage] + self._sizes[passage] - self._q - place[hit]
+            stop = np.searchsorted(cells, cells[hit] + ahead, "right")
+            # Hits that all lie in the upper half are left to the next band.
+            full = (stop - hit >= self._needed[passage]) & (lower_hits[stop] > lower_hits[hit])
+            yield np.stack([passage[full], band[hit[full]], lanes[hit[full]]])
+
+    def _verify(self, codes: np.ndarray, passage, band, lane) -> np.ndarray:
+        """As ``_align``, which a passage is spared if it stands unchanged at its first hit."""
+        starts, sizes = self._starts[passage], self._sizes[passage]
+        start = starts + band * self._step + lane
+        same = _equal(codes, start, self._codes, starts, sizes)
+        exact = np.stack([passage, np.zeros_like(start), start, start + sizes])[:, same]
+        return np.hstack([exact, self._align(codes, passage[~same], band[~same])])
 
     def _align(self, codes: np.ndarray, passage: np.ndarray, band: np.ndarray) -> np.ndarray:
         """Rows of passage, edits, start and end for the bands that hold a match within budget.
@@ -174,7 +248,7 @@ class _PassageIndex:
         """
         width = 3 * self._step
         diagonals = np.arange(width)[:, None]
-        origin = (band - 1) * self._step
+        origin = self._starts[passage] + (band - 1) * self._step
         cells = np.repeat(diagonals, len(passage), axis=1)
         matches, done = [], 0
         while len(passage):
