@@ -15,16 +15,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from specimill.functions.sql import named
+from specimill.functions.sql import define, named
 from specimill.llm import arrays
 from specimill.llm.corpus import DOCUMENT, TEXT, attach, per_text, spare_name
-from specimill.llm.texts import Characters, lists_of, structs_of
+from specimill.llm.texts import GAP, Characters, lists_of, structs_of
 from specimill.runtime.workspace import materialize_measuring, scratch, work_path
 
-_LEAKS = "array<struct<start: int, end: int, item_id: bigint, edits: int>>"
+_FOUND = "array<struct<start: int, end: int, item_id: bigint, edits: int, is_leak: boolean>>"
 
 # How many shared q-grams a task counts, and how many bands it aligns, at a time.
 _HITS_AT_ONCE = 1_000_000
@@ -37,8 +38,10 @@ class Matching:
 
     Every ``passage_chars`` consecutive characters of an item are a passage, and so are every
     ``passage_words`` consecutive words that take less room. An item of under ``passage_chars`` is a
-    passage too, unless it has under ``min_chars`` and would be found in innocent text. A passage
-    leaks if some stretch of a text is within its edit budget.
+    passage too. A passage leaks if some stretch of a text is within its edit budget.
+
+    An item of under ``min_chars`` must stand unedited between word borders. Innocent text can hold
+    it too, so that is a mention, and a leak only if the text has nothing else.
     """
 
     passage_chars: int = 100
@@ -64,26 +67,29 @@ def find_leaks(
     matching: Matching = Matching(),
     block_passages: int = 30_000,
     column: str = "leaks",
+    mentions_column: str = "mentions",
 ) -> DataFrame:
     """Add ``leaks``: where a text holds passages of ``benchmark(item_id, text)``.
 
     Each passage has its best match in a text, the first of equally good ones, and those of an item
     that overlap are one leak. A leak has ``start`` and ``end`` (code points, exclusive), the
     ``item_id`` and the ``edits`` of its closest passage, and they are sorted in that order. Null
-    and short items have no passages, and repeated items count once.
+    and blank items are never found, and repeated items count once.
+
+    Also adds ``mentions``: the ``start``, ``end`` and ``item_id`` of each short item's first match.
 
     The corpus is read once for every block of whole items. A block has about as much text as
     ``block_passages`` passages laid end to end, which bounds what is broadcast.
     """
     spark = docs.sparkSession
     with scratch(spark) as keep:
-        items = _items(benchmark).where(f"length(text) >= {matching.min_chars}")
+        items = _items(benchmark).where("text != ''")
         items, total = materialize_measuring(items, chars="coalesce(sum(length(text)), 0)")
         n_blocks = max(1, math.ceil(total["chars"] / (block_passages * matching.passage_chars)))
 
         def search(block: int) -> Column:
             rows = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block}")
-            return per_text(_PassageIndex(rows.toArrow(), matching).search, _LEAKS)
+            return per_text(_Block(rows.toArrow(), matching).search, _FOUND)
 
         searched = docs.withColumn(column, search(0))
         if n_blocks > 1:
@@ -95,16 +101,23 @@ def find_leaks(
             more = keep(more.agg(*named(leaks="flatten(collect_set(leaks))")), "leaks")
             together = f"concat({column}, coalesce({{found}}, array()))"
             searched = attach(searched, more, **{column: together})
-    return searched.withColumn(column, F.sort_array(F.array_distinct(column)))
+
+    def listed(condition: str, *fields: str) -> str:
+        entry = ", ".join(f"_m.{field}" for field in ("start", "end", "item_id", *fields))
+        chosen = f"transform(filter({column}, _m -> {condition}), _m -> struct({entry}))"
+        return f"sort_array(array_distinct({chosen}))"
+
+    lists = {column: listed("_m.is_leak", "edits"), mentions_column: listed("NOT _m.is_leak")}
+    return define(searched, **lists)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """The rows, unchanged, in which ``find_leaks`` finds nothing."""
-    leaks = spare_name(docs.columns, "leaks")
-    searched = find_leaks(docs, benchmark, matching, column=leaks)
-    return searched.where(f"size({leaks}) = 0").drop(leaks)
+    """The rows, unchanged, in which ``find_leaks`` finds no leak. Mentions remove nothing."""
+    leaks, mentions = (spare_name(docs.columns, stem) for stem in ("leaks", "mentions"))
+    searched = find_leaks(docs, benchmark, matching, column=leaks, mentions_column=mentions)
+    return searched.where(f"size({leaks}) = 0").drop(leaks, mentions)
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
@@ -145,21 +158,83 @@ def _best(text: Characters, found: list[np.ndarray]) -> np.ndarray:
     return matches[:, order[arrays.changes(row[order], passage[order])]]
 
 
+def _inside_word(codes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Flags the positions that have a letter or digit both at them and before them."""
+    pairs = codes[np.stack([at - 1, at])]
+    return np.strings.isalnum(np.where(pairs == GAP, 0, pairs).view("U1")).all(axis=0)
+
+
+class _Block:
+    """Some items, each in the index that suits its length."""
+
+    def __init__(self, rows: pa.Table, matching: Matching):
+        is_long = pc.utf8_length(pc.field("text")) >= matching.min_chars
+        long, short = rows.filter(is_long), rows.filter(~is_long)
+        self._item_ids = pa.concat_tables([long, short])["item_id"].combine_chunks()
+        self._long, self._n_long = _PassageIndex(long["text"].combine_chunks(), matching), len(long)
+        self._short = _ExactIndex(short["text"].combine_chunks())
+
+    def search(self, texts: pa.Array) -> pa.Array:
+        text = Characters(texts, margin=self._long.reach)
+        exact = self._short.search(text)
+        exact[0] += self._n_long
+        matches = np.hstack([self._long.search(text), exact])
+        item, edits, start, end = matches[:, np.argsort(matches[2])]
+        row = np.searchsorted(text.offsets, start, "right") - 1
+        text_end = text.starts[row] + text.sizes[row]
+        text_end -= text.codes[text_end - 1] == ord(" ")
+        found = structs_of(
+            start=text.as_written(row, start),
+            end=text.as_written(row, end - 1) + 1,
+            item_id=self._item_ids.take(item),
+            edits=edits,
+            is_leak=(item < self._n_long) | ((start == text.starts[row]) & (end == text_end)),
+        )
+        return lists_of(np.searchsorted(row, np.arange(len(texts) + 1)), found)
+
+
+class _ExactIndex:
+    """The hashes of whole items, by their size."""
+
+    def __init__(self, texts: pa.Array):
+        items = Characters(texts, margin=0)
+        self._codes, self._starts, self._sizes = items.codes, items.starts, items.sizes
+        self._by_size = {}
+        for size in np.unique(items.sizes).tolist():
+            members = np.flatnonzero(items.sizes == size)
+            hashes = arrays.window_hashes(items.codes, size)[items.starts[members]]
+            order = np.argsort(hashes)
+            postings = arrays.run_offsets(hashes[order])
+            index = arrays.HashIndex(hashes[order[postings[:-1]]])
+            self._by_size[size] = index, postings, members[order]
+
+    def search(self, text: Characters) -> np.ndarray:
+        """Rows of item, edits, start and end for each item's first match as whole words."""
+        found = [np.empty((4, 0), np.int64)]
+        for size, (index, postings, members) in self._by_size.items():
+            at, entry = index.find(arrays.window_hashes(text.codes, size))
+            bordered = ~(_inside_word(text.codes, at) | _inside_word(text.codes, at + size))
+            counts = (postings[entry + 1] - postings[entry]) * bordered
+            item, start = members[arrays.ranges(postings[entry], counts)], np.repeat(at, counts)
+            same = _equal(text.codes, start, self._codes, self._starts[item], self._sizes[item])
+            found.append(np.stack([item, np.zeros_like(item), start, start + size])[:, same])
+        return _best(text, found)
+
+
 class _PassageIndex:
     """Where each q-gram and each passage lies in a block of items."""
 
-    def __init__(self, rows: pa.Table, matching: Matching):
-        self._q, self._item_ids = matching.q, rows["item_id"].combine_chunks()
-        items = Characters(rows["text"].combine_chunks(), margin=0)
+    def __init__(self, texts: pa.Array, matching: Matching):
+        self._q, items = matching.q, Characters(texts, margin=0)
         self._codes, self._item = items.codes, arrays.owners_of(items.offsets).astype(np.int32)
         self._starts, self._sizes = _passages(items, matching)
         self._budgets = matching.budget(self._sizes)
         self._needed = self._sizes + 1 - self._q * (self._budgets + 1)
-        self._least_needed = np.full(len(rows), matching.passage_chars, np.int32)
+        self._least_needed = np.full(len(texts), matching.passage_chars, np.int32)
         np.minimum.at(self._least_needed, self._item[self._starts], self._needed)
         # Bands start every ``step`` diagonals and span two steps, so one of them holds any match.
         self._step = max(1, int(matching.budget(matching.passage_chars)))
-        self._reach = matching.passage_chars + 3 * self._step
+        self.reach = matching.passage_chars + 3 * self._step
         self._window = matching.passage_chars - self._q
 
         at = arrays.window_starts(items.offsets, self._q)
@@ -169,30 +244,22 @@ class _PassageIndex:
         self._postings = arrays.run_offsets(grams).astype(np.int32)
         self._grams = arrays.HashIndex(grams[self._postings[:-1]])
 
-    def search(self, texts: pa.Array) -> pa.Array:
-        text = Characters(texts, margin=self._reach)
+    def search(self, text: Characters) -> np.ndarray:
+        """Rows of item, edits, start and end, for texts with a margin of ``reach``."""
         best = np.empty((4, 0), np.int64)
         for bands in self._promising_bands(text.codes):
             batches = np.split(bands, range(_BANDS_AT_ONCE, bands.shape[1], _BANDS_AT_ONCE), axis=1)
             best = _best(text, [best, *(self._verify(text.codes, *batch) for batch in batches)])
-        item, edits, start, end = self._merged(*best)
-        row = np.searchsorted(text.offsets, start, "right") - 1
-        leaks = structs_of(
-            start=text.as_written(row, start),
-            end=text.as_written(row, end - 1) + 1,
-            item_id=self._item_ids.take(item),
-            edits=edits,
-        )
-        return lists_of(np.searchsorted(row, np.arange(len(texts) + 1)), leaks)
+        return self._merged(*best)
 
     def _merged(self, passage, edits, start, end) -> np.ndarray:
-        """Rows of item, edits, start and end, by start. An item's overlapping matches are one."""
+        """Make one match of those of an item that overlap."""
         item = self._item[self._starts[passage]].astype(np.int64)
         item, edits, start, end = np.stack([item, edits, start, end])[:, np.lexsort((start, item))]
         reached = np.maximum.accumulate(np.append(-1, item << 32 | end))[:-1]
         firsts = np.flatnonzero(item << 32 | start >= reached)
         edits, end = np.minimum.reduceat(edits, firsts), np.maximum.reduceat(end, firsts)
-        return np.stack([item[firsts], edits, start[firsts], end])[:, np.argsort(start[firsts])]
+        return np.stack([item[firsts], edits, start[firsts], end])
 
     def _promising_bands(self, codes: np.ndarray) -> Iterator[np.ndarray]:
         """Rows of passage, a band in which it shares enough q-grams, and its first hit's lane.
@@ -204,7 +271,7 @@ class _PassageIndex:
         sizes = self._postings[gram + 1] - first
 
         for part in arrays.slices_within(sizes, _HITS_AT_ONCE // 2):
-            part = slice(part.start, np.searchsorted(at, at[part.stop - 1] + self._reach))
+            part = slice(part.start, np.searchsorted(at, at[part.stop - 1] + self.reach))
             place = self._places[arrays.ranges(first[part], sizes[part])]
             band, lane = np.divmod(np.repeat(at[part], sizes[part]) - place, self._step)
             # A hit counts in the lower half of its own band and in the upper half of the last one.

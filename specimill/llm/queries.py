@@ -113,14 +113,19 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark text, of which items, and where."""
+    """Whether each document holds benchmark text, of which items, and where.
+
+    ``mentions`` lists the items found that are too short to contaminate a longer document.
+    """
     tables = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     items = "array_sort(array_distinct(leaks.item_id))"
+    listed = "array_join(transform({}, s -> concat_ws(':', s.item_id, s.start, s.end)), ',')".format
     summary = named(
         contaminated="size(leaks) > 0",
         n_items=f"size({items})",
         item_ids=f"array_join({items}, ',')",
-        spans="array_join(transform(leaks, s -> concat_ws(':', s.item_id, s.start, s.end)), ',')",
+        spans=listed("leaks"),
+        mentions=listed("mentions"),
     )
     return find_leaks(*tables).select("doc_id", *summary)
 
