@@ -27,12 +27,12 @@ _REJOINED = let("_lines", _LINES, rf"array_join({_STAYING}, '\n')")
 _REST = f"if({{found}} IS NULL, text, {_REJOINED})"
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 10) -> DataFrame:
     """Remove from ``text`` each line that an earlier line of the input equals or nearly equals.
 
-    Lines end at a line feed and are ordered by document and then by position. Two lines of at least
-    ``min_chars`` characters match within ``max_edits`` insertions, deletions and substitutions.
-    Shorter ones, whose meaning one edit can change, must be equal. Lines without a word always
+    Lines end at a line feed and are ordered by document and then by position. Two lines match
+    within ``max_edits`` insertions, deletions and substitutions if the longer has ``min_chars``.
+    Two shorter ones, whose meaning one edit can change, must be equal. Lines without a word always
     stay. Every further edit multiplies the work by about twice the length of a line.
 
     Adds ``n_lines`` and ``removed_lines``, the numbers from zero of the lines that went. A text
@@ -48,7 +48,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int =
     )
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 10) -> DataFrame:
     """The same with no columns added, and without the rows that have lost their last word."""
     untouched = spare_name(docs.columns, "untouched")
     columns = {"text": _REST, untouched: "{found} IS NULL"}
@@ -71,10 +71,10 @@ def _repeats(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
         copies = places.join(distinct.where("copies > 1"), list(_DIGEST))
         repeats = copies.where("place > earliest").select("place")
         if max_edits:
-            long_lines = lines.where(f"length(line) >= {min_chars}")
+            long_lines = lines.where(f"length(line) >= {min_chars - max_edits}")
             suspects = distinct.join(_sharing_a_half(long_lines, max_edits), "digest", "semi")
             suspects = materialize(_lines_at(texts, suspects.select("earliest.*")), "suspects")
-            repeats = repeats.union(_near_repeats(suspects, max_edits))
+            repeats = repeats.union(_near_repeats(suspects, max_edits, min_chars))
 
         numbers = named(numbers="sort_array(collect_set(number))")
         return keep(repeats.select("place.*").groupBy("document").agg(*numbers), "removed-lines")
@@ -133,17 +133,20 @@ def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
     return rows.selectExpr("struct(document, number) AS place", "line").dropDuplicates(["place"])
 
 
-def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
+def _near_repeats(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """The places of those distinct lines that are within the bound of an earlier one."""
-    stretches = _stretches(define(lines, digest=_DIGEST["digest"]), max_edits)
-    blocks = _narrowed(stretches, "1 + int(2 * cbrt(size))")
-    blocks = _shared(blocks.select("context", "digest", "place", "piece", "takes", "size"))
+    marked = define(lines, digest=_DIGEST["digest"], long=f"length(line) >= {min_chars}")
+    blocks = _narrowed(_stretches(marked, max_edits), "1 + int(2 * cbrt(size))")
+    blocks = _shared(blocks.select("context", "digest", "place", "long", "piece", "takes", "size"))
     key = "xxhash64(context, at, left(piece, at), substr(piece, at + takes + 1))"
-    variants = define(blocks, at="explode(sequence(0, size))").select("place", *named(key=key))
-    variants = materialize(variants, "variants")
+    variants = define(blocks, at="explode(sequence(0, size))")
+    variants = materialize(variants.select("place", "long", *named(key=key)), "variants")
 
-    keys = variants.groupBy("key").agg(*named(earliest="min(place)", lines="count(*)"))
+    earliest = named(earliest="min(place)", earliest_long="min(place) FILTER (WHERE long)")
+    keys = variants.groupBy("key").agg(*earliest, *named(lines="count(*)"))
     met = variants.join(materialize(keys.where("lines > 1"), "keys"), "key")
+    # A short line can repeat only a long one, even if another short one came before that.
+    met = define(met, earliest="if(long, earliest, earliest_long)")
     pairs = met.where("place > earliest").select("place", "earliest").distinct()
     pairs = pairs.join(lines, "place").join(lines.toDF("earliest", "earlier_line"), "earliest")
     return pairs.where(f"{_edit_distance('line', 'earlier_line')} <= {max_edits}").select("place")

@@ -22,7 +22,7 @@ def by_brute_force(rows, max_edits, min_chars):
         for number, line in enumerate(lines):
             if not words_of(line):
                 continue
-            long_enough = [e for e in seen if min(len(e), len(line)) >= min_chars]
+            long_enough = [e for e in seen if max(len(e), len(line)) >= min_chars]
             if line in seen or any(within(line, earlier, max_edits) for earlier in long_enough):
                 removed.append(number)
             seen.add(line)
@@ -43,10 +43,22 @@ def test_edited_lines_equal_brute_force(spark, max_edits, min_chars):
     assert bag(cleaned) == bag(by_brute_force(rows, max_edits, min_chars))
 
 
+def test_only_the_longer_line_of_a_pair_needs_the_least_length(spark):
+    stem = "abcdefghijklmnopqr"
+    lines = [stem + "s", stem + "t", stem + "su", stem + "u", stem + "v"]
+    cleaned = remove_repeated_lines(corpus(spark, [(1, "\n".join(lines))]), min_chars=20)
+    assert cleaned.first().removed_lines == [2, 3]
+
+
+def test_edited_phrases_go_but_similar_single_words_stay(spark):
+    docs = corpus(spark, [(1, "Bade kilo.\nIt."), (2, "Bade, kilo.\nSt.\nBade kilo")])
+    assert bag(drop_repeated_lines(docs)) == bag([(1, "Bade kilo.\nIt."), (2, "St.")])
+
+
 def test_query_equals_brute_force(spark, corpus_dir, sample_texts):
     cleaned = queries.line_dedup(spark, corpus_dir)
     found = cleaned.select("doc_id", "text", "n_lines", "removed_lines")
-    assert bag(found) == bag(by_brute_force(sample_texts, 1, 20))
+    assert bag(found) == bag(by_brute_force(sample_texts, 1, 10))
 
 
 def test_odd_rows_and_very_long_near_copies(spark):
