@@ -88,6 +88,16 @@ def slices_within(weights: np.ndarray, budget: int) -> Iterator[slice]:
         start = stop
 
 
+def united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The root of every node once each ``a`` has been joined to its ``b``."""
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while ((further := roots[roots]) != roots).any():
+            roots = further
+    return roots
+
+
 def scrambled(hashes: np.ndarray) -> np.ndarray:
     """Other 64-bit hashes, one to one, whose high bits depend on all bits of the given ones."""
     return (hashes ^ (hashes >> np.uint64(32))) * np.uint64(_MULTIPLIER)

@@ -32,6 +32,18 @@ def blocks_of(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice
     return slices_within(sizes.to_numpy() + _ROW_BYTES, block_bytes)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by a key, in batches that do not cut a group. Groups must be bounded."""
+    held = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*held, batch])
+        last = pc.index(rows[key], rows[key][-1]).as_py()
+        if last:
+            yield rows[:last]
+        held = [rows[last:]]
+    yield from held
+
+
 def per_text(
     function: Callable[[pa.Array], pa.Array],
     result_type: str,

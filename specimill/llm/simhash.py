@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from specimill.functions.sql import define, named, struct_of
 from specimill.llm import arrays
-from specimill.llm.corpus import DOCUMENT, per_text, spare_name
+from specimill.llm.corpus import DOCUMENT, per_text, spare_name, whole_groups
 from specimill.llm.texts import Words, spaced
 from specimill.operators.components import components_of_one_graph
 from specimill.runtime.workspace import materialize, materialize_counting, scratch
@@ -105,7 +105,7 @@ def link_fingerprints(
     still_needed = _BYTES - max_distance - cell_bytes
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in _whole_tiles(batches):
+        for whole in whole_groups(batches, "tile"):
             yield _spanning_forest(whole, still_needed, max_distance)
 
     return tiles.mapInArrow(link, "a bigint, b bigint")
@@ -147,25 +147,13 @@ def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     return define(distinct.join(led, "fingerprint", "left"), leader="coalesce(leader, earliest)")
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same sorted rows, in batches that do not cut a tile."""
-    held = []
-    for batch in batches:
-        rows = pa.concat_batches([*held, batch])
-        tiles = rows["tile"].to_numpy()
-        last = int(np.searchsorted(tiles, tiles[-1]))
-        yield rows[:last]
-        held = [rows[last:]]
-    yield from held
-
-
 def _spanning_forest(rows: pa.RecordBatch, needed: int, max_distance: int) -> pa.RecordBatch:
     prints = rows["fingerprint"].to_numpy()
     distinct, node = np.unique(prints, return_inverse=True)
     roots = np.arange(len(distinct))
     for a, b in _count_filter(rows, needed):
         close = np.bitwise_count((prints[a] ^ prints[b]).view(np.uint64)) <= max_distance
-        roots = _united(roots, node[a[close]], node[b[close]])
+        roots = arrays.united(roots, node[a[close]], node[b[close]])
     joined = roots != np.arange(len(distinct))
     return pa.record_batch({"a": distinct[joined], "b": distinct[roots[joined]]})
 
@@ -189,13 +177,3 @@ def _count_filter(rows: pa.RecordBatch, needed: int) -> Iterator[tuple[np.ndarra
         pairs = np.repeat(row[own] << 32, later[own]) | partners
         pairs, tallies = np.unique(pairs, return_counts=True)
         yield np.divmod(pairs[tallies >= needed], 1 << 32)
-
-
-def _united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The root of every node once each ``a`` has been joined to its ``b``."""
-    while (apart := roots[a] != roots[b]).any():
-        a, b = roots[a[apart]], roots[b[apart]]
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while ((further := roots[roots]) != roots).any():
-            roots = further
-    return roots
