@@ -1,8 +1,9 @@
 """Each corpus operator as a function of ``(spark, data_dir)``, with its production parameters.
 
-The folder holds ``documents(doc_id, text, ...)``, ``labels(doc_id, toxic)`` and
-``benchmark(item_id, text)`` as Parquet. Results have one row per document and give long values by
-their SHA-256, which makes two runs cheap to store and to compare.
+The folder holds ``documents(doc_id, text, ...)``, ``labels(doc_id, toxic)``,
+``benchmark(item_id, text)``, ``pages(page_id, url, html)`` and ``embeddings(vec_id, embedding)`` as
+Parquet. Results have one row per input row and give long values by their SHA-256, which makes two
+runs cheap to store and to compare.
 """
 
 import os
@@ -12,12 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from specimill.functions.sql import define, named, quoted
 from specimill.llm import bpe, measures, pii, toxicity
+from specimill.llm.alignment import align_tokens
 from specimill.llm.decontamination import find_leaks
+from specimill.llm.embeddings import near_duplicate_vectors
 from specimill.llm.lines import remove_repeated_lines
 from specimill.llm.quality import judge_quality
 from specimill.llm.secrets import GENERIC_RULES, SecretLedger
 from specimill.llm.simhash import near_duplicate_groups
 from specimill.llm.substrings import remove_repeated_passages
+from specimill.llm.vocabularies import TokenizerPair
 from specimill.runtime import files
 from specimill.runtime.session import with_defaults
 from specimill.runtime.workspace import work_path
@@ -48,6 +52,13 @@ def word_codec(tokenizer_dir: str | None = None) -> bpe.BytePairCodec:
     return bpe.BytePairCodec.from_file(files.join(folder, "word_bpe_49k.json"))
 
 
+def tokenizer_pair(tokenizer_dir: str | None = None) -> TokenizerPair:
+    """The byte-level and the SentencePiece vocabulary, from the same folder."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    names = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+    return TokenizerPair.from_files(*(files.join(folder, name) for name in names))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word runs that an earlier one has."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
@@ -130,6 +141,18 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(*tables).select("doc_id", *summary)
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links at a cosine of 0.9, and the first vector of its group."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.9)
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens."""
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), tokenizer_pair())
+    digest = "if(groups = '', '', sha2(groups, 256))"
+    return define(aligned.agreement(), groups_sha256=digest).drop("groups")
+
+
 def _span_summary(spans: str, is_base: str, kinds: Iterable[str]) -> list[Column]:
     """Counts and a digest of the spans ``s`` that are basic, and a listing of them all."""
     listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
