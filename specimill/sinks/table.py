@@ -3,13 +3,16 @@
 A change writes one new part folder and then one small version file that lists the table's parts.
 Readers follow the newest version file, so a job that stops midway leaves the earlier table as it
 was, and a change costs what it changes rather than a rewrite. Reading hides superseded rows by a
-broadcast of the keys that later parts have changed, so stored rows are never shuffled. When those
-keys outgrow the broadcast limit, the writer folds the parts into one. One writer at a time is
-assumed.
+broadcast of the keys that later parts have changed, so stored rows are never shuffled.
+
+A large table is kept in buckets by the hash of its keys. When its recent changes outgrow a
+broadcast they are dealt into those buckets, and only a bucket whose changes rival its size is
+rewritten. ``sinks.buckets`` has the details. One writer at a time is assumed.
 """
 
 import json
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -18,16 +21,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from specimill.functions.sql import define, named
 from specimill.runtime import files
-from specimill.runtime.settings import BROADCAST_BYTES
+from specimill.runtime.settings import BROADCAST_BYTES, BUCKET_BYTES
+from specimill.sinks import buckets
 from specimill.sinks.batches import BatchLimits, with_batch_numbers
 
 # Batches of documents that make Parquet files of a good size.
 FILE_LIMITS = BatchLimits(max_documents=500_000, max_bytes=512 << 20)
 
-# Beyond this many parts, the newest are merged into one.
+# Beyond this many recent parts, the newest are merged into one.
 MOST_PARTS = 16
 
+# A table gets more buckets when it has grown to this many times what they were meant for.
+_GROWTH = 4
+
 # What a key takes up in a broadcast, besides its text.
 _KEY_OVERHEAD_BYTES = 64
 
@@ -51,6 +59,9 @@ class KeyedTable:
     A change replaces whole units. By default a unit is one row, but it may be a prefix of the key,
     such as a dataset. A change may come with a ledger, one row per unit that it settles. The
     ledger is committed with the rows, and so can record deletions, versions or finished work.
+
+    A load that turns out larger than a bucket is written a second time, in buckets. Giving a number
+    of ``least_buckets`` saves that.
     """
 
     spark: SparkSession
@@ -58,6 +69,7 @@ class KeyedTable:
     key: Sequence[str]
     unit: Sequence[str] | None = None
     limits: BatchLimits | None = None
+    least_buckets: int = 1
 
     def exists(self) -> bool:
         return bool(self._versions())
@@ -72,7 +84,11 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make the table hold these rows and no others."""
-        self._publish([self._checked(self.stage(rows))])
+        part = self._checked(self._write({"rows": rows}, self.least_buckets))
+        if self._is_outgrown([part]):
+            loaded, part = part, self._compacted([part])
+            _staged.pop(self._folder(loaded)).remove()
+        self._publish([part])
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows, replacing whole the stored units that they belong to."""
@@ -80,38 +96,26 @@ class KeyedTable:
 
     def stage(self, rows: DataFrame, ledger: DataFrame | None = None) -> dict:
         """Write a change, which nobody sees until it is committed. Its keys must be unique."""
-        folder = files.ScratchFolder(files.join(self.path, "parts"), "part")
-        _staged[folder.path] = folder
-        name = folder.path.rpartition("/")[2]
-        part = {"name": name, "rows": rows.schema.jsonValue(), "settles": ["rows"]}
-        writer = rows.write
-        if self.limits:
-            writer = with_batch_numbers(rows, self.limits).write.partitionBy("batch")
-        writer.parquet(self._folder(part, "rows"))
-        if ledger is not None:
-            part |= {"ledger": ledger.schema.jsonValue(), "settles": ["ledger"]}
-            ledger.write.parquet(self._folder(part, "ledger"))
-        return part
+        if ledger is None:
+            return self._write({"rows": rows}) | {"settles": ["rows"]}
+        return self._write({"rows": rows, "ledger": ledger}) | {"settles": ["ledger"]}
 
     def commit(self, part: dict) -> None:
         """Make a staged change part of the table, creating the table if need be."""
         parts = self._parts()
         parts.append(self._measured(part) if parts else part)
-        self._publish(parts)
-        if not self._keys_fit(parts[1:]):
-            self.compact()
-        elif len(parts) > MOST_PARTS:
-            self._merge_from(self._first_small_part(parts))
+        self._publish(self._tidied(parts))
+        self._adopt(parts)
 
     def compact(self) -> None:
         """Rewrite the table as one part, which can be read without a join."""
-        self._merge_from(0)
+        self._publish([self._compacted(self._parts())])
 
     def read(self) -> DataFrame:
         parts = self._parts()
         if not parts:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return self._current(parts, "rows")
+        return self._rows_of(parts)
 
     def ledger(self) -> DataFrame | None:
         """The latest ledger row of every unit that has one; ``None`` before the first."""
@@ -138,46 +142,129 @@ class KeyedTable:
         for path in _committed.keys() & set(self.unused_folders()):
             _committed.pop(path).remove()
 
-    def _measured(self, part: dict) -> dict:
-        """The part with ``key_bytes``, the size of a broadcast of the units that it settles."""
-        units = _union(self._load(part, kind, 0).select(*self._unit) for kind in part["settles"])
-        size = f"octet_length(string(struct({', '.join(self._unit)}))) + {_KEY_OVERHEAD_BYTES}L"
-        return part | {"key_bytes": units.selectExpr(f"coalesce(sum({size}), 0)").first()[0]}
+    def _tidied(self, parts: list[dict]) -> list[dict]:
+        """Parts with the same content that are few, and whose recent keys fit a broadcast."""
+        dealt = [part for part in parts if "buckets" in part]
+        recent = parts[len(dealt) :]
+        keys_fit = self._keys_fit(recent if dealt else recent[1:])
+        if self._is_outgrown(parts) or not (dealt or keys_fit):
+            return [self._compacted(parts)]
+        if dealt and (not keys_fit or buckets.rivals(self._size(recent), self._size(dealt))):
+            bases = sum(not part["settles"] for part in dealt)
+            return self._folded(self._merged(parts, bases, len(dealt), dealt[0]["n_buckets"]))
+        if len(recent) > MOST_PARTS:
+            return self._merged(parts, len(dealt), len(parts) - 2)
+        return parts
+
+    def _merged(self, parts: list[dict], least: int, first: int, n_buckets: int = 1) -> list[dict]:
+        """Make one change of the parts from ``first`` on, and of earlier ones down to ``least``.
+
+        An earlier part is taken in only once the newer ones rival it, so a row is rewritten only a
+        few times however many changes follow.
+        """
+        sizes = [self._size([part]) for part in parts]
+        while first > least and buckets.rivals(sum(sizes[first:]), sizes[first - 1]):
+            first -= 1
+        changes, frames = parts[first:], self._content_of(parts[first:])
+        if n_buckets > 1:
+            keys = self._settled_by(changes).drop("_part").distinct()
+            frames["keys"] = define(keys, **{buckets.UNIT: buckets.unit_text(self._unit)})
+        settles = {"keys"} if n_buckets > 1 else {k for part in changes for k in part["settles"]}
+        merged = self._write(frames, n_buckets) | {"settles": sorted(settles)}
+        return [*parts[:first], self._measured(merged) if first else merged]
+
+    def _folded(self, parts: list[dict]) -> list[dict]:
+        """Rewrite the buckets whose changes rival them. The others keep their files."""
+        due = buckets.due_for_folding(parts)
+        if not due:
+            return parts
+        inside, outside = buckets.separated(parts, due)
+        base = self._write(self._content_of(inside), parts[0]["n_buckets"])
+        self._adopt(parts)
+        return [base, *outside]
+
+    def _compacted(self, parts: list[dict]) -> dict:
+        return self._write(self._content_of(parts), self._buckets_for(parts))
+
+    def _buckets_for(self, parts: list[dict]) -> int:
+        return max(self.least_buckets, math.ceil(self._size(parts) / BUCKET_BYTES.of(self.spark)))
+
+    def _is_outgrown(self, parts: list[dict]) -> bool:
+        room = _GROWTH * parts[0]["n_buckets"] if "buckets" in parts[0] else 1
+        return self._buckets_for(parts) > room
+
+    def _size(self, parts: list[dict]) -> int:
+        return sum(buckets.total(part, "bytes", 0) for part in parts)
 
     def _keys_fit(self, parts: list[dict]) -> bool:
-        sizes = (part.get("key_bytes", math.inf) for part in parts)
+        sizes = (buckets.total(part, "key_bytes", math.inf) for part in parts if part["settles"])
         return sum(sizes) <= BROADCAST_BYTES.of(self.spark)
 
-    def _first_small_part(self, parts: list[dict]) -> int:
-        """A part is merged only once the newer ones rival it, so the bulk is rarely rewritten."""
-        folders = (files.join(self.path, "parts", part["name"]) for part in parts)
-        sizes = [sum(files.file_sizes(folder).values()) for folder in folders]
-        first = len(parts) - 2
-        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
-            first -= 1
-        return first
+    def _write(self, frames: dict[str, DataFrame], n_buckets: int = 1) -> dict:
+        """Store frames by their kind as a new part that settles nothing, and describe it."""
+        folder = files.ScratchFolder(files.join(self.path, "parts"), "part")
+        _staged[folder.path] = folder
+        part = {"name": folder.path.rpartition("/")[2], "settles": []}
+        for kind, rows in frames.items():
+            part[kind], levels = rows.schema.jsonValue(), []
+            if n_buckets > 1:
+                rows, levels = buckets.dealt(rows, self._unit, n_buckets), [buckets.BUCKET]
+            if self.limits and kind == "rows":
+                rows, levels = with_batch_numbers(rows, self.limits), [*levels, "batch"]
+            rows.write.partitionBy(levels).parquet(self._folder(part, kind))
+        sizes = files.file_sizes(folder.path)
+        if n_buckets > 1:
+            return part | {"n_buckets": n_buckets, "buckets": buckets.listed(sizes)}
+        return part | {"bytes": sum(sizes.values())}
 
-    def _merge_from(self, first: int) -> None:
-        parts = self._parts()
-        merged = self.stage(self._current(parts[first:], "rows"), self._ledger_of(parts[first:]))
-        merged["settles"] = sorted({kind for part in parts[first:] for kind in part["settles"]})
-        self._publish([*parts[:first], self._measured(merged) if first else merged])
+    def _measured(self, part: dict) -> dict:
+        """The part with ``key_bytes``, the size of a broadcast of the units that it settles."""
+        size = f"octet_length(string(struct({', '.join(self._unit)}))) + {_KEY_OVERHEAD_BYTES}L"
+        units, total = self._settled_by([part]), named(size=f"coalesce(sum({size}), 0)")
+        if "buckets" not in part:
+            return part | {"key_bytes": units.select(*total).first()[0]}
+        bucket = named(bucket=f"string({buckets.bucket_of(self._unit, part['n_buckets'])})")
+        sizes = dict(units.groupBy(*bucket).agg(*total).collect())
+        found = {n: entry | {"key_bytes": sizes.get(n, 0)} for n, entry in part["buckets"].items()}
+        return part | {"buckets": found}
+
+    def _content_of(self, parts: list[dict]) -> dict[str, DataFrame]:
+        ledger = self._ledger_of(parts)
+        return {"rows": self._rows_of(parts)} | ({} if ledger is None else {"ledger": ledger})
+
+    def _rows_of(self, parts: list[dict]) -> DataFrame:
+        layers = _layers(parts)
+        frames = [self._load(layer, "rows", number) for number, layer in enumerate(layers)]
+        changes = [part for (part,) in layers[1:]]
+        if self._keys_fit(changes):
+            return self._without_superseded(frames, changes)
+        dealt = [part for part in changes if "buckets" in part]
+        for number in range(len(dealt)):
+            later = [(self._folder(part, "keys"), part) for part in dealt[number:]]
+            frames[number] = buckets.unless_settled(frames[number], self._unit, later)
+        by_join = [part | {"settles": []} if "buckets" in part else part for part in changes]
+        return self._without_superseded(frames, by_join)
 
     def _ledger_of(self, parts: list[dict]) -> DataFrame | None:
-        parts = [part for part in parts if "ledger" in part]
-        return self._current(parts, "ledger") if parts else None
-
-    def _current(self, parts: list[dict], kind: str) -> DataFrame:
-        *earlier, newest = (self._load(part, kind, number) for number, part in enumerate(parts))
-        if not earlier:
-            return newest.drop("_part")
-        settled = _union(
-            self._load(part, source, number).select(*self._unit, "_part")
-            for number, part in enumerate(parts[1:], 1)
-            for source in part["settles"]
+        layers = _layers([part for part in parts if "ledger" in part])
+        frames = [self._load(layer, "ledger", number) for number, layer in enumerate(layers)]
+        changes = [part | {"settles": ["ledger"]} for (part,) in layers[1:]]
+        return self._without_superseded(frames, changes) if frames else None
+
+    def _without_superseded(self, frames: list[DataFrame], changes: list[dict]) -> DataFrame:
+        """The frames of a first layer and of the changes to it, less what a later one settles."""
+        if any(part["settles"] for part in changes):
+            settled = self._settled_by(changes)
+            settled = settled.hint("broadcast") if self._keys_fit(changes) else settled
+            frames = [self._unless(_union(frames[:-1]), settled, "_part", "<"), frames[-1]]
+        return _union(reversed(frames)).drop("_part")
+
+    def _settled_by(self, changes: list[dict]) -> DataFrame:
+        return _union(
+            self._load([part], kind, number).select(*self._unit, "_part")
+            for number, part in enumerate(changes, 1)
+            for kind in part["settles"]
         )
-        settled = settled.hint("broadcast") if self._keys_fit(parts[1:]) else settled
-        return _union([newest, self._unless(_union(earlier), settled, "_part", "<")]).drop("_part")
 
     def _unless(self, rows: DataFrame, others: DataFrame, version: str, beaten: str) -> DataFrame:
         """The rows whose version is not beaten by one of ``others`` for the same unit."""
@@ -192,20 +279,27 @@ class KeyedTable:
         return self.unit or self.key
 
     def _checked(self, part: dict) -> dict:
-        counts = self._load(part, "rows", 0).groupBy(*self.key).count()
+        counts = self._load([part], "rows", 0).groupBy(*self.key).count()
         unusable = " OR ".join(["count > 1", *(f"{column} IS NULL" for column in self.key)])
         found = counts.where(unusable).drop("count").first()
         if found is not None:
             raise BadKeyError(f"a write to {self.path} has a repeated or null key: {found}")
         return part
 
-    def _load(self, part: dict, kind: str, number: int) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(part[kind]))
-        rows = reader.parquet(self._folder(part, kind), recursiveFileLookup=True)
-        return rows.withColumn("_part", F.lit(number))
+    def _load(self, parts: list[dict], kind: str, number: int) -> DataFrame:
+        """Parts with the same columns are read by one scan."""
+        folders = defaultdict(list)
+        for part in parts:
+            folders[json.dumps(part[kind])] += buckets.folders(self._folder(part), part, kind)
+        scans = (
+            self.spark.read.schema(StructType.fromJson(json.loads(schema)))
+            .parquet(*paths, recursiveFileLookup=True)
+            for schema, paths in folders.items()
+        )
+        return _union(scans).withColumn("_part", F.lit(number))
 
-    def _folder(self, part: dict, kind: str) -> str:
-        return files.join(self.path, "parts", part["name"], kind)
+    def _folder(self, part: dict, *below: str) -> str:
+        return files.join(self.path, "parts", part["name"], *below)
 
     def _versions(self) -> list[str]:
         folder = files.join(self.path, "versions")
@@ -222,11 +316,21 @@ class KeyedTable:
         number = int(versions[-1].rpartition("/")[2].removesuffix(".json")) + 1 if versions else 1
         path = files.join(self.path, "versions", f"{number:012}.json")
         files.write_bytes(path, json.dumps(parts).encode())
-        for folder in (files.join(self.path, "parts", part["name"]) for part in parts):
+        self._adopt(parts)
+
+    def _adopt(self, parts: list[dict]) -> None:
+        """Note that parts are no longer waiting to be committed."""
+        for folder in map(self._folder, parts):
             if folder in _staged:
                 _committed[folder] = _staged.pop(folder)
 
 
+def _layers(parts: list[dict]) -> list[list[dict]]:
+    """The parts that share out the buckets' bulk, or else the first part, and then each change."""
+    first = max(1, sum(not part["settles"] for part in parts))
+    return [parts[:first], *([part] for part in parts[first:])] if parts else []
+
+
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
