@@ -29,6 +29,15 @@ def read_archive_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     return _listed_rows(_opened(spark, data_dir, "zip_bytes IS NOT NULL"))
 
 
+def quarantine_ragged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the rows whose cells do not fit their descriptor, and say where they are."""
+    place = ("archive_key", "member_no", "file_name", "row_no")
+    quarantine = Inputs(spark, data_dir).new_table("quarantine", *place)
+    quarantine.create(_opened(spark, data_dir).ragged_rows())
+    shown = ("id", "fault", "size(cells) AS cells", "declared_cells")
+    return quarantine.read().selectExpr(*place, *shown)
+
+
 def archive_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records added, removed and changed by each new version of a dataset."""
     return version_changes(_opened(spark, data_dir))

@@ -13,6 +13,8 @@ from contextlib import contextmanager
 
 from pyarrow import NativeFile, fs
 
+_ROOT_AND_REST = re.compile("([^/]+//[^/]*)/*(.*)", re.DOTALL)
+
 
 class _Connections(dict):
     """File systems by the root of their URI. They are not sent to tasks, which make their own."""
@@ -29,13 +31,22 @@ def _resolve(path: str) -> tuple[fs.FileSystem, str]:
         return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:/*", "/", path))
     if "://" not in path:
         return fs.LocalFileSystem(), os.path.abspath(path)
-    root, below = re.fullmatch("([^/]+//[^/]*)/*(.*)", path, re.DOTALL).groups()
+    root, below = _ROOT_AND_REST.fullmatch(path).groups()
     if root not in _connected:
         _connected[root] = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root) + "/")
     system, top = _connected[root]
     return system, posixpath.join(top, below)
 
 
+def as_uri(path: str) -> str:
+    """The one spelling of a path that names its file system and has no idle segments."""
+    system, inner = _resolve(path)
+    if isinstance(system, fs.LocalFileSystem):
+        return "file:/" + inner.lstrip("/")
+    root, below = _ROOT_AND_REST.fullmatch(path).groups()
+    return root + posixpath.normpath(f"/{below}")
+
+
 def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 

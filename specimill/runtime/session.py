@@ -11,6 +11,8 @@ SQL_DEFAULTS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Batches of long rows would otherwise take tens of megabytes on each side of a Python worker.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # Looking up thousands of archive files would otherwise take a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 START_DEFAULTS = {

@@ -105,7 +105,8 @@ class SearchHosts:
     def create_index(self, index_name: str) -> None:
         """Create an empty index with the settings and mappings of ``index_definition``."""
         definition = self.index_definition or standard_definition(self.doc_type)
-        _, status, answer = self._client.request("PUT", quote(index_name, safe=""), definition.encode())
+        target = quote(index_name, safe="")
+        _, status, answer = self._client.request("PUT", target, definition.encode())
         if b"already_exists" in answer:
             raise IndexExistsError(f"the index '{index_name}' already exists")
         if status != HTTPStatus.OK:

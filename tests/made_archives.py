@@ -120,8 +120,8 @@ def delivery(files: dict[str, bytes] | bytes, as_zip: bool) -> dict:
 
 
 def read_delivery(row: dict) -> dict:
-    """A delivery with its ``status``, and the ``fields`` and ``rows`` of a sound one."""
-    broken = row | {"fields": [], "rows": []}
+    """A delivery with its ``status``, and if sound its ``fields``, ``rows`` and ``ragged`` rows."""
+    broken = row | {"fields": [], "rows": [], "ragged": []}
     try:
         if row["zip_bytes"] is None:
             files = {
@@ -146,7 +146,8 @@ def read_delivery(row: dict) -> dict:
     if not set(locations) <= set(files):
         return broken | {"status": "MISSING_MEMBER"}
     rows = [found for number, member in enumerate(root) for found in _rows(number, member, files)]
-    return row | {"status": "OK", "fields": fields, "rows": rows}
+    ragged = [found for n, member in enumerate(root) for found in _ragged(n, member, files)]
+    return row | {"status": "OK", "fields": fields, "rows": rows, "ragged": ragged}
 
 
 def _marks(attributes) -> tuple:
@@ -181,21 +182,42 @@ def _fields(number: int, member) -> list[dict]:
     ]
 
 
-def _rows(number: int, member, files: dict):
+def _id_index(member) -> int:
+    return int(member.find("{*}id" if member.tag.endswith("core") else "{*}coreid").get("index"))
+
+
+def _lines(member, content: bytes) -> list[list[str]]:
     encoding, delimiter, quote, _, header_lines = _marks(member)
-    is_core, fields = member.tag.endswith("core"), _fields(number, member)
-    id_index = int(member.find("{*}id" if is_core else "{*}coreid").get("index"))
+    text = content.decode(encoding, "replace").removeprefix("\ufeff")
+    lines = csv.reader(io.StringIO(text, newline=""), delimiter=delimiter, quotechar=quote or None)
+    return list(filter(None, list(lines)[header_lines:]))
+
+
+def _rows(number: int, member, files: dict):
+    fields = _fields(number, member)
     for location in member.findall(".//{*}location"):
-        text = files[location.text].decode(encoding, "replace").removeprefix("\ufeff")
-        lines = csv.reader(
-            io.StringIO(text, newline=""), delimiter=delimiter, quotechar=quote or None
-        )
-        for line in filter(None, list(lines)[header_lines:]):
+        for line in _lines(member, files[location.text]):
             cells = dict(enumerate(line))
             terms = {f["term"]: cells.get(f["column_index"]) or f["default_value"] for f in fields}
             yield {
-                "is_core": is_core,
+                "is_core": member.tag.endswith("core"),
                 "row_type": member.get("rowType").split("/")[-1],
-                "id": cells.get(id_index) or None,
+                "id": cells.get(_id_index(member)) or None,
                 "terms": {term: value for term, value in terms.items() if value},
             }
+
+
+def _ragged(number: int, member, files: dict):
+    declared = 1 + max(int(element.get("index", 0)) for element in member)
+    for name in {location.text for location in member.findall(".//{*}location")}:
+        for row_no, line in enumerate(_lines(member, files[name]), 1):
+            if len(line) < declared or any(line[declared:]):
+                yield {
+                    "member_no": number,
+                    "file_name": name,
+                    "row_no": row_no,
+                    "id": dict(enumerate(line)).get(_id_index(member)) or None,
+                    "fault": "SHORT" if len(line) < declared else "LONG",
+                    "cells": len(line),
+                    "declared_cells": declared,
+                }

@@ -116,6 +116,14 @@ def test_rows(query, outcome):
     assert_same_rows(outcome.rows, expected)
 
 
+@checks(archives.quarantine_ragged_rows, also=["strained", "sf0.1"])
+def test_ragged_rows(outcome):
+    found = deliveries(outcome.data_dir)
+    expected = [picked(a, "archive_key") | row for a in found for row in a["ragged"]]
+    assert expected
+    assert_same_rows(outcome.rows, expected)
+
+
 @checks(archives.archive_version_diff)
 def test_version_changes(outcome):
     expected, latest = [], {}

@@ -1,23 +1,26 @@
 """The jobs on single archives and folders of them: their files, failures and restarts."""
 
 import json
-from dataclasses import replace
 
 import pytest
 
 from specimill.cli import main
 from specimill.plans.archive_to_index import archive_to_index
 from specimill.plans.collection import CollectionIngest
+from specimill.queries import archives as archive_queries
+from specimill.queries import indexing
 from specimill.queries.inputs import Inputs
+from specimill.runtime.settings import PIECE_BYTES
 from specimill.sinks.archives import MemberRows, write_archive_zips
 from specimill.sinks.batches import BatchLimits
 from specimill.sinks.bulk import read_bulk
 from specimill.sinks.table import TableFolder
 from specimill.sources.archives import BrokenArchiveError, open_archive, read_archive
-from specimill.sources.delimited import Piece
 from specimill.sources.deliveries import open_deliveries
 from specimill.sources.descriptor import Dialect, Field, Member, render_descriptor
 from specimill.sources.packaging import inspect_archive
+from specimill.sources.scans import MemberTexts
+from specimill.sources.staging import Piece
 from specimill.sources.tables import SCHEMAS
 from tests.made_archives import DIALECTS, FAULTS, archive_files, delivery, zipped
 
@@ -166,43 +169,101 @@ def test_codecs_that_spell_half_a_character_harm_no_neighbour(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "files",
+    ("dialect", "content", "expected"),
     [
-        FILES,
-        single_file(Dialect(delimiter="|", quote="", header_lines=1), b"h|a\n1|x\nh|a\n\n||\n \n"),
-        single_file(Dialect(quote="", line_end="\r\n"), b'\xef\xbb\xbf1,"a\nb\r\n2,caf\xe9,c,d'),
+        (
+            Dialect(delimiter="|", quote="", header_lines=1),
+            b"h|a\n1|x\nh|a\n\n||\n \nh|a",
+            [("", ""), (" ", ""), ("1", "x"), ("h", "a"), ("h", "a")],
+        ),
+        (
+            Dialect(quote="", line_end="\r\n"),
+            b'\xef\xbb\xbf1,"a\nb\r\n2,caf\xe9,,d',
+            [("1", '"a\nb'), ("2", "caf\ufffd")],
+        ),
     ],
 )
-def test_unquoted_utf8_is_read_without_python_and_just_as_with_it(spark, tmp_path, capsys, files):
-    archive = open_archive(spark, lay_out(tmp_path / "archive", files))
-    archive.rows().explain()
-    plan = capsys.readouterr().out
-    assert "FileScan text" in plan and "Arrow" not in plan and "Python" not in plan
-    by_spark, by_blocks = (each.rows().toJSON() for each in (archive, replace(archive, plain=None)))
-    assert sorted(by_spark.collect()) == sorted(by_blocks.collect())
+def test_large_unquoted_utf8_is_split_by_spark_where_it_lies(
+    spark, tmp_path, dialect, content, expected
+):
+    session = spark.newSession()
+    session.conf.set(PIECE_BYTES.key, 15_000)
+    session.conf.set("spark.sql.files.maxPartitionBytes", 15_000)
+    # Empty lines put every row into a split of its own.
+    line_end = dialect.line_end.encode()
+    spaced = content.replace(line_end, line_end * 20_000)
+    folder = lay_out(tmp_path / "archive", single_file(dialect, spaced))
+    archive = open_archive(session, folder, str(tmp_path / "staging"))
+    rows = archive.rows().collect()
+    assert sorted((row.id or "", row.terms.get("a", "")) for row in rows) == expected
+    assert {row.terms["it's"] for row in rows} == {"${x}"}
+    assert not (tmp_path / "staging").exists()
+    numbers = sorted(row.row_no for row in archive.ragged_rows().collect())
+    assert numbers == ([1, 2, 4, 5] if dialect.header_lines else [1, 2])
+
 
+@pytest.mark.parametrize(
+    ("query", "session"),
+    [
+        (indexing.archive_to_index_core, "spark"),
+        (archive_queries.read_archive_dir, "spark"),
+        (archive_queries.read_archive_zip, "strained"),
+    ],
+)
+def test_rows_of_every_dialect_are_scanned_without_python(
+    request, odd_dir, monkeypatch, capsys, query, session
+):
+    scanned, scan = [], MemberTexts.rows
 
-def test_each_piece_is_parsed_once_and_limits_change_no_document(
+    def recording_scan(*arguments, **options):
+        scanned.append(scan(*arguments, **options))
+        return scanned[-1]
+
+    monkeypatch.setattr(MemberTexts, "rows", recording_scan)
+    query(request.getfixturevalue(session), str(odd_dir))
+    assert scanned
+    for rows in scanned:
+        rows.explain()
+        plan = capsys.readouterr().out
+        assert "FileScan text" in plan and "Arrow" not in plan and "Python" not in plan
+        assert session == "strained" or plan.count("FileScan text") == 1
+        assert session == "strained" or "Exchange hashpartitioning" not in plan
+
+
+def test_each_piece_is_staged_once_and_limits_change_no_document(
     spark, strained, odd_dir, tmp_path, monkeypatch
 ):
     core = [(str(n), {"scientificName": "Aus rara", "locality": "a\nb" * n}) for n in range(30)]
     measured = [(id, {"measurementType": "mass", "measurementValue": "1"}) for id in ("1", "x")]
     files = archive_files(core, {"MeasurementOrFact": measured * 60}, DIALECTS[0])
-    folder, log, parse = lay_out(tmp_path / "archive", files), str(tmp_path / "log"), Piece.rows
+    folder, log, write = lay_out(tmp_path / "archive", files), str(tmp_path / "log"), Piece.write
 
     def documents(session, name: str, limits: BatchLimits | None) -> list:
         tables, facets = TableFolder(session, str(tmp_path)), Inputs(session, str(odd_dir)).facets()
         archive_to_index(session, folder, str(tmp_path / "staging"), tables, name, facets, limits)
         return sorted(tables.table(name).read().collect())
 
-    def logging_parse(piece, starts_quoted):
-        with open(log, "a") as parsed:
-            print(piece.path, piece.start, file=parsed)
-        return parse(piece, starts_quoted)
+    def logging_write(piece, *arguments):
+        with open(log, "a") as written:
+            print(piece.path, piece.start, file=written)
+        return write(piece, *arguments)
 
     expected = documents(spark, "relaxed", None)
-    monkeypatch.setattr(Piece, "rows", logging_parse)
+    monkeypatch.setattr(Piece, "write", logging_write)
     assert documents(strained, "strained", BatchLimits(4, 3000)) == expected
-    pieces = (tmp_path / "log").read_text().splitlines()
-    pieces = [piece for piece in pieces if piece.startswith(folder)]
+    pieces = [piece for piece in (tmp_path / "log").read_text().splitlines() if folder in piece]
     assert len(set(pieces)) == len(pieces) > 4
+
+
+def test_a_file_named_twice_gives_its_rows_twice_but_its_faults_once(spark, tmp_path):
+    core = Member(0, True, "Occurrence", 0, (Field("a", 1),), Dialect(), ("x.txt", "x.txt"))
+    media = Member(1, False, "Multimedia", 2, (), Dialect(header_lines=1), ("x.txt",))
+    files = {"meta.xml": render_descriptor([core, media]), "x.txt": b'1,"a\n,",\n\n2\n,b, \n'}
+    archive = open_archive(spark, lay_out(tmp_path, files))
+    assert (archive.core_rows().count(), archive.extension_rows().count()) == (6, 1)
+    columns = ("member_no", "file_name", "row_no", "id", "fault", "cells", "declared_cells")
+    assert sorted(map(tuple, archive.ragged_rows().select(*columns).collect())) == [
+        (0, "x.txt", 2, "2", "SHORT", ["2"], 2),
+        (0, "x.txt", 3, None, "LONG", ["", "b", " "], 2),
+        (1, "x.txt", 1, None, "SHORT", ["", ",\n\n2\n,b, \n"], 3),
+    ]
