@@ -4,10 +4,16 @@ from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from specimill.functions.sql import named, struct_of
+from specimill.functions.sql import define, named, struct_of
 from specimill.functions.text import is_filled
+from specimill.runtime.sizing import fits_broadcast, likely_hot_groups
+from specimill.runtime.workspace import materialize
+
+# What the hash of an id takes up in a broadcast.
+_HASH_BYTES = 64
 
 
 def key_by_id(
@@ -30,23 +36,51 @@ def stack_inputs(inputs: Sequence[DataFrame]) -> DataFrame:
 
 
 def cogroup_by_id(*inputs: DataFrame) -> DataFrame:
-    """One row per id found in any ``key_by_id`` input, with an array of each input's values."""
-    counted = cogroup_counts(*inputs)
+    """One row per id found in any ``key_by_id`` input, with an array of each input's values.
+
+    Inputs share one shuffle and never multiply each other.
+    """
+    stacked = stack_inputs(inputs)
+    hot = likely_hot_groups(stacked, ["id"])
+    if hot.isEmpty():
+        return gather_inputs(stacked)
+    counted = _gather_counts(_with_hot_values_counted(stacked, hot))
     spelled_out = "flatten(transform({}, v -> array_repeat(v.value, int(v.copies))))".format
     return counted.select("id", *named(**{name: spelled_out(name) for name in counted.columns[1:]}))
 
 
 def cogroup_counts(*inputs: DataFrame) -> DataFrame:
-    """The same with each distinct value given once, as a struct of ``value`` and ``copies``.
+    """The same with values given as structs of ``value`` and its number of ``copies``.
 
-    Equal values are counted where they are read, so a filler id on a third of all rows brings only
-    its distinct values to one task. Inputs share their shuffles and never multiply each other.
+    An ordinary id's values are shuffled once and listed one by one. A hot id's equal values are
+    counted where they are read, so a filler id on a third of all rows brings only its distinct
+    values to one task.
     """
     stacked = stack_inputs(inputs)
-    counted = stacked.groupBy(*stacked.columns).agg(*named(_copies="count(*)"))
+    hot = likely_hot_groups(stacked, ["id"])
+    if hot.isEmpty():
+        return _gather_counts(define(stacked, _copies="1L"))
+    return _gather_counts(_with_hot_values_counted(stacked, hot))
+
+
+def _with_hot_values_counted(stacked: DataFrame, hot: DataFrame) -> DataFrame:
+    hot = materialize(hot.select(*named(_hash="xxhash64(id)")), "hot-ids")
+    hot = hot.hint("broadcast") if fits_broadcast(hot, str(_HASH_BYTES)) else hot
+    is_hot, names = F.expr("xxhash64(id) = _hash"), stacked.columns[1:]
+    values = f"struct({', '.join(names)})"
+    # Grouping takes -0.0 for 0.0, so the spelling tells them apart and an original is passed on.
+    alike = stacked.join(hot, is_hot, "left_semi").groupBy(
+        "id", *named(_values=values, _spelling=f"string({values})")
+    )
+    counted = alike.agg(*named(**{name: f"first({name})" for name in names}, _copies="count(*)"))
+    ordinary = define(stacked.join(hot, is_hot, "left_anti"), _copies="1L")
+    return ordinary.union(counted.select(ordinary.columns))
+
+
+def _gather_counts(counted: DataFrame) -> DataFrame:
     values = {
         name: f"if({name} IS NULL, NULL, {struct_of(value=name, copies='_copies')})"
-        for name in stacked.columns[1:]
+        for name in counted.columns[1:-1]
     }
     return gather_inputs(counted.select("id", *named(**values)))
 

@@ -5,9 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specimill.functions.sql import only_adding
+from specimill.functions.sql import named, only_adding
 from specimill.runtime.settings import BROADCAST_BYTES, HOT_GROUP_ROWS
-from specimill.runtime.workspace import materialize
+from specimill.runtime.workspace import materialize, materialize_measuring
+
+# So many rows of a group at the limit are expected in a sample that looks for hot groups.
+_SAMPLED_AT_LIMIT = 200
+# What a row takes up in a broadcast, besides its values.
+_ROW_OVERHEAD_BYTES = 256
 
 
 def fits_broadcast(table: DataFrame, row_bytes: str) -> bool:
@@ -22,6 +27,17 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sizes.where(F.col("_rows") > HOT_GROUP_ROWS.of(rows.sparkSession)).select(*keys)
 
 
+def likely_hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same, and perhaps some down to half the size, by counting a sample instead of all rows.
+
+    The chance of missing a hot group is below 1e-14.
+    """
+    limit = HOT_GROUP_ROWS.of(rows.sparkSession)
+    share = min(1.0, _SAMPLED_AT_LIMIT / max(limit, 1))
+    sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg(*named(_rows="count(*)"))
+    return sizes.where(f"_rows > {share * limit / 2}").select(*keys)
+
+
 def spread(rows: DataFrame, tasks: int = 1) -> DataFrame:
     """Deal rows out evenly, for rows that are small but each stand for a lot of work."""
     return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism))
@@ -36,6 +52,31 @@ def join_lookup(
     return rows.join(table, F.expr(f"({key}) = _key"), "left").drop("_key")
 
 
+def once_per_distinct(
+    work: Callable[[DataFrame], DataFrame], source: DataFrame
+) -> Callable[[DataFrame], DataFrame]:
+    """A stand-in for ``work``, which adds columns, that has done it once for each distinct row.
+
+    It serves any frame whose values in the columns of ``source`` all occur there. The results are
+    stored and measured. They reach that frame by broadcast if they fit, and else by a join whose
+    hot keys Spark splits. A stream cannot be gone through beforehand, and gets ``work`` itself.
+    """
+    if source.isStreaming:
+        return work
+    worked = work(spread(source.distinct()))
+    added = [column for column in worked.columns if column not in source.columns]
+    key, result = (f"struct({', '.join(names)})" for names in (source.columns, added))
+    size = f"coalesce(sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD_BYTES}L), 0)"
+    results, measured = materialize_measuring(worked, size=size)
+    fits = measured["size"] <= BROADCAST_BYTES.of(source.sparkSession)
+
+    def add_results(rows: DataFrame) -> DataFrame:
+        joined = join_lookup(rows, "_result", results.selectExpr(key, result), key, fits)
+        return only_adding(rows, joined, **{column: f"_result.{column}" for column in added})
+
+    return add_results
+
+
 def look_up(
     rows: DataFrame,
     question: str,

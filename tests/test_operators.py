@@ -12,7 +12,12 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from specimill.operators import feed
-from specimill.operators.cogroup import cogroup_counts, key_by_id, merge_with_defaults
+from specimill.operators.cogroup import (
+    cogroup_by_id,
+    cogroup_counts,
+    key_by_id,
+    merge_with_defaults,
+)
 from specimill.operators.components import components_of_one_graph, connected_components
 from specimill.operators.feed import UnaddressableDocumentError, with_document_id
 from specimill.operators.identity import unique_ids
@@ -160,6 +165,19 @@ def test_hot_id_gathers_counts_instead_of_rows(spark):
     assert {v.value.x: v.copies for v in row.input} == dict.fromkeys([None, 1, 2], 100_000)
 
 
+def test_ordinary_ids_are_shuffled_once_and_values_stay_as_they_are(spark, strained, capsys):
+    ids = "if(id < 60, 'unknown', string(id % 30)) AS id"
+    for session, shuffles in ((spark, 1), (strained, 2)):
+        rows = session.range(120).selectExpr(ids, "(29.5D - id % 60) * 0 AS x")
+        grouped = cogroup_by_id(key_by_id(rows, "bare", ["x"]), key_by_id(rows, "x"))
+        grouped.explain()
+        assert capsys.readouterr().out.count("Exchange hashpartitioning") == shuffles
+        both = grouped.selectExpr("id", "concat(x, bare.x)").collect()
+        found = {id: sorted(map(str, values)) for id, values in both}
+        assert found.pop("unknown") == ["-0.0"] * 60 + ["0.0"] * 60
+        assert found == dict.fromkeys(map(str, range(30)), ["-0.0"] * 2 + ["0.0"] * 2)
+
+
 def test_documents_of_any_depth_are_read_and_walked(spark):
     deep = '{"a":' + "[" * 50_000 + '{"b": 1.5}' + "]" * 50_000 + ', "id": "deep"}'
     documents = frame(spark, "feed_key doc", [(1, deep), (2, deep.replace("]", "", 1))])
