@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from specimill.analytics import fieldwork, maps, ranges, species, traits
+from specimill.plans.trait_table import STANDARD_TRAITS, TraitTable
 from specimill.queries.inputs import MAPPED, Inputs
 
 
@@ -71,6 +72,14 @@ def species_trait_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def record_trait_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's length, width, mass and air temperature in common units, as stored."""
+    data = Inputs(spark, data_dir)
+    table = TraitTable(spark, data.new_path("traits"), STANDARD_TRAITS)
+    table.write(data.records(), data.table("measurements"))
+    return table.wide.read()
+
+
 def collector_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collector's trips, with the greatest distance covered in a day."""
     columns = (
