@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
+from specimill.runtime.threads import side_by_side
 from specimill.terms import CORE_COLUMNS, term_of
 
 BUILT_IN_FACETS = ("basic", "temporal", "location", "taxon", "multimedia", "measurements")
@@ -16,33 +17,52 @@ class Facet:
 
     ``reading`` is that column as an expression over the record or, for a facet that needs joins,
     a function that adds the column to a frame of records and keeps each of them exactly once.
-    ``cells`` are the core columns that it reads.
+    ``cells`` are the core columns that it reads. A facet that does costly work once per distinct
+    value has a ``survey``, which goes through some core rows and returns the reading for them.
     """
 
     name: str
     reading: Column | Callable[[DataFrame], DataFrame]
     cells: Sequence[str] = CORE_COLUMNS
+    survey: Callable[[DataFrame], Callable[[DataFrame], DataFrame]] | None = None
 
     def add_to(self, records: DataFrame) -> DataFrame:
         """Cells that the records hold only in ``terms`` are laid out for this facet alone.
 
         Carrying thirty columns through every facet would cost more than interpreting them.
         """
-        lacking = [cell for cell in self.cells if cell not in records.columns]
-        if lacking and "terms" in records.columns:
-            records = records.selectExpr("*", *(f"terms['{term_of(c)}'] AS {c}" for c in lacking))
+        lacking, rows = set(self.cells) - set(records.columns), self._with_cells(records)
         if isinstance(self.reading, Column):
-            return records.withColumn(self.name, self.reading).drop(*lacking)
-        return self.reading(records).drop(*lacking)
+            return rows.withColumn(self.name, self.reading).drop(*lacking)
+        return self.reading(rows).drop(*lacking)
 
+    def after_survey(self, source: DataFrame) -> "Facet":
+        """The facet for records that were chosen from the core rows ``source``."""
+        return Facet(self.name, self.survey(self._with_cells(source)), self.cells)
 
-def apply_facets(records: DataFrame, facets: Sequence[Facet]) -> DataFrame:
-    """Add one column per facet. They share the record's row, so nothing has to be regrouped."""
+    def _with_cells(self, rows: DataFrame) -> DataFrame:
+        lacking = [cell for cell in self.cells if cell not in rows.columns]
+        if not lacking or "terms" not in rows.columns:
+            return rows
+        return rows.selectExpr("*", *(f"terms['{term_of(cell)}'] AS {cell}" for cell in lacking))
+
+
+def apply_facets(
+    records: DataFrame, facets: Sequence[Facet], source: DataFrame | None = None
+) -> DataFrame:
+    """Add one column per facet. They share the record's row, so nothing has to be regrouped.
+
+    ``source`` is the core rows that the records were made from. Surveys then go through those, in
+    the background, instead of running the id filter a second time.
+    """
     taken = {"verbatim", "issues", *CORE_COLUMNS, *(column.lower() for column in records.columns)}
     for facet in facets:
         if facet.name.lower() in taken:
             raise ValueError(f"the name of facet '{facet.name}' is already in use")
         taken.add(facet.name.lower())
-    for facet in facets:
-        records = facet.add_to(records)
+    with side_by_side(records.sparkSession) as start:
+        surveying = [facet for facet in facets if facet.survey and source is not None]
+        surveys = {facet: start(facet.after_survey, source) for facet in surveying}
+        for facet in facets:
+            records = (surveys[facet].result() if facet in surveys else facet).add_to(records)
     return records

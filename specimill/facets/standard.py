@@ -9,10 +9,11 @@ from specimill.facets.basic import interpret_basic
 from specimill.facets.location import interpret_location
 from specimill.facets.measurements import interpret_measurements
 from specimill.facets.multimedia import interpret_multimedia
-from specimill.facets.taxon import interpret_taxonomy
+from specimill.facets.taxon import interpret_taxonomy, survey_names
 from specimill.facets.temporal import interpret_temporal
 from specimill.lookups.countries import CountryLookup
 from specimill.lookups.names import NameLookup
+from specimill.runtime.threads import side_by_side
 from specimill.terms import DATE_COLUMNS, NAME_COLUMNS, PLACE_COLUMNS, RECORD_COLUMNS
 
 TEMPORAL_FACET = Facet("temporal", interpret_temporal, DATE_COLUMNS)
@@ -29,7 +30,8 @@ def location_facet(countries: CountryLookup) -> Facet:
 
 
 def taxon_facet(taxonomy: NameLookup) -> Facet:
-    return Facet("taxon", partial(interpret_taxonomy, taxonomy=taxonomy), NAME_COLUMNS)
+    reading = partial(interpret_taxonomy, taxonomy=taxonomy)
+    return Facet("taxon", reading, NAME_COLUMNS, survey=partial(survey_names, taxonomy=taxonomy))
 
 
 def core_facets(vocabularies: DataFrame) -> list[Facet]:
@@ -41,10 +43,14 @@ def enriched_facets(
     vocabularies: DataFrame, boundaries: DataFrame, backbone: DataFrame
 ) -> list[Facet]:
     """The core facets, with places checked against countries and names matched to a taxonomy."""
-    lookups = [location_facet(CountryLookup.of(boundaries)), taxon_facet(NameLookup.of(backbone))]
-    return lookups + core_facets(vocabularies)
+    with side_by_side(backbone.sparkSession) as start:
+        countries, taxonomy = start(CountryLookup.of, boundaries), start(NameLookup.of, backbone)
+    # The taxon comes last, so that its names are being matched while the others are laid out.
+    others = [location_facet(countries.result()), *core_facets(vocabularies)]
+    return [*others, taxon_facet(taxonomy.result())]
 
 
 def all_facets(vocabularies: DataFrame, boundaries: DataFrame, backbone: DataFrame) -> list[Facet]:
     """The enriched facets and typed measurements."""
-    return enriched_facets(vocabularies, boundaries, backbone) + [MEASUREMENTS_FACET]
+    *others, taxon = enriched_facets(vocabularies, boundaries, backbone)
+    return [*others, MEASUREMENTS_FACET, taxon]

@@ -1,20 +1,26 @@
 """The ``taxon`` facet: the accepted taxon that a record's name stands for."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from specimill.functions import names
-from specimill.functions.sql import define, only_adding, struct_of
+from specimill.functions.sql import define, named, only_adding, struct_of
 from specimill.functions.text import is_filled, single_spaced, trimmed
 from specimill.lookups.names import CLASSIFICATION, NameLookup
+from specimill.runtime.sizing import once_per_distinct
 
 ACCEPTED_FIELDS = ("accepted_key", "accepted_name", "rank", *CLASSIFICATION)
 
 
 def parse_names(records: DataFrame) -> DataFrame:
     """Add ``parsed_name``: the name a record gives, its canonical form and what follows that."""
-    rows = define(
-        records, _source=names.source_name("scientific_name", "genus", "specific_epithet")
-    )
+    given = names.source_name("scientific_name", "genus", "specific_epithet")
+    return _with_parsed_name(records, given)
+
+
+def _with_parsed_name(records: DataFrame, given: str) -> DataFrame:
+    rows = define(records, _source=given)
     rows = define(rows, _spaced=single_spaced("_source"))
     rows = define(rows, _part=names.name_part("_spaced"))
     canonical = names.canonical_name("_part")
@@ -33,14 +39,35 @@ def interpret_taxonomy(records: DataFrame, taxonomy: NameLookup) -> DataFrame:
     A name matches exactly, else with one typing error after the genus, else by its genus or the
     record's family. Synonyms resolve to their accepted taxon. A name whose best candidates lead to
     different taxa is left unmatched and flagged ``TAXON_AMBIGUOUS`` rather than guessed.
+
+    The records' name cells are read twice. ``survey_names`` can take them from elsewhere.
     """
-    rows = taxonomy.with_match(
-        parse_names(records),
-        "_match",
-        name="parsed_name.canonical_name",
-        kingdom=trimmed("kingdom"),
-        family=trimmed("family"),
-    )
+    return survey_names(records, taxonomy)(records)
+
+
+def survey_names(source: DataFrame, taxonomy: NameLookup) -> Callable[[DataFrame], DataFrame]:
+    """Parse and match each distinct name of some core rows, once.
+
+    Returns ``interpret_taxonomy`` for any records that were chosen from those rows.
+    """
+    asked = {
+        "_given": names.source_name("scientific_name", "genus", "specific_epithet"),
+        "_kingdom": f"lower({trimmed('kingdom')})",
+        "_family": f"lower({trimmed('family')})",
+    }
+
+    def match(rows: DataFrame) -> DataFrame:
+        parsed = _with_parsed_name(rows, "_given")
+        matched = taxonomy.with_match(
+            parsed, "_match", "parsed_name.canonical_name", kingdom="_kingdom", family="_family"
+        )
+        return matched.drop("parsed_name")
+
+    add_match = once_per_distinct(match, source.select(*named(**asked)))
+    return lambda records: _with_taxon(records, add_match(define(records, **asked)))
+
+
+def _with_taxon(records: DataFrame, rows: DataFrame) -> DataFrame:
     gives_a_name = " OR ".join(map(is_filled, ("scientific_name", "genus", "family")))
     facet = struct_of(
         match_type="if(_match.taxon_key IS NULL, 'NONE', _match.tier)",

@@ -81,10 +81,14 @@ def _verbatim_part(records: DataFrame) -> str:
 
 
 def build_documents(
-    records: DataFrame, facets: Sequence[Facet], keep: Sequence[str] = ()
+    records: DataFrame,
+    facets: Sequence[Facet],
+    keep: Sequence[str] = (),
+    source: DataFrame | None = None,
 ) -> DataFrame:
-    """Interpret verbatim records and turn them into documents."""
-    return to_documents(apply_facets(records, facets), [facet.name for facet in facets], keep)
+    """Interpret verbatim records, as ``apply_facets`` does, and turn them into documents."""
+    interpreted = apply_facets(records, facets, source)
+    return to_documents(interpreted, [facet.name for facet in facets], keep)
 
 
 def parse_documents(documents: DataFrame, *parts: str, **custom_parts: str) -> DataFrame:

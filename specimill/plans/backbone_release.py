@@ -17,9 +17,8 @@ def next_release(backbone: DataFrame, edits: DataFrame) -> DataFrame:
 def rematch_records(table: KeyedTable, backbone: DataFrame) -> DataFrame:
     """Bring the ``taxon`` and ``species_key`` of stored records to what a new backbone gives.
 
-    Every name is matched again, since an edit to any candidate can change the winner; that is a
-    scan without a shuffle. Only records that changed are written. They are also returned, with
-    their ``old_taxon``.
+    Every distinct name is matched again, since an edit to any candidate can change the winner. Only
+    records that changed are written. They are also returned, with their ``old_taxon``.
     """
     stored = table.read()
     old = stored.withColumnsRenamed({"taxon": "old_taxon", "species_key": "old_species_key"})

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from specimill.facets.base import Facet
 from specimill.functions.sql import define
-from specimill.operators.documents import build_documents
-from specimill.operators.verbatim import archive_records
+from specimill.plans.archive_to_index import archive_documents
 from specimill.runtime import files
 from specimill.runtime.workspace import scratch
 from specimill.sinks.table import KeyedTable
@@ -65,8 +64,6 @@ class CollectionIngest:
     def _stage(self, listing: DataFrame, run: int) -> dict:
         with scratch(self.spark), files.ScratchFolder(self.staging_path, "unpacked") as staged:
             archives = open_archives(listing, staged)
-            documents = build_documents(
-                archive_records(archives), self.facets, keep=["archive_key"]
-            )
+            documents = archive_documents(archives, self.facets, keep=["archive_key"])
             ledger = archives.statuses().selectExpr("archive_key", "status", f"{run} AS run")
             return self.index.stage(documents, ledger)

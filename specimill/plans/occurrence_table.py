@@ -42,14 +42,16 @@ FACET_COLUMNS = {
 
 
 def occurrence_table(
-    records: DataFrame, facets: Sequence[Facet], keep: Sequence[str] = ()
+    records: DataFrame,
+    facets: Sequence[Facet],
+    keep: Sequence[str] = (),
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """``id``, ``dataset_key``, the ``keep`` cells, and the facets' columns and ``issues``."""
     names = [facet.name for facet in facets]
     columns = {column: sql for name in names for column, sql in FACET_COLUMNS.get(name, {}).items()}
-    typed = define(
-        apply_facets(records, facets), _typed=struct_of(**columns, issues=merged_issues(names))
-    )
+    interpreted = apply_facets(records, facets, source)
+    typed = define(interpreted, _typed=struct_of(**columns, issues=merged_issues(names)))
     return typed.selectExpr("id", "dataset_key", *keep, "_typed.*")
 
 

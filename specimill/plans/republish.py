@@ -10,6 +10,7 @@ from specimill.functions.sql import named
 from specimill.operators.documents import build_documents
 from specimill.operators.identity import latest_per_key
 from specimill.operators.verbatim import archive_records
+from specimill.plans.archive_to_index import rows_to_survey
 from specimill.runtime import files
 from specimill.runtime.workspace import materialize_counting, scratch
 from specimill.sinks.table import KeyedTable
@@ -54,10 +55,10 @@ class DatasetIndex:
                 self.documents.newer_than_ledger(newest, _VERSION_ORDER)
             )
             if count or not self.documents.exists():
-                records = archive_records(archives.only(due)).join(due, "archive_key")
-                documents = build_documents(
-                    records, self.facets, keep=["dataset_key", "archive_key"]
-                )
+                served = archives.only(due)
+                records = archive_records(served).join(due, "archive_key")
+                keep, source = ["dataset_key", "archive_key"], rows_to_survey(served, self.facets)
+                documents = build_documents(records, self.facets, keep, source)
                 self.documents.commit(self.documents.stage(documents, ledger=due))
             self.deliveries.commit(self.deliveries.stage(archives.statuses()))
 

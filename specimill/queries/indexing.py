@@ -188,7 +188,8 @@ def stored_facets_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each facet as a table of its own, then index documents made from those tables alone."""
     data = Inputs(spark, data_dir)
     tables = FacetTables(spark, data.new_path("facets"))
-    tables.store(table_records(data.table("occurrences"), data.extensions()), data.facets())
+    harvested = data.table("occurrences")
+    tables.store(table_records(harvested, data.extensions()), data.facets(), harvested)
     indexes = TableFolder(spark, data.new_path("indexes"))
     tables.index(indexes, INDEX_NAME, _LIMITS)
     return digest(

@@ -52,11 +52,11 @@ class Inputs:
         """Built-in facets by name. Only the lookups that they need are read."""
         makers = {
             "location": lambda: standard.location_facet(self.countries()),
-            "taxon": lambda: standard.taxon_facet(self.taxonomy()),
             "temporal": lambda: standard.TEMPORAL_FACET,
             "basic": lambda: standard.basic_facet(self.table("vocabularies")),
             "multimedia": lambda: standard.MULTIMEDIA_FACET,
             "measurements": lambda: standard.MEASUREMENTS_FACET,
+            "taxon": lambda: standard.taxon_facet(self.taxonomy()),
         }
         return [make() for name, make in makers.items() if name in names]
 
@@ -64,7 +64,9 @@ class Inputs:
         return standard.core_facets(self.table("vocabularies"))
 
     def documents(self, facets: Sequence[Facet]) -> DataFrame:
-        return build_documents(table_records(self.table("occurrences"), self.extensions()), facets)
+        harvested = self.table("occurrences")
+        records = table_records(harvested, self.extensions())
+        return build_documents(records, facets, source=harvested)
 
     def occurrences(self, *columns: str) -> DataFrame:
         """Some columns of the occurrence table, or cells of the records, as a stored table.
@@ -74,7 +76,8 @@ class Inputs:
         names = [name for name, typed in FACET_COLUMNS.items() if typed.keys() & set(columns)]
         given = {"id", "dataset_key", "issues"}.union(*FACET_COLUMNS.values())
         cells = [column for column in columns if column not in given]
-        table = occurrence_table(self.records(), self.facets(names), cells)
+        harvested = self.table("occurrences")
+        table = occurrence_table(self.records(), self.facets(names), cells, harvested)
         return materialize(table.selectExpr(*columns), "occurrences")
 
     def new_path(self, label: str) -> str:

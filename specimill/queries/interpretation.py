@@ -15,6 +15,7 @@ from specimill.operators.documents import build_documents, parse_documents
 from specimill.operators.verbatim import table_records
 from specimill.plans.occurrence_table import FACET_COLUMNS, write_occurrence_table
 from specimill.queries.inputs import Inputs
+from specimill.runtime.threads import side_by_side
 
 
 def interpret_basic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,10 @@ def parse_scientific_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def interpret_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's accepted taxon and classification."""
     data = Inputs(spark, data_dir)
-    return _flat(taxon.interpret_taxonomy(data.records(), data.taxonomy()), "taxon")
+    with side_by_side(spark) as start:
+        matching = start(taxon.survey_names, data.table("occurrences"), data.taxonomy())
+        records = data.records()
+    return _flat(matching.result()(records), "taxon")
 
 
 def facets_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
