@@ -7,13 +7,13 @@ the text of recurring passages:
    have equal anchors, and neighbours mostly share theirs, so counting anchors rules out unique
    text at about a byte per word without losing a repeat.
 2. *Confirm.* The windows of recurring anchors are counted over the whole corpus.
-3. *Quote.* Where each first occurs, windows that always follow one another are strung together
-   into a passage. Its text goes to the shards that have it too.
+3. *Quote.* Windows that always follow one another are strung together into a passage, named by
+   where it first occurs. It is quoted there once, and a join takes it to the shards that have it.
 4. *Locate.* Each shard compiles its passages into automata and streams its documents through them.
    Only this match of the words themselves removes anything.
 
 A shard reports a window once however often it has it, so a passage that a third of the corpus
-shares weighs no more on any task than one record per shard.
+shares weighs no more on any task than a few records per shard, however long it is.
 """
 
 import hashlib
@@ -31,7 +31,8 @@ from pyspark.sql import DataFrame
 from specimill.functions.sql import define, named
 from specimill.llm import arrays
 from specimill.llm.corpus import TEXT
-from specimill.llm.texts import Words, bytes_of, from_bytes, lists_of, spaced, structs_of
+from specimill.llm.parcels import PARCELS, Post
+from specimill.llm.texts import Words, from_bytes, lists_of, spaced, structs_of
 
 # A window chooses its anchor among this many phrases.
 _ANCHOR_CHOICES = 6
@@ -41,8 +42,10 @@ _ANCHOR_CHOICES = 6
 _PASSAGE_WINDOWS = 256
 _WORD_BYTES = 80
 
-_PARCELS = "target int, source int, records binary"
-_PASSAGES = "target int, first_doc_id bigint, passage binary"
+# A passage is named by the shard where it first occurs, and its range of word numbers there.
+_PASSAGE_ID = ["origin", "words"]
+_WANTED = "origin int, words bigint, target int"
+_PASSAGES = "origin int, words bigint, first_doc_id bigint, passage binary"
 _CLEANED = """doc_id bigint, text string, n_words bigint, n_removed bigint,
     removed array<struct<start: bigint, end: bigint>>, copies bigint"""
 
@@ -51,8 +54,8 @@ _ANCHOR = np.dtype("u4")
 _SIGHTING = np.dtype(
     [("window", "u8"), ("follower", "u8"), ("doc_id", "i8"), ("at", "u4"), ("count", "u4")]
 )
-# Asks the shard where a window first occurs to quote it to another.
-_REQUEST = np.dtype([("at", "u4"), ("shard", "u4"), ("count", "u8"), ("continues", "?")])
+# Tells a shard that a window of its own recurs, and where it first occurs.
+_REPEAT = np.dtype([("at", "u4"), ("origin", "u4"), ("count", "u8"), ("continues", "?")])
 
 
 def remove_repeated_passages(
@@ -68,23 +71,30 @@ def remove_repeated_passages(
     affect each other, and a null id counts as the largest. Other columns are not carried along.
     """
     shards, n_shards = _sharded(docs, shard_bytes)
+    post = Post.between(n_shards)
 
-    def in_shards(step: Callable, parcels: DataFrame, schema: str) -> DataFrame:
-        together = shards.groupBy("shard").cogroup(parcels.groupBy("target"))
+    def in_shards(step: Callable, sent: DataFrame, schema: str, by: str = "target") -> DataFrame:
+        together = shards.groupBy("shard").cogroup(sent.groupBy(by))
         return together.applyInArrow(
-            lambda rows, received: step(_Shard(rows, window_words, n_shards), received), schema
+            lambda rows, mail: step(_Shard(rows, window_words, post), mail), schema
         )
 
+    def at_targets(step: Callable, parcels: DataFrame, dtype: np.dtype, schema: str) -> DataFrame:
+        delivered = post.deliver(parcels, dtype).groupBy("target")
+        return delivered.applyInArrow(lambda mail: step(post, mail), schema)
+
     anchors = shards.groupBy("shard").applyInArrow(
-        lambda rows: _list_anchors(_Shard(rows, window_words, n_shards)), _PARCELS
+        lambda rows: _list_anchors(_Shard(rows, window_words, post)), PARCELS
     )
-    suspects = anchors.groupBy("target").applyInArrow(_recurring_anchors, _PARCELS)
-    sightings = in_shards(_sight_windows, suspects, _PARCELS)
-    requests = sightings.groupBy("target").applyInArrow(_confirm_windows, _PARCELS)
-    passages = in_shards(_quote_passages, requests, _PASSAGES)
+    suspects = at_targets(_recurring_anchors, anchors, _ANCHOR, PARCELS)
+    sightings = in_shards(_sight_windows, post.deliver(suspects, _ANCHOR), PARCELS)
+    repeats = at_targets(_confirm_windows, sightings, _SIGHTING, PARCELS)
+    wanted = at_targets(_name_passages, repeats, _REPEAT, _WANTED)
+    names = wanted.select(_PASSAGE_ID).distinct()
+    passages = in_shards(_quote_passages, names, _PASSAGES, "origin")
     cleaned = in_shards(
         lambda shard, quoted: _cut(shard, _locate(shard, quoted, shard_bytes // 4)),
-        passages,
+        wanted.join(passages, _PASSAGE_ID).drop(*_PASSAGE_ID),
         _CLEANED,
     )
     return define(cleaned, copies="explode(sequence(1, copies))").drop("copies")
@@ -108,12 +118,12 @@ def _sharded(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
 class _Shard:
     """A shard's documents in a fixed order, so that every pass numbers their words alike."""
 
-    def __init__(self, rows: pa.Table, width: int, n_shards: int):
+    def __init__(self, rows: pa.Table, width: int, post: Post):
         self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.number = rows["shard"][0].as_py()
         self.doc_ids = self.rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
         self.words = Words(self.rows["text"].combine_chunks())
-        self.width, self.n_shards = width, n_shards
+        self.width, self.post = width, post
 
     def row_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.words.offsets, positions, "right") - 1
@@ -136,7 +146,7 @@ class _Shard:
         starts = arrays.window_starts(self.words.offsets, self.width)
         runs = arrays.run_offsets(least[starts], arrays.owners_of(self.words.offsets)[starts])
         starts = starts[runs[:-1]]
-        return starts, np.diff(runs), arrays.scrambled(least[starts]) % (self.n_shards << 32)
+        return starts, np.diff(runs), arrays.scrambled(least[starts]) % (self.post.n_shards << 32)
 
     def line(self) -> tuple[bytes, np.ndarray]:
         """All words as the automata see them, and the position of the space before each."""
@@ -153,19 +163,19 @@ def _list_anchors(shard: _Shard) -> pa.Table:
     """Every anchor once, or twice if it recurs within the shard."""
     anchors, counts = np.unique(shard.stretches()[2], return_counts=True)
     anchors = np.repeat(anchors, np.minimum(counts, 2))
-    return _pack(anchors >> 32, shard.number, anchors.astype(_ANCHOR))
+    return shard.post.pack(anchors >> 32, shard.number, anchors.astype(_ANCHOR))
 
 
-def _recurring_anchors(parcels: pa.Table) -> pa.Table:
-    shards, anchors = _unpack(parcels, _ANCHOR)
+def _recurring_anchors(post: Post, parcels: pa.Table) -> pa.Table:
+    shards, anchors = post.unpack(parcels, _ANCHOR)
     _, which, counts = np.unique(anchors, return_inverse=True, return_counts=True)
     recurs = counts[which] > 1
-    return _pack(shards[recurs], parcels["target"][0].as_py(), anchors[recurs])
+    return post.pack(shards[recurs], parcels["target"][0].as_py(), anchors[recurs])
 
 
 def _sight_windows(shard: _Shard, suspects: pa.Table) -> pa.Table:
     """One sighting of each distinct window whose anchor recurs."""
-    buckets, low_halves = _unpack(suspects, _ANCHOR)
+    buckets, low_halves = shard.post.unpack(suspects, _ANCHOR)
     starts, sizes, anchors = shard.stretches()
     chosen = arrays.locate(anchors, np.sort(buckets.astype(np.uint64) << 32 | low_halves)) >= 0
     at = arrays.ranges(starts[chosen], sizes[chosen])
@@ -185,12 +195,12 @@ def _sight_windows(shard: _Shard, suspects: pa.Table) -> pa.Table:
         at[firsts],
         np.diff(runs),
     )
-    return _pack(buckets[firsts], shard.number, np.rec.fromarrays(fields, _SIGHTING))
+    return shard.post.pack(buckets[firsts], shard.number, np.rec.fromarrays(fields, _SIGHTING))
 
 
-def _confirm_windows(parcels: pa.Table) -> pa.Table:
-    """A request for every shard that has a window other than where it first occurs."""
-    shards, seen = _unpack(parcels, _SIGHTING)
+def _confirm_windows(post: Post, parcels: pa.Table) -> pa.Table:
+    """Tell every shard that has a window other than where it first occurs."""
+    shards, seen = post.unpack(parcels, _SIGHTING)
     order = np.lexsort((shards, seen["doc_id"], seen["window"]))
     shards, seen = shards[order], seen.take(order)
     runs = arrays.run_offsets(seen["window"])
@@ -200,38 +210,45 @@ def _confirm_windows(parcels: pa.Table) -> pa.Table:
 
     needs = ~arrays.changes(seen["window"]) | (seen["count"] > 1)
     window = arrays.owners_of(runs)[needs]
-    fields = (seen["at"][firsts[window]], shards[needs], counts[window], continues[window])
-    requests = np.rec.fromarrays(fields, _REQUEST)
+    first = firsts[window]
+    fields = (seen["at"][first], shards[first], counts[window], continues[window])
+    repeats = np.rec.fromarrays(fields, _REPEAT)
     # Neighbouring windows then differ in one byte, which the shuffle compresses well.
-    order = np.lexsort((requests["at"], requests["shard"]))
-    return _pack(shards[firsts[window]][order], parcels["target"][0].as_py(), requests.take(order))
+    order = np.lexsort((repeats["at"], repeats["origin"]))
+    return post.pack(shards[needs][order], parcels["target"][0].as_py(), repeats.take(order))
 
 
-def _quote_passages(shard: _Shard, parcels: pa.Table) -> pa.Table:
-    """The requested windows as passages, each of which occurs only whole.
+def _name_passages(post: Post, parcels: pa.Table) -> pa.Table:
+    """A shard's recurring windows as passages, each of which occurs only whole.
 
     Two windows are inseparable if the first always has the same follower and they are equally
-    frequent, because then the second never occurs without the first either.
+    frequent, because then the second never occurs without the first either. So all shards that
+    have a passage arrive at the same name for it.
     """
-    _, asked = _unpack(parcels, _REQUEST)
-    asked = asked.take(np.lexsort((asked["at"], asked["shard"])))
-    at = asked["at"].astype(np.int64)
-    breaks = arrays.offsets_of(~asked["continues"])[:-1]
+    _, told = post.unpack(parcels, _REPEAT)
+    told = told.take(np.lexsort((told["at"], told["origin"])))
+    at = told["at"].astype(np.int64)
+    breaks = arrays.offsets_of(~told["continues"])[:-1]
     skipped, part = at - np.arange(len(at)), at // _PASSAGE_WINDOWS
-    runs = arrays.run_offsets(asked["shard"], asked["count"], breaks, skipped, part)
-    starts, ends = at[runs[:-1]], at[runs[1:] - 1] + shard.width
-
-    line, spaces = shard.line()
-    quotes = [line[start : end + 1] for start, end in zip(spaces[starts], spaces[ends])]
+    runs = arrays.run_offsets(told["origin"], told["count"], breaks, skipped, part)
     return pa.table(
         {
-            "target": asked["shard"][runs[:-1]].astype(np.int32),
-            "first_doc_id": shard.doc_ids[shard.row_at(starts)],
-            "passage": pa.array(quotes, pa.binary()),
+            "origin": told["origin"][runs[:-1]].astype(np.int32),
+            "words": at[runs[:-1]] * _PASSAGE_WINDOWS + np.diff(runs) - 1,
+            "target": pa.repeat(parcels["target"][0], len(runs) - 1),
         }
     )
 
 
+def _quote_passages(shard: _Shard, names: pa.Table) -> pa.Table:
+    starts, further_windows = np.divmod(names["words"].to_numpy(), _PASSAGE_WINDOWS)
+    ends = starts + further_windows + shard.width
+    line, spaces = shard.line()
+    quotes = [line[start : end + 1] for start, end in zip(spaces[starts], spaces[ends])]
+    found = names.append_column("first_doc_id", pa.array(shard.doc_ids[shard.row_at(starts)]))
+    return found.append_column("passage", pa.array(quotes, pa.binary()))
+
+
 def _locate(shard: _Shard, passages: pa.Table, automaton_bytes: int) -> np.ndarray:
     """Flags the words that lie in an occurrence of a passage from an earlier document."""
     line, spaces = shard.line()
@@ -287,25 +304,3 @@ def _common_value(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """For each run, the value that all of it has, or else zero."""
     least = np.minimum.reduceat(values, firsts)
     return least * (least == np.maximum.reduceat(values, firsts))
-
-
-def _pack(targets: np.ndarray, source: int, records: np.ndarray) -> pa.Table:
-    """One row for each target with all its records, which are too small to be rows themselves."""
-    order = np.argsort(targets, kind="stable")
-    targets = targets[order].astype(np.int32)
-    runs = arrays.run_offsets(targets)
-    data = np.asarray(records).take(order).view(np.uint8)
-    return pa.table(
-        {
-            "target": targets[runs[:-1]],
-            "source": np.full(len(runs) - 1, source, np.int32),
-            "records": from_bytes(data, runs * records.itemsize, pa.binary()),
-        }
-    )
-
-
-def _unpack(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The source of every record in some parcels, and the records."""
-    data, offsets = bytes_of(parcels["records"].combine_chunks())
-    sizes = np.diff(offsets) // dtype.itemsize
-    return np.repeat(parcels["source"].to_numpy(), sizes), data.view(dtype)

@@ -1,9 +1,11 @@
 import random
 
+import numpy as np
 import pytest
 
+from specimill.llm import parcels, queries, substrings
 from specimill.llm.substrings import remove_repeated_passages
-from tests.llm.corpora import ODD_ROWS, bag, corpus, prose, words_of
+from tests.llm.corpora import ODD_ROWS, bag, corpus, prose, sha256, words_of, write_corpus
 
 
 def by_brute_force(rows, width):
@@ -62,4 +64,35 @@ def test_texts_are_shuffled_once(spark, corpus_dir, capsys):
     cleaned.explain()
     final_plan = capsys.readouterr().out.partition("Initial Plan")[0]
     assert final_plan.count("FileScan") == 1
-    assert final_plan.count("ReusedExchange") == 3
+    assert final_plan.count("ReusedExchange [shard#") == 3
+
+
+def test_query_digests_the_kept_words(spark, tmp_path, sample_texts):
+    rows = [*sample_texts, *ODD_ROWS]
+    expected = [(*counts, sha256(" ".join(kept))) for *counts, kept in by_brute_force(rows, 13)]
+    assert bag(queries.substring_dedup(spark, write_corpus(tmp_path, rows))) == bag(expected)
+
+
+def test_a_passage_in_every_shard_is_quoted_once_also_through_relays(spark, tmp_path, monkeypatch):
+    log, quote = str(tmp_path / "log"), substrings._quote_passages
+
+    def logging_quote(shard, names):
+        quoted = quote(shard, names)
+        with open(log, "a") as sizes:
+            print(sum(map(len, quoted["passage"].to_pylist())), file=sizes)
+        return quoted
+
+    monkeypatch.setattr(substrings, "_quote_passages", logging_quote)
+    monkeypatch.setattr(parcels, "MOST_DIRECT", 4)
+    licence = prose(0, 1000)
+    rows = [(n, f"start{n} {licence} end{n}") for n in range(1, 120)]
+    cleaned = remove_repeated_passages(corpus(spark, rows), shard_bytes=16_000)
+    assert outcome(cleaned) == bag(by_brute_force(rows, 13))
+    assert sum(map(int, (tmp_path / "log").read_text().split())) < 1.1 * len(licence.encode())
+
+
+@pytest.mark.parametrize("n_shards", [100, 250_000, 25_000_000])
+def test_a_shard_sends_a_bounded_number_of_parcels(n_shards):
+    targets = np.random.default_rng(1).integers(n_shards, size=200_000)
+    sent = parcels.Post.between(n_shards).pack(targets, 0, targets.astype("u4"))
+    assert len(sent) <= max(100, n_shards**0.5)
