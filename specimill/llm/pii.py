@@ -40,11 +40,15 @@ KINDS = tuple(_SEED_RULES)
 
 # Every seed and every candidate holds one of these.
 _MARK = r"[0-9@]|[\[(]at[\])]"
-# A candidate is six or more digits in groups, or any other token with a mark in it.
-_NUMBER = r"[+(]?[0-9](?:[ ()./-]{0,2}+[0-9]){5,}+(?![\p{L}@_:])"
-_TOKEN = rf"[\p{{L}}._%+-]*+(?:{_MARK})[\p{{L}}0-9@._%+:-]*(?<=[\p{{L}}0-9])"
+# A candidate is six or more digits in groups, or any other token with a mark in it. Neither may
+# fail at the end of a run inside which it could start again, for that would take quadratic time. So
+# a number ends before a group that runs on into a word, and a token of nothing but punctuation is
+# matched, to be discarded afterwards.
+_GROUP = r"[0-9](?:[.-]{0,2}+[0-9])*+(?![\p{L}@_:])"
+_NUMBER = rf"[+(]?(?=[0-9](?:[ ()./-]{{0,2}}+[0-9]){{5}}){_GROUP}(?:[ ()./-]{{1,2}}+{_GROUP})*+"
+_TOKEN = rf"[\p{{L}}._%+-]*+(?:{_MARK})(?:[\p{{L}}0-9@._%+:-]*(?<=[\p{{L}}0-9])|[@._%+:-]*+)"
 _CANDIDATE = rf"(?<![\p{{L}}0-9@._%+-])(?:{_NUMBER}|{_TOKEN})"
-_MIN_CANDIDATE_CHARS = 6
+_IS_CANDIDATE = r"length(m.value) >= 6 AND right(m.value, 1) RLIKE r'[\p{L}0-9]'"
 _CONTEXT_CHARS = 48
 
 # A pattern is judged as if it also had this many strings of no known kind, so that it takes
@@ -79,7 +83,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
     seeds = [found(quoted(kind), *rule) for kind, rule in _SEED_RULES.items()]
     both = struct_of(
         seeds=f"concat({', '.join(seeds)})",
-        others=found("string(NULL)", _CANDIDATE, f"length(m.value) >= {_MIN_CANDIDATE_CHARS}"),
+        others=found("string(NULL)", _CANDIDATE, _IS_CANDIDATE),
     )
     located = texts.select("document", *named(seen=computed_once(both)))
     every = f"concat(seen.seeds, {clear_of('seen.others', 'seen.seeds')})"

@@ -2,6 +2,10 @@
 
 import random
 import re
+import time
+from collections import defaultdict
+
+import pytest
 
 from specimill.llm import pii, queries
 from tests.llm.corpora import ODD_ROWS, bag, corpus, prose, span_summary, write_corpus
@@ -86,3 +90,45 @@ def test_long_runs_and_many_matches(spark):
     ends = found.selectExpr("doc_id", "size(pii)", "array_max(pii.end) = length(text)")
     expected = [(1, 0, None), (2, 0, None), (3, 1, True), (4, 5000, True), (5, 1, True)]
     assert bag(ends) == bag(expected)
+
+
+def test_a_megabyte_of_numbers_or_punctuation_takes_seconds(spark):
+    texts = [unit * 500_000 + end for unit, end in [("1 ", "1x"), ("1/", "1x"), ("@:", "")]]
+    docs = corpus(spark, enumerate(f"{text} to me@example.org" for text in texts))
+    started = time.monotonic()
+    found = pii.find_personal_data(docs).selectExpr("pii.kind", "pii[0].end = length(text)")
+    assert bag(found) == bag([(["email"], True)] * 3)
+    assert time.monotonic() - started < 90
+
+
+def test_pattern_scores_equal_rounds_over_dictionaries(spark):
+    chance, values = random.Random(2), [f"id-{n:04}" for n in range(25)]
+    seeds = {f"u{n}@example.org": "email" for n in range(40)}
+    seeds |= {f"192.0.2.{n}": "ip" for n in range(40)}
+    strings = {
+        f"{word} _": {
+            *chance.sample([s for s in seeds if seeds[s] == ("email", "ip")[n % 2]], 36 - 3 * n),
+            *chance.sample(values[n % 2 * 10 :][:15], 4 + n),
+        }
+        for n, word in enumerate("abcdefghijkl")
+    }
+    evidence = {seed: 1.0 for seed in seeds.items()}
+    history = [{}]
+    for _ in range(4):
+        support = defaultdict(float)
+        for (value, kind), confidence in evidence.items():
+            for pattern in (pattern for pattern in strings if value in strings[pattern]):
+                support[pattern, kind] += round(confidence, 6) / (len(strings[pattern]) + 3)
+        history.append({key: share for key, share in support.items() if share >= 0.61})
+        if len(history[-1]) == len(history[-2]):
+            break
+        evidence = {seed: 1.0 for seed in seeds.items()}
+        for (pattern, kind), confidence in history[-1].items():
+            for value in strings[pattern]:
+                evidence[value, kind] = max(evidence.get((value, kind), 0), confidence)
+
+    texts = [pattern.replace("_", value) for pattern in strings for value in strings[pattern]]
+    found = pii.find_personal_data(corpus(spark, enumerate(texts)), min_confidence=0.61)
+    spans = found.selectExpr("inline(pii)").where("pattern IS NOT NULL").collect()
+    assert 0 < len(history[1]) < len(history[-1])
+    assert {(s.pattern, s.kind): s.confidence for s in spans} == pytest.approx(history[-1])
