@@ -17,7 +17,12 @@ from specimill.llm import arrays
 from specimill.llm.corpus import TEXT, blocks_of, per_text
 from specimill.llm.texts import Characters, Words, lists_of, structs_of
 from specimill.runtime.sizing import fits_broadcast
-from specimill.runtime.workspace import materialize, materialize_measuring, scratch
+from specimill.runtime.workspace import (
+    materialize,
+    materialize_counting,
+    materialize_measuring,
+    scratch,
+)
 
 _NGRAM_SIZES = range(3, 9)
 _HASH_BITS = 40
@@ -37,6 +42,8 @@ _COUNTING_BLOCK_BYTES = 128 << 10
 
 # What a label takes up while a broadcast of them is being built.
 _LABEL_BYTES = 256
+# An n-gram has a hash, a ratio and a weight.
+_NGRAM_BYTES = 24
 
 _STEPS = 300
 _STEP_SIZE = 0.05
@@ -71,22 +78,32 @@ class ToxicityModel:
 def train(
     docs: DataFrame,
     labels: DataFrame,
-    max_ngrams: int = 50_000,
+    max_examples: int = 10_000_000,
+    max_model_bytes: int = 256 << 20,
     max_fit_values: int = 2_000_000,
     regularization: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels(doc_id, toxic)`` marks with 0 or 1.
 
-    The ratios come from all labelled texts, and the model keeps the ``max_ngrams`` most telling
-    n-grams. Their weights are fitted in one process, on all these texts if they have no more than
-    ``max_fit_values`` feature values together and else on a fixed sample of about that size.
+    The model has every n-gram that is telling in its examples. Only the examples are bounded, to a
+    fixed sample: of about ``max_examples``, and of half as many for as long as the model would
+    exceed ``max_model_bytes``. The weights are fitted in one process, on all those examples if they
+    have no more than ``max_fit_values`` feature values together and else on a sample of that size.
 
-    Other labels and null ids are ignored. Copies of a text count once per label. Without examples
-    of both kinds no n-gram is telling, and with no examples at all no text is found toxic.
+    Other labels and null ids are ignored, as is a ``toxic`` column of the documents. Copies of a
+    text count once per label, so a text with both labels is an example of each and breaks no tie.
+    Without examples of both kinds no n-gram is telling, and with none at all no text is toxic.
     """
     with scratch(docs.sparkSession):
-        examples = materialize(_examples(docs, labels), "examples")
-        ngrams, ratios = _telling_ngrams(examples, max_ngrams)
+        labelled, count = materialize_counting(_examples(docs, labels))
+        while True:
+            examples = labelled.where(f"pmod(xxhash64(1, text), {count or 1}) < {max_examples}")
+            telling, n_ngrams = materialize_counting(_telling_ngrams(examples))
+            if n_ngrams * _NGRAM_BYTES <= max_model_bytes or not n_ngrams:
+                break
+            max_examples = min(max_examples, count) // 2
+        table = telling.toArrow().sort_by("ngram")
+        ngrams, ratios = table["ngram"].to_numpy(), table["ratio"].to_numpy()
         sample = _fit_sample(examples, ngrams, max_fit_values)
     return ToxicityModel(ngrams, ratios, *_fit(sample, ratios, regularization))
 
@@ -162,13 +179,13 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield rows()
 
 
-def _telling_ngrams(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the n-grams that best tell the classes apart, and their ratios."""
+def _telling_ngrams(examples: DataFrame) -> DataFrame:
+    """The hash and the ``ratio`` of every ``ngram`` that tells the classes apart."""
     partial = examples.mapInArrow(_count_ngrams, "ngram bigint, toxic bigint, clean bigint")
     sums = {"toxic": "sum(toxic)", "clean": "sum(clean)"}
     counts, totals = materialize_measuring(partial.groupBy("ngram").agg(*named(**sums)), **sums)
     if not totals["toxic"] or not totals["clean"]:
-        return np.empty(0, np.int64), np.empty(0)
+        return counts.selectExpr("ngram", "0D AS ratio").where("false")
 
     share = totals["toxic"] / (totals["toxic"] + totals["clean"])
     counts = define(counts, toxic=f"toxic / {_UNITS}", clean=f"clean / {_UNITS}")
@@ -176,10 +193,7 @@ def _telling_ngrams(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.nda
     counts = define(counts, if_toxic=f"toxic / {share}D", if_clean=f"clean / {1 - share}D")
     g = " + ".join(f"coalesce(2 * {kind} * ln(if_{kind} / (toxic + clean)), 0)" for kind in sums)
     rated = define(counts, ratio="ln((if_toxic + 1) / (if_clean + 1))", g=g)
-    telling = rated.where(f"abs(ratio) >= {_MIN_RATIO} AND g >= {_MIN_G}")
-    best = telling.sort("g", "ngram", ascending=False).limit(limit).select("ngram", "ratio")
-    table = materialize(best, "ngrams").toArrow().sort_by("ngram")
-    return table["ngram"].to_numpy(), table["ratio"].to_numpy()
+    return rated.where(f"abs(ratio) >= {_MIN_RATIO} AND g >= {_MIN_G}").select("ngram", "ratio")
 
 
 def _fit_sample(examples: DataFrame, ngrams: np.ndarray, max_values: int) -> pa.Table:

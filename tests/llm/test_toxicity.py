@@ -1,12 +1,14 @@
+import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from specimill.llm import queries, toxicity
-from tests.llm.corpora import ODD_ROWS, bag, corpus, prose, write_corpus
+from specimill.llm import arrays, queries, toxicity
+from tests.llm.corpora import ODD_ROWS, bag, corpus, prose, words_of, write_corpus
 
 # Insults made up for the test: one stem with various endings.
 INSULTS = [f"grozzwick{ending}" for ending in ("er", "ish", "ly", "ed")]
@@ -58,3 +60,57 @@ def test_held_out_labels_change_no_score(spark, tmp_path_factory):
 def test_without_toxic_examples_everything_is_kept(spark, labels):
     docs = corpus(spark, ROWS)
     assert toxicity.train(docs, labelled(spark, labels)).drop_toxic(docs).count() == len(ROWS)
+
+
+def features_of(text: str | None) -> dict[str, float]:
+    words = [f" {word.lower()} " for word in words_of(text)]
+    counts = Counter(
+        word[at : at + n] for word in words for n in range(3, 9) for at in range(len(word) - n + 1)
+    )
+    return {ngram: 1 + math.log(count) for ngram, count in counts.items()}
+
+
+def telling_ratios(examples: list[tuple[str, int]]) -> dict[str, float]:
+    sums = Counter(), Counter()
+    for text, toxic in examples:
+        sums[toxic].update({ngram: round(value, 3) for ngram, value in features_of(text).items()})
+    shares, ratios = [each.total() / (sums[0].total() + sums[1].total()) for each in sums], {}
+    for ngram in sums[0] | sums[1]:
+        seen = [each[ngram] for each in sums]
+        g = sum(2 * n * math.log(n / share / sum(seen)) for n, share in zip(seen, shares) if n)
+        ratio = math.log((seen[1] / shares[1] + 1) / (seen[0] / shares[0] + 1))
+        if abs(ratio) >= 1 and g >= 15:
+            ratios[ngram] = ratio
+    return ratios
+
+
+def test_ngrams_ratios_and_scores_equal_those_from_dictionaries(spark):
+    def hashed(ngram: str) -> int:
+        codes = np.array(list(map(ord, ngram)), np.uint32)
+        return int(arrays.window_hashes(codes, len(ngram))[0]) >> 24
+
+    docs = corpus(spark, ROWS).selectExpr("*", "1 AS toxic")
+    model = toxicity.train(docs, labelled(spark, LABELS))
+    ratios = telling_ratios([(text, toxic) for (_, text), (_, toxic) in zip(ROWS, LABELS)])
+    expected = {hashed(ngram): ratio for ngram, ratio in ratios.items()}
+    assert dict(zip(model.ngrams.tolist(), model.ratios)) == pytest.approx(expected)
+
+    weights = dict(zip(model.ngrams.tolist(), model.weights))
+    judged = corpus(spark, [*ROWS[:50], (0, "GROZZWICK é " * 3), (0, None)])
+    for row in model.score(judged).collect():
+        known = {ngram: value for ngram, value in features_of(row.text).items() if ngram in ratios}
+        margin = sum(value * ratios[gram] * weights[hashed(gram)] for gram, value in known.items())
+        assert row.score == pytest.approx(1 / (1 + math.exp(-margin - model.intercept)))
+
+
+def test_a_bounded_model_has_all_telling_ngrams_of_fewer_examples(spark):
+    docs, labels = corpus(spark, ROWS), labelled(spark, LABELS)
+    half = docs.join(labels, "doc_id").where("pmod(xxhash64(1, text), 400) < 200")
+    ratios = sorted(telling_ratios(half.select("text", "toxic").collect()).values())
+    for bound in ({"max_examples": 200}, {"max_model_bytes": 24 * len(ratios)}):
+        assert sorted(toxicity.train(docs, labels, **bound).ratios) == pytest.approx(ratios)
+
+
+def test_training_without_documents_finds_nothing_toxic(spark):
+    model = toxicity.train(corpus(spark, []), labelled(spark, LABELS))
+    assert model.drop_toxic(corpus(spark, ROWS)).count() == len(ROWS)
