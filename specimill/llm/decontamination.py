@@ -1,64 +1,35 @@
 """Finding benchmark text in a corpus, even where it has been lightly edited.
 
-By the q-gram lemma, a passage of ``m`` characters and a stretch of text within ``k`` edits of it
-share at least ``m + 1 - q * (k + 1)`` q-grams, all on ``k + 1`` neighbouring diagonals of their
-alignment. So the q-grams of whole items are indexed, the shared ones are counted in a window that
-slides along overlapping bands of diagonals, and only the windows that reach the bound are aligned
-(Rasmussen, Stoye and Myers, 2006). No match within the budget is lost, wherever it starts.
-
-The benchmark goes to the documents in blocks of bounded size. They stay where they are.
+``qgrams`` says what counts as a leak, and how shared q-grams and a banded alignment find it. A
+benchmark of bounded size goes to the documents as one index, and they stay where they are. A larger
+one stays a table: its q-grams are joined with those of the documents that pass a bit filter and
+counted by band, and each document is aligned only with the items that reach their bound.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from specimill.functions.sql import define, named
 from specimill.llm import arrays
-from specimill.llm.corpus import DOCUMENT, TEXT, attach, per_text, spare_name
-from specimill.llm.texts import GAP, Characters, lists_of, structs_of
-from specimill.runtime.workspace import materialize_measuring, scratch, work_path
-
-_FOUND = "array<struct<start: int, end: int, item_id: bigint, edits: int, is_leak: boolean>>"
-
-# How many shared q-grams a task counts, and how many bands it aligns, at a time.
-_HITS_AT_ONCE = 1_000_000
-_BANDS_AT_ONCE = 4096
+from specimill.llm.corpus import DOCUMENT, TEXT, attach, blocks_of, per_text, spare_name
+from specimill.llm.qgrams import FOUND, ItemIndex, Matching, in_new_surroundings
+from specimill.llm.texts import Characters
+from specimill.runtime.settings import BROADCAST_BYTES
+from specimill.runtime.tasks import map_values
+from specimill.runtime.workspace import materialize, materialize_measuring, scratch
 
+_ITEMS = pa.schema({"item_id": pa.int64(), "text": pa.string()})
+_GRAMS = "gram bigint, item bigint, size bigint, place bigint, needed bigint"
 
-@dataclass(frozen=True)
-class Matching:
-    """What counts as a leak. Case and the kind or amount of white space never matter.
-
-    Every ``passage_chars`` consecutive characters of an item are a passage, and so are every
-    ``passage_words`` consecutive words that take less room. An item of under ``passage_chars`` is a
-    passage too. A passage leaks if some stretch of a text is within its edit budget.
-
-    An item of under ``min_chars`` must stand unedited between word borders. Innocent text can hold
-    it too, so that is a mention, and a leak only if the text has nothing else.
-    """
-
-    passage_chars: int = 100
-    min_chars: int = 30
-    edit_percent: int = 8
-    q: int = 10
-    passage_words: int = 13
-
-    def __post_init__(self):
-        if not 1 <= self.q <= self.min_chars <= self.passage_chars - 2:
-            raise ValueError("need 1 <= q <= min_chars <= passage_chars - 2")
-        if self.q >= 2 * self.passage_words:
-            raise ValueError("need q < 2 * passage_words, so that every passage has a q-gram")
-
-    def budget(self, chars: np.ndarray) -> np.ndarray:
-        """``edit_percent`` of a passage, but few enough edits to leave one q-gram whole."""
-        return np.minimum(chars * self.edit_percent // 100, chars // self.q - 1)
+# The filter has this many bits per q-gram, if the broadcast limit allows. A word of 64 of them
+# takes up so many bytes on its way to the tasks.
+_FILTER_BITS = 32
+_FILTER_WORD_BYTES = 32
 
 
 def find_leaks(
@@ -78,29 +49,20 @@ def find_leaks(
 
     Also adds ``mentions``: the ``start``, ``end`` and ``item_id`` of each short item's first match.
 
-    The corpus is read once for every block of whole items. A block has about as much text as
-    ``block_passages`` passages laid end to end, which bounds what is broadcast.
+    No index holds much more text than ``block_passages`` passages laid end to end. The corpus is
+    read once if the benchmark is within that bound, and three times however far it exceeds it.
     """
-    spark = docs.sparkSession
-    with scratch(spark) as keep:
-        items = _items(benchmark).where("text != ''")
+    with scratch(docs.sparkSession) as keep:
+        items = define(_items(benchmark).where("text != ''"), item="monotonically_increasing_id()")
         items, total = materialize_measuring(items, chars="coalesce(sum(length(text)), 0)")
-        n_blocks = max(1, math.ceil(total["chars"] / (block_passages * matching.passage_chars)))
-
-        def search(block: int) -> Column:
-            rows = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block}")
-            return per_text(_Block(rows.toArrow(), matching).search, _FOUND)
-
-        searched = docs.withColumn(column, search(0))
-        if n_blocks > 1:
-            path = work_path(spark, "leaks")
-            for block in range(1, n_blocks):
-                found = docs.select(*named(document=DOCUMENT), search(block).alias("leaks"))
-                found.where("size(leaks) > 0").write.mode("append").parquet(path)
-            more = spark.read.parquet(path).groupBy("document")
-            more = keep(more.agg(*named(leaks="flatten(collect_set(leaks))")), "leaks")
-            together = f"concat({column}, coalesce({{found}}, array()))"
-            searched = attach(searched, more, **{column: together})
+        n_blocks = math.ceil(total["chars"] / (block_passages * matching.passage_chars))
+        if n_blocks <= 1:
+            columns = [each.combine_chunks() for each in items.select(_ITEMS.names).toArrow()]
+            index = ItemIndex(pa.record_batch(columns, _ITEMS.names), matching)
+            searched = docs.withColumn(column, per_text(index.search, FOUND))
+        else:
+            found = keep(_search_by_join(docs, items, matching, n_blocks), "leaks")
+            searched = attach(docs, found, **{column: "coalesce({found}, array())"})
 
     def listed(condition: str, *fields: str) -> str:
         entry = ", ".join(f"_m.{field}" for field in ("start", "end", "item_id", *fields))
@@ -126,210 +88,84 @@ def _items(benchmark: DataFrame) -> DataFrame:
     return benchmark.select(*named(item_id="bigint(item_id)", text=text)).distinct()
 
 
-def _passages(items: Characters, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
-    """The start and the size of every passage, in the order of their starts."""
-    widths = np.minimum(items.sizes, matching.passage_chars)
-    counts = items.sizes - widths + 1
-
-    spaces = np.flatnonzero(items.codes == ord(" "))
-    word_starts = np.union1d(items.starts, spaces + 1)
-    word_ends = np.union1d(spaces, items.offsets[1:])
-    runs = arrays.window_starts(np.searchsorted(word_starts, items.offsets), matching.passage_words)
-    run_sizes = word_ends[runs + matching.passage_words - 1] - word_starts[runs]
-    shorter = run_sizes < matching.passage_chars
-
-    starts = np.append(arrays.ranges(items.starts, counts), word_starts[runs[shorter]])
-    sizes = np.append(np.repeat(widths, counts), run_sizes[shorter])
-    order = np.argsort(starts)
-    return starts[order].astype(np.int32), sizes[order].astype(np.int32)
-
-
-def _equal(a: np.ndarray, in_a: np.ndarray, b: np.ndarray, in_b: np.ndarray, sizes: np.ndarray):
-    """Flags the pairs of places from which two arrays agree for so many elements."""
-    differs = a[arrays.ranges(in_a, sizes)] != b[arrays.ranges(in_b, sizes)]
-    return arrays.count_each(differs, arrays.offsets_of(sizes)) == 0
-
-
-def _best(text: Characters, found: list[np.ndarray]) -> np.ndarray:
-    """Of rows of passage, edits, start and end, the best match of each passage in each text."""
-    passage, edits, start, end = matches = np.hstack(found)
-    row = np.searchsorted(text.offsets, start, "right")
-    order = np.lexsort((end, start, edits, passage, row))
-    return matches[:, order[arrays.changes(row[order], passage[order])]]
-
-
-def _inside_word(codes: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Flags the positions that have a letter or digit both at them and before them."""
-    pairs = codes[np.stack([at - 1, at])]
-    return np.strings.isalnum(np.where(pairs == GAP, 0, pairs).view("U1")).all(axis=0)
-
-
-class _Block:
-    """Some items, each in the index that suits its length."""
-
-    def __init__(self, rows: pa.Table, matching: Matching):
-        is_long = pc.utf8_length(pc.field("text")) >= matching.min_chars
-        long, short = rows.filter(is_long), rows.filter(~is_long)
-        self._item_ids = pa.concat_tables([long, short])["item_id"].combine_chunks()
-        self._long, self._n_long = _PassageIndex(long["text"].combine_chunks(), matching), len(long)
-        self._short = _ExactIndex(short["text"].combine_chunks())
-
-    def search(self, texts: pa.Array) -> pa.Array:
-        text = Characters(texts, margin=self._long.reach)
-        exact = self._short.search(text)
-        exact[0] += self._n_long
-        matches = np.hstack([self._long.search(text), exact])
-        item, edits, start, end = matches[:, np.argsort(matches[2])]
-        row = np.searchsorted(text.offsets, start, "right") - 1
-        text_end = text.starts[row] + text.sizes[row]
-        text_end -= text.codes[text_end - 1] == ord(" ")
-        found = structs_of(
-            start=text.as_written(row, start),
-            end=text.as_written(row, end - 1) + 1,
-            item_id=self._item_ids.take(item),
-            edits=edits,
-            is_leak=(item < self._n_long) | ((start == text.starts[row]) & (end == text_end)),
-        )
-        return lists_of(np.searchsorted(row, np.arange(len(texts) + 1)), found)
-
-
-class _ExactIndex:
-    """The hashes of whole items, by their size."""
-
-    def __init__(self, texts: pa.Array):
-        items = Characters(texts, margin=0)
-        self._codes, self._starts, self._sizes = items.codes, items.starts, items.sizes
-        self._by_size = {}
-        for size in np.unique(items.sizes).tolist():
-            members = np.flatnonzero(items.sizes == size)
-            hashes = arrays.window_hashes(items.codes, size)[items.starts[members]]
-            order = np.argsort(hashes)
-            postings = arrays.run_offsets(hashes[order])
-            index = arrays.HashIndex(hashes[order[postings[:-1]]])
-            self._by_size[size] = index, postings, members[order]
-
-    def search(self, text: Characters) -> np.ndarray:
-        """Rows of item, edits, start and end for each item's first match as whole words."""
-        found = [np.empty((4, 0), np.int64)]
-        for size, (index, postings, members) in self._by_size.items():
-            at, entry = index.find(arrays.window_hashes(text.codes, size))
-            bordered = ~(_inside_word(text.codes, at) | _inside_word(text.codes, at + size))
-            counts = (postings[entry + 1] - postings[entry]) * bordered
-            item, start = members[arrays.ranges(postings[entry], counts)], np.repeat(at, counts)
-            same = _equal(text.codes, start, self._codes, self._starts[item], self._sizes[item])
-            found.append(np.stack([item, np.zeros_like(item), start, start + size])[:, same])
-        return _best(text, found)
-
-
-class _PassageIndex:
-    """Where each q-gram and each passage lies in a block of items."""
-
-    def __init__(self, texts: pa.Array, matching: Matching):
-        self._q, items = matching.q, Characters(texts, margin=0)
-        self._codes, self._item = items.codes, arrays.owners_of(items.offsets).astype(np.int32)
-        self._starts, self._sizes = _passages(items, matching)
-        self._budgets = matching.budget(self._sizes)
-        self._needed = self._sizes + 1 - self._q * (self._budgets + 1)
-        self._least_needed = np.full(len(texts), matching.passage_chars, np.int32)
-        np.minimum.at(self._least_needed, self._item[self._starts], self._needed)
-        # Bands start every ``step`` diagonals and span two steps, so one of them holds any match.
-        self._step = max(1, int(matching.budget(matching.passage_chars)))
-        self.reach = matching.passage_chars + 3 * self._step
-        self._window = matching.passage_chars - self._q
-
-        at = arrays.window_starts(items.offsets, self._q)
-        grams = arrays.window_hashes(self._codes, self._q)[at]
-        order = np.argsort(grams)
-        self._places, grams = at[order].astype(np.int32), grams[order]
-        self._postings = arrays.run_offsets(grams).astype(np.int32)
-        self._grams = arrays.HashIndex(grams[self._postings[:-1]])
-
-    def search(self, text: Characters) -> np.ndarray:
-        """Rows of item, edits, start and end, for texts with a margin of ``reach``."""
-        best = np.empty((4, 0), np.int64)
-        for bands in self._promising_bands(text.codes):
-            batches = np.split(bands, range(_BANDS_AT_ONCE, bands.shape[1], _BANDS_AT_ONCE), axis=1)
-            best = _best(text, [best, *(self._verify(text.codes, *batch) for batch in batches)])
-        return self._merged(*best)
-
-    def _merged(self, passage, edits, start, end) -> np.ndarray:
-        """Make one match of those of an item that overlap."""
-        item = self._item[self._starts[passage]].astype(np.int64)
-        item, edits, start, end = np.stack([item, edits, start, end])[:, np.lexsort((start, item))]
-        reached = np.maximum.accumulate(np.append(-1, item << 32 | end))[:-1]
-        firsts = np.flatnonzero(item << 32 | start >= reached)
-        edits, end = np.minimum.reduceat(edits, firsts), np.maximum.reduceat(end, firsts)
-        return np.stack([item[firsts], edits, start[firsts], end])
-
-    def _promising_bands(self, codes: np.ndarray) -> Iterator[np.ndarray]:
-        """Rows of passage, a band in which it shares enough q-grams, and its first hit's lane.
-
-        A lane is a diagonal, numbered within its band.
-        """
-        at, gram = self._grams.find(arrays.window_hashes(codes, self._q))
-        first = self._postings[gram]
-        sizes = self._postings[gram + 1] - first
-
-        for part in arrays.slices_within(sizes, _HITS_AT_ONCE // 2):
-            part = slice(part.start, np.searchsorted(at, at[part.stop - 1] + self.reach))
-            place = self._places[arrays.ranges(first[part], sizes[part])]
-            band, lane = np.divmod(np.repeat(at[part], sizes[part]) - place, self._step)
-            # A hit counts in the lower half of its own band and in the upper half of the last one.
-            upper = np.array([[0], [1]])
-            hits = (((band - upper) * len(self._codes) + place) * 2 + upper) * self._step + lane
-            yield from self._full_windows(*np.divmod(np.sort(hits, axis=None), 2 * self._step))
-
-    def _full_windows(self, cells: np.ndarray, lanes: np.ndarray) -> Iterator[np.ndarray]:
-        """Slide over hits, sorted by band and place, taking each as the first of some passages."""
-        band, place = np.divmod(cells, len(self._codes))
-        last = np.arange(len(cells)) + self._least_needed[self._item[place]] - 1
-        near = cells.take(last, mode="clip") - cells <= self._window
-        firsts = np.flatnonzero(near & (last < len(cells)))
-        room = np.where(firsts > 0, cells[firsts] - cells[firsts - 1] - 1, self._window)
-        low = np.searchsorted(self._starts, place[firsts] - np.minimum(room, self._window))
-        counts = np.searchsorted(self._starts, place[firsts], "right") - low
-        lower_hits = arrays.offsets_of(lanes < self._step)
-
-        for part in arrays.slices_within(counts, _HITS_AT_ONCE):
-            hit = np.repeat(firsts[part], counts[part])
-            passage = arrays.ranges(low[part], counts[part])
-            ahead = self._starts[passage] + self._sizes[passage] - self._q - place[hit]
-            stop = np.searchsorted(cells, cells[hit] + ahead, "right")
-            # Hits that all lie in the upper half are left to the next band.
-            full = (stop - hit >= self._needed[passage]) & (lower_hits[stop] > lower_hits[hit])
-            yield np.stack([passage[full], band[hit[full]], lanes[hit[full]]])
-
-    def _verify(self, codes: np.ndarray, passage, band, lane) -> np.ndarray:
-        """As ``_align``, which a passage is spared if it stands unchanged at its first hit."""
-        starts, sizes = self._starts[passage], self._sizes[passage]
-        start = starts + band * self._step + lane
-        same = _equal(codes, start, self._codes, starts, sizes)
-        exact = np.stack([passage, np.zeros_like(start), start, start + sizes])[:, same]
-        return np.hstack([exact, self._align(codes, passage[~same], band[~same])])
-
-    def _align(self, codes: np.ndarray, passage: np.ndarray, band: np.ndarray) -> np.ndarray:
-        """Rows of passage, edits, start and end for the bands that hold a match within budget.
-
-        All bands advance together, a character of their passage at a time. A cell holds its edits
-        times the width plus the diagonal that it set out from, so the least cell has both.
-        """
-        width = 3 * self._step
-        diagonals = np.arange(width)[:, None]
-        origin = self._starts[passage] + (band - 1) * self._step
-        cells = np.repeat(diagonals, len(passage), axis=1)
-        matches, done = [], 0
-        while len(passage):
-            differs = codes[origin + done + diagonals] != self._codes[self._starts[passage] + done]
-            paired = cells + differs * width
-            np.minimum(paired[:-1], cells[1:] + width, out=paired[:-1])
-            cells = np.minimum.accumulate(paired - diagonals * width) + diagonals * width
-            done += 1
-
-            edits, start = np.divmod(cells.min(axis=0), width)
-            hopeful, ended = edits <= self._budgets[passage], self._sizes[passage] == done
-            if ended.any():
-                end = origin + done + cells.argmin(axis=0)
-                matches.append(np.stack([passage, edits, origin + start, end])[:, hopeful & ended])
-            if not (going := hopeful & ~ended).all():
-                passage, origin, cells = passage[going], origin[going], cells[:, going]
-        return np.hstack([np.empty((4, 0), np.int64), *matches])
+def _search_by_join(
+    docs: DataFrame, items: DataFrame, matching: Matching, n_blocks: int
+) -> DataFrame:
+    """What is found in each ``document`` that has anything."""
+
+    def align(rows: Iterator[dict]) -> Iterator[list]:
+        for row in rows:
+            index = ItemIndex(pa.RecordBatch.from_pylist(row["items"], _ITEMS), matching)
+            yield index.search(pa.array([row["text"]]))[0].as_py()
+
+    texts = docs.select(*named(document=DOCUMENT, text=TEXT))
+    suspects = materialize(_suspects(texts, items, matching), "suspects").join(items, "item")
+    by_block = suspects.groupBy("document", *named(block=f"pmod(xxhash64(item), {n_blocks})"))
+    wanted = materialize(by_block.agg(*named(items="collect_list(struct(item_id, text))")))
+    met = texts.join(wanted.select("document"), "document", "semi").dropDuplicates(["document"])
+    aligned = map_values("struct(text, items)", align, FOUND).alias("found")
+    found = met.join(wanted, "document").select("document", aligned).where("size(found) > 0")
+    return found.groupBy("document").agg(*named(found="flatten(collect_list(found))"))
+
+
+def _suspects(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """The pairs of ``document`` and ``item`` that share enough q-grams within one band."""
+    grams, listed = materialize_measuring(
+        items.mapInArrow(partial(_item_grams, matching=matching), _GRAMS),
+        count="count(*)",
+        sizes="collect_set(size)",
+    )
+    bits, key_type = _bit_filter(grams, listed["count"]), dict(texts.dtypes)["document"]
+    passing = texts.mapInArrow(
+        partial(_text_grams, sizes=listed["sizes"], bits=bits, matching=matching),
+        f"document {key_type}, gram bigint, at bigint",
+    )
+    band = f"floor((at - place) / {matching.step})"
+    banded = define(passing.join(grams, "gram"), band=f"explode(array({band}, {band} - 1))")
+    counted = banded.groupBy("document", "item", "size", "needed", "band").count()
+    return counted.where("count >= needed").select("document", "item").distinct()
+
+
+def _item_grams(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in map(batch.__getitem__, blocks_of(batch["text"])):
+            for size, hashes, row, places, needed in ItemIndex(rows, matching).grams():
+                columns = {
+                    "gram": hashes.view(np.int64),
+                    "item": rows["item"].take(row),
+                    "size": np.full(len(row), size),
+                    "place": places.astype(np.int64),
+                    "needed": needed.astype(np.int64),
+                }
+                yield pa.record_batch(columns)
+
+
+def _bit_filter(grams: DataFrame, count: int) -> np.ndarray:
+    """A power of two of words, with a bit set for the leading bits of every q-gram's hash."""
+    room = BROADCAST_BYTES.of(grams.sparkSession) // _FILTER_WORD_BYTES
+    word_bits = max(1, min(room, count * _FILTER_BITS // 64).bit_length() - 1)
+    bit = f"shiftleft(1L, int(shiftrightunsigned(gram, {58 - word_bits}) & 63))"
+    by_word = grams.groupBy(*named(word=f"shiftrightunsigned(gram, {64 - word_bits})"))
+    filled = by_word.agg(*named(bits=f"bit_or({bit})")).toArrow()
+    words = np.zeros(1 << word_bits, np.int64)
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return words
+
+
+def _text_grams(
+    batches: Iterator[pa.RecordBatch], sizes: list[int], bits: np.ndarray, matching: Matching
+) -> Iterator[pa.RecordBatch]:
+    """The q-grams that pass the filter, and where in their ``document`` they are."""
+    shift = 59 - len(bits).bit_length()
+    for batch in batches:
+        for rows in map(batch.__getitem__, blocks_of(batch["text"])):
+            text = Characters(rows["text"], margin=matching.reach)
+            for size in sizes:
+                at = arrays.ranges(text.starts, np.maximum(text.sizes - size + 1, 0))
+                hashes = arrays.window_hashes(text.codes, size)
+                leading = (hashes[at] >> shift).view(np.int64)
+                at = at[bits[leading >> 6] >> (leading & 63) & 1 == 1]
+                at = at[in_new_surroundings(text, at, matching.reach)]
+                row = np.searchsorted(text.offsets, at, "right") - 1
+                places = {"gram": hashes[at].view(np.int64), "at": at - text.starts[row]}
+                yield pa.record_batch({"document": rows["document"].take(row)} | places)
