@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 from specimill.functions.sql import computed_once, define, named, struct_of
 from specimill.llm.corpus import spare_name
 from specimill.runtime.settings import BROADCAST_BYTES
-from specimill.runtime.workspace import materialize, materialize_counting
+from specimill.runtime.workspace import materialize, materialize_measuring
 
 _WORDS = range(8)
 _BLOCK_BITS = 512
 # What a block takes up in a broadcast hash table.
 _BLOCK_BYTES = 128
 
+# A task's hash table cannot spill. Where its share of the list would be larger than this, at so
+# many bytes per key besides the key itself, the task sorts and merges instead.
+_TABLE_BYTES = 128 << 20
+_ENTRY_BYTES = 64
+
 
 class KeyList:
     """The distinct values, other than null, of a frame's only column.
@@ -29,9 +34,13 @@ class KeyList:
     """
 
     def __init__(self, keys: DataFrame, bits_per_key: float = 16):
-        self._keys, count = materialize_counting(keys.toDF("key").dropna().distinct())
-        most = BROADCAST_BYTES.of(keys.sparkSession) // _BLOCK_BYTES
-        self._n_blocks = max(1, min(most, math.ceil(count * bits_per_key / _BLOCK_BITS)))
+        spark, distinct = keys.sparkSession, keys.toDF("key").dropna().distinct()
+        size = f"coalesce(sum(octet_length(string(key)) + {_ENTRY_BYTES}L), 0)"
+        self._keys, found = materialize_measuring(distinct, count="count(*)", size=size)
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._join = "shuffle_hash" if found["size"] <= partitions * _TABLE_BYTES else "merge"
+        most = BROADCAST_BYTES.of(spark) // _BLOCK_BYTES
+        self._n_blocks = max(1, min(most, math.ceil(found["count"] * bits_per_key / _BLOCK_BITS)))
         words = struct_of(**{f"word{n}": f"bit_or({_bit('key', n)})" for n in _WORDS})
         blocks = self._keys.groupBy(*named(block=self._block("key"))).agg(*named(words=words))
         self._blocks = materialize(blocks, "bloom")
@@ -54,7 +63,7 @@ class KeyList:
             spare_name([*rows.columns, column], stem) for stem in ("key", "passes", "listed")
         )
         probed = self.probe(define(rows, **{own: computed_once(key)}), own, passes)
-        exact = self._keys.toDF(listed).hint("shuffle_hash")
+        exact = self._keys.toDF(listed).hint(self._join)
         possible = probed.where(passes).join(exact, F.expr(f"{own} = {listed}"), "left")
         every = possible.union(define(probed.where(f"NOT {passes}"), **{listed: "NULL"}))
         return define(every, **{column: f"{listed} IS NOT NULL"}).drop(own, passes, listed)

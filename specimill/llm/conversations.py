@@ -98,8 +98,8 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
 
 def _numbered(turns: DataFrame) -> DataFrame:
     """The turns with their ``position`` from 1, a digest of what is ``said``, and its ``fault``."""
-    role = "coalesce(make_valid_utf8(role), '')"
-    rows = turns.select(*named(conv_id="bigint(conv_id)", turn="bigint(turn)", role=role, text=TEXT))
+    spoken = named(role="coalesce(make_valid_utf8(role), '')", text=TEXT)
+    rows = turns.select(*named(conv_id="bigint(conv_id)", turn="bigint(turn)"), *spoken)
     conversations = OrderedGroups.measured_on(rows, ["conv_id"])
     counted = conversations.running_sums(rows, ["turn", "role", "text"], position="1")
     said = "unhex(sha2(length(role) || ':' || role || text, 256))"
@@ -170,7 +170,8 @@ def _rewritten(numbered: DataFrame, report: DataFrame) -> DataFrame:
     sources = numbered.selectExpr(
         "conversation", "position AS source", "turn AS source_turn", "role", "text"
     )
-    made = define(steps, conversation=_CONVERSATION).join(sources, ["conversation", "source"], "left")
+    steps = define(steps, conversation=_CONVERSATION)
+    made = steps.join(sources, ["conversation", "source"], "left")
     spoken = named(role="if(edit = 'K', role, fitting_role)", text="coalesce(text, '')")
     return made.select("conv_id", "turn", *spoken, "edit", "source_turn")
 

@@ -258,7 +258,8 @@ def _links(distinct: DataFrame, search: _Search, tile_size: int, at_once: int) -
         members = materialize(members.where(f"crowd != {_NO_CROWD}").drop("vector"), "crowds")
         crowds = members.groupBy("crowd").agg(*named(root="min(node)", rows="sum(copies)"))
         within = members.join(crowds.hint("broadcast"), "crowd")
-        within.selectExpr("node", "root", "rows - copies AS links").write.mode("append").parquet(path)
+        within = within.selectExpr("node", "root", "rows - copies AS links")
+        within.write.mode("append").parquet(path)
     return spark.read.schema(_LINKS).parquet(path)
 
 

@@ -18,9 +18,10 @@ from specimill.llm.decontamination import find_leaks
 from specimill.llm.embeddings import near_duplicate_vectors
 from specimill.llm.lines import remove_repeated_lines
 from specimill.llm.quality import judge_quality
-from specimill.llm.secrets import GENERIC_RULES, SecretLedger
+from specimill.llm.secrets import GENERIC_RULES, STANDARD_RULES, SecretLedger
 from specimill.llm.simhash import near_duplicate_groups
 from specimill.llm.substrings import remove_repeated_passages
+from specimill.llm.urls import SiteRule, filter_urls, unsafe_pages
 from specimill.llm.vocabularies import TokenizerPair
 from specimill.runtime import files
 from specimill.runtime.session import with_defaults
@@ -29,6 +30,14 @@ from specimill.runtime.workspace import work_path
 # A fifth of the documents, whose labels are kept back to judge the classifier by.
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
+SITE_RULES = (
+    SiteRule("allow", "com"),
+    SiteRule("block", "example.com", "/en/"),
+    SiteRule("allow", "www.example.com", "/en/"),
+    SiteRule("block", "net", "/es/"),
+    SiteRule("block", "net", "/fr/"),
+)
+
 TOKEN_DIGESTS = {
     "n_tokens": "bigint(size(token_ids))",
     "ids_sha256": "sha2(array_join(CAST(token_ids AS ARRAY<STRING>), ' '), 256)",
@@ -94,9 +103,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document. The counts and the digest cover the generic rules."""
+    """The secrets in each document. The counts and the digest cover the generic rules.
+
+    Those are entered in the ledger first. The scan with all rules then applies only the others.
+    """
     docs = read_table(spark, data_dir, "documents")
-    found = SecretLedger(spark, work_path(spark, "ledger")).scan(docs)
+    ledger = SecretLedger(spark, work_path(spark, "ledger"))
+    ledger.update(docs, GENERIC_RULES)
+    found = ledger.scan(docs, STANDARD_RULES)
     kinds = [rule.kind for rule in GENERIC_RULES]
     is_generic = f"s.kind IN ({', '.join(map(quoted, kinds))})"
     return found.select("doc_id", *_span_summary("secrets", is_generic, kinds))
@@ -141,6 +155,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(*tables).select("doc_id", *summary)
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict under the site rules, with the crawl's own unsafe pages as the list."""
+    pages = read_table(spark, data_dir, "pages")
+    judged = filter_urls(pages.select("page_id", "url"), unsafe_pages(pages), SITE_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
+
+
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's number of links at a cosine of 0.9, and the first vector of its group."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.9)

@@ -16,7 +16,7 @@ from specimill.llm.corpus import TEXT, attach
 from specimill.llm.spans import matches
 from specimill.runtime import files
 from specimill.runtime.sizing import fits_broadcast
-from specimill.runtime.workspace import materialize, scratch
+from specimill.runtime.workspace import materialize, materialize_measuring, scratch
 
 _BLOB = f"unhex(sha2({TEXT}, 256))"
 _ENTRIES = """blob binary, versions array<string>,
@@ -77,6 +77,11 @@ class SecretLedger:
         """Rows of ``blob``, the rule ``versions`` that one scan applied, and their ``findings``."""
         return self.spark.read.schema(_ENTRIES).parquet(self.path)
 
+    def update(self, versions: DataFrame, rules: Sequence[SecretRule] = STANDARD_RULES) -> int:
+        """Apply the rules to each distinct ``text`` that has not met them; count those pairs."""
+        with scratch(self.spark):
+            return self._update(versions, _blobs(versions), _distinct(rules))
+
     def scan(self, versions: DataFrame, rules: Sequence[SecretRule] = STANDARD_RULES) -> DataFrame:
         """Bring the ledger up to date and add each row's ``secrets``.
 
@@ -84,34 +89,38 @@ class SecretLedger:
         A secret has ``start`` and ``end`` (code points, exclusive) and its rule's ``kind``. They
         are ordered by start and then as the rules are. A null text is the empty content.
         """
-        rules = list(dict.fromkeys(rules))
-        if not rules:
-            raise ValueError("a scan needs at least one rule")
+        rules = _distinct(rules)
         with scratch(self.spark) as keep:
-            unseen = self._unseen(versions.select(*named(blob=_BLOB, text=TEXT)), rules)
-            scanned = unseen.select("blob", "versions", *named(findings=_findings(rules)))
-            scanned.write.mode("append").parquet(self.path)
-            secrets = keep(self._secrets(rules), "secrets")
+            blobs = _blobs(versions)
+            self._update(versions, blobs, rules)
+            secrets = keep(self._secrets(blobs, rules), "secrets")
         return attach(versions, secrets, _BLOB, secrets="coalesce({found}, array())")
 
-    def _unseen(self, contents: DataFrame, rules: list[SecretRule]) -> DataFrame:
-        """One row for each content that lacks some rule ``versions``."""
-        wanted, entries = _array(rule.version for rule in rules), self.entries()
-        if entries.isEmpty():
-            return define(contents.dropDuplicates(["blob"]), versions=wanted)
-
+    def _update(self, versions: DataFrame, blobs: DataFrame, rules: list[SecretRule]) -> int:
+        entries = self.entries().join(blobs, "blob", "semi")
         applied = entries.groupBy("blob").agg(*named(applied="flatten(collect_set(versions))"))
-        blobs = contents.select("blob").distinct().join(applied, "blob", "left")
+        wanted = _array(rule.version for rule in rules)
         missing = named(versions=f"array_except({wanted}, coalesce(applied, array()))")
-        pending = materialize(blobs.select("blob", *missing).where("size(versions) > 0"), "pending")
-        if fits_broadcast(pending, "128"):
-            # The usual case, in which the texts that need no scan are not shuffled either.
-            contents = contents.join(pending.select("blob").hint("broadcast"), "blob", "semi")
-        return contents.dropDuplicates(["blob"]).join(pending, "blob")
-
-    def _secrets(self, rules: list[SecretRule]) -> DataFrame:
-        """What the given versions of the rules have found, by blob."""
-        found = self.entries().selectExpr("blob", "inline(findings)")
+        needs, counts = materialize_measuring(
+            blobs.join(applied, "blob", "left").select("blob", *missing),
+            pairs="coalesce(sum(size(versions)), 0)",
+            settled="count_if(size(versions) = 0)",
+        )
+        if counts["pairs"]:
+            contents = versions.select(*named(blob=_BLOB, text=TEXT))
+            pending = needs.where("size(versions) > 0")
+            if counts["settled"] and fits_broadcast(pending, "128"):
+                # The usual case, in which the texts that need no scan are not shuffled either.
+                contents = contents.join(pending.select("blob").hint("broadcast"), "blob", "semi")
+            unseen = contents.dropDuplicates(["blob"]).join(pending, "blob")
+            scanned = unseen.select("blob", "versions", *named(findings=_findings(rules)))
+            scanned.write.mode("append").parquet(self.path)
+        return counts["pairs"]
+
+    def _secrets(self, blobs: DataFrame, rules: list[SecretRule]) -> DataFrame:
+        """What the given versions of the rules have found in some blobs."""
+        entries = self.entries().where("size(findings) > 0").join(blobs, "blob", "semi")
+        found = entries.selectExpr("blob", "inline(findings)")
         rule = f"int(array_position({_array(rule.version for rule in rules)}, version))"
         current = define(found, rule=rule).where("rule > 0")
         kind = f"element_at({_array(rule.kind for rule in rules)}, rule)"
@@ -120,6 +129,16 @@ class SecretLedger:
         return current.groupBy("blob").agg(*named(secrets=ordered))
 
 
+def _blobs(versions: DataFrame) -> DataFrame:
+    return materialize(versions.select(*named(blob=_BLOB)).distinct(), "blobs")
+
+
+def _distinct(rules: Sequence[SecretRule]) -> list[SecretRule]:
+    if not rules:
+        raise ValueError("a scan needs at least one rule")
+    return list(dict.fromkeys(rules))
+
+
 def _array(texts) -> str:
     return f"array({', '.join(map(quoted, texts))})"
 

@@ -1,5 +1,8 @@
 """What some corpus queries return, stated in plain DuckDB SQL as a second opinion for the tests."""
 
+from specimill.llm.queries import SITE_RULES
+from specimill.llm.urls import SHOWN_CREDENTIAL, SPAM_HOST
+
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^ \t-\r]+')"
 
 SUBSTRING_DEDUP_SQL = f"""
@@ -53,3 +56,27 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
         AND word_chars BETWEEN 2 * n_words AND 15 * n_words AS kept
 FROM counted
 """
+
+# The statement compares URLs across the spellings that the table has: schemes, "www.", closing
+# slashes, fragments and tracking parameters.
+URL_VERDICTS_SQL = f"""
+WITH parsed AS (
+    SELECT page_id, regexp_extract(url, '://[^?#]*[?]([^#]*)', 1) AS query,
+        contains(url, '://') AND (regexp_matches(url, '{SPAM_HOST}')
+            OR regexp_matches(html, '{SHOWN_CREDENTIAL}')) AS reported,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+), marked AS (
+    SELECT *, coalesce(bool_or(reported) OVER same_page, false) AS listed FROM parsed
+    WINDOW same_page AS (PARTITION BY regexp_replace(host, '^www[.]', ''), rtrim(path, '/'),
+        list_sort([p FOR p IN split(query, '&') IF p !~ '|(utm_[a-z]+|ref)=.*']))
+), rules (verdict, site, prefix) AS (
+    VALUES {", ".join(f"('{r.verdict}', '{r.host}', '{r.path}')" for r in SITE_RULES)}
+)
+SELECT page_id, host, path, site || prefix AS rule,
+    coalesce(rules.verdict, if(listed, 'block', 'allow')) AS verdict, listed
+FROM marked LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(site || prefix) DESC) = 1
+"""

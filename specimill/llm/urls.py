@@ -15,6 +15,10 @@ _TRACKING = r"(?i)^(?:utm_[a-z]+|fbclid|gclid|msclkid|ref)(?:=|$)"
 # The escapes of letters, digits and "-._~", which mean the same as the characters.
 _NEEDLESS_ESCAPE = r"(?i)^(?:2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)"
 
+# Words that mark a host as one of advertising or spam, and an assignment to a telling name.
+SPAM_HOST = r"(?i)://(?:[^/?#]*[.-])?(?:ads|casino|pills|spam|track)[.-]"
+SHOWN_CREDENTIAL = r"(?i)(?:password|secret|token) *[:=]"
+
 
 @dataclass(frozen=True)
 class SiteRule:
@@ -34,7 +38,9 @@ def filter_urls(pages: DataFrame, blocked: DataFrame, rules: Sequence[SiteRule]
     A page is ``listed`` if a ``url`` of ``blocked`` has the same canonical form. The longest rule
     that fits decides, blocking if two are as long. Without one, listed pages are blocked and the
     others allowed. A URL that is null or has no "://" has an empty host and path, is not listed
-    and is allowed; in ``blocked`` it is ignored. Repeated rows are each judged.
+    and is allowed; in ``blocked`` it is ignored. URLs of any length are compared whole, and
+    repeated rows are each judged. Other columns pass through unless they have the name of an added
+    one. No pages give no rows, and an empty ``blocked`` lists nothing.
     """
     listing = KeyList(blocked.selectExpr(canonical("url")))
     marked = listing.mark(pages, canonical("url"), "listed")
@@ -52,6 +58,15 @@ def filter_urls(pages: DataFrame, blocked: DataFrame, rules: Sequence[SiteRule]
     return define(judged, rule="rule.name", verdict="rule.verdict")
 
 
+def unsafe_pages(pages: DataFrame) -> DataFrame:
+    """The ``url`` of each page that is on a spam host or whose ``html`` shows a credential.
+
+    As a block list this also catches every other fetch of such a page, however its URL was spelt.
+    """
+    unsafe = f"url RLIKE {quoted(SPAM_HOST)} OR html RLIKE {quoted(SHOWN_CREDENTIAL)}"
+    return pages.where(unsafe).select("url")
+
+
 def canonical(url: str) -> str:
     """SQL for the form in which URLs are compared; null for one without "://".
 

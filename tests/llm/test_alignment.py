@@ -37,7 +37,8 @@ def libraries() -> tuple:
     a.encode_special_tokens = True
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [byte for byte in range(256) if byte not in visible]
-    byte_of = {chr(byte): byte for byte in visible} | {chr(256 + n): b for n, b in enumerate(others)}
+    byte_of = {chr(byte): byte for byte in visible}
+    byte_of |= {chr(256 + n): byte for n, byte in enumerate(others)}
     return a, SentencePieceProcessor(model_file=f"{folder}/piece_bpe_32k.model"), byte_of
 
 

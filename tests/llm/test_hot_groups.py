@@ -3,10 +3,13 @@
 import pytest
 from pyspark.sql import DataFrame
 
+from specimill.llm import queries, toxicity
+from specimill.llm.alignment import align_tokens
 from specimill.llm.lines import remove_repeated_lines
 from specimill.llm.pii import find_personal_data
-from specimill.llm.secrets import SecretLedger
+from specimill.llm.secrets import GENERIC_RULES, SecretLedger
 from specimill.llm.simhash import near_duplicate_groups
+from specimill.llm.substrings import remove_repeated_passages
 from specimill.llm.urls import filter_urls
 from specimill.runtime.workspace import materialize, work_path
 from tests.llm.corpora import corpus, prose
@@ -21,10 +24,23 @@ def judged_urls(docs: DataFrame) -> DataFrame:
     return filter_urls(pages, pages.where("doc_id % 2 = 0"))
 
 
+def scanned_twice(docs: DataFrame) -> DataFrame:
+    ledger = SecretLedger(docs.sparkSession, work_path(docs.sparkSession, "ledger"))
+    ledger.update(docs, GENERIC_RULES)
+    return ledger.scan(docs)
+
+
+def scored(docs: DataFrame) -> DataFrame:
+    return toxicity.train(docs, docs.selectExpr("doc_id", "doc_id % 3 = 0 AS toxic")).score(docs)
+
+
 OPERATORS = {
+    "alignment": lambda docs: align_tokens(docs, queries.tokenizer_pair()).agreement(),
+    "passages": remove_repeated_passages,
+    "toxicity": scored,
     "lines": remove_repeated_lines,
     "pii": find_personal_data,
-    "secrets": lambda docs: SecretLedger(s := docs.sparkSession, work_path(s, "ledger")).scan(docs),
+    "secrets": scanned_twice,
     "simhash": near_duplicate_groups,
     "urls": judged_urls,
 }

@@ -1,3 +1,4 @@
+import shutil
 from functools import partial
 
 import pyarrow as pa
@@ -37,6 +38,11 @@ def test_every_stage_takes_effect(spark, planted_dir):
     assert [tokens[102], tokens[106]] == expected
 
 
+def test_no_documents_give_no_rows(spark, planted_dir, tmp_path):
+    shutil.copytree(planted_dir, tmp_path, dirs_exist_ok=True)
+    assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []
+
+
 @pytest.mark.parametrize(
     ("name", "lost"),
     [("toxicity", 0), ("line_dedup", 1), ("simhash_near_dedup", 5), ("decontamination", 0)],

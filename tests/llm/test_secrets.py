@@ -4,7 +4,7 @@ import random
 import re
 
 from specimill.llm import queries
-from specimill.llm.secrets import GENERIC_RULES, SecretLedger, SecretRule
+from specimill.llm.secrets import FORMAT_RULES, GENERIC_RULES, SecretLedger, SecretRule
 from tests.llm.corpora import ODD_ROWS, bag, corpus, span_summary, write_corpus
 
 NAMES = "password|passwd|secret|token|api_?key"
@@ -69,3 +69,12 @@ def test_credentials_with_formats_of_their_own(spark, tmp_path):
     docs = corpus(spark, enumerate(f"é {sample} end" for sample in samples.values()))
     found = SecretLedger(spark, str(tmp_path)).scan(docs).collect()
     assert {s.kind: row.text[s.start : s.end] for row in found for s in row.secrets} == samples
+
+
+def test_query_applies_each_rule_once_over_two_scans(spark, tmp_path, monkeypatch):
+    scanned, update = [], SecretLedger._update
+    monkeypatch.setattr(SecretLedger, "_update", lambda *given: scanned.append(update(*given)))
+    rows = [(1, "token=made-up xoxb-made-up-for-test"), (2, "plain"), (3, "plain")]
+    found = queries.secret_scan(spark, write_corpus(tmp_path, rows)).where("doc_id = 1").first()
+    assert scanned == [2 * len(GENERIC_RULES), 2 * len(FORMAT_RULES)]
+    assert found.spans == "assign:0:13,slack_token:14:35"

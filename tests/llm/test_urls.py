@@ -1,5 +1,11 @@
+import random
+import re
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from specimill.llm import queries
 from specimill.llm.bloom import KeyList
 from specimill.llm.urls import SiteRule, canonical, filter_urls
 from tests.llm.corpora import bag
@@ -65,3 +71,35 @@ def test_filter_stops_most_strangers_and_the_join_the_rest(request, session, lea
     assert least <= (passing - 2000) / 20_000 <= most
     marked = listing.mark(rows, "name", "listed").groupBy("listed", rows.id < 2000).count()
     assert bag(marked) == bag([(True, True, 2000), (False, False, 20_000)])
+
+
+def test_query_equals_plain_string_handling(spark, tmp_path):
+    chance, pages = random.Random(1), []
+    hosts = ["example.com", "M.Example.com", "myexample.com", "a.net", "net", "b.org", "ads.b.org"]
+    for page_id in range(1500):
+        host, query = chance.choice(hosts), chance.choice(["", "?p=1", "?p=2"])
+        path = chance.choice(["", "/en", "/en/a", "/es/b", "/fr", "/EN/a"])
+        written = chance.choice(["", "www."]) + host + path + chance.choice(["", "/", "/index.php"])
+        url = f"http{'s' * (page_id % 2)}://{written}{query or '?utm_source=x'}#top"
+        # The password is made up for the test.
+        html = "password = notreal" if page_id % 50 == 0 else chance.choice(["<p>", None])
+        same = (host.lower(), path, query)
+        pages.append({"page_id": page_id, "url": url, "html": html, "same": repr(same)})
+    pages += [{"page_id": -1, "url": u, "html": "token:", "same": None} for u in (None, "a.com/")]
+    pq.write_table(pa.Table.from_pylist(pages), tmp_path / "pages.parquet")
+    unsafe = {p["same"] for p in pages if "ads." in (p["url"] or "") or "=" in (p["html"] or "")}
+
+    def judged(page: dict) -> tuple:
+        host, path = re.match("([^/?#]*)([^?#]*)", (page["url"] or "").partition("://")[2]).groups()
+        host, listed = host.lower(), page["same"] in unsafe
+        fitting = [
+            (len(str(rule)), str(rule), rule.verdict)
+            for rule in queries.SITE_RULES
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        _, *decision = max(fitting, default=(0, None, "block" if listed else "allow"))
+        return page["page_id"], host, path, *decision, listed
+
+    expected = list(map(judged, pages))
+    assert len({row[3:5] for row in expected}) == len(queries.SITE_RULES) + 2
+    assert bag(queries.url_verdicts(spark, str(tmp_path))) == bag(expected)
