@@ -2,7 +2,7 @@
 
 import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count
 
@@ -20,6 +20,7 @@ _SPACE = ord(" ")
 # SentencePiece's sign for a space.
 _SPACE_MARK = "▁"
 _PHRASES_AT_ONCE = 8192
+_KNOWN_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -63,35 +64,55 @@ class TokenizerPair:
         Special tokens' strings are plain text. A text whose tokens do not spell it byte for byte,
         by either tokenizer, gets no ids from both.
         """
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        a, b = Tokenizer.from_str(self.a_json), SentencePieceProcessor(model_proto=self.b_model)
-        a.encode_special_tokens = True
-        a.no_truncation()
-        a.no_padding()
+        return _Encoder(self).encode
 
-        def by_a(phrases: list[str]) -> list[list[int]]:
-            return [found.ids for found in a.encode_batch_fast(phrases, add_special_tokens=False)]
 
-        def by_b(phrases: list[str]) -> list[list[int]]:
-            return b.encode([phrase[1:] for phrase in phrases], num_threads=1)
+class _Encoder:
+    """One task's tokenizers, and the ids of as many phrases as it has room to remember."""
 
-        def encode(texts: pa.Array) -> list[pa.Array]:
-            phrases, offsets = self._phrases(texts)
-            distinct, used = phrases.dictionary, phrases.indices.to_numpy()
-            ids = [pa.concat_arrays(list(_encoded(distinct, by))) for by in (by_a, by_b)]
-            faithful = np.logical_and(*map(_spells, ids, self.spellings, [distinct] * 2))
-            sizes = np.diff(offsets) * (arrays.count_each(~faithful[used], offsets) == 0)
-            used = used[arrays.ranges(offsets[:-1], sizes)]
-            return [self._packed(lists.take(used), arrays.offsets_of(sizes)) for lists in ids]
-
-        return encode
+    def __init__(self, pair: TokenizerPair):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._pair, self._b = pair, SentencePieceProcessor(model_proto=pair.b_model)
+        self._a = Tokenizer.from_str(pair.a_json)
+        self._a.encode_special_tokens = True
+        self._a.no_truncation()
+        self._a.no_padding()
+        self._known = self._tokenized(pa.array([" "]))
+
+    def encode(self, texts: pa.Array) -> list[pa.Array]:
+        phrases, offsets = self._phrases(texts)
+        distinct, used = self._looked_up(phrases.dictionary), phrases.indices.to_numpy()
+        unfaithful = ~distinct["faithful"].to_numpy(zero_copy_only=False)[used]
+        sizes = np.diff(offsets) * (arrays.count_each(unfaithful, offsets) == 0)
+        used, offsets = used[arrays.ranges(offsets[:-1], sizes)], arrays.offsets_of(sizes)
+        return [self._packed(distinct[side].take(used), offsets) for side in "ab"]
+
+    def _looked_up(self, phrases: pa.Array) -> pa.RecordBatch:
+        """As ``_tokenized``, which only the phrases that are not yet known go through."""
+        places = pc.index_in(phrases, self._known["phrase"])
+        fresh = phrases.filter(places.is_null())
+        parts = (fresh[at : at + _PHRASES_AT_ONCE] for at in range(0, len(fresh), _PHRASES_AT_ONCE))
+        every = pa.concat_batches([self._known, *map(self._tokenized, parts)])
+        added = pa.array(np.arange(len(self._known), len(every)), places.type)
+        if every.nbytes <= _KNOWN_BYTES:
+            self._known = every
+        return every.take(pc.replace_with_mask(places, places.is_null(), added))
+
+    def _tokenized(self, phrases: pa.Array) -> pa.RecordBatch:
+        """Each ``phrase`` with its ids by ``a`` and ``b``, and whether both are ``faithful``."""
+        written = phrases.to_numpy(zero_copy_only=False).tolist()
+        by_a = [found.ids for found in self._a.encode_batch_fast(written, add_special_tokens=False)]
+        by_b = self._b.encode([phrase[1:] for phrase in written], num_threads=1)
+        ids = [pa.array(lists, pa.list_(pa.int32())) for lists in (by_a, by_b)]
+        faithful = pc.and_(*map(_spells, ids, self._pair.spellings, [phrases] * 2))
+        return pa.record_batch([phrases, *ids, faithful], ["phrase", "a", "b", "faithful"])
 
     def _phrases(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """A space and each text, in phrases that start with a space, and each text's first."""
         data, offsets = bytes_of(pc.binary_join_element_wise("", texts.cast(pa.string()), " "))
         starts = np.zeros(len(data) + 1, bool)
-        if self.by_phrase:
+        if self._pair.by_phrase:
             # Beside a visible character, a space cannot lie inside a token of white space.
             visible = (data > _SPACE) & (data < 0x7F)
             first_space = (data[1:-1] == _SPACE) & (data[:-2] != _SPACE)
@@ -103,22 +124,15 @@ class TokenizerPair:
         return from_bytes(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
 
     def _packed(self, ids: pa.ListArray, offsets: np.ndarray) -> pa.Array:
-        data = ids.flatten().to_numpy().astype(self.id_type).view(np.uint8)
+        data = ids.flatten().to_numpy().astype(self._pair.id_type).view(np.uint8)
         ends = ids.offsets.to_numpy()[offsets].astype(np.int64)
-        return from_bytes(data, ends * self.id_type.itemsize, pa.binary())
-
-
-def _encoded(phrases: pa.Array, encode: Callable) -> Iterator[pa.ListArray]:
-    for start in range(0, len(phrases), _PHRASES_AT_ONCE):
-        some = phrases[start : start + _PHRASES_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
-        yield pa.array(encode(some), pa.list_(pa.int32()))
+        return from_bytes(data, ends * self._pair.id_type.itemsize, pa.binary())
 
 
-def _spells(ids: pa.ListArray, spellings: pa.Array, phrases: pa.Array) -> np.ndarray:
+def _spells(ids: pa.ListArray, spellings: pa.Array, phrases: pa.Array) -> pa.Array:
     """Flags the phrases that their tokens' bytes add up to."""
     spelt = lists_of(ids.offsets.to_numpy(), spellings.take(ids.flatten()))
-    same = pc.equal(pc.binary_join(spelt, b""), phrases.cast(pa.binary()))
-    return same.to_numpy(zero_copy_only=False)
+    return pc.equal(pc.binary_join(spelt, b""), phrases.cast(pa.binary()))
 
 
 def _entry_bytes(tokenizer: Tokenizer) -> pa.Array:

@@ -112,10 +112,13 @@ def test_links_pairs_and_agreement_however_many_pairs_are_broadcast(spark, broad
 
 
 @pytest.mark.parametrize("by_phrase", [True, False])
-def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(by_phrase):
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(monkeypatch, by_phrase):
+    monkeypatch.setattr("specimill.llm.vocabularies._KNOWN_BYTES", 500_000)
     pair, texts = queries.tokenizer_pair(), awkward_texts(20_000)
     assert pair.by_phrase
-    packed = replace(pair, by_phrase=by_phrase).encoder()(pa.array(texts))
+    encode = replace(pair, by_phrase=by_phrase).encoder()
+    blocks = [encode(pa.array(texts[at : at + 1000])) for at in range(0, len(texts), 1000)]
+    packed = map(pa.concat_arrays, zip(*blocks))
     for text, *sides in zip(texts, *(side.to_pylist() for side in packed)):
         found = [np.frombuffer(side, pair.id_type).tolist() for side in sides]
         assert found == [[token for token, _ in side] for side in tokens_of(text)], repr(text)
