@@ -1,7 +1,8 @@
 """Preparing text corpora for language-model training: filtering, deduplication and tokenizing.
 
-Operators take a frame with an integer ``doc_id`` and a string ``text``. Unless their own
-documentation says otherwise, they all treat odd input alike:
+The operators for URLs, embeddings and conversations each say what they do with odd input. All the
+others take a frame with an integer ``doc_id`` and a string ``text``, and unless their own
+documentation says otherwise they treat it alike:
 
 * A null text is read as an empty one, and bytes that are not UTF-8 as U+FFFD.
 * Texts are read whole. A task's memory grows with its longest text, never with the corpus.

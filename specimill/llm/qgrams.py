@@ -180,13 +180,17 @@ def _inside_word(codes: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 class _ExactIndex:
-    """The hashes of whole items, by their size."""
+    """Whole items by the hash of their first characters.
+
+    Those are as many as the greatest power of two that fits, so a text is hashed only a few times.
+    """
 
     def __init__(self, items: Characters, chosen: np.ndarray):
         self._codes, self._starts, self._sizes = items.codes, items.starts, items.sizes
         self._by_size = {}
-        for size in np.unique(items.sizes[chosen]).tolist():
-            members = chosen[items.sizes[chosen] == size]
+        hashed = 1 << np.log2(items.sizes[chosen]).astype(np.int64)
+        for size in np.unique(hashed).tolist():
+            members = chosen[hashed == size]
             hashes = self._hashes(members, size)
             order = np.argsort(hashes)
             postings = arrays.run_offsets(hashes[order])
@@ -200,19 +204,22 @@ class _ExactIndex:
 
     def search(self, text: Characters) -> np.ndarray:
         """Rows of item, edits, start and end for each item's first match as whole words."""
-        found = [np.empty((4, 0), np.int64)]
+        best = np.empty((4, 0), np.int64)
         for size, (index, postings, members) in self._by_size.items():
             at, entry = index.find(arrays.window_hashes(text.codes, size))
-            bordered = ~(_inside_word(text.codes, at) | _inside_word(text.codes, at + size))
-            counts = (postings[entry + 1] - postings[entry]) * bordered
-            item, start = members[arrays.ranges(postings[entry], counts)], np.repeat(at, counts)
-            same = _equal(text.codes, start, self._codes, self._starts[item], self._sizes[item])
-            found.append(np.stack([item, np.zeros_like(item), start, start + size])[:, same])
-        return _best(text, found)
+            counts = (postings[entry + 1] - postings[entry]) * ~_inside_word(text.codes, at)
+            for part in arrays.slices_within(counts, _HITS_AT_ONCE // size):
+                item = members[arrays.ranges(postings[entry[part]], counts[part])]
+                start, sizes = np.repeat(at[part], counts[part]), self._sizes[item]
+                whole = _equal(text.codes, start, self._codes, self._starts[item], sizes)
+                whole &= ~_inside_word(text.codes, start + sizes)
+                found = np.stack([item, np.zeros_like(item), start, start + sizes])
+                best = _best(text, [best, found[:, whole]])
+        return best
 
     def _hashes(self, members: np.ndarray, size: int) -> np.ndarray:
-        spelt = self._codes[arrays.ranges(self._starts[members], self._sizes[members])]
-        return arrays.window_hashes(spelt, size)[::size]
+        spelt = self._codes[self._starts[members, None] + np.arange(size)]
+        return arrays.window_hashes(spelt.ravel(), size)[::size]
 
 
 class _PassageIndex:
