@@ -91,9 +91,10 @@ def interpret_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
 def facets_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fan each record out to all six facets, and show which of them raised which issues."""
     data = Inputs(spark, data_dir)
-    records = table_records(data.table("occurrences"), data.extensions())
+    harvested = data.table("occurrences")
+    records = table_records(harvested, data.extensions())
     raised = (f"array_join({facet}.issues, ',') AS {facet}_issues" for facet in BUILT_IN_FACETS)
-    return apply_facets(records, data.facets()).selectExpr("id", *raised)
+    return apply_facets(records, data.facets(), harvested).selectExpr("id", *raised)
 
 
 def apply_custom_facet(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def keyed_verbatim_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def cogroup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """What four inputs hold about each id that is in any of them."""
     data = Inputs(spark, data_dir)
-    grouped = cogroup.cogroup_counts(
+    grouped = cogroup.cogroup_by_id(
         key_by_id(data.table("occurrences"), "core", ["scientific_name"]),
         key_by_id(data.table("multimedia"), "media", ["media_identifier"], key="coreid"),
         key_by_id(data.table("measurements"), "measurement", ["measurement_value"], key="coreid"),
@@ -83,15 +83,12 @@ def cogroup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def listed(name: str, field: str) -> str:
-        filled = f"sort_array(filter({name}, v -> v.value.{field} IS NOT NULL))"
-        copies = f"repeat('|' || string(v.value.{field}), int(v.copies))"
-        return f"substr(array_join(transform({filled}, v -> {copies}), ''), 2)"
+        return f"array_join(CAST(sort_array({name}.{field}) AS ARRAY<STRING>), '|')"
 
-    rows = "aggregate({}.copies, 0L, (total, copies) -> total + copies)".format
     return grouped.select(
         "id",
         *named(
-            **{f"{name}_rows": rows(name) for name in grouped.columns[1:]},
+            **{f"{name}_rows": f"bigint(size({name}))" for name in grouped.columns[1:]},
             names=listed("core", "scientific_name"),
             identifiers=listed("media", "media_identifier"),
             measured=listed("measurement", "measurement_value"),

@@ -132,9 +132,10 @@ class ScratchFolder:
         self.path = join(parent, f"{label}-{uuid.uuid4().hex}")
         make_folder(self.path)
 
-    def remove(self) -> None:
-        if exists(self.path):
-            system, inner = _resolve(self.path)
+    def remove(self, *below: str) -> None:
+        """Remove the folder, or just one that lies within it."""
+        if exists(path := join(self.path, *below)):
+            system, inner = _resolve(path)
             system.delete_dir(inner)
 
     def __enter__(self) -> str:

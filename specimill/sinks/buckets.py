@@ -71,7 +71,19 @@ def folders(part_folder: str, part: dict, kind: str) -> list[str]:
     return [files.join(part_folder, kind, f"{BUCKET}={n}") for n in _having(part, kind)]
 
 
+def struck_folders(part_folder: str, part: dict) -> list[str]:
+    """The folders of the buckets that have been folded since a part was written."""
+    struck = []
+    for kind in files.children(part_folder) if "buckets" in part else ():
+        for name in files.children(files.join(part_folder, kind)):
+            column, _, number = name.partition("=")
+            if column == BUCKET and number not in part["buckets"]:
+                struck.append(files.join(part_folder, kind, name))
+    return struck
+
+
 def due_for_folding(parts: Sequence[dict]) -> set[str]:
+    """The buckets whose changes rival their bulk, or have more keys than a task should hold."""
     bulk, changes, keys = Counter(), Counter(), Counter()
     for part in parts:
         for number, entry in part["buckets"].items():

@@ -128,19 +128,25 @@ class KeyedTable:
         return changes if ledger is None else self._unless(changes, ledger, version, "<=")
 
     def unused_folders(self) -> list[str]:
-        """Parts that were superseded or never committed, for an owner to clear between jobs."""
-        used = {part["name"] for part in self._parts()}
-        parts = files.join(self.path, "parts")
-        return [files.join(parts, name) for name in files.children(parts) if name not in used]
+        """Superseded or uncommitted parts and folded buckets, for the table's owner to clear."""
+        used, unused = {part["name"]: part for part in self._parts()}, []
+        for name in files.children(files.join(self.path, "parts")):
+            folder = files.join(self.path, "parts", name)
+            unused += buckets.struck_folders(folder, used[name]) if name in used else [folder]
+        return unused
 
     def remove_own_superseded(self) -> None:
-        """Remove the parts that this process committed and that the table no longer uses.
+        """Remove what this process committed and the table no longer uses.
 
-        Frames that were read from the table before its last change may need them, so this is never
+        Frames that were read from the table before its last change may need it, so this is never
         done unasked. What other processes wrote is left to ``unused_folders``.
         """
-        for path in _committed.keys() & set(self.unused_folders()):
-            _committed.pop(path).remove()
+        for path in self.unused_folders():
+            part, *below = path.rsplit("/", 2)
+            if path in _committed:
+                _committed.pop(path).remove()
+            elif part in _committed:
+                _committed[part].remove(*below)
 
     def _tidied(self, parts: list[dict]) -> list[dict]:
         """Parts with the same content that are few, and whose recent keys fit a broadcast."""

@@ -26,6 +26,7 @@ MEDIA_OF_A = f" {PHOTO}|IMAGE/PNG|||\n{PHOTO}||front||CC0"
 MEASUREMENTS_OF_A = "length| 1e3|mm||2019/2020\nmass|1,5|g|scale|soon"
 NAMES = {key: name for key, _, _, name, _, _ in TAXA}
 DOWN_TO_AUS = "Animalia|Aidae|Aus"
+DERIVED, DETAILS_OF_C = "COUNTRY_DERIVED", "ELEVATION_INVALID,UNCERTAINTY_INVALID"
 
 # The leading columns of every row.
 EXPECTED = {
@@ -36,6 +37,14 @@ EXPECTED = {
         ("d", 2, "Aus rara", "2001-12-30/2002-01-02", None, 1, at(9, 10)),
         ("e", 2, "Aus communis", None, None, 1, at(9, 20)),
     ],
+    interpretation.facets_side_by_side: [
+        ("a", "", "", DERIVED, "", "", "MEASUREMENT_DATE_INVALID"),
+        ("b", "SEX_INVALID", "", DERIVED, "", "MEDIA_URL_INVALID", "MEASUREMENT_INCOMPLETE"),
+        ("c", "SEX_INVALID", "DATE_INVALID", f"{DERIVED},{DETAILS_OF_C}", "", "", ""),
+        ("d", "", "", DERIVED, "", "", ""),
+        ("e", "", "", "COUNTRY_MISMATCH", "", "", ""),
+    ],
+    biodiversity.record_trait_table: [("a", 1, 1000.0, None, None, None, 1, 1)],
     records.id_conflict_report: [("x", "locality", 2, 2, "here", 1)],
     records.orphan_extension_rows: [
         ("Multimedia", "x", "CORE_DROPPED", 1, at(9)),

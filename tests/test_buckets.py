@@ -66,6 +66,7 @@ def test_an_upsert_beyond_a_broadcast_rewrites_only_the_buckets_that_it_rivals(
     index.read().explain()
     plan = capsys.readouterr().out
     assert "Exchange hashpartitioning" not in plan and plan.count("BroadcastExchange") == 2
+    assert buckets_of({path for path in index.unused_folders() if "_bucket" in path}) == {3}
     index.remove_own_superseded()
     assert not index.unused_folders() and index.read().count() == len(expected)
 
