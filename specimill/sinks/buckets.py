@@ -10,7 +10,7 @@ own are, so a task that scans a bucket can fetch them and leave out the supersed
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Container, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -103,6 +103,13 @@ def separated(parts: Sequence[dict], chosen: set[str]) -> tuple[list[dict], list
     return list(side(True)), list(side(False))
 
 
+def within(part: dict, chosen: Container[str]) -> dict:
+    """A part without its other buckets. One that is not in buckets may hold rows of any."""
+    if "buckets" not in part:
+        return part
+    return part | {"buckets": {n: entry for n, entry in part["buckets"].items() if n in chosen}}
+
+
 def unless_settled(
     rows: DataFrame, unit: Sequence[str], changes: Sequence[tuple[str, dict]]
 ) -> DataFrame:

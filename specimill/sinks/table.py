@@ -8,12 +8,14 @@ broadcast of the keys that later parts have changed, so stored rows are never sh
 A large table is kept in buckets by the hash of its keys. When its recent changes outgrow a
 broadcast they are dealt into those buckets, and only a bucket whose changes rival its size is
 rewritten. ``sinks.buckets`` has the details. One writer at a time is assumed.
+
+An earlier version can be read until its folders are cleared, which a bookmark prevents.
 """
 
 import json
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -24,8 +26,10 @@ from pyspark.sql.types import StructType
 from specimill.functions.sql import define, named
 from specimill.runtime import files
 from specimill.runtime.settings import BROADCAST_BYTES, BUCKET_BYTES
+from specimill.runtime.workspace import materialize
 from specimill.sinks import buckets
 from specimill.sinks.batches import BatchLimits, with_batch_numbers
+from specimill.sinks.versions import Versions
 
 # Batches of documents that make Parquet files of a good size.
 FILE_LIMITS = BatchLimits(max_documents=500_000, max_bytes=512 << 20)
@@ -71,8 +75,20 @@ class KeyedTable:
     limits: BatchLimits | None = None
     least_buckets: int = 1
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """An existing table, with the key and unit that it was last written with."""
+        versions = Versions(path)
+        if not (origin := versions.origin(versions.newest())):
+            raise FileNotFoundError(f"there is no table that states its key at {path}")
+        return cls(spark, path, origin["key"], origin["unit"])
+
+    @property
+    def versions(self) -> Versions:
+        return Versions(self.path)
+
     def exists(self) -> bool:
-        return bool(self._versions())
+        return self.versions.newest() > 0
 
     def require_absent(self) -> None:
         if self.exists():
@@ -88,12 +104,19 @@ class KeyedTable:
         if self._is_outgrown([part]):
             loaded, part = part, self._compacted([part])
             _staged.pop(self._folder(loaded)).remove()
-        self._publish([part])
+        self._publish([part], changes=None)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows, replacing whole the stored units that they belong to."""
         self.commit(self._checked(self.stage(rows)))
 
+    def delete(self, units: DataFrame) -> None:
+        """Remove the rows of these units, but not their ledger rows. Unknown units are ignored."""
+        columns = StructType.fromJson(self._existing_parts()[-1]["rows"])
+        nothing = self.spark.createDataFrame([], columns).limit(0)
+        part = self._write({"rows": nothing, "keys": self._distinct(units)})
+        self.commit(part | {"settles": ["keys"]})
+
     def stage(self, rows: DataFrame, ledger: DataFrame | None = None) -> dict:
         """Write a change, which nobody sees until it is committed. Its keys must be unique."""
         if ledger is None:
@@ -104,18 +127,49 @@ class KeyedTable:
         """Make a staged change part of the table, creating the table if need be."""
         parts = self._parts()
         parts.append(self._measured(part) if parts else part)
-        self._publish(self._tidied(parts))
+        self._publish(self._tidied(parts), changes=parts[-1:])
         self._adopt(parts)
 
     def compact(self) -> None:
         """Rewrite the table as one part, which can be read without a join."""
-        self._publish([self._compacted(self._parts())])
-
-    def read(self) -> DataFrame:
-        parts = self._parts()
-        if not parts:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        return self._rows_of(parts)
+        self._publish([self._compacted(self._parts())], changes=[])
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of a version, by default the newest."""
+        return self._rows_of(self._existing_parts(version))
+
+    def lookup(
+        self,
+        units: DataFrame,
+        version: int | None = None,
+        narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The rows of these units, from a scan of only the buckets that they fall into.
+
+        A repeated unit counts once, and a null or unknown one finds nothing. Units that exceed a
+        broadcast are joined by a shuffle, before which rows are ``narrowed`` to what is wanted.
+        """
+        parts, wanted = self._existing_parts(version), materialize(self._distinct(units), "units")
+        sizes = self._key_bytes(wanted, parts[0].get("n_buckets", 1))
+        rows = narrowed(self._rows_of([buckets.within(part, sizes) for part in parts]))
+        if sum(sizes.values()) <= BROADCAST_BYTES.of(self.spark):
+            wanted = wanted.hint("broadcast")
+        # Spark would move a semi join below the narrowing.
+        return rows.join(wanted, list(self._unit)).select(rows["*"])
+
+    def written_between(self, since: int, until: int) -> tuple[DataFrame, DataFrame] | None:
+        """The units settled after one version and up to another, and the rows that they then had.
+
+        ``None`` if that cannot be told, because of a ``replace`` or a folder that has been cleared.
+        """
+        noted = [self.versions.origin(n).get("changes") for n in range(since + 1, until + 1)]
+        changes = [part for parts in noted for part in parts or ()]
+        if None in noted or not all(files.exists(self._folder(part)) for part in changes):
+            return None
+        if not changes:
+            nothing = self.read(until).limit(0)
+            return nothing.select(*self._unit), nothing
+        return self._settled_by(changes).drop("_part"), self._rows_of(changes)
 
     def ledger(self) -> DataFrame | None:
         """The latest ledger row of every unit that has one; ``None`` before the first."""
@@ -128,8 +182,15 @@ class KeyedTable:
         return changes if ledger is None else self._unless(changes, ledger, version, "<=")
 
     def unused_folders(self) -> list[str]:
-        """Superseded or uncommitted parts and folded buckets, for the table's owner to clear."""
-        used, unused = {part["name"]: part for part in self._parts()}, []
+        """Superseded or uncommitted parts and folded buckets, for the table's owner to clear.
+
+        What bookmarked versions need, and the changes after them, are not among these.
+        """
+        used, unused, needed = {}, [], self.versions.needed()
+        # A part only ever loses buckets, so its earliest description covers the later ones.
+        for version in reversed(needed):
+            changes = self.versions.origin(version).get("changes") if version > needed[0] else None
+            used |= {part["name"]: part for part in self.versions.parts(version) + (changes or [])}
         for name in files.children(files.join(self.path, "parts")):
             folder = files.join(self.path, "parts", name)
             unused += buckets.struck_folders(folder, used[name]) if name in used else [folder]
@@ -172,10 +233,11 @@ class KeyedTable:
         while first > least and buckets.rivals(sum(sizes[first:]), sizes[first - 1]):
             first -= 1
         changes, frames = parts[first:], self._content_of(parts[first:])
-        if n_buckets > 1:
+        settles = {kind for part in changes for kind in part["settles"]}
+        if n_buckets > 1 or "keys" in settles:
             keys = self._settled_by(changes).drop("_part").distinct()
             frames["keys"] = define(keys, **{buckets.UNIT: buckets.unit_text(self._unit)})
-        settles = {"keys"} if n_buckets > 1 else {k for part in changes for k in part["settles"]}
+            settles = {"keys"}
         merged = self._write(frames, n_buckets) | {"settles": sorted(settles)}
         return [*parts[:first], self._measured(merged) if first else merged]
 
@@ -225,15 +287,21 @@ class KeyedTable:
 
     def _measured(self, part: dict) -> dict:
         """The part with ``key_bytes``, the size of a broadcast of the units that it settles."""
-        size = f"octet_length(string(struct({', '.join(self._unit)}))) + {_KEY_OVERHEAD_BYTES}L"
-        units, total = self._settled_by([part]), named(size=f"coalesce(sum({size}), 0)")
+        sizes = self._key_bytes(self._settled_by([part]), part.get("n_buckets", 1))
         if "buckets" not in part:
-            return part | {"key_bytes": units.select(*total).first()[0]}
-        bucket = named(bucket=f"string({buckets.bucket_of(self._unit, part['n_buckets'])})")
-        sizes = dict(units.groupBy(*bucket).agg(*total).collect())
+            return part | {"key_bytes": sum(sizes.values())}
         found = {n: entry | {"key_bytes": sizes.get(n, 0)} for n, entry in part["buckets"].items()}
         return part | {"buckets": found}
 
+    def _key_bytes(self, units: DataFrame, n_buckets: int) -> dict[str, int]:
+        """For each bucket that some units fall into, what they take up in a broadcast."""
+        size = f"octet_length(string(struct({', '.join(self._unit)}))) + {_KEY_OVERHEAD_BYTES}L"
+        bucket = named(_bucket=f"string({buckets.bucket_of(self._unit, n_buckets)})")
+        return dict(units.groupBy(*bucket).agg(*named(_size=f"sum({size})")).collect())
+
+    def _distinct(self, units: DataFrame) -> DataFrame:
+        return units.select(*self._unit).dropna().distinct()
+
     def _content_of(self, parts: list[dict]) -> dict[str, DataFrame]:
         ledger = self._ledger_of(parts)
         return {"rows": self._rows_of(parts)} | ({} if ledger is None else {"ledger": ledger})
@@ -307,21 +375,20 @@ class KeyedTable:
     def _folder(self, part: dict, *below: str) -> str:
         return files.join(self.path, "parts", part["name"], *below)
 
-    def _versions(self) -> list[str]:
-        folder = files.join(self.path, "versions")
-        return [
-            files.join(folder, name) for name in files.children(folder) if name.endswith(".json")
-        ]
-
     def _parts(self) -> list[dict]:
-        versions = self._versions()
-        return json.loads(files.read_bytes(versions[-1])) if versions else []
-
-    def _publish(self, parts: list[dict]) -> None:
-        versions = self._versions()
-        number = int(versions[-1].rpartition("/")[2].removesuffix(".json")) + 1 if versions else 1
-        path = files.join(self.path, "versions", f"{number:012}.json")
-        files.write_bytes(path, json.dumps(parts).encode())
+        return self.versions.parts(self.versions.newest())
+
+    def _existing_parts(self, version: int | None = None) -> list[dict]:
+        if not (newest := self.versions.newest()):
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        if version is not None and not 1 <= version <= newest:
+            raise FileNotFoundError(f"the table at {self.path} has no version {version}")
+        return self.versions.parts(version or newest)
+
+    def _publish(self, parts: list[dict], changes: list[dict] | None) -> None:
+        """``changes`` lead from the last version to this one; ``None`` if it is made afresh."""
+        origin = {"key": list(self.key), "unit": list(self._unit), "changes": changes}
+        self.versions.publish(parts, origin)
         self._adopt(parts)
 
     def _adopt(self, parts: list[dict]) -> None:
