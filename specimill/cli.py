@@ -13,6 +13,7 @@ from specimill.lookups.names import NameLookup
 from specimill.operators.identity import POLICIES
 from specimill.plans.archive_to_index import Destination, archive_to_index
 from specimill.plans.collection import CollectionIngest
+from specimill.plans.mirror import SearchMirror
 from specimill.queries.catalog import all_queries
 from specimill.runtime import files
 from specimill.runtime.session import job_session
@@ -20,7 +21,7 @@ from specimill.runtime.workspace import work_path
 from specimill.sinks.batches import BatchLimits
 from specimill.sinks.bulk import PayloadFolder
 from specimill.sinks.search import SearchError, SearchHosts
-from specimill.sinks.table import FILE_LIMITS, IndexExistsError, TableFolder
+from specimill.sinks.table import FILE_LIMITS, IndexExistsError, KeyedTable, TableFolder
 from specimill.sources.archives import BrokenArchiveError
 
 
@@ -46,14 +47,7 @@ def _parser() -> argparse.ArgumentParser:
 
     index = commands.add_parser("index", parents=[shared], help="index one archive")
     index.add_argument("archive", help="a folder or a zip")
-    destination = index.add_mutually_exclusive_group(required=True)
-    destination.add_argument("--tables", help="folder to keep the index in as a keyed table")
-    destination.add_argument("--payloads", help="folder to write bulk payload files to")
-    destination.add_argument("--hosts", nargs="+", help="base URLs of search hosts")
-    index.add_argument("--doc-type", help="document type, for search hosts that need one")
-    index.add_argument("--definition", help="JSON file of index settings and mappings, for hosts")
-    index.add_argument("--batch-documents", type=int, help="most documents in a batch")
-    index.add_argument("--batch-bytes", type=int, help="most document bytes in a batch")
+    _add_destination(index, tables=True)
     index.add_argument("--duplicates", choices=POLICIES, default="drop_conflicting")
     index.set_defaults(run=_index)
 
@@ -62,6 +56,13 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--tables", required=True, help="folder to keep the index in")
     ingest.set_defaults(run=_ingest)
 
+    sync = commands.add_parser("sync", help="send a stored index's changes to a search index")
+    sync.add_argument("table", help="folder of an index that is kept as a keyed table")
+    sync.add_argument("--index", default="occurrence", help="name of the search index")
+    sync.add_argument("--follower", help="name of this copy, if several have one index name")
+    _add_destination(sync, tables=False)
+    sync.set_defaults(run=_sync)
+
     query = commands.add_parser("query", help="run a ready-made query on a folder of tables")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir")
@@ -74,13 +75,20 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_destination(command: argparse.ArgumentParser, tables: bool) -> None:
+    destination = command.add_mutually_exclusive_group(required=True)
+    if tables:
+        destination.add_argument("--tables", help="folder to keep the index in as a keyed table")
+    destination.add_argument("--payloads", help="folder to write bulk payload files to")
+    destination.add_argument("--hosts", nargs="+", help="base URLs of search hosts")
+    command.add_argument("--doc-type", help="document type, for search hosts that need one")
+    command.add_argument("--definition", help="JSON file of index settings and mappings, for hosts")
+    command.add_argument("--batch-documents", type=int, help="most documents in a batch")
+    command.add_argument("--batch-bytes", type=int, help="most document bytes in a batch")
+
+
 def _index(options: argparse.Namespace) -> None:
     spark = job_session()
-    usual = FILE_LIMITS if options.tables else BatchLimits()
-    limits = BatchLimits(
-        usual.max_documents if options.batch_documents is None else options.batch_documents,
-        usual.max_bytes if options.batch_bytes is None else options.batch_bytes,
-    )
     archive_to_index(
         spark,
         options.archive,
@@ -88,7 +96,7 @@ def _index(options: argparse.Namespace) -> None:
         _destination(spark, options),
         options.index,
         _facets(spark, options),
-        limits,
+        _limits(options, FILE_LIMITS if options.tables else BatchLimits()),
         options.duplicates,
     )
 
@@ -101,6 +109,13 @@ def _ingest(options: argparse.Namespace) -> None:
     job.finished().groupBy("status").count().sort("status").show()
 
 
+def _sync(options: argparse.Namespace) -> None:
+    spark, limits = job_session(), _limits(options, BatchLimits())
+    table, destination = KeyedTable.open(spark, options.table), _destination(spark, options)
+    version = SearchMirror(table, destination, options.index, limits, options.follower).catch_up()
+    print(f"{options.index} is at version {version}")
+
+
 def _query(options: argparse.Namespace) -> None:
     result = all_queries()[options.name](job_session(), options.data_dir)
     if options.output:
@@ -114,6 +129,13 @@ def _list(options: argparse.Namespace) -> None:
         print(f"{name}: {query.__doc__}")
 
 
+def _limits(options: argparse.Namespace, usual: BatchLimits) -> BatchLimits:
+    return BatchLimits(
+        usual.max_documents if options.batch_documents is None else options.batch_documents,
+        usual.max_bytes if options.batch_bytes is None else options.batch_bytes,
+    )
+
+
 def _destination(spark: SparkSession, options: argparse.Namespace) -> Destination:
     if options.hosts:
         definition = options.definition and files.read_bytes(options.definition).decode()

@@ -19,6 +19,7 @@ from specimill.plans.archive_to_index import archive_to_index
 from specimill.plans.backbone_release import next_release, rematch_records
 from specimill.plans.collection import CollectionIngest
 from specimill.plans.export import harvest_members
+from specimill.plans.mirror import SearchMirror
 from specimill.plans.protect import publish_protected
 from specimill.plans.republish import DatasetIndex
 from specimill.plans.stable_keys import KeyRegister
@@ -29,6 +30,7 @@ from specimill.runtime import files
 from specimill.runtime.workspace import materialize
 from specimill.sinks.archives import write_archive_folder
 from specimill.sinks.batches import BatchLimits
+from specimill.sinks.bulk import PayloadFolder, read_bulk
 from specimill.sinks.table import TableFolder
 from specimill.sources.deliveries import land_deliveries
 
@@ -36,6 +38,7 @@ INDEX_NAME = "occurrence"
 
 _LOOKUPS = ("vocabularies", "boundaries", "backbone")
 _LIMITS = BatchLimits(max_documents=20_000, max_bytes=64 << 20)
+_FIRST_WEEK = "revised_at < TIMESTAMP_NTZ '2025-04-05 00:00:00'"
 
 
 def archive_to_index_core(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,6 +162,27 @@ def apply_revisions_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return digest(revised.documents(), "id", "revision_key", *shown)
 
 
+def sync_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mirror an index, revise it week by week, and list the requests that update the mirror."""
+    data = Inputs(spark, data_dir)
+    facets, index = data.core_facets(), data.new_table(INDEX_NAME, "id")
+    index.create(data.documents(facets))
+    payloads = PayloadFolder(data.new_path("payloads"))
+    mirror = SearchMirror(index, payloads, INDEX_NAME)
+    loaded = mirror.catch_up()
+
+    quarantine = data.new_table("quarantine", "revision_key")
+    revised = revise.RevisedIndex(index, quarantine, facets, data.extensions())
+    for week in (_FIRST_WEEK, f"NOT {_FIRST_WEEK}"):
+        revised.apply(data.table("occurrence_revisions").where(week))
+    updated = mirror.catch_up()
+
+    sent = read_bulk(spark, payloads.folder_of(INDEX_NAME, updated)).where(f"{updated} > {loaded}")
+    sent = sent.select(*named(id="doc_id", action="if(doc IS NULL, 'delete', 'index')"), "doc")
+    shown = ("dataset_key", "basis_of_record", "date_start", "media_items")
+    return digest(sent, "id", "action", *shown)
+
+
 def reconcile_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit an index of the harvested records against their state after the revisions."""
     data = Inputs(spark, data_dir)

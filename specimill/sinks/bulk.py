@@ -1,4 +1,7 @@
-"""Bulk request payloads: per document, an action line and the document on one line."""
+"""Bulk request payloads: per document, an action line and the document on one line.
+
+A null ``doc`` stands for the deletion of its id, which is an action line alone.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -7,12 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specimill.functions.sql import define
+from specimill.functions.sql import define, quoted
 from specimill.runtime import files
 from specimill.runtime.tasks import joined_lines
 from specimill.sinks.batches import BatchLimits, in_batches
 from specimill.sinks.table import IndexExistsError
 
+_ACTION = "map<string, struct<_index: string, _type: string, _id: string>>"
+# Entries are taken one after the other, since a document may look just like an action.
+_ENTRY = r'\G(\{"delete":[^\n]*+|[^\n]++\n[^\n]*+)\n'
+
 
 def bulk_payloads(
     documents: DataFrame, index_name: str, limits: BatchLimits, doc_type: str | None = None
@@ -26,7 +33,11 @@ def bulk_payloads(
         F.lit(doc_type).cast("string").alias("_type"),
         F.col("doc_id").alias("_id"),
     )
-    action = F.to_json(F.struct(address.alias("index")), {"ignoreNullFields": "true"})
+    index, delete = (
+        F.to_json(F.struct(address.alias(verb)), {"ignoreNullFields": "true"})
+        for verb in ("index", "delete")
+    )
+    action = F.when(F.isnull("doc"), delete).otherwise(index)
     one_line = F.expr(r"replace(replace(doc, '\r', ' '), '\n', ' ')")
     entries = documents.select(
         F.concat_ws("\n", action, one_line).alias("lines"), F.octet_length("doc").alias("size")
@@ -46,6 +57,7 @@ def write_bulk(
     index_name: str,
     limits: BatchLimits = BatchLimits(),
     doc_type: str | None = None,
+    mode: str = "errorifexists",
 ) -> None:
     """Write one payload file per batch into the new folder ``<folder>/index=<index_name>``.
 
@@ -54,19 +66,16 @@ def write_bulk(
     payloads = bulk_payloads(documents, index_name, limits, doc_type)
     # Unlike a plain write, a partitioned one leaves no empty file for a task without rows.
     writer = payloads.select("payload", F.lit(index_name).alias("index")).write.partitionBy("index")
-    writer.option("maxRecordsPerFile", 1).text(folder, lineSep="\n")
+    writer.mode(mode).option("maxRecordsPerFile", 1).text(folder, lineSep="\n")
 
 
 def read_bulk(spark: SparkSession, folder: str) -> DataFrame:
     """The documents in payload files: ``doc_id, index_name, doc_type, doc, file_name``."""
-    payloads = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).selectExpr(
-        r"split(value, '\n') AS lines", "_metadata.file_name"
-    )
-    pair = "struct(lines[i - 1] AS action, lines[i] AS doc)"
-    pairs = f"inline(transform(sequence(1, size(lines) - 1, 2), i -> {pair}))"
-    entries = payloads.selectExpr(pairs, "file_name")
-    address = "from_json(action, 'index struct<_index: string, _type: string, _id: string>').index"
-    return define(entries, address=address).selectExpr(
+    payloads = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    split = rf"transform(regexp_extract_all(value, {quoted(_ENTRY)}), entry -> split(entry, '\n'))"
+    entries = payloads.selectExpr(f"explode({split}) AS lines", "_metadata.file_name")
+    address = f"map_values(from_json(lines[0], '{_ACTION}'))[0]"
+    return define(entries, address=address, doc="get(lines, 1)").selectExpr(
         "address._id AS doc_id",
         "address._index AS index_name",
         "address._type AS doc_type",
@@ -92,3 +101,22 @@ class PayloadFolder:
         addressed = documents.withColumnRenamed("id", "doc_id")
         folder = files.join(self.folder, index_name)
         write_bulk(addressed, folder, index_name, limits or BatchLimits(), self.doc_type)
+
+    def create_index(self, index_name: str) -> None:
+        self.require_absent(index_name)
+        files.make_folder(files.join(self.folder, index_name))
+
+    def update(
+        self, index_name: str, version: int, documents: DataFrame, limits: BatchLimits
+    ) -> None:
+        """Write the payloads that lead to a version, unless an earlier attempt finished them.
+
+        One that was stopped while committing may leave some twice, which does no harm when sent.
+        """
+        folder = self.folder_of(index_name, version)
+        if not files.exists(files.join(folder, "_SUCCESS")):
+            write_bulk(documents, folder, index_name, limits, self.doc_type, mode="append")
+
+    def folder_of(self, index_name: str, version: int) -> str:
+        """Where an update's payloads are. Updates are to be sent in the order of these names."""
+        return files.join(self.folder, index_name, f"version={version:012}")

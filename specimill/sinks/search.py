@@ -118,7 +118,8 @@ class SearchHosts:
         """Deliver ``documents(doc_id, doc)`` from the tasks, and return one receipt per batch.
 
         Every document names its id, so a batch that is sent again overwrites itself. A document
-        that is rejected, or not acknowledged, fails the job.
+        that is rejected, or not acknowledged, fails the job. A null ``doc`` deletes its id, if the
+        index has it.
         """
         client = self._client
 
@@ -154,11 +155,22 @@ class SearchHosts:
         self.create_index(index_name)
         self.send(index_name, documents.withColumnRenamed("id", "doc_id"), limits or BatchLimits())
 
+    def update(
+        self, index_name: str, version: int, documents: DataFrame, limits: BatchLimits
+    ) -> None:
+        """Deliver what leads to a version. Hosts apply it at once, so they need no number."""
+        self.send(index_name, documents, limits)
+
     @property
     def _client(self) -> "_Client":
         return _Client(self.hosts, self.transport, self.attempts, self.first_pause_seconds)
 
 
+def _is_done(outcome: dict) -> bool:
+    """A deletion that is sent again finds nothing, which is no failure. A missing index is one."""
+    return outcome.get("status") in _STORED or outcome.get("result") == "not_found"
+
+
 @dataclass(frozen=True)
 class _Client:
     """Requests with retries. This is the part that travels to the tasks."""
@@ -173,8 +185,9 @@ class _Client:
             host, status, answer = self.request("POST", "_bulk", payload, turn)
             if status != HTTPStatus.OK:
                 raise SearchError(f"{host} refused a batch with {status}: {answer!r}")
-            outcomes = [item.get("index", {}) for item in json.loads(answer).get("items", [])]
-            failed = [outcome for outcome in outcomes if outcome.get("status") not in _STORED]
+            items = json.loads(answer).get("items", [])
+            outcomes = [item.get("index") or item.get("delete", {}) for item in items]
+            failed = [outcome for outcome in outcomes if not _is_done(outcome)]
             for outcome in failed:
                 if outcome.get("status") not in _BUSY:
                     raise SearchError(f"document {outcome.get('_id')} was rejected: {outcome}")
