@@ -69,13 +69,16 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts()) -> Re
     conversation too. Texts are read whole. Other columns are not carried along, and an empty frame
     gives empty ones.
     """
+    spoken = named(role="coalesce(make_valid_utf8(role), '')", text=TEXT)
+    rows = turns.select(*named(conv_id="bigint(conv_id)", turn="bigint(turn)"), *spoken)
     with scratch(turns.sparkSession) as keep:
-        numbered = keep(_numbered(turns), "turns")
+        conversations = OrderedGroups.measured_on(rows, ["conv_id"])
+        numbered = keep(_numbered(rows, conversations), "turns")
         summaries = materialize(_summaries(_with_duplicates(numbered)), "summaries")
         plans = materialize(_cheapest_edits(summaries, costs), "plans")
         findings = ("conversation.conv_id", "gaps", *FAULTS, "illegal", "cost", "audit")
         report = keep(summaries.join(plans, "backwards").select(*findings), "repairs")
-    return Repair(report, _rewritten(numbered, report))
+    return Repair(report, _rewritten(numbered, report, any_hot=conversations.sliced))
 
 
 def transcript_digests(turns: DataFrame) -> DataFrame:
@@ -96,11 +99,8 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
     return map_rows(ordered, digests, "conv_id bigint, sha256 string")
 
 
-def _numbered(turns: DataFrame) -> DataFrame:
+def _numbered(rows: DataFrame, conversations: OrderedGroups) -> DataFrame:
     """The turns with their ``position`` from 1, a digest of what is ``said``, and its ``fault``."""
-    spoken = named(role="coalesce(make_valid_utf8(role), '')", text=TEXT)
-    rows = turns.select(*named(conv_id="bigint(conv_id)", turn="bigint(turn)"), *spoken)
-    conversations = OrderedGroups.measured_on(rows, ["conv_id"])
     counted = conversations.running_sums(rows, ["turn", "role", "text"], position="1")
     said = "unhex(sha2(length(role) || ':' || role || text, 256))"
     derived = named(conversation=_CONVERSATION, said=said, fault=_TEXT_FAULT)
@@ -165,15 +165,22 @@ def _solved(signatures: Iterator[dict], costs: EditCosts) -> Iterator[dict]:
         yield row | {"cost": cost, "audit": audit}
 
 
-def _rewritten(numbered: DataFrame, report: DataFrame) -> DataFrame:
+def _rewritten(numbered: DataFrame, report: DataFrame, any_hot: bool) -> DataFrame:
+    """Carry out the audits. Each step is sorted in right after the turn that it draws on.
+
+    Unless one is hot, conversations stay whole in their tasks, so that further work by conversation
+    does not shuffle the texts again.
+    """
     steps = report.select("conv_id", "audit").mapInArrow(_steps, _STEPS)
-    sources = numbered.selectExpr(
-        "conversation", "position AS source", "turn AS source_turn", "role", "text"
+    as_source = named(conv_id="conversation.conv_id", source="position")
+    sources = numbered.select(*as_source, *named(old="struct(turn, role, text)"))
+    together = "conv_id, source" if any_hot else "conv_id"
+    before = f"lag(old) OVER (PARTITION BY {together} ORDER BY source, edit NULLS FIRST)"
+    made = define(steps.unionByName(sources, allowMissingColumns=True), old=before)
+    spoken = named(role="if(edit = 'K', old.role, fitting_role)", text="coalesce(old.text, '')")
+    return made.where("edit IS NOT NULL").select(
+        "conv_id", "turn", *spoken, "edit", *named(source_turn="old.turn")
     )
-    steps = define(steps, conversation=_CONVERSATION)
-    made = steps.join(sources, ["conversation", "source"], "left")
-    spoken = named(role="if(edit = 'K', role, fitting_role)", text="coalesce(text, '')")
-    return made.select("conv_id", "turn", *spoken, "edit", "source_turn")
 
 
 def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -82,6 +82,15 @@ def test_a_worked_example_and_an_empty_table(spark):
     assert empty.report.collect() == transcript_digests(empty.turns).collect() == []
 
 
+def test_rewriting_and_digesting_share_one_shuffle(spark, capsys):
+    repair = repair_conversations(frame_of(spark, [(n, 0, "user", "Hello.") for n in range(9)]))
+    digests = transcript_digests(repair.turns)
+    assert len(digests.collect()) == 9
+    digests.explain()
+    executed = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert executed.count("Exchange") == 1 and "Join" not in executed
+
+
 def test_every_short_signature_is_solved_exactly_and_each_suffix_only_once():
     letters = {"s": None, "u": None, "a": None, "o": None, "U": "truncated", "A": "truncated"}
     letters |= {"S": "truncated", "x": "blank"}
