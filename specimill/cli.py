@@ -48,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     index = commands.add_parser("index", parents=[shared], help="index one archive")
     index.add_argument("archive", help="a folder or a zip")
     _add_destination(index, tables=True)
+    index.add_argument("--buckets", type=int, default=1, help="for a large table, about one per GB")
     index.add_argument("--duplicates", choices=POLICIES, default="drop_conflicting")
     index.set_defaults(run=_index)
 
@@ -142,7 +143,7 @@ def _destination(spark: SparkSession, options: argparse.Namespace) -> Destinatio
         return SearchHosts(tuple(options.hosts), options.doc_type, definition)
     if options.payloads:
         return PayloadFolder(options.payloads, options.doc_type)
-    return TableFolder(spark, options.tables)
+    return TableFolder(spark, options.tables, options.buckets)
 
 
 def _facets(spark: SparkSession, options: argparse.Namespace) -> list[Facet]:

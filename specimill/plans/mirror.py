@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 from specimill.functions.sql import named
+from specimill.runtime.workspace import scratch
 from specimill.sinks.batches import BatchLimits
 from specimill.sinks.buckets import unit_text
 from specimill.sinks.bulk import PayloadFolder
@@ -43,7 +44,8 @@ class SearchMirror:
             marked = [0]
         for since, until in pairwise(sorted({*marked, newest})):
             versions.bookmark(follower, since, until)
-            self._deliver(since, until)
+            with scratch(self.table.spark):
+                self._deliver(since, until)
             versions.bookmark(follower, until)
         return newest
 

@@ -134,9 +134,13 @@ class KeyedTable:
         """Rewrite the table as one part, which can be read without a join."""
         self._publish([self._compacted(self._parts())], changes=[])
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, by default the newest."""
-        return self._rows_of(self._existing_parts(version))
+    def read(self, version: int | None = None, where: str | None = None) -> DataFrame:
+        """The rows of a version, by default the newest, that meet a SQL condition if one is given.
+
+        The condition always reaches the scans. A filter on the result does not, once the changed
+        keys exceed a broadcast.
+        """
+        return self._rows_of(self._existing_parts(version), where)
 
     def lookup(
         self,
@@ -306,9 +310,12 @@ class KeyedTable:
         ledger = self._ledger_of(parts)
         return {"rows": self._rows_of(parts)} | ({} if ledger is None else {"ledger": ledger})
 
-    def _rows_of(self, parts: list[dict]) -> DataFrame:
+    def _rows_of(self, parts: list[dict], where: str | None = None) -> DataFrame:
         layers = _layers(parts)
         frames = [self._load(layer, "rows", number) for number, layer in enumerate(layers)]
+        if where:
+            every_column = _union(reversed(frames)).limit(0)
+            frames = [_union([every_column, frame]).where(where) for frame in frames]
         changes = [part for (part,) in layers[1:]]
         if self._keys_fit(changes):
             return self._without_superseded(frames, changes)
@@ -410,13 +417,18 @@ def _union(frames: Iterable[DataFrame]) -> DataFrame:
 
 @dataclass(frozen=True)
 class TableFolder:
-    """A destination that keeps each index as a table keyed by ``id``, one file per batch."""
+    """A destination that keeps each index as a table keyed by ``id``, one file per batch.
+
+    With a bucket for about every gigabyte in ``least_buckets``, a large index is written only once.
+    """
 
     spark: SparkSession
     folder: str
+    least_buckets: int = 1
 
     def table(self, index_name: str, limits: BatchLimits | None = None) -> KeyedTable:
-        return KeyedTable(self.spark, files.join(self.folder, index_name), ["id"], limits=limits)
+        path = files.join(self.folder, index_name)
+        return KeyedTable(self.spark, path, ["id"], limits=limits, least_buckets=self.least_buckets)
 
     def require_absent(self, index_name: str) -> None:
         self.table(index_name).require_absent()

@@ -18,7 +18,7 @@ from specimill.sinks.batches import BatchLimits
 from specimill.sinks.bulk import PayloadFolder, read_bulk, write_bulk
 from specimill.sinks.changes import net_changes
 from specimill.sinks.search import SearchHosts
-from specimill.sinks.table import IndexExistsError, KeyedTable
+from specimill.sinks.table import IndexExistsError, KeyedTable, TableFolder
 
 
 @pytest.fixture
@@ -94,6 +94,21 @@ def test_a_lookup_scans_only_the_buckets_of_its_keys(session, tmp_path, capsys):
     assert changes.count() == 80
 
 
+def test_a_condition_reaches_every_scan_and_revives_no_superseded_row(session, tmp_path, capsys):
+    folder = TableFolder(session, str(tmp_path), least_buckets=4)
+    folder.create("birds", session.range(4000).selectExpr("id", "sha2(string(id), 256) AS doc"))
+    index = folder.table("birds")
+    assert len(list((tmp_path / "birds" / "parts").glob("*/rows/_bucket=*"))) == 4
+    index.upsert(session.range(0, 4000, 50).selectExpr("id", "'new' AS doc", "1 AS revision"))
+
+    unrevised = index.read(where="id <= 100 AND revision IS NULL")
+    unrevised.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "EvalPython" in plan and plan.count("LessThanOrEqual(id,100)") == 2
+    assert sorted(row.id for row in unrevised.collect()) == [id for id in range(100) if id % 50]
+    assert unrevised.columns == index.read().columns
+
+
 def test_only_real_differences_are_changes(spark, tmp_path):
     index = KeyedTable(spark, str(tmp_path), ["id"])
     seen = "TIMESTAMP_NTZ '2025-01-01 00:00:00.00000{}' AS change".format
