@@ -2,14 +2,14 @@
 
 Turns stay rows throughout, so even a conversation with a third of all turns is numbered, checked
 and rewritten by many tasks. All that is gathered of a conversation is a letter per turn, and the
-automaton of ``dialogue`` takes some forty bytes per turn of the longest.
+automaton of ``dialogue`` takes about a dozen bytes per turn of the longest.
 """
 
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -22,7 +22,7 @@ from specimill.llm.corpus import TEXT
 from specimill.llm.dialogue import UNUSABLE, EditCosts, SuffixAutomaton
 from specimill.llm.texts import bytes_of
 from specimill.operators.ordered import OrderedGroups
-from specimill.runtime.tasks import map_rows
+from specimill.runtime.tasks import chunks, map_rows
 from specimill.runtime.workspace import materialize, scratch
 
 FAULTS = ("blank", "duplicate", "truncated")
@@ -86,17 +86,34 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
 
     A digest is sequential by nature, so one task streams a conversation's lines through it.
     """
-
-    def digests(rows: Iterator[dict]) -> Iterator[dict]:
-        for conv_id, lines in groupby(rows, itemgetter("conv_id")):
-            digest = hashlib.sha256(next(lines)["line"])
-            for row in lines:
-                digest.update(b"\n" + row["line"])
-            yield {"conv_id": conv_id, "sha256": digest.hexdigest()}
-
-    lines = turns.select("conv_id", "turn", *named(line="binary(role || ':' || text)"))
+    lines = turns.select("conv_id", "turn", *named(line=r"binary('\n' || role || ':' || text)"))
     ordered = lines.repartition("conv_id").sortWithinPartitions("conv_id", "turn")
-    return map_rows(ordered, digests, "conv_id bigint, sha256 string")
+    return ordered.mapInArrow(_digests, "conv_id bigint, sha256 string")
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest(stretches: Iterator[np.ndarray]) -> str:
+        state = hashlib.sha256(next(stretches)[1:])
+        for stretch in stretches:
+            state.update(stretch)
+        return state.hexdigest()
+
+    conversations = groupby(_stretches_of_lines(batches), itemgetter(0))
+    found = ((conv_id, digest(map(itemgetter(1), own))) for conv_id, own in conversations)
+    for chunk in chunks(found, _STRETCH_TURNS):
+        ids, digests = zip(*chunk)
+        yield pa.record_batch({"conv_id": pa.array(ids, pa.int64()), "sha256": digests})
+
+
+def _stretches_of_lines(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[int | None, np.ndarray]]:
+    """A conversation's lines lie end to end in a batch, so they are taken without a copy."""
+    for batch in filter(len, batches):
+        ids, (data, offsets) = batch["conv_id"], bytes_of(batch["line"])
+        starts = arrays.run_offsets(np.asarray(ids.fill_null(0)), np.asarray(ids.is_null()))
+        spans = pairwise(offsets[starts].tolist())
+        yield from zip(ids.take(starts[:-1]).to_pylist(), (data[a:b] for a, b in spans))
 
 
 def _numbered(rows: DataFrame, conversations: OrderedGroups) -> DataFrame:

@@ -5,9 +5,12 @@ or ``o`` (other) for its role, in upper case if the turn is truncated, or ``x``
 What is best from some turn onwards depends only on the rest of the signature and on the grammar's
 state. Signatures are therefore merged from their ends into an acyclic automaton with one node per
 distinct suffix, and each node is solved once for every state, however many conversations pass it.
+
+Only the differences between a node's costs bear on the choices before it, and the price of a few
+edits bounds those. So nodes with equal differences are merged too, and all nodes share a small
+number of solutions, however long the conversations are.
 """
 
-from array import array
 from dataclasses import dataclass
 from os.path import commonprefix
 
@@ -20,9 +23,11 @@ _MOVES = ({"s": _PRIMED, "u": _ASKED}, {"u": _ASKED}, {"a": _ANSWERED}, {"u": _A
 # Where a turn leads that is inserted or given a new role: only one of user and assistant fits.
 _AFTER_FITTING = (_ASKED, _ASKED, _ANSWERED, _ASKED)
 
-_DONE = "."
 _IMPOSSIBLE = 1 << 62
 
+# A cost to the end, the edits that it starts with, and the state after them.
+_Way = tuple[int, bytes, int]
+
 
 @dataclass(frozen=True)
 class EditCosts:
@@ -38,57 +43,74 @@ class EditCosts:
             raise ValueError("edits must cost something, and nothing may cost less than nothing")
 
 
+@dataclass(frozen=True, slots=True)
+class _Solution:
+    """What is best from a node onwards, for each state.
+
+    ``to_go`` has the costs counted from the least of them, and ``added`` is how much that least
+    exceeds the next node's. ``moves`` has the edits to make at this node and the state that they
+    lead to. ``earlier`` has, by letter, the solutions found so far for one turn further back.
+    """
+
+    to_go: tuple[int, ...]
+    added: int
+    moves: tuple[tuple[bytes, int], ...]
+    earlier: dict[str, "_Solution"]
+
+
 class SuffixAutomaton:
     """Solves signatures that arrive in the order of their reversed spelling.
 
     In that order all signatures with one suffix follow each other, so a node that a signature does
     not reach is never needed again. Only the path from the end to the latest signature is held. A
-    node has, per state, its cost-to-go and the first edit of its best audit, whose remainder is the
-    best audit of the node and state that this edit leads to.
+    node's best audit is its own edits followed by the best audit of the next node, in the state
+    that they lead to.
     """
 
     def __init__(self, costs: EditCosts):
-        self._costs, self._path = costs, ""
-        self._to_go, self._edits = array("q"), bytearray()
-        self.nodes_solved = 0
-        self._add_node([(0 if state in _MAY_END else _IMPOSSIBLE, _DONE) for state in _STATES])
+        self._costs, self._path, self._by_costs = costs, "", {}
+        self.nodes_solved, self.solutions = 1, 0
+        ending = [(0 if state in _MAY_END else _IMPOSSIBLE, b"", state) for state in _STATES]
+        self._nodes = [self._with_insertions(ending)]
 
     def solve(self, backwards: str) -> tuple[int, str]:
         """The least cost of a reversed signature, and the ASCII-least audit that has it."""
         shared = len(commonprefix([self._path, backwards]))
-        del self._to_go[(shared + 1) * len(_STATES) :], self._edits[(shared + 1) * len(_STATES) :]
+        del self._nodes[shared + 1 :]
+        node = self._nodes[-1]
         for letter in backwards[shared:]:
-            later = self._to_go[-len(_STATES) :]
-            self._add_node([min(self._ways(letter, state, later)) for state in _STATES])
+            if letter not in node.earlier:
+                best = [min(self._ways(letter, state, node.to_go)) for state in _STATES]
+                node.earlier[letter] = self._with_insertions(best)
+            node = node.earlier[letter]
+            self._nodes.append(node)
         self._path = backwards
-        return self._to_go[len(backwards) * len(_STATES) + _OPENING], self._audit()
-
-    def _ways(self, letter: str, state: int, later: array) -> list[tuple[int, str]]:
-        """The edits that use up a turn, each with the least cost from there to the end."""
-        ways = [(self._costs.delete + later[state], "D")]
+        self.nodes_solved += len(backwards) - shared
+
+        cost, audit, state = node.to_go[_OPENING], bytearray(), _OPENING
+        for node in reversed(self._nodes):
+            edits, state = node.moves[state]
+            audit += edits
+            cost += node.added
+        return cost, audit.decode()
+
+    def _ways(self, letter: str, state: int, later: tuple[int, ...]) -> list[_Way]:
+        """The edits that use up a turn."""
+        ways = [(self._costs.delete, b"D", state)]
         if letter != UNUSABLE:
             stays = self._costs.truncated * letter.isupper()
-            ways.append((stays + self._costs.rerole + later[_AFTER_FITTING[state]], "R"))
+            ways.append((stays + self._costs.rerole, b"R", _AFTER_FITTING[state]))
             if letter.lower() in _MOVES[state]:
-                ways.append((stays + later[_MOVES[state][letter.lower()]], "K"))
-        return ways
+                ways.append((stays, b"K", _MOVES[state][letter.lower()]))
+        return [(cost + later[after], edit, after) for cost, edit, after in ways]
 
-    def _add_node(self, best: list[tuple[int, str]]) -> None:
+    def _with_insertions(self, best: list[_Way]) -> _Solution:
         """Insertions stay at a node, and two of them reach every state that more could."""
         for _ in range(2):
-            inserting = ((self._costs.insert + best[after][0], "I") for after in _AFTER_FITTING)
+            onward = (best[state] for state in _AFTER_FITTING)
+            inserting = [(self._costs.insert + c, b"I" + edits, to) for c, edits, to in onward]
             best = list(map(min, best, inserting))
-        self._to_go.extend(cost for cost, _ in best)
-        self._edits.extend(ord(edit) for _, edit in best)
-        self.nodes_solved += 1
-
-    def _audit(self) -> str:
-        audit, node, state = bytearray(), len(self._path), _OPENING
-        while (edit := chr(self._edits[node * len(_STATES) + state])) != _DONE:
-            audit.append(ord(edit))
-            if edit == "K":
-                state = _MOVES[state][self._path[node - 1].lower()]
-            elif edit != "D":
-                state = _AFTER_FITTING[state]
-            node -= edit != "I"
-        return audit.decode()
+        least = min(best)[0]
+        to_go, moves = tuple(way[0] - least for way in best), tuple(way[1:] for way in best)
+        self.solutions += 1
+        return _Solution(to_go, least, moves, self._by_costs.setdefault(to_go, {}))

@@ -102,6 +102,28 @@ def test_every_short_signature_is_solved_exactly_and_each_suffix_only_once():
     assert automaton.nodes_solved == len(backwards)
 
 
+def test_long_signatures_share_a_few_solutions_and_are_still_solved_exactly():
+    faults = dict.fromkeys("suao") | dict.fromkeys("SUAO", "truncated") | {"x": "blank"}
+    chance, automaton = random.Random(2), SuffixAutomaton(EditCosts())
+    automaton.solve("".join(chance.choices(list(faults), k=300_000)))
+    assert automaton.nodes_solved == 300_001 and automaton.solutions < 300
+    for word in sorted("".join(chance.choices(list(faults), k=25)) for _ in range(40)):
+        spoken = [(letter.lower(), "") for letter in word[::-1]]
+        assert automaton.solve(word) == cheapest(spoken, [faults[x] for x in word[::-1]])[:2]
+
+
+def test_digests_run_across_batches_and_tell_a_null_id_from_zero(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    sizes = {None: 3, 0: 30, 1: 1, 2: 8}
+    spoken = {c: [(ROLES[n % 2], "\né" * (n % 3)) for n in range(sizes[c])] for c in sizes}
+    rows = [(c, n, *turn) for c, turns in spoken.items() for n, turn in enumerate(turns)]
+    assert bag(transcript_digests(frame_of(session, rows[::-1]))) == bag(
+        (c, transcript_digest(turns)) for c, turns in spoken.items()
+    )
+
+
 def test_costs_are_the_callers():
     assert SuffixAutomaton(EditCosts()).solve("u") == (3, "KI")
     assert SuffixAutomaton(EditCosts(insert=5)).solve("u") == (4, "D")
