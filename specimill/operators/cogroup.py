@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from specimill.functions.sql import define, named, struct_of
 from specimill.functions.text import is_filled
-from specimill.runtime.sizing import fits_broadcast, likely_hot_groups
+from specimill.runtime.sizing import fits_broadcast, likely_hot_groups, read_little
 from specimill.runtime.workspace import materialize
 
 # What the hash of an id takes up in a broadcast.
@@ -38,11 +38,11 @@ def stack_inputs(inputs: Sequence[DataFrame]) -> DataFrame:
 def cogroup_by_id(*inputs: DataFrame) -> DataFrame:
     """One row per id found in any ``key_by_id`` input, with an array of each input's values.
 
-    Inputs share one shuffle and never multiply each other.
+    Inputs share one shuffle and never multiply each other. A hot id's equal values travel as
+    counts, unless the inputs are so small that looking for hot ids would cost more than it saves.
     """
     stacked = stack_inputs(inputs)
-    hot = likely_hot_groups(stacked, ["id"])
-    if hot.isEmpty():
+    if read_little(inputs) or (hot := likely_hot_groups(stacked, ["id"])).isEmpty():
         return gather_inputs(stacked)
     counted = _gather_counts(_with_hot_values_counted(stacked, hot))
     spelled_out = "flatten(transform({}, v -> array_repeat(v.value, int(v.copies))))".format

@@ -68,6 +68,12 @@ def children(folder: str) -> list[str]:
     return sorted(entry.base_name for entry in found)
 
 
+def size(path: str) -> int | None:
+    """A file's size; ``None`` if there is no such file."""
+    system, inner = _resolve(path)
+    return system.get_file_info(inner).size
+
+
 def file_sizes(folder: str) -> dict[str, int]:
     """The size of every file below a folder, by relative path."""
     system, inner = _resolve(folder)

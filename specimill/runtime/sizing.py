@@ -1,11 +1,13 @@
 """Measurements that decide how a step is run: what may be broadcast, and which groups are hot."""
 
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from specimill.functions.sql import named, only_adding
+from specimill.runtime import files
 from specimill.runtime.settings import BROADCAST_BYTES, HOT_GROUP_ROWS
 from specimill.runtime.workspace import materialize, materialize_measuring
 
@@ -13,6 +15,9 @@ from specimill.runtime.workspace import materialize, materialize_measuring
 _SAMPLED_AT_LIMIT = 200
 # What a row takes up in a broadcast, besides its values.
 _ROW_OVERHEAD_BYTES = 256
+# What a record takes up in a Parquet file, and how many files are worth asking for their size.
+_STORED_ROW_BYTES = 100
+_FEW_FILES = 16
 
 
 def fits_broadcast(table: DataFrame, row_bytes: str) -> bool:
@@ -21,6 +26,23 @@ def fits_broadcast(table: DataFrame, row_bytes: str) -> bool:
     return total <= BROADCAST_BYTES.of(table.sparkSession)
 
 
+def read_little(frames: Sequence[DataFrame]) -> bool:
+    """Whether frames come from files that together are no more than one task may be left with.
+
+    No job is run. A frame that reads no files may be of any size, and does not count as small.
+    """
+    listed = [rows.inputFiles() for rows in frames]
+    if not all(listed) or sum(map(len, listed)) > _FEW_FILES:
+        return False
+    try:
+        sizes = [files.size(unquote(path)) for paths in listed for path in paths]
+    except (OSError, ValueError):
+        # Spark reads from file systems that Arrow cannot reach.
+        return False
+    room = HOT_GROUP_ROWS.of(frames[0].sparkSession) * _STORED_ROW_BYTES
+    return None not in sizes and sum(sizes) <= room
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys of the groups that are too large to leave to one task."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))

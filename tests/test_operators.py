@@ -178,6 +178,28 @@ def test_ordinary_ids_are_shuffled_once_and_values_stay_as_they_are(spark, strai
         assert found == dict.fromkeys(map(str, range(30)), ["-0.0"] * 2 + ["0.0"] * 2)
 
 
+def test_hot_ids_are_not_looked_for_in_small_files(spark, strained, tmp_path, monkeypatch, capsys):
+    path = str(tmp_path / "a folder+100%")
+    ids = "if(id < 600, 'unknown', string(id)) AS id"
+    spark.range(0, 1800, 1, 4).selectExpr(ids, "id % 7 AS x").write.parquet(path)
+    split = cogroup_by_id(key_by_id(strained.read.parquet(path), "x"))
+    split.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+    def refuse(rows, keys):
+        raise LookupError
+
+    monkeypatch.setattr("specimill.operators.cogroup.likely_hot_groups", refuse)
+    stored = key_by_id(spark.read.parquet(path), "x")
+    found, expected = (
+        dict(grouped.selectExpr("id", "sort_array(x)").collect())
+        for grouped in (cogroup_by_id(stored), split)
+    )
+    assert found == expected and len(found["unknown"]) == 600
+    with pytest.raises(LookupError):
+        cogroup_by_id(stored, key_by_id(spark.range(9).selectExpr(ids, "1 AS y"), "y"))
+
+
 def test_documents_of_any_depth_are_read_and_walked(spark):
     deep = '{"a":' + "[" * 50_000 + '{"b": 1.5}' + "]" * 50_000 + ', "id": "deep"}'
     documents = frame(spark, "feed_key doc", [(1, deep), (2, deep.replace("]", "", 1))])
