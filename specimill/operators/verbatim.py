@@ -14,7 +14,7 @@ from specimill.functions.sql import define, named, struct_of
 from specimill.functions.text import is_filled, non_empty
 from specimill.operators.cogroup import gather_inputs, key_by_id, stack_inputs
 from specimill.operators.identity import unique_ids
-from specimill.runtime.sizing import hot_groups
+from specimill.runtime.sizing import likely_hot_groups
 from specimill.runtime.workspace import materialize
 from specimill.sources.archives import Archives
 from specimill.terms import CONTENT_COLUMNS, EXTENSION_COLUMNS, term_of
@@ -60,9 +60,7 @@ def archive_records(archives: Archives, policy: str = "drop_conflicting") -> Dat
     records = unique_ids(archives.core_rows(), policy, content=["terms"], scope=["archive_key"])
     rows = archives.extension_rows().where(is_filled("id"))
     if archives.has_large_extensions:
-        # Looking for hot ids reads both again, so they are stored rather than parsed twice.
-        records = materialize(records, "records")
-        rows = _without_hot_orphans(materialize(rows, "extensions"), records, keys)
+        rows = _without_hot_orphans(rows, records, keys)
     records = records.join(_nest_term_maps(rows, keys), keys, "left")
     return define(records, extensions="coalesce(extensions, map())")
 
@@ -96,11 +94,13 @@ def _nest_term_maps(rows: DataFrame, keys: list[str]) -> DataFrame:
 def _without_hot_orphans(rows: DataFrame, core: DataFrame, keys: list[str]) -> DataFrame:
     """Drop large groups of rows that no record will take, such as those under a filler id.
 
-    What is gathered in one task is then never much more than one document has to hold.
+    What is gathered in one task is then never much more than one document has to hold. Finding
+    them takes a pass over the rows' ids alone. The core is read only if there are any, and then
+    only the rows of those ids go through its id filter.
     """
-    hot = materialize(hot_groups(rows, keys))
+    hot = materialize(likely_hot_groups(rows, keys), "hot-ids")
     if hot.isEmpty():
         return rows
     # Spark cannot split this side of an anti-join, so a filler id must be on it only once.
-    taken = core.select(*keys).distinct()
+    taken = core.select(*keys).distinct().join(hot, keys, "left_semi")
     return rows.join(materialize(hot.join(taken, keys, "left_anti")), keys, "left_anti")
