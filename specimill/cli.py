@@ -22,14 +22,17 @@ from specimill.sinks.batches import BatchLimits
 from specimill.sinks.bulk import PayloadFolder
 from specimill.sinks.search import SearchError, SearchHosts
 from specimill.sinks.table import FILE_LIMITS, IndexExistsError, KeyedTable, TableFolder
+from specimill.sinks.versions import OvertakenError
 from specimill.sources.archives import BrokenArchiveError
 
+_REFUSALS = (BrokenArchiveError, FileNotFoundError, IndexExistsError, OvertakenError, SearchError)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.run(options)
-    except (BrokenArchiveError, FileNotFoundError, IndexExistsError, SearchError) as error:
+    except _REFUSALS as error:
         raise SystemExit(f"specimill: {error}") from error
 
 

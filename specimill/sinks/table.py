@@ -7,7 +7,10 @@ broadcast of the keys that later parts have changed, so stored rows are never sh
 
 A large table is kept in buckets by the hash of its keys. When its recent changes outgrow a
 broadcast they are dealt into those buckets, and only a bucket whose changes rival its size is
-rewritten. ``sinks.buckets`` has the details. One writer at a time is assumed.
+rewritten. ``sinks.buckets`` has the details.
+
+One writer at a time is assumed. One that finds itself overtaken fails rather than undo the other's
+change. That is a check just before the version file is written, not a lock.
 
 An earlier version can be read until its folders are cleared, which a bookmark prevents.
 """
@@ -96,15 +99,11 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> None:
         self.require_absent()
-        self.replace(rows)
+        self._publish([self._loaded(rows)], changes=None, after=0)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the table hold these rows and no others."""
-        part = self._checked(self._write({"rows": rows}, self.least_buckets))
-        if self._is_outgrown([part]):
-            loaded, part = part, self._compacted([part])
-            _staged.pop(self._folder(loaded)).remove()
-        self._publish([part], changes=None)
+        self._publish([self._loaded(rows)], changes=None, after=self.versions.newest())
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows, replacing whole the stored units that they belong to."""
@@ -124,15 +123,19 @@ class KeyedTable:
         return self._write({"rows": rows, "ledger": ledger}) | {"settles": ["ledger"]}
 
     def commit(self, part: dict) -> None:
-        """Make a staged change part of the table, creating the table if need be."""
-        parts = self._parts()
+        """Make a staged change part of the table, creating the table if need be.
+
+        After an ``OvertakenError`` the same part can be committed again.
+        """
+        parts = self.versions.parts(version := self.versions.newest())
         parts.append(self._measured(part) if parts else part)
-        self._publish(self._tidied(parts), changes=parts[-1:])
+        self._publish(self._tidied(parts), changes=parts[-1:], after=version)
         self._adopt(parts)
 
     def compact(self) -> None:
         """Rewrite the table as one part, which can be read without a join."""
-        self._publish([self._compacted(self._parts())], changes=[])
+        parts = self.versions.parts(version := self.versions.newest())
+        self._publish([self._compacted(parts)], changes=[], after=version)
 
     def read(self, version: int | None = None, where: str | None = None) -> DataFrame:
         """The rows of a version, by default the newest, that meet a SQL condition if one is given.
@@ -213,6 +216,14 @@ class KeyedTable:
             elif part in _committed:
                 _committed[part].remove(*below)
 
+    def _loaded(self, rows: DataFrame) -> dict:
+        """A part with a whole table's rows, in buckets if they need any."""
+        part = self._checked(self._write({"rows": rows}, self.least_buckets))
+        if self._is_outgrown([part]):
+            loaded, part = part, self._compacted([part])
+            _staged.pop(self._folder(loaded)).remove()
+        return part
+
     def _tidied(self, parts: list[dict]) -> list[dict]:
         """Parts with the same content that are few, and whose recent keys fit a broadcast."""
         dealt = [part for part in parts if "buckets" in part]
@@ -392,10 +403,10 @@ class KeyedTable:
             raise FileNotFoundError(f"the table at {self.path} has no version {version}")
         return self.versions.parts(version or newest)
 
-    def _publish(self, parts: list[dict], changes: list[dict] | None) -> None:
-        """``changes`` lead from the last version to this one; ``None`` if it is made afresh."""
+    def _publish(self, parts: list[dict], changes: list[dict] | None, after: int) -> None:
+        """``changes`` lead from version ``after`` to this one; ``None`` if it is made afresh."""
         origin = {"key": list(self.key), "unit": list(self._unit), "changes": changes}
-        self.versions.publish(parts, origin)
+        self.versions.publish(parts, origin, after)
         self._adopt(parts)
 
     def _adopt(self, parts: list[dict]) -> None:
@@ -426,6 +437,11 @@ class TableFolder:
     folder: str
     least_buckets: int = 1
 
+    def expecting(self, index_bytes: int) -> "TableFolder":
+        """The same folder, with enough buckets for an index of roughly this stored size."""
+        needed = math.ceil(index_bytes / BUCKET_BYTES.of(self.spark))
+        return TableFolder(self.spark, self.folder, max(self.least_buckets, needed))
+
     def table(self, index_name: str, limits: BatchLimits | None = None) -> KeyedTable:
         path = files.join(self.folder, index_name)
         return KeyedTable(self.spark, path, ["id"], limits=limits, least_buckets=self.least_buckets)

@@ -7,6 +7,10 @@ from urllib.parse import quote, unquote
 from specimill.runtime import files
 
 
+class OvertakenError(RuntimeError):
+    """Another writer changed a table while a change to it was being prepared."""
+
+
 @dataclass(frozen=True)
 class Versions:
     """The versions of the table at ``path``, numbered from 1. Version 0 is the time before it."""
@@ -24,9 +28,14 @@ class Versions:
         noted = files.exists(self._file("origins", f"{version:012}"))
         return self._read("origins", f"{version:012}") if noted else {}
 
-    def publish(self, parts: list[dict], origin: dict) -> None:
-        """Add a version. After a stop between the two files, the next writer replaces the first."""
-        name = f"{self.newest() + 1:012}"
+    def publish(self, parts: list[dict], origin: dict, after: int) -> None:
+        """Add the version that follows ``after``, unless another writer has done so meanwhile.
+
+        After a stop between the two files, the next writer replaces the first.
+        """
+        if (newest := self.newest()) != after:
+            raise OvertakenError(f"{self.path} went from version {after} to {newest} meanwhile")
+        name = f"{after + 1:012}"
         self._write("origins", name, origin)
         self._write("versions", name, parts)
 
