@@ -234,7 +234,7 @@ def test_each_piece_is_staged_once_and_limits_change_no_document(
     spark, strained, odd_dir, tmp_path, monkeypatch
 ):
     core = [(str(n), {"scientificName": "Aus rara", "locality": "a\nb" * n}) for n in range(30)]
-    measured = [(id, {"measurementType": "mass", "measurementValue": "1"}) for id in ("1", "x")]
+    measured = [(id, {"measurementType": "mass", "measurementValue": "1\n"}) for id in ("1", "x")]
     files = archive_files(core, {"MeasurementOrFact": measured * 60}, DIALECTS[0])
     folder, log, write = lay_out(tmp_path / "archive", files), str(tmp_path / "log"), Piece.write
 
