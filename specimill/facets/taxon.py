@@ -48,7 +48,8 @@ def interpret_taxonomy(records: DataFrame, taxonomy: NameLookup) -> DataFrame:
 def survey_names(source: DataFrame, taxonomy: NameLookup) -> Callable[[DataFrame], DataFrame]:
     """Parse and match each distinct name of some core rows, once.
 
-    Returns ``interpret_taxonomy`` for any records that were chosen from those rows.
+    Returns ``interpret_taxonomy`` for any records that were chosen from those rows. If the
+    taxonomy fits a broadcast and the names do not, each record is matched where it is instead.
     """
     asked = {
         "_given": names.source_name("scientific_name", "genus", "specific_epithet"),
@@ -63,7 +64,7 @@ def survey_names(source: DataFrame, taxonomy: NameLookup) -> Callable[[DataFrame
         )
         return matched.drop("parsed_name")
 
-    add_match = once_per_distinct(match, source.select(*named(**asked)))
+    add_match = once_per_distinct(match, source.select(*named(**asked)), taxonomy.broadcastable)
     return lambda records: _with_taxon(records, add_match(define(records, **asked)))
 
 

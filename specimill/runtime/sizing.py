@@ -15,6 +15,8 @@ from specimill.runtime.workspace import materialize, materialize_measuring
 _SAMPLED_AT_LIMIT = 200
 # What a row takes up in a broadcast, besides its values.
 _ROW_OVERHEAD_BYTES = 256
+# What a result is expected to take up there, until it has been measured.
+_RESULT_BYTES = 2 * _ROW_OVERHEAD_BYTES
 # What a record takes up in a Parquet file, and how many files are worth asking for their size.
 _STORED_ROW_BYTES = 100
 _FEW_FILES = 16
@@ -75,22 +77,28 @@ def join_lookup(
 
 
 def once_per_distinct(
-    work: Callable[[DataFrame], DataFrame], source: DataFrame
+    work: Callable[[DataFrame], DataFrame], source: DataFrame, shuffle_free: bool = False
 ) -> Callable[[DataFrame], DataFrame]:
     """A stand-in for ``work``, which adds columns, that has done it once for each distinct row.
 
     It serves any frame whose values in the columns of ``source`` all occur there. The results are
     stored and measured. They reach that frame by broadcast if they fit, and else by a join whose
     hot keys Spark splits. A stream cannot be gone through beforehand, and gets ``work`` itself.
+
+    Work that is ``shuffle_free`` is also done on the frame itself if its results would not fit a
+    broadcast. Repeating it for equal values spares the frame's wide rows a shuffle.
     """
-    if source.isStreaming:
+    limit = BROADCAST_BYTES.of(source.sparkSession)
+    if source.isStreaming or (shuffle_free and _about_distinct(source) * _RESULT_BYTES > limit):
         return work
     worked = work(spread(source.distinct()))
     added = [column for column in worked.columns if column not in source.columns]
     key, result = (f"struct({', '.join(names)})" for names in (source.columns, added))
     size = f"coalesce(sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD_BYTES}L), 0)"
     results, measured = materialize_measuring(worked, size=size)
-    fits = measured["size"] <= BROADCAST_BYTES.of(source.sparkSession)
+    fits = measured["size"] <= limit
+    if shuffle_free and not fits:
+        return work
 
     def add_results(rows: DataFrame) -> DataFrame:
         joined = join_lookup(rows, "_result", results.selectExpr(key, result), key, fits)
@@ -99,6 +107,10 @@ def once_per_distinct(
     return add_results
 
 
+def _about_distinct(rows: DataFrame) -> int:
+    return rows.selectExpr("approx_count_distinct(xxhash64(*))").first()[0]
+
+
 def look_up(
     rows: DataFrame,
     question: str,

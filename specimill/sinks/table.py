@@ -5,9 +5,9 @@ Readers follow the newest version file, so a job that stops midway leaves the ea
 was, and a change costs what it changes rather than a rewrite. Reading hides superseded rows by a
 broadcast of the keys that later parts have changed, so stored rows are never shuffled.
 
-A large table is kept in buckets by the hash of its keys. When its recent changes outgrow a
-broadcast they are dealt into those buckets, and only a bucket whose changes rival its size is
-rewritten. ``sinks.buckets`` has the details.
+A large table that changes much is kept in buckets by the hash of its keys. When its recent changes
+outgrow a broadcast they are dealt into those buckets, and only a bucket whose changes rival its
+size is rewritten. ``sinks.buckets`` has the details.
 
 One writer at a time is assumed. One that finds itself overtaken fails rather than undo the other's
 change. That is a check just before the version file is written, not a lock.
@@ -67,8 +67,8 @@ class KeyedTable:
     such as a dataset. A change may come with a ledger, one row per unit that it settles. The
     ledger is committed with the rows, and so can record deletions, versions or finished work.
 
-    A load that turns out larger than a bucket is written a second time, in buckets. Giving a number
-    of ``least_buckets`` saves that.
+    A load is written once, as it is partitioned. The table gets buckets when its changes call for
+    them or it is compacted, or from the start if it is given a number of ``least_buckets``.
     """
 
     spark: SparkSession
@@ -217,12 +217,8 @@ class KeyedTable:
                 _committed[part].remove(*below)
 
     def _loaded(self, rows: DataFrame) -> dict:
-        """A part with a whole table's rows, in buckets if they need any."""
-        part = self._checked(self._write({"rows": rows}, self.least_buckets))
-        if self._is_outgrown([part]):
-            loaded, part = part, self._compacted([part])
-            _staged.pop(self._folder(loaded)).remove()
-        return part
+        """A part with a whole table's rows, in buckets if any were asked for."""
+        return self._checked(self._write({"rows": rows}, self.least_buckets))
 
     def _tidied(self, parts: list[dict]) -> list[dict]:
         """Parts with the same content that are few, and whose recent keys fit a broadcast."""
@@ -430,7 +426,8 @@ def _union(frames: Iterable[DataFrame]) -> DataFrame:
 class TableFolder:
     """A destination that keeps each index as a table keyed by ``id``, one file per batch.
 
-    With a bucket for about every gigabyte in ``least_buckets``, a large index is written only once.
+    An index that will be looked up by id or changed much gains from a bucket for about every
+    gigabyte in ``least_buckets``. That costs its documents one shuffle.
     """
 
     spark: SparkSession

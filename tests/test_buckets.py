@@ -48,6 +48,9 @@ def test_an_upsert_beyond_a_broadcast_rewrites_only_the_buckets_that_it_rivals(
 ):
     index = KeyedTable(session, str(tmp_path), ["id"])
     index.create(documents(session, "a"))
+    assert ["_bucket=" in path for path in row_files(index)] == [False, False]
+    index.compact()
+    index.remove_own_superseded()
     bulk, expected = row_files(index), dict.fromkeys(range(ROWS), "a")
     n_buckets = len(buckets_of(bulk))
     assert len(bulk) == n_buckets > 5 and not index.unused_folders()
