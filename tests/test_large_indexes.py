@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from specimill.facets.taxon import interpret_taxonomy
+from specimill.plans.stored_facets import FacetTables
 from specimill.queries.inputs import Inputs
 from specimill.runtime.session import with_defaults
 from specimill.runtime.settings import BROADCAST_BYTES, BUCKET_BYTES
@@ -53,3 +54,10 @@ def test_names_beyond_a_broadcast_are_matched_alike_without_a_shuffle(spark, man
     usual = Inputs(spark, data.data_dir)
     expected = interpret_taxonomy(usual.table("occurrences"), usual.taxonomy())
     assert sorted(map(str, matched.collect())) == sorted(map(str, expected.collect()))
+
+
+@pytest.mark.parametrize("folder", [TableFolder, FacetTables])
+def test_indexes_and_facet_tables_are_compressed_tightly(session, tmp_path, folder):
+    folder(session, str(tmp_path)).table("any").create(documents(session))
+    groups = [pq.read_metadata(file).row_group(0) for file in tmp_path.rglob("*.parquet")]
+    assert {group.column(1).compression for group in groups} == {"ZSTD"}
