@@ -26,5 +26,5 @@ BROADCAST_BYTES = Limit("spark.specimill.broadcastBytes", 256 << 20)
 # An archive's text files are read and compressed in pieces of about this size.
 PIECE_BYTES = Limit("spark.specimill.pieceBytes", 32 << 20)
 
-# A keyed table larger than this is kept in buckets of about this size.
+# A keyed table larger than this gets buckets of about this size when it is rewritten.
 BUCKET_BYTES = Limit("spark.specimill.bucketBytes", 1 << 30)

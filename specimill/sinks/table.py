@@ -274,8 +274,11 @@ class KeyedTable:
         return max(self.least_buckets, math.ceil(self._size(parts) / BUCKET_BYTES.of(self.spark)))
 
     def _is_outgrown(self, parts: list[dict]) -> bool:
-        room = _GROWTH * parts[0]["n_buckets"] if "buckets" in parts[0] else 1
-        return self._buckets_for(parts) > room
+        """Whether more buckets are due. A load is not rewritten for the sake of a small change."""
+        if "buckets" in parts[0]:
+            return self._buckets_for(parts) > _GROWTH * parts[0]["n_buckets"]
+        much_changed = buckets.rivals(self._size(parts[1:]), self._size(parts[:1]))
+        return self.least_buckets > 1 or (much_changed and self._buckets_for(parts) > 1)
 
     def _size(self, parts: list[dict]) -> int:
         return sum(buckets.total(part, "bytes", 0) for part in parts)

@@ -61,3 +61,14 @@ def test_indexes_and_facet_tables_are_compressed_tightly(session, tmp_path, fold
     folder(session, str(tmp_path)).table("any").create(documents(session))
     groups = [pq.read_metadata(file).row_group(0) for file in tmp_path.rglob("*.parquet")]
     assert {group.column(1).compression for group in groups} == {"ZSTD"}
+
+
+def test_a_load_is_rewritten_only_once_its_changes_rival_it(session, tmp_path):
+    index = KeyedTable(session, str(tmp_path), ["id"])
+    index.create(documents(session))
+    loaded = set(index.read().inputFiles())
+    index.upsert(documents(session, 20))
+    assert len(loaded) == 2 and loaded < set(index.read().inputFiles())
+    index.upsert(documents(session, 2100))
+    assert all("_bucket=" in path for path in index.read().inputFiles())
+    assert sorted(index.read().collect()) == sorted(documents(session, 2100).collect())
