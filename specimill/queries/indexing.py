@@ -167,7 +167,7 @@ def sync_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     facets, index = data.core_facets(), data.new_table(INDEX_NAME, "id")
     index.create(data.documents(facets))
-    payloads = PayloadFolder(data.new_path("payloads"))
+    payloads = PayloadFolder(data.new_path("payloads"), compression="gzip")
     mirror = SearchMirror(index, payloads, INDEX_NAME)
     loaded = mirror.catch_up()
 

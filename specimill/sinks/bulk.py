@@ -58,6 +58,7 @@ def write_bulk(
     limits: BatchLimits = BatchLimits(),
     doc_type: str | None = None,
     mode: str = "errorifexists",
+    compression: str | None = None,
 ) -> None:
     """Write one payload file per batch into the new folder ``<folder>/index=<index_name>``.
 
@@ -66,7 +67,7 @@ def write_bulk(
     payloads = bulk_payloads(documents, index_name, limits, doc_type)
     # Unlike a plain write, a partitioned one leaves no empty file for a task without rows.
     writer = payloads.select("payload", F.lit(index_name).alias("index")).write.partitionBy("index")
-    writer.mode(mode).option("maxRecordsPerFile", 1).text(folder, lineSep="\n")
+    writer.mode(mode).option("maxRecordsPerFile", 1).text(folder, compression, lineSep="\n")
 
 
 def read_bulk(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,10 +87,14 @@ def read_bulk(spark: SparkSession, folder: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class PayloadFolder:
-    """A destination that keeps each index as payload files, to be sent on by other means."""
+    """A destination that keeps each index as payload files, to be sent on by other means.
+
+    With a ``compression`` of ``gzip``, a file is a request body for ``Content-Encoding: gzip``.
+    """
 
     folder: str
     doc_type: str | None = None
+    compression: str | None = None
 
     def require_absent(self, index_name: str) -> None:
         if files.exists(files.join(self.folder, index_name)):
@@ -100,7 +105,7 @@ class PayloadFolder:
     ) -> None:
         addressed = documents.withColumnRenamed("id", "doc_id")
         folder = files.join(self.folder, index_name)
-        write_bulk(addressed, folder, index_name, limits or BatchLimits(), self.doc_type)
+        self._write(addressed, folder, index_name, limits or BatchLimits(), "errorifexists")
 
     def create_index(self, index_name: str) -> None:
         self.require_absent(index_name)
@@ -115,8 +120,13 @@ class PayloadFolder:
         """
         folder = self.folder_of(index_name, version)
         if not files.exists(files.join(folder, "_SUCCESS")):
-            write_bulk(documents, folder, index_name, limits, self.doc_type, mode="append")
+            self._write(documents, folder, index_name, limits, "append")
 
     def folder_of(self, index_name: str, version: int) -> str:
         """Where an update's payloads are. Updates are to be sent in the order of these names."""
         return files.join(self.folder, index_name, f"version={version:012}")
+
+    def _write(
+        self, documents: DataFrame, folder: str, index_name: str, limits: BatchLimits, mode: str
+    ) -> None:
+        write_bulk(documents, folder, index_name, limits, self.doc_type, mode, self.compression)

@@ -1,5 +1,6 @@
 """A large index is shuffled and written no more often than a small one."""
 
+import gzip
 import re
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from specimill.plans.stored_facets import FacetTables
 from specimill.queries.inputs import Inputs
 from specimill.runtime.session import with_defaults
 from specimill.runtime.settings import BROADCAST_BYTES, BUCKET_BYTES
+from specimill.sinks.bulk import PayloadFolder, read_bulk
 from specimill.sinks.table import KeyedTable, TableFolder
 
 
@@ -72,3 +74,13 @@ def test_a_load_is_rewritten_only_once_its_changes_rival_it(session, tmp_path):
     index.upsert(documents(session, 2100))
     assert all("_bucket=" in path for path in index.read().inputFiles())
     assert sorted(index.read().collect()) == sorted(documents(session, 2100).collect())
+
+
+def test_compressed_payloads_are_the_same_requests(session, tmp_path):
+    plain, zipped, sent = tmp_path / "plain", tmp_path / "zipped", documents(session, 2100)
+    PayloadFolder(str(plain)).create("index", sent)
+    PayloadFolder(str(zipped), compression="gzip").create("index", sent)
+    bodies = sorted(gzip.decompress(file.read_bytes()) for file in zipped.rglob("part-*"))
+    assert bodies == sorted(file.read_bytes() for file in plain.rglob("part-*"))
+    found = read_bulk(session, str(zipped)).select("doc_id", "doc")
+    assert len(bodies) == 4 and sorted(found.collect()) == sorted(sent.collect())
