@@ -14,7 +14,7 @@ from specimill.operators.verbatim import table_records
 from specimill.plans.occurrence_table import FACET_COLUMNS, occurrence_table
 from specimill.runtime.session import with_defaults
 from specimill.runtime.workspace import materialize, work_path
-from specimill.sinks.table import KeyedTable
+from specimill.sinks.table import INDEX_COMPRESSION, KeyedTable
 from specimill.sources.tables import read_table
 from specimill.terms import MEASUREMENT, MULTIMEDIA
 
@@ -85,4 +85,4 @@ class Inputs:
         return work_path(self.spark, label)
 
     def new_table(self, label: str, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, self.new_path(label), key)
+        return KeyedTable(self.spark, self.new_path(label), key, compression=INDEX_COMPRESSION)

@@ -84,3 +84,10 @@ def test_compressed_payloads_are_the_same_requests(session, tmp_path):
     assert bodies == sorted(file.read_bytes() for file in plain.rglob("part-*"))
     found = read_bulk(session, str(zipped)).select("doc_id", "doc")
     assert len(bodies) == 4 and sorted(found.collect()) == sorted(sent.collect())
+
+
+def test_a_query_s_table_and_its_changes_are_compressed_tightly(session, tmp_path):
+    index = Inputs(session, str(tmp_path)).new_table("index", "id")
+    index.create(documents(session))
+    index.upsert(documents(session, 20))
+    assert [path.endswith(".zstd.parquet") for path in index.read().inputFiles()] == [True] * 4
