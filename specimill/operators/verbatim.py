@@ -35,7 +35,7 @@ def table_records(
     core_rows: DataFrame, extensions: Mapping[str, DataFrame], policy: str = "drop_conflicting"
 ) -> DataFrame:
     """Verbatim records from a table of core rows and its extension tables by row type."""
-    return nest_extensions(unique_ids(with_terms(core_rows), policy, content=["terms"]), extensions)
+    return nest_extensions(_unique_records(with_terms(core_rows), policy), extensions)
 
 
 def nest_extensions(

@@ -3,6 +3,8 @@
 import pytest
 
 from specimill.operators.packing import packed, unpacked
+from specimill.operators.verbatim import table_records
+from specimill.queries.inputs import Inputs
 
 # Made up for this test: the third cell holds the separator, and the fourth is not UTF-8.
 CELLS = r"'é', NULL, 'x\u001Fy', string(X'FF'), ''"
@@ -26,3 +28,18 @@ def test_packing_loses_nothing(spark, terms, as_text):
     back = unpacked(rows.repartition(2), "terms")
     found = back.selectExpr("*", "hex(string(terms)) <=> hex(string(given)) AS alike").collect()
     assert [row.terms == row.given and row.alike for row in found] == [True] * 5
+
+
+def shuffled_as_text(frame) -> bool:
+    """Whether packed terms are among the columns that a frame's plan shuffles."""
+    pending = [frame._jdf.queryExecution().executedPlan().initialPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange" and "<text:string,whole:" in node.schema().catalogString():
+            return True
+        pending += map(node.children().apply, range(node.children().size()))
+    return False
+
+
+def test_records_of_tables_are_shuffled_as_text(spark, odd_dir):
+    assert shuffled_as_text(table_records(Inputs(spark, str(odd_dir)).table("occurrences"), {}))
