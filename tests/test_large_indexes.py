@@ -6,6 +6,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from specimill.facets.standard import taxon_facet
 from specimill.facets.taxon import interpret_taxonomy
 from specimill.plans.stored_facets import FacetTables
 from specimill.queries.inputs import Inputs
@@ -91,3 +92,8 @@ def test_a_query_s_table_and_its_changes_are_compressed_tightly(session, tmp_pat
     index.create(documents(session))
     index.upsert(documents(session, 20))
     assert [path.endswith(".zstd.parquet") for path in index.read().inputFiles()] == [True] * 4
+
+
+def test_documents_with_many_names_are_shuffled_only_by_id(many_names, capsys):
+    data, taxonomy = many_names
+    assert shuffle_keys(data.documents([taxon_facet(taxonomy)]), capsys) == ["id", "id"]
