@@ -3,8 +3,10 @@
 import pytest
 
 from specimill.operators.packing import packed, unpacked
-from specimill.operators.verbatim import table_records
+from specimill.operators.verbatim import archive_records, table_records
 from specimill.queries.inputs import Inputs
+from specimill.sources.archives import open_archive
+from tests.test_archive_jobs import lay_out
 
 # Made up for this test: the third cell holds the separator, and the fourth is not UTF-8.
 CELLS = r"'é', NULL, 'x\u001Fy', string(X'FF'), ''"
@@ -43,3 +45,7 @@ def shuffled_as_text(frame) -> bool:
 
 def test_records_of_tables_are_shuffled_as_text(spark, odd_dir):
     assert shuffled_as_text(table_records(Inputs(spark, str(odd_dir)).table("occurrences"), {}))
+
+
+def test_records_of_archives_are_shuffled_as_text(spark, tmp_path):
+    assert shuffled_as_text(archive_records(open_archive(spark, lay_out(tmp_path))))
