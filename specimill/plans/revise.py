@@ -6,9 +6,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from specimill.facets.base import Facet
-from specimill.functions.sql import define
+from specimill.functions.sql import computed_once, define
 from specimill.functions.text import is_filled
 from specimill.operators.documents import build_documents, parse_documents
+from specimill.operators.packing import packed, unpacked
 from specimill.operators.revisions import REVISION_ORDER, latest_revisions
 from specimill.operators.verbatim import nest_extensions, term_struct, with_terms
 from specimill.runtime.workspace import materialize_counting, scratch
@@ -73,9 +74,10 @@ def reconcile_index(documents: DataFrame, source: DataFrame) -> DataFrame:
     terms = sorted(map(term_of, CONTENT_COLUMNS))
     core_type = ", ".join(f"{term}: string" for term in terms)
     indexed = parse_documents(documents, verbatim=f"struct<core: struct<{core_type}>>")
-    indexed = indexed.selectExpr("id", "verbatim.core AS indexed")
+    indexed = packed(indexed.selectExpr("id", "verbatim.core AS indexed"), "indexed")
     wanted = f"if(withdrawn, NULL, {term_struct(CONTENT_COLUMNS)}) AS wanted"
     compared = indexed.join(source.selectExpr("id", "revision_key", wanted), "id", "full")
+    compared = define(unpacked(compared, "indexed"), indexed=computed_once("indexed"))
 
     changed = ", ".join(f"if(indexed.{t} <=> wanted.{t}, NULL, '{t}')" for t in terms)
     drift = """CASE

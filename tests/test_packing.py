@@ -4,6 +4,7 @@ import pytest
 
 from specimill.operators.packing import packed, unpacked
 from specimill.operators.verbatim import archive_records, table_records
+from specimill.plans.revise import reconcile_index
 from specimill.queries.inputs import Inputs
 from specimill.sources.archives import open_archive
 from tests.test_archive_jobs import lay_out
@@ -49,3 +50,9 @@ def test_records_of_tables_are_shuffled_as_text(spark, odd_dir):
 
 def test_records_of_archives_are_shuffled_as_text(spark, tmp_path):
     assert shuffled_as_text(archive_records(open_archive(spark, lay_out(tmp_path))))
+
+
+def test_audited_documents_are_shuffled_as_text(spark, odd_dir):
+    stored = spark.range(0, 4, 1, 2).selectExpr("string(id) AS id", "to_json(struct(id)) AS doc")
+    source = Inputs(spark, str(odd_dir)).table("occurrence_revisions")
+    assert shuffled_as_text(reconcile_index(stored, source))
