@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from specimill.functions.sql import define
 from specimill.runtime import files
 from specimill.runtime.sizing import spread
-from specimill.runtime.tasks import map_values
+from specimill.runtime.tasks import FEW_ROWS, map_values
 from specimill.sources.archives import Archives, open_archives
 
 _LONGEST_NAME_BYTES = 255
@@ -29,6 +29,7 @@ def land_deliveries(deliveries: DataFrame, folder: str) -> DataFrame:
         f"struct(bigint(archive_key) AS archive_key, {', '.join(payload)})",
         lambda found: (_land(folder, **delivery) for delivery in found),
         "string",
+        FEW_ROWS,
     )
     return deliveries.withColumn("path", path).drop(*payload)
 
