@@ -20,6 +20,9 @@ FEW_SITES = 24
 # A cube itself and the 13 neighbours that come after it, so that each pair is met once.
 _OFFSETS = [offset for offset in product((-1, 0, 1), repeat=3) if offset >= (0, 0, 0)]
 
+# A block is eight cubes wide, which bounds the number of cubes that any one of them meets.
+_BLOCK_BITS = 3
+
 
 def cluster_sites(sites: DataFrame, reach_km: float) -> DataFrame:
     """Add ``cluster`` to ``sites(topic, source, latitude, longitude, ...)``.
@@ -67,12 +70,21 @@ def _summaries(cubed: DataFrame) -> DataFrame:
 
 
 def _neighbours(cubes: DataFrame) -> DataFrame:
-    shifted = ", ".join(
-        struct_of(**{axis: f"cube_a.{axis} + {step}" for axis, step in zip(geometry.AXES, offset)})
-        for offset in _OFFSETS
-    )
-    reaching = define(cubes.toDF("topic", "cube_a", "a"), cube_b=f"explode(array({shifted}))")
-    return reaching.join(cubes.toDF("topic", "cube_b", "b"), ["topic", "cube_b"])
+    """Each cube paired with those at its ``_OFFSETS``.
+
+    They meet in blocks, so a cube is shuffled once per block that it touches, not per neighbour.
+    """
+
+    def block_at(offset: tuple[int, ...]) -> str:
+        moved = zip(geometry.AXES, offset)
+        return struct_of(**{a: f"shiftright(cube.{a} + {n}, {_BLOCK_BITS})" for a, n in moved})
+
+    touched = f"explode(array_distinct(array({', '.join(map(block_at, _OFFSETS))})))"
+    reaching = define(cubes, block=touched).toDF("topic", "cube_a", "a", "block")
+    lying = define(cubes, block=block_at((0, 0, 0))).toDF("topic", "cube_b", "b", "block")
+    adjacent = " AND ".join(f"abs(cube_a.{axis} - cube_b.{axis}) <= 1" for axis in geometry.AXES)
+    pairs = reaching.join(lying, ["topic", "block"]).where(f"{adjacent} AND cube_a <= cube_b")
+    return pairs.drop("block")
 
 
 def _halves(crowded: DataFrame, cubes: DataFrame) -> DataFrame:
