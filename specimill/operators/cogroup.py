@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from specimill.functions.sql import define, named, struct_of
 from specimill.functions.text import is_filled
-from specimill.runtime.sizing import fits_broadcast, likely_hot_groups, read_little
+from specimill.runtime.sizing import dealt_by, fits_broadcast, likely_hot_groups, read_little
 from specimill.runtime.workspace import materialize
 
 # What the hash of an id takes up in a broadcast.
@@ -85,10 +85,10 @@ def _gather_counts(counted: DataFrame) -> DataFrame:
     return gather_inputs(counted.select("id", *named(**values)))
 
 
-def gather_inputs(stacked: DataFrame) -> DataFrame:
+def gather_inputs(stacked: DataFrame, tasks: int | None = None) -> DataFrame:
     # Lists do not shrink when merged, so building them before the shuffle would gain nothing.
     lists = named(**{name: f"collect_list({name})" for name in stacked.columns[1:]})
-    return stacked.repartition("id").groupBy("id").agg(*lists)
+    return dealt_by(stacked, ["id"], tasks).groupBy("id").agg(*lists)
 
 
 def merge_with_defaults(*inputs: DataFrame) -> DataFrame:

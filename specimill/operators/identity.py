@@ -1,6 +1,7 @@
 """Record identity: which rows are copies of one record, and which contradict each other."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, MapType, StringType, StructType
@@ -8,7 +9,8 @@ from pyspark.sql.types import DataType, MapType, StringType, StructType
 from specimill.functions.sql import define, named
 from specimill.functions.text import is_filled, non_empty, or_empty
 from specimill.runtime.settings import BROADCAST_BYTES
-from specimill.runtime.workspace import materialize_measuring
+from specimill.runtime.sizing import likely_hot_groups
+from specimill.runtime.workspace import materialize, materialize_measuring
 from specimill.terms import CONTENT_COLUMNS
 
 # The ids that each policy keeps.
@@ -82,26 +84,57 @@ def stored_id_states(
     return _aggregating_repeats(table, content, scope, id_states)
 
 
+def dealt_id_states(
+    rows: DataFrame, content: Sequence[str], scope: Sequence[str], tasks: int
+) -> DataFrame:
+    """``id_states`` for many wide rows, which are dealt out to ``tasks`` before they are compared.
+
+    Collapsing copies ahead of the shuffle has each task sort all that it reads, which spills and
+    saves next to nothing where most ids occur once. So that is done for the hot ids alone.
+    """
+    keys, rows = [*scope, "id"], rows.where(is_filled("id"))
+    hot = materialize(likely_hot_groups(rows, keys), "hot-ids")
+    if hot.isEmpty():
+        return id_states(rows.repartition(tasks, *keys), content, scope)
+
+    hot = hot.hint("broadcast")
+    collapsed = id_states(rows.join(hot, keys, "left_semi"), content, scope)
+    others = rows.join(hot, keys, "left_anti")
+    states = collapsed.union(
+        others.selectExpr(*(_OF_SINGLE_ROW.get(c, c) for c in collapsed.columns))
+    )
+    summary = named(
+        **_common_content(states, content),
+        copies="sum(copies)",
+        conflicting="bool_or(conflicting) OR min(_fingerprint) != max(_fingerprint)",
+        **_harvest_times(states, "first_harvested_at", "last_harvested_at"),
+    )
+    return _identified(states.repartition(tasks, *keys), content).groupBy(*keys).agg(*summary)
+
+
 def unique_ids(
     rows: DataFrame,
     policy: str = "drop_conflicting",
     content: Sequence[str] = CONTENT_COLUMNS,
     scope: Sequence[str] = (),
     stored: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """At most one record per id, with its number of ``copies``. Rows with a blank id are dropped.
 
     Ids compare exactly, as text, within the ``scope`` columns. Set ``stored`` for rows that come
-    from a columnar table: ids that occur once then need no shuffle. The policies are:
+    from a columnar table: ids that occur once then need no shuffle. Give a number of ``tasks`` for
+    rows that are too many to be sorted where they are read. The policies are:
 
     * ``drop_conflicting`` keeps one of identical copies and never picks among contradictory rows.
     * ``drop_all`` keeps only ids that occur once.
     * ``keep_one`` keeps every id and counts its ``variants``. The content on most rows survives,
-      and the fingerprint breaks ties, so row order does not matter.
+      and the fingerprint breaks ties, so row order does not matter. It ignores ``tasks``.
     """
     if policy not in POLICIES:
         raise ValueError(f"policy must be one of {list(POLICIES)}, not '{policy}'")
-    aggregate = _commonest_variants if policy == "keep_one" else id_states
+    states = partial(dealt_id_states, tasks=tasks) if tasks else id_states
+    aggregate = _commonest_variants if policy == "keep_one" else states
     if stored:
         records = _aggregating_repeats(rows, content, scope, aggregate)
     else:

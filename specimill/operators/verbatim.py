@@ -15,11 +15,14 @@ from specimill.functions.text import is_filled, non_empty
 from specimill.operators.cogroup import gather_inputs, key_by_id, stack_inputs
 from specimill.operators.identity import unique_ids
 from specimill.operators.packing import packed, unpacked
-from specimill.runtime.sizing import likely_hot_groups
+from specimill.runtime.sizing import grouping_tasks, likely_hot_groups, read_little
 from specimill.runtime.workspace import materialize
 from specimill.sources.archives import Archives
 from specimill.terms import CONTENT_COLUMNS, EXTENSION_COLUMNS, term_of
 
+# About what a harvested row, of the core or of an extension, takes up as text.
+_ROW_BYTES = 150
+
 
 def term_struct(columns: Sequence[str]) -> str:
     """Columns as a struct of text by term, null where a cell is empty."""
@@ -35,21 +38,30 @@ def table_records(
     core_rows: DataFrame, extensions: Mapping[str, DataFrame], policy: str = "drop_conflicting"
 ) -> DataFrame:
     """Verbatim records from a table of core rows and its extension tables by row type."""
-    return nest_extensions(_unique_records(with_terms(core_rows), policy), extensions)
+    tables, tasks = [core_rows, *extensions.values()], None
+    if policy != "keep_one" and not (core_rows.isStreaming or read_little(tables)):
+        text_bytes = _ROW_BYTES * sum(table.count() for table in tables)
+        tasks = grouping_tasks(core_rows.sparkSession, text_bytes)
+    records = _unique_records(with_terms(core_rows), policy, tasks=tasks)
+    return nest_extensions(records, extensions, tasks=tasks)
 
 
 def nest_extensions(
-    core: DataFrame, extensions: Mapping[str, DataFrame], ids_repeat: bool = False
+    core: DataFrame,
+    extensions: Mapping[str, DataFrame],
+    ids_repeat: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``extensions``: per row type, the rows whose ``coreid`` is the core row's id, or null.
 
     Rows are sorted by their cells, so input order does not matter. Every core row is kept, and
     extension rows without one are dropped. Set ``ids_repeat`` if the core is still unfiltered.
+    A core that has been dealt out by id to a number of ``tasks`` gets its rows there.
     """
     arrays = {kind: f"CAST(NULL AS {_array_type(kind)})" for kind in EXTENSION_COLUMNS}
     if extensions:
         rows = stack_inputs([_keyed_rows(kind, table) for kind, table in extensions.items()])
-        nested = gather_inputs(_without_hot_orphans(rows, core, ["id"]))
+        nested = gather_inputs(_without_hot_orphans(rows, core, ["id"]), tasks)
         core = core.join(materialize(nested) if ids_repeat else nested, "id", "left")
         arrays |= {kind: f"if(size({kind}) > 0, sort_array({kind}), NULL)" for kind in extensions}
     return define(core, extensions=struct_of(**arrays)).drop(*extensions)
@@ -66,12 +78,15 @@ def archive_records(archives: Archives, policy: str = "drop_conflicting") -> Dat
     return define(records, extensions="coalesce(extensions, map())")
 
 
-def _unique_records(rows: DataFrame, policy: str, scope: Sequence[str] = ()) -> DataFrame:
+def _unique_records(
+    rows: DataFrame, policy: str, scope: Sequence[str] = (), tasks: int | None = None
+) -> DataFrame:
     """The id filter for rows with ``terms``, which are packed while they are shuffled."""
     # This policy breaks ties by a hash of the terms, so packing them would pick other records.
     if policy == "keep_one":
         return unique_ids(rows, policy, ["terms"], scope)
-    return unpacked(unique_ids(packed(rows, "terms"), policy, ["terms"], scope), "terms")
+    records = unique_ids(packed(rows, "terms"), policy, ["terms"], scope, tasks=tasks)
+    return unpacked(records, "terms")
 
 
 def _keyed_rows(row_type: str, table: DataFrame) -> DataFrame:

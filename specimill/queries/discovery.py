@@ -6,13 +6,14 @@ from specimill.analytics import search, sketches, taxonomy
 from specimill.analytics.traits import numeric_items
 from specimill.queries.inputs import Inputs
 from specimill.runtime.workspace import materialize
+from specimill.sinks.table import INDEX_COMPRESSION
 
 
 def faceted_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored documents of pictured animals around the Pacific and Indian Oceans, 1990 to 2020."""
     data = Inputs(spark, data_dir)
     return search.faceted_search(
-        materialize(data.documents(data.facets()), "documents"),
+        materialize(data.documents(data.facets()), "documents", compression=INDEX_COMPRESSION),
         parts=["basic", "temporal", "location", "taxon", "multimedia", "issues"],
         condition="""taxon.kingdom = 'Animalia'
             AND temporal.date_end >= DATE '1990-01-01' AND temporal.date_start <= DATE '2020-12-31'

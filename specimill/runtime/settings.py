@@ -26,6 +26,9 @@ BROADCAST_BYTES = Limit("spark.specimill.broadcastBytes", 256 << 20)
 # An archive's text files are read and compressed in pieces of about this size.
 PIECE_BYTES = Limit("spark.specimill.pieceBytes", 32 << 20)
 
+# Many records are grouped by id in tasks that each get about this much of their text.
+GROUPING_BYTES = Limit("spark.specimill.groupingBytes", 32 << 20)
+
 # A keyed table larger than this gets buckets of about this size when it is rewritten.
 BUCKET_BYTES = Limit("spark.specimill.bucketBytes", 1 << 30)
 

@@ -1,14 +1,15 @@
 """Measurements that decide how a step is run: what may be broadcast, and which groups are hot."""
 
+import math
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specimill.functions.sql import named, only_adding
 from specimill.runtime import files
-from specimill.runtime.settings import BROADCAST_BYTES, HOT_GROUP_ROWS
+from specimill.runtime.settings import BROADCAST_BYTES, GROUPING_BYTES, HOT_GROUP_ROWS
 from specimill.runtime.workspace import materialize, materialize_measuring
 
 # So many rows of a group at the limit are expected in a sample that looks for hot groups.
@@ -20,6 +21,8 @@ _RESULT_BYTES = 2 * _ROW_OVERHEAD_BYTES
 # What a record takes up in a Parquet file, and how many files are worth asking for their size.
 _STORED_ROW_BYTES = 100
 _FEW_FILES = 16
+# Up to so many tasks' worth of text are sorted in memory however Spark shares them out.
+_FEW_TASKS = 4
 
 
 def fits_broadcast(table: DataFrame, row_bytes: str) -> bool:
@@ -62,6 +65,17 @@ def likely_hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sizes.where(f"_rows > {share * limit / 2}").select(*keys)
 
 
+def grouping_tasks(spark: SparkSession, text_bytes: int) -> int | None:
+    """How many tasks can group so much text without spilling; ``None`` if any number will do."""
+    tasks, cores = text_bytes / GROUPING_BYTES.of(spark), spark.sparkContext.defaultParallelism
+    return math.ceil(tasks / cores) * cores if tasks > _FEW_TASKS else None
+
+
+def dealt_by(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Rows with equal keys brought together, in as many tasks as Spark sees fit unless told."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def spread(rows: DataFrame, tasks: int = 1) -> DataFrame:
     """Deal rows out evenly, for rows that are small but each stand for a lot of work."""
     return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism))

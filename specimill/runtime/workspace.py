@@ -66,15 +66,15 @@ def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFram
         yield keep
 
 
-def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
+def materialize(rows: DataFrame, label: str = "step", **options: str) -> DataFrame:
     """Compute a frame once, as a Parquet table in the workspace.
 
     Besides cutting the lineage this tells Spark the frame's true size. A later join broadcasts it
     if it is small, and otherwise shuffles both sides afresh, which lets adaptive execution split
-    skewed keys.
+    skewed keys. ``options`` are those of Spark's Parquet writer.
     """
     path = work_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
