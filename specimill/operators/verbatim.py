@@ -15,7 +15,7 @@ from specimill.functions.text import is_filled, non_empty
 from specimill.operators.cogroup import gather_inputs, key_by_id, stack_inputs
 from specimill.operators.identity import unique_ids
 from specimill.operators.packing import packed, unpacked
-from specimill.runtime.sizing import grouping_tasks, likely_hot_groups, read_little
+from specimill.runtime.sizing import dealt_by, grouping_tasks, likely_hot_groups, read_little
 from specimill.runtime.workspace import materialize
 from specimill.sources.archives import Archives
 from specimill.terms import CONTENT_COLUMNS, EXTENSION_COLUMNS, term_of
@@ -69,12 +69,15 @@ def nest_extensions(
 
 def archive_records(archives: Archives, policy: str = "drop_conflicting") -> DataFrame:
     """Verbatim records from archives, with their ``archive_key``. Ids are local to an archive."""
-    keys = ["archive_key", "id"]
-    records = _unique_records(archives.core_rows(), policy, scope=["archive_key"])
+    keys, core_rows = ["archive_key", "id"], archives.core_rows()
+    tasks = None
+    if policy != "keep_one":
+        tasks = grouping_tasks(core_rows.sparkSession, archives.text_bytes)
+    records = _unique_records(core_rows, policy, ["archive_key"], tasks)
     rows = archives.extension_rows().where(is_filled("id"))
     if archives.has_large_extensions:
         rows = _without_hot_orphans(rows, records, keys)
-    records = records.join(_nest_term_maps(rows, keys), keys, "left")
+    records = records.join(_nest_term_maps(rows, keys, tasks), keys, "left")
     return define(records, extensions="coalesce(extensions, map())")
 
 
@@ -100,7 +103,7 @@ def _array_type(row_type: str) -> str:
     return f"ARRAY<STRUCT<{cells}>>"
 
 
-def _nest_term_maps(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _nest_term_maps(rows: DataFrame, keys: list[str], tasks: int | None) -> DataFrame:
     """Rows sort by their interpreted cells, then by all terms, whatever a file's column order."""
 
     def cells(row_type: str) -> str:
@@ -108,7 +111,7 @@ def _nest_term_maps(rows: DataFrame, keys: list[str]) -> DataFrame:
 
     cases = " ".join(f"WHEN '{kind}' THEN array({cells(kind)})" for kind in EXTENSION_COLUMNS)
     row = struct_of(kind="row_type", cells=f"CASE row_type {cases} END", all="map_entries(terms)")
-    by_record = rows.repartition(*keys).groupBy(*keys)
+    by_record = unpacked(dealt_by(packed(rows, "terms"), keys, tasks), "terms").groupBy(*keys)
     nested = by_record.agg(*named(_rows=f"sort_array(collect_list({row}))"))
     of_kind = "transform(filter(_rows, r -> r.kind = kind), r -> map_from_entries(r.all))"
     by_kind = f"transform(array_distinct(_rows.kind), kind -> struct(kind, {of_kind}))"

@@ -5,11 +5,14 @@ import re
 import pytest
 
 from specimill.analytics import search
-from specimill.operators.verbatim import table_records
+from specimill.operators.verbatim import archive_records, table_records
+from specimill.plans.export import harvest_members
 from specimill.queries.discovery import faceted_search
 from specimill.queries.inputs import Inputs
 from specimill.runtime.settings import GROUPING_BYTES, HOT_GROUP_ROWS
 from specimill.runtime.sizing import grouping_tasks
+from specimill.sinks.archives import write_archive_folder
+from specimill.sources.archives import open_archive
 from specimill.terms import CONTENT_COLUMNS
 from tests.shuffles import COPIES, as_if_large, lopsided_shuffles
 from tests.test_hot_ids import media_of
@@ -77,3 +80,18 @@ def test_searched_documents_are_stored_tightly(spark, worked_dir, monkeypatch):
     monkeypatch.setattr(search, "faceted_search", lambda documents, **_: documents)
     stored = faceted_search(spark, str(worked_dir)).inputFiles()
     assert stored and all(path.endswith(".zstd.parquet") for path in stored)
+
+
+@pytest.mark.parametrize("hot_rows", [4, 1_000_000])
+def test_a_larger_archive_gives_the_same_records_from_more_tasks(
+    spark, odd_dir, tmp_path, capsys, hot_rows
+):
+    data, folder = Inputs(spark, str(odd_dir)), str(tmp_path)
+    write_archive_folder(harvest_members(data.table("occurrences"), data.extensions()), folder)
+    usual = open_archive(spark, folder)
+    session = with_small_tasks(spark, usual.text_bytes // 30)
+    session.conf.set(HOT_GROUP_ROWS.key, hot_rows)
+    dealt = archive_records(open_archive(session, folder))
+    feeding = [step for tasks, step in shuffles_of(dealt, capsys) if tasks >= 30]
+    assert feeding == ["Union" if hot_rows == 4 else "Project", "Project"]
+    assert content(dealt) == content(archive_records(usual)) != []
